@@ -42,4 +42,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(rows, sql: str, data_dir) -> None:
     """A DataFrame holds what the statement returns on the tables of the folder."""
-    assert_same_rows(rows.toArrow(), connect(data_dir).execute(sql).to_arrow_table())
+    assert_same_rows(rows.toArrow(), connect(data_dir).sql(sql).to_arrow_table())

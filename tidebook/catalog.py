@@ -14,12 +14,14 @@ from tidebook.quality import queries as quality
 from tidebook.reports import queries as reports
 from tidebook.streaming import queries as streaming
 from tidebook.timelines import queries as timelines
+from tidebook.tracing import columns, report, rows
 
-_MODULES = (plans, stages, quality, changes, timelines, reports, names, learning, streaming)
+_JOBS = (plans, stages, quality, changes, timelines, reports, names, learning, streaming)
+_SINGLE_STEPS = (columns, rows, report)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in _MODULES
+    for module in (*_JOBS, *_SINGLE_STEPS)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

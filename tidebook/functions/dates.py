@@ -10,7 +10,7 @@ WEEKDAYS = ("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY",
 
 MINUTES_PER_DAY = 24 * 60
 
-_MONTH_DAY_YEAR = r"(?s)\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}).*"
+_MONTH_DAY_YEAR = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _CLOCK = r"(?i)\A *(0?[1-9]|1[0-2]):([0-5][0-9])(?::[0-5][0-9])? *([AP])M *\z"
 
 
@@ -21,7 +21,9 @@ def day_literal(day: date) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Month/day/year text, padded or not and whatever follows it, as a date; else null."""
-    iso_text = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    month_day = F.substring_index(text, "/", 2)
+    year = F.substring(text, F.length(month_day) + 2, 4)
+    iso_text = F.concat_ws("-", year, F.replace(F.ltrim(month_day), F.lit("/"), F.lit("-")))
     return F.when(text.rlike(_MONTH_DAY_YEAR), iso_text.try_cast("date"))
 
 

@@ -16,7 +16,9 @@ def remove_first(text: Column | str, pattern: str) -> Column:
 
 def plain_code(text: Column | str) -> Column:
     """A code without the ``="..."`` wrapping or tab that keeps its zeros in a spreadsheet."""
-    return F.regexp_replace(text, '=?"|\t', "")
+    for wrapping in ('="', '"', "\t"):
+        text = F.replace(text, F.lit(wrapping))
+    return text
 
 
 def whole_number(text: Column, sql_type: str) -> Column:

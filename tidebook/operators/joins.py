@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.operators.sizing import fits_broadcast
 from tidebook.session import shuffle_partitions
 
 SALTED_KEYS = 1000
@@ -24,12 +25,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

@@ -8,6 +8,7 @@ from tidebook.operators.cleaning import CLEANING_STEPS, clean_records
 from tidebook.operators.compose import Step, apply_steps
 from tidebook.operators.lookups import join_type_detail, join_zone_names
 from tidebook.operators.reshape import expand_sectors, expand_species
+from tidebook.operators.sizing import spread_if_small
 from tidebook.operators.validity import VALIDITY_STEPS
 from tidebook.schema import DERIVED_COLUMNS, SPECIES_COLUMNS, require_columns
 from tidebook.sources.history_store import load_history, write_history
@@ -27,18 +28,23 @@ def build_history(records: DataFrame, types: DataFrame, zones: DataFrame) -> Dat
     Extra columns of the export pass through. While the lookups are small enough to broadcast,
     the build is a single stage without a shuffle. They are joined first so that, beyond that
     size, it is the records that are shuffled and not their wider and more numerous history rows.
+
+    The two expansions stand between the groups of steps on purpose. Spark generates one method
+    for what lies between them, and the JVM does not compile a method as long as all steps in one.
     """
     records = require_columns(records)
     enriched = join_type_detail(join_zone_names(clean_records(records), zones), types)
-    dated = apply_steps(enriched, (*CLASSIFICATION_STEPS, *VALIDITY_STEPS))
+    classified = apply_steps(expand_species(enriched), CLASSIFICATION_STEPS)
+    dated = apply_steps(expand_sectors(classified), VALIDITY_STEPS)
     kept = [name for name in records.columns if name not in (*SPECIES_COLUMNS, *DERIVED_COLUMNS)]
     quoted = ["`" + name.replace("`", "``") + "`" for name in kept]
-    return expand_sectors(expand_species(dated)).selectExpr(*quoted, *DERIVED_COLUMNS)
+    return dated.selectExpr(*quoted, *DERIVED_COLUMNS)
 
 
 def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a data folder as a lazy plan; only the columns that get used are derived."""
-    return build_history(read_export(spark, data_dir), *read_lookups(spark, data_dir))
+    records = spread_if_small(read_export(spark, data_dir), "fmp", "sector")
+    return build_history(records, *read_lookups(spark, data_dir))
 
 
 def run_build(

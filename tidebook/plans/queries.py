@@ -1,9 +1,9 @@
-"""The main jobs, run on a data folder. What they store goes to the session's scratch space."""
+"""The main jobs, run on a data folder. What they store goes to ``output`` or to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.plans import history, ingest, report
-from tidebook.sources.history_store import load_history
+from tidebook.sources.history_store import describe_layout, load_history
 from tidebook.sources.inputs import read_export, table_path
 from tidebook.sources.scratch import scratch_folder
 
@@ -11,9 +11,21 @@ FEATURED_PLAN = "LEDGE FISH OF THE KORVATH GULF"
 HISTORY_VIEW = "regulation_history"
 
 
-def history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store the regulation history, and read it back."""
-    return history.run_build(spark, data_dir, scratch_folder(spark, "history"))
+    return history.run_build(spark, data_dir, output or scratch_folder(spark, "history"))
+
+
+def history_unstored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regulation history straight from the export, without storing it."""
+    return history.history_of(spark, data_dir)
+
+
+def history_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, and list the partition and the number of files that hold each plan."""
+    output = scratch_folder(spark, "history")
+    history.run_build(spark, data_dir, output)
+    return describe_layout(spark, output)
 
 
 def history_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,25 +59,29 @@ def plan_chart_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.chart_bundles(read_export(spark, data_dir))
 
 
-def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_file_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The verdict on every archived download; rejected files are quarantined."""
-    return ingest.run_validation(spark, _archive(data_dir), scratch_folder(spark, "downloads"))
+    output = output or scratch_folder(spark, "downloads")
+    return ingest.run_validation(spark, _archive(data_dir), output)
 
 
-def export_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed raw records of all sound downloads."""
-    return ingest.run_ingest(spark, _archive(data_dir), scratch_folder(spark, "downloads"))
+    output = output or scratch_folder(spark, "downloads")
+    return ingest.run_ingest(spark, _archive(data_dir), output)
 
 
-def history_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored history of all sound downloads."""
-    output = scratch_folder(spark, "downloads")
+    output = output or scratch_folder(spark, "downloads")
     return ingest.run_file_build(spark, _archive(data_dir), data_dir, output)
 
 
-def files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The category shares at the end of a whole run that starts from the downloads."""
-    output = scratch_folder(spark, "downloads")
+    output = output or scratch_folder(spark, "downloads")
     return ingest.run_file_report(spark, _archive(data_dir), data_dir, output)
 
 

@@ -1,4 +1,4 @@
--- uses: dated_records, standard_zone_names
+-- uses: dated_records, resolve_zone_names
 WITH by_sector AS (SELECT *, unnest(sectors) AS sector_use FROM dated_records),
 by_species AS (
     SELECT
@@ -20,5 +20,5 @@ SELECT
     zone_use
 FROM by_species AS r
 LEFT JOIN management_types AS t ON t.management_type = r.management_type
-LEFT JOIN standard_zone_names AS z ON z.zone IS NOT DISTINCT FROM r.zone
+LEFT JOIN resolve_zone_names AS z ON z.zone IS NOT DISTINCT FROM r.zone
 WHERE spp_name IS NOT NULL

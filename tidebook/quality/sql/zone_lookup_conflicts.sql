@@ -1,7 +1,7 @@
--- uses: export_without_blanks, standard_zone_names
+-- uses: export_without_blanks, resolve_zone_names
 WITH entries AS (
     SELECT zone, count(*) AS n_entries, count(DISTINCT [zone_use]) AS n_standard_names
-    FROM standard_zone_names
+    FROM resolve_zone_names
     GROUP BY zone
     HAVING n_entries > 1
 ),

@@ -27,7 +27,8 @@ def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """The downloads in a folder of CSV files, or in an archive table named ``*.parquet``."""
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(location)
-    return as_downloads(spark.read.load(location, format="binaryFile", **CSV_FOLDER_OPTIONS))
+    files = spark.read.load(location, format="binaryFile", **CSV_FOLDER_OPTIONS)
+    return as_downloads(files.unionByName(_empty_files(files), allowMissingColumns=True))
 
 
 def as_downloads(binary_files: DataFrame) -> DataFrame:
@@ -72,6 +73,16 @@ def parse_downloads(accepted: DataFrame, large_file_bytes: int = LARGE_FILE_BYTE
     return records.select("file_id", *columns)
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files without bytes but gives no row for them, and they need a verdict too."""
+    listed = files.sparkSession.createDataFrame(zip(files.inputFiles()), "uri string")
+    scanned = files.select(F.col("_metadata.file_path").alias("scanned_uri"))
+    is_scanned = F.parse_url("uri", F.lit("PATH")) == F.parse_url("scanned_uri", F.lit("PATH"))
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    empty = listed.join(scanned, is_scanned, "left_anti")
+    return empty.select(path.alias("path"), F.lit(b"").alias("content"))
+
+
 def _records(downloads: DataFrame, large_file_bytes: int) -> DataFrame:
     """The ``cells`` of each record with its file's ``header``; an empty file gives a null row.
 

@@ -51,5 +51,13 @@ def load_history(
     return history
 
 
+def describe_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Per plan, its partition and the files and rows stored for it, superseded ones included."""
+    stored = history_table(spark, path).table.read().withColumn("file", F.input_file_name())
+    return stored.groupBy("fmp", _BUCKET).agg(
+        F.count_distinct("file").alias("n_files"), F.count("*").alias("n_rows")
+    )
+
+
 def _bucket_of(plan: Column) -> Column:
     return F.pmod(F.hash(plan), PLAN_BUCKETS)

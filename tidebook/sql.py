@@ -8,6 +8,7 @@ entry like ``regulations_upsert AS regulations`` stands in for that table in all
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -15,23 +16,25 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def load_sql(name: str) -> str:
     """The named statement, complete with everything that it uses."""
-    return select_from(name, "*")
-
-
-def select_from(name: str, columns: str) -> str:
-    """A complete statement that selects ``columns`` from the named one."""
     statements: dict[str, str] = {}
     _gather(name, statements)
     definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in statements.items())
-    return f"WITH {definitions}\nSELECT {columns} FROM {name}"
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def has_sql(name: str) -> bool:
+    """Whether a statement of this name exists."""
+    return name in _paths()
+
+
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def _gather(entry: str, statements: dict[str, str]) -> None:
     name, _, alias = entry.partition(" AS ")
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL statement is named {name}")
-    text = path.read_text(encoding="utf-8")
+    text = _paths()[name].read_text(encoding="utf-8")
     for line in _USES.findall(text):
         for used in line.split(", "):
             _gather(used, statements)

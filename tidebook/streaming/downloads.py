@@ -9,16 +9,19 @@ from tidebook.streaming.runner import StreamJob
 
 
 def ingest_job(downloads: DataFrame, output: str) -> StreamJob:
-    """Append to the tables ``verdicts``, ``rejected`` and ``records`` beneath ``output``.
+    """Append to ``arrivals``, ``verdicts``, ``rejected`` and ``records`` beneath ``output``.
 
     A file whose bytes have come before is passed over. The state is one digest per distinct file.
+    Which of two copies in a batch is taken is settled for good by storing it in ``arrivals``.
     """
+    spark = downloads.sparkSession
+    arrivals = Table(spark, f"{output}/arrivals")
 
     def write(batch: DataFrame, number: int) -> None:
         def append(name: str, rows: DataFrame) -> DataFrame:
-            return Table(batch.sparkSession, f"{output}/{name}").append(rows, number)
+            return Table(spark, f"{output}/{name}").append(rows, number)
 
-        ingest_downloads(batch, append)
+        ingest_downloads(arrivals.append(batch, number), append)
 
     digested = downloads.withColumn("digest", F.sha2("content", 256))
-    return StreamJob(digested.dropDuplicates(["digest"]).drop("digest"), write, output)
+    return StreamJob(digested.dropDuplicates(["digest"]).drop("digest"), write, arrivals)

@@ -49,7 +49,7 @@ def activity_job(changes: DataFrame, output: str) -> StreamJob:
         F.col("changed_at").cast("date").alias("change_day"),
         seconds_between(F.col("changed_at"), F.col("received_at")).alias("delay"),
     )
-    return StreamJob(first_deliveries(lines), write, output)
+    return StreamJob(first_deliveries(lines), write, log)
 
 
 def alerts_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -62,9 +62,10 @@ def lookup_alerts_job(changes: DataFrame, types: DataFrame, zones: DataFrame, ou
 
     Keys are counted before they meet the lookups, so that join has no hot key.
     """
+    alerts = alerts_table(changes.sparkSession, output)
 
     def write(batch: DataFrame, number: int) -> None:
-        alerts_table(changes.sparkSession, output).merge(keep_unlisted(batch, types, zones), number)
+        alerts.merge(keep_unlisted(batch, types, zones), number)
 
     edits = changes.where(~is_delete()).select("change_id", "changed_at", *LOOKUP_KEYS.values())
     usage = (
@@ -77,4 +78,4 @@ def lookup_alerts_job(changes: DataFrame, types: DataFrame, zones: DataFrame, ou
             F.max("changed_at").alias("last_seen"),
         )
     )
-    return StreamJob(usage, write, output, "update")
+    return StreamJob(usage, write, alerts.table, "update")

@@ -13,12 +13,13 @@ from tidebook.streaming.runner import StreamJob
 
 def history_log_job(changes: DataFrame, types: DataFrame, zones: DataFrame, output: str) -> StreamJob:
     """Append the history rows of every inserted or updated record to the log at ``output``."""
+    log = Table(changes.sparkSession, output)
 
     def write(batch: DataFrame, number: int) -> None:
-        Table(batch.sparkSession, output).append(build_history(batch, types, zones), number)
+        log.append(build_history(batch, types, zones), number)
 
     records = changes.where(~is_delete()).select(*CHANGE_ORDER, *RECORD_COLUMNS)
-    return StreamJob(first_deliveries(records), write, output)
+    return StreamJob(first_deliveries(records), write, log)
 
 
 def current_records_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -37,4 +38,5 @@ def current_records_job(changes: DataFrame, output: str) -> StreamJob:
     current = per_record.select("regulation_id", "latest.*", "n_changes").select(
         *RECORD_COLUMNS, *CHANGE_ORDER, is_delete().alias("is_deleted"), "n_changes"
     )
-    return StreamJob(current, current_records_table(changes.sparkSession, output).merge, output, "update")
+    stored = current_records_table(changes.sparkSession, output)
+    return StreamJob(current, stored.merge, stored.table, "update")

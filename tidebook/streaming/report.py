@@ -37,4 +37,4 @@ def category_report_job(changes: DataFrame, export: DataFrame, output: str) -> S
         counts = terms.groupBy(*SLICE).agg(F.sum("nrecs").alias("nrecs")).where("nrecs > 0")
         report.replace(share_of_total(counts), number)
 
-    return StreamJob(changes.select(*FEED_COLUMNS, *COUNTED_COLUMNS), write, output)
+    return StreamJob(changes.select(*FEED_COLUMNS, *COUNTED_COLUMNS), write, records.table)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidebook.sources.table import Table
+
 # State is never expired, so it belongs on the executors' disks rather than in their memory.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,34 +22,34 @@ _STATE_DEFAULTS = {
 class StreamJob:
     """A stream and what to do with each micro-batch of it.
 
-    ``write`` gets the rows and the batch's number, from 1. After a stop it may get the last batch
-    again, with the same rows. Progress and state are kept in ``_checkpoint`` beneath ``output``.
+    ``write`` gets the rows and the batch's number, from 1. It first stores them, or what it
+    derives from them, in ``first_table``, and does any further work from that copy. After a stop
+    it may get the last batch again. Progress and state are kept within that table's folder.
     """
 
     stream: DataFrame
     write: Callable[[DataFrame, int], object]
-    output: str
+    first_table: Table
     mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"5 minutes"``, or else until all that has arrived is done."""
+        """Run at an interval such as ``"5 minutes"``, or else until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._write_batch).trigger(**trigger)
+        checkpoint = f"{self.first_table.path}/_checkpoint"
         with _defaults(self.stream.sparkSession, _STATE_DEFAULTS):
-            return writer.start(outputMode=self.mode, checkpointLocation=f"{self.output}/_checkpoint")
+            return writer.start(outputMode=self.mode, checkpointLocation=checkpoint)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, and return when that is done."""
         self.start().awaitTermination()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the batch exactly once, so that its state is saved even if the write is skipped."""
-        batch.persist()
-        try:
-            batch.count()
-            self.write(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        number = batch_id + 1
+        if number < self.first_table.next_number():
+            # The rows are stored already, but Spark saves its state only by computing them.
+            batch.write.format("noop").mode("append").save()
+        self.write(batch, number)
 
 
 @contextmanager
