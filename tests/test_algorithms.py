@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.rows import frame, sort_key, tuples
 from tidebook.operators.edit_distance import nearest_names
 from tidebook.operators.graphs import connected_components, follow_pointers
-from tidebook.operators.intervals import contenders, merge_runs, winning_claims
+from tidebook.operators.intervals import by_stretch, claims_as_steps, merge_runs, winning_claims
+from tidebook.operators.keys import pack_key
 
-CLAIMS = "key int, first_day date, last_day date, rank int"
+CLAIMS = "subject int, first_day date, last_day date, rank int"
 
 
 def test_the_winning_claim_of_every_day(spark):
@@ -30,18 +31,20 @@ def test_the_winning_claim_of_every_day(spark):
         first = expected.pop()[1] if best.get((key, day - 1)) == rank else date.fromordinal(day)
         expected.append((key, first, date.fromordinal(day), rank))
 
-    stretches = winning_claims(frame(spark, claims, CLAIMS).withColumn("claim", F.struct("rank")), ["key"])
-    assert tuples(merge_runs(stretches, ["key"], F.col("claim.rank"))) == expected
+    ranked = frame(spark, claims, CLAIMS).withColumn("claim", F.struct("rank"))
+    runs = merge_runs(winning_claims(pack_key(ranked, ["subject"])), F.col("claim.rank"))
+    assert tuples(runs, "key.subject", "first_day", "last_day", "outcome") == expected
 
 
 def test_the_work_for_one_key_is_bounded_by_the_calendar(spark):
     claims = spark.range(200_000).selectExpr(
-        "1 AS key",
+        "1 AS subject",
         "date_from_unix_date(int(pmod(hash(id), 500))) AS first_day",
         "date_add(first_day, int(pmod(hash(id, 1), 500))) AS last_day",
         "struct(id) AS claim",
     )
-    assert contenders(claims, ["key"]).count() <= 1000 * 11
+    stretches = by_stretch(claims_as_steps(pack_key(claims, ["subject"])), ["pivot"]).count()
+    assert stretches.agg(F.sum("count")).first()[0] <= 1000 * 11
 
 
 def test_chains_of_any_length_and_circles(spark):

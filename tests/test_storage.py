@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import TYPES, ZONES, change, frame, history, record, tuples
 from tidebook.changes.merge import export_table, merge_into_export, merge_into_history, store_export
@@ -85,9 +84,11 @@ def test_merges_in_any_order_with_repeats_and_compaction(spark, tmp_path, order)
 def test_a_table_compacts_itself_after_enough_merges(spark, tmp_path):
     stored = export_table(spark, tmp_path)
     stored.compact_every = 2
-    for names in (["A", "B"], ["C"]):
+    for names in (["A", "B"], ["C"], ["D"]):
         stored.merge(plans(spark, *names))
-    assert tuples(stored.table.read(), "fmp") == tuples(stored.read(), "fmp") == [("B",), ("C",)]
+    assert tuples(stored.table.read(), "fmp") == [("B",), ("C",), ("D",)]
+    assert tuples(stored.read(), "fmp") == [("B",), ("D",)]
+    assert tuples(stored.effect_of(2), "fmp", "sign") == [("C", -1), ("D", 1)]
 
 
 def test_a_record_that_moves_or_loses_its_species_leaves_no_row_behind(spark, tmp_path):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tidebook.changes.feed import CHANGE_ORDER, is_delete, latest_changes
 from tidebook.functions.dates import epoch_seconds
-from tidebook.functions.logic import names_where
+from tidebook.functions.logic import names_where, present
 from tidebook.operators.cleaning import blanks_to_null
-from tidebook.operators.joins import join_lookup, join_null_safe
+from tidebook.operators.compose import compute_once
+from tidebook.operators.joins import join_lookup
 from tidebook.schema import CONTENT_COLUMNS, RECORD_COLUMNS, VARIED_COLUMNS
 
 _SLICE_SECONDS = 60
@@ -29,7 +30,7 @@ def diff_export(records: DataFrame, changes: DataFrame) -> DataFrame:
         .when(differing != "", "changed")
     )
     outcomes = latest.join(exported, "regulation_id", "left").withColumn("kind", kind)
-    return outcomes.dropna(subset="kind").select(
+    return outcomes.where(present("kind")).select(
         "regulation_id",
         "kind",
         F.when(F.col("kind") == "changed", differing).alias("changed_columns"),
@@ -43,7 +44,8 @@ def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
     exported = join_lookup(records, first_changes, "regulation_id", VARIED_COLUMNS).select(
         *RECORD_COLUMNS, F.lit(0).alias("version_no"), "held_until"
     )
-    return _edited_versions(changes.distinct()).unionByName(exported, allowMissingColumns=True)
+    edited = _edited_versions(compute_once(changes.distinct()))
+    return edited.unionByName(exported, allowMissingColumns=True)
 
 
 def _edited_versions(changes: DataFrame) -> DataFrame:

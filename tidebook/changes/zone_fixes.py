@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import holds
+from tidebook.functions.logic import holds, present
 from tidebook.operators.joins import join_lookup, join_null_safe
 from tidebook.schema import VARIED_COLUMNS
 
 
 def winning_fixes(fixes: DataFrame) -> DataFrame:
     """Per record, the latest ticket that names a zone, as the struct ``fix``."""
-    usable = fixes.where(F.col("zone") != "").dropna(subset="regulation_id")
+    usable = fixes.where(F.col("zone") != "").where(present("regulation_id"))
     return usable.groupBy("regulation_id").agg(F.max(F.struct("filed_at", "fix_id", "zone")).alias("fix"))
 
 

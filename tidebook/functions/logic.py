@@ -1,6 +1,8 @@
 """Expressions that turn three-valued conditions into plain answers."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ def flag(condition: Column) -> Column:
     return holds(condition).cast("int")
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of the names whose condition is true."""
     return F.array_compact(F.array(*[F.when(conditions[key], key) for key in sorted(conditions)]))

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.sources.table import Table
 
@@ -19,10 +20,13 @@ HELD_OUT_SHARE = 0.2
 _SPLIT_BUCKETS = 1024
 _WORD_FEATURES = 1 << 14
 
+# Most hashed features never occur. A full count for each would drown out the rarer categories.
+_SMOOTHING = 0.02
+
 
 def noted_records(records: DataFrame) -> DataFrame:
     """The records that have notes, with their ``given_category`` in upper case, if any."""
-    noted = blanks_to_null(records).dropna(subset="notes")
+    noted = blanks_to_null(records).where(present("notes"))
     return noted.select("regulation_id", "notes", F.upper("management_category").alias("given_category"))
 
 
@@ -51,7 +55,7 @@ def train_model(examples: DataFrame) -> PipelineModel:
     stages = [
         RegexTokenizer(inputCol="notes", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True),
-        NaiveBayes(),
+        NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(training))

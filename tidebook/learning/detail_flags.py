@@ -8,7 +8,7 @@ few sums, so leaving a type out of its own training is a subtraction rather than
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import flag
+from tidebook.functions.logic import flag, present
 from tidebook.functions.text import limit_amount
 from tidebook.operators.cleaning import blanks_to_null
 
@@ -31,7 +31,9 @@ def suggest_detail_flags(records: DataFrame, types: DataFrame) -> DataFrame:
         "sum_no": no * share,
         "squares": (yes + no) * share * share,
     }
-    per_trait = shares.groupBy("trait").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    per_trait = shares.groupBy("trait").agg(
+        *[F.sum(term).alias(name) for name, term in terms.items()]
+    )
     without_own = shares.join(F.broadcast(per_trait), "trait").withColumns(
         {name: F.col(name) - term for name, term in terms.items()}
     )
@@ -52,7 +54,7 @@ def _profiles(records: DataFrame) -> DataFrame:
         F.coalesce("start_time", "end_time"),
     ]
     shares = F.array(*[F.avg(flag(trait.isNotNull())) for trait in traits])
-    typed = blanks_to_null(records).dropna(subset="management_type")
+    typed = blanks_to_null(records).where(present("management_type"))
     return typed.groupBy("management_type").agg(F.count("*").alias("n_rows"), shares.alias("shares"))
 
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.shares import count_regulations, share_of_total
@@ -21,7 +22,7 @@ _OWN_AXES = 32
 def zone_profiles(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Per listed zone and category, its ``share`` of the zone's ``n_regulations``."""
     rows = blanks_to_null(records).select("regulation_id", "zone", F.upper("management_category").alias("category"))
-    counts = count_regulations(rows.dropna(), ["zone", "category"])
+    counts = count_regulations(rows.where(present(*rows.columns)), ["zone", "category"])
     listed = counts.join(zones.select("zone").distinct(), "zone")
     return share_of_total(listed, ["zone"]).select(
         "zone", F.col("tot").alias("n_regulations"), "category", F.col("perc").alias("share")

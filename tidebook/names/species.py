@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
 from tidebook.operators.cleaning import blanks_to_null, clean_codes
 from tidebook.operators.graphs import connected_components
 from tidebook.operators.joins import join_lookup, join_null_safe
@@ -14,9 +15,9 @@ def species_identities(records: DataFrame) -> DataFrame:
 
     The names of a code are linked to its least name only, not to each other.
     """
-    rows = blanks_to_null(clean_codes(records)).dropna(subset="common_name")
+    rows = blanks_to_null(clean_codes(records)).where(present("common_name"))
     uses = materialize(rows.select("common_name", "species_itis").distinct(), "code-uses")
-    coded = uses.dropna(subset="species_itis")
+    coded = uses.where(present("species_itis"))
     hubs = coded.groupBy("species_itis").agg(F.min("common_name").alias("other"))
     edges = join_null_safe(coded, hubs, ["species_itis"]).withColumnRenamed("common_name", "node")
     linked = connected_components(edges).toDF("common_name", "least_name")

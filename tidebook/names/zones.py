@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
 from tidebook.functions.text import squeeze_upper
 from tidebook.operators.edit_distance import nearest_names
 from tidebook.operators.graphs import follow_pointers
@@ -17,7 +18,7 @@ def rename_chains(zones: DataFrame) -> DataFrame:
     zone, new_name = F.col("zone"), F.col("new_zone_name")
     renamed_to = F.when((new_name != "") & (new_name != zone), new_name)
     successors = zones.where(zone != "").groupBy(zone.alias("node")).agg(F.min(renamed_to).alias("target"))
-    chains = follow_pointers(successors.dropna(subset="target"))
+    chains = follow_pointers(successors.where(present("target")))
     ends = F.coalesce("ends", F.lit(True))
     return successors.select("node").join(chains, "node", "left").select(
         F.col("node").alias("zone"),

@@ -1,9 +1,9 @@
 """Helpers for putting transformations together."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
@@ -21,11 +21,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def group_by_either(rows: DataFrame, keys: Sequence[str], *columns: str) -> GroupedData:
+    """Group by the keys and one of the columns at a time, leaving the other columns null.
+
+    A plain count over these groups gives each column's number of distinct values. It takes one
+    copy of the rows per column, where ``count_distinct`` takes more for any other aggregate.
+    """
+    return rows.groupingSets([(*keys, column) for column in columns], *keys, *columns)
+
+
 def compute_once(rows: DataFrame) -> DataFrame:
     """The same rows, with their columns computed before any later filter is applied.
 
     Spark pushes a filter beneath a projection by copying the projected expressions into it. For
     a derived date that means parsing the same text many times per row. Filters do not pass a
     generator that produces their columns, so select what is needed, call this, then filter.
+    Nor are its columns pruned, which lets two branches of a plan share the shuffles beneath it.
     """
     return rows.select(F.inline(F.array(F.struct("*"))))

@@ -15,9 +15,10 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
 from tidebook.operators.compose import union_all
 from tidebook.operators.joins import join_null_safe
-from tidebook.session import shuffle_partitions
+from tidebook.operators.sizing import broadcast_if_small, spread
 from tidebook.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -33,17 +34,16 @@ def nearest_names(texts: DataFrame, names: DataFrame, crowd: int = 64) -> DataFr
     Both inputs hold distinct, non-null values. Of equally near names the least is taken. A
     bucket with more than ``crowd`` names is divided further; this affects speed only.
     """
-    equal = texts.join(names, F.col("text") == F.col("name"))
-    pairs = [equal]
+    is_equal = F.col("text") == F.col("name")
+    pairs = [texts.join(names, is_equal)]
+    texts = _in_one_bucket(texts.join(names, is_equal, "left_anti"), "text")
     names = _in_one_bucket(names, "name")
-    texts = _in_one_bucket(texts.join(equal, "text", "left_anti"), "text")
     while True:
         names = materialize(_divide(names, "name", [(0, 0)]), "name-buckets")
-        sizes = names.groupBy("bucket").agg(
-            ((F.count("*") > crowd) & (F.max(F.length("rest")) > MAX_EDITS)).alias("crowded")
-        )
-        texts = _divide(texts, "text", _LENGTH_CHANGES)
-        texts = materialize(join_null_safe(texts, sizes, ["bucket"]), "text-buckets")
+        is_crowded = (F.count("*") > crowd) & (F.max(F.length("rest")) > MAX_EDITS)
+        buckets = broadcast_if_small(names.groupBy("bucket").agg(is_crowded.alias("crowded")))
+        hits = join_null_safe(_divide(texts, "text", _LENGTH_CHANGES), buckets, ["bucket"])
+        texts = materialize(hits.distinct(), "text-buckets")
         settled = texts.where(~F.col("crowded")).select("text", "bucket")
         pairs.append(settled.join(names, "bucket").select("text", "name"))
         texts = texts.where("crowded")
@@ -80,7 +80,7 @@ def _divide(entries: DataFrame, column: str, length_changes: list[tuple[int, int
     ]
     parts = [F.substring("rest", start + 1, end - start) for start, end in zip(marks, marks[1:])]
     return (
-        entries.repartition(shuffle_partitions(entries.sparkSession), column)
+        spread(entries)
         .select(column, "bucket", "rest", F.inline(F.expr(f"array({cuts})")).alias(*cut_columns))
         .withColumn("name_length", F.length("rest") - one_grew - two_grew)
         .where((name_length >= 0) & (marks[1] <= marks[2]) & (marks[3] <= marks[4]))
@@ -89,7 +89,6 @@ def _divide(entries: DataFrame, column: str, length_changes: list[tuple[int, int
             F.xxhash64("bucket", name_length, one, two, *parts[0::2]).alias("bucket"),
             F.concat(*parts[1::2]).alias("rest"),
         )
-        .distinct()
     )
 
 
@@ -97,5 +96,5 @@ def _nearest(pairs: DataFrame) -> DataFrame:
     distance = F.col("distance")
     measured = pairs.withColumn("distance", F.levenshtein("text", "name", MAX_EDITS))
     best = F.min(F.when(distance >= 0, F.struct(distance, "name")))
-    nearest = measured.groupBy("text").agg(best.alias("best")).where(F.isnotnull("best"))
+    nearest = measured.groupBy("text").agg(best.alias("best")).where(present("best"))
     return nearest.select("text", "best.name", "best.distance")

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.sizing import fits_broadcast
-from tidebook.session import shuffle_partitions
+from tidebook.operators.sizing import fits_broadcast, shuffle_partitions
 
 SALTED_KEYS = 1000
 
@@ -42,7 +41,7 @@ def join_lookup(
         return join_null_safe(facts, F.broadcast(lookup), [key], how)
 
     commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
-    fan_out = F.lit(shuffle_partitions(facts.sparkSession))
+    fan_out = F.lit(shuffle_partitions(facts))
     salted_keys = F.broadcast(commonest.select(key, fan_out.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.encoding import repair_misread_utf8
+from tidebook.functions.logic import present
 from tidebook.operators.joins import join_lookup, join_null_safe
 
 # The name of each lookup, and the column that it is keyed by.
@@ -31,7 +32,7 @@ def join_zone_names(records: DataFrame, zones: DataFrame) -> DataFrame:
 def repair_zone_classes(classes: DataFrame) -> DataFrame:
     """The distinct classes of each zone, with garbled names restored and trailing spaces gone."""
     name = F.rtrim(repair_misread_utf8(F.col("zone_use")))
-    return classes.dropna(subset="zone_use").select(name.alias("zone_use"), "zone_class").distinct()
+    return classes.where(present("zone_use")).select(name.alias("zone_use"), "zone_class").distinct()
 
 
 def lookup_keys(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Choices that depend on how large an input is. None of them runs a job to find out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Spark gives a task of its own only to this many bytes of a file.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
@@ -20,6 +21,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join shuffle both sides. The planner does not see ``explode`` add rows."""
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Let the next join broadcast these rows if they fit, and never its other side."""
+    return F.broadcast(rows) if fits_broadcast(rows) else never_broadcast(rows)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the rows' session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would think too few to share."""
+    return rows.repartition(shuffle_partitions(rows))
+
+
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out an input whose scan would leave most cores idle; leave any other where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import WEEKDAYS, date_from_parts, shift_weekday
-from tidebook.functions.logic import flag
+from tidebook.functions.logic import flag, present
 from tidebook.operators.classify import ONCE, RECURRING
 
 # The clock texts that stand for the turn of a day.
@@ -36,7 +36,7 @@ def stated_date(side: str) -> Column:
 
 def states_full_date(side: str) -> Column:
     """Whether all three of a record's ``start`` or ``end`` parts are filled in."""
-    return F.isnotnull(f"{side}_year") & F.isnotnull(f"{side}_month") & F.isnotnull(f"{side}_day")
+    return present(f"{side}_year", f"{side}_month", f"{side}_day")
 
 
 def validate_weekdays(

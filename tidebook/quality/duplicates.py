@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import names_where
+from tidebook.functions.logic import names_where, present
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.operators.joins import join_null_safe
 from tidebook.schema import CONTENT_COLUMNS
@@ -16,7 +16,7 @@ def repeated_ids(records: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) -
 
     The ids are counted first, so whole records are compared only where there is a repeat.
     """
-    identified = blanks_to_null(records).dropna(subset="regulation_id")
+    identified = records.where(present("regulation_id"))
     repeats = identified.groupBy("regulation_id").count().where(F.col("count") > 1)
     texts = join_null_safe(identified, repeats, ["regulation_id"], "left_semi").selectExpr(
         "regulation_id", *[f"coalesce(string(`{name}`), '') AS `{name}`" for name in columns]
@@ -39,7 +39,7 @@ def double_entries(records: DataFrame) -> DataFrame:
     stated = F.struct(*[name for name in CONTENT_COLUMNS if name != "notes"])
     entries = (
         blanks_to_null(records)
-        .dropna(subset="regulation_id")
+        .where(present("regulation_id"))
         .select(F.unhex(F.sha2(F.to_json(stated), 256)).alias("rule"), "regulation_id")
         .distinct()
     )

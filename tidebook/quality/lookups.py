@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.logic import flag
 from tidebook.operators.cleaning import blanks_to_null, correct_zones
+from tidebook.operators.compose import named
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.lookups import LOOKUP_ENTRY, keep_unlisted, lookup_keys, resolve_zone_names
 from tidebook.operators.reshape import ALL_SECTORS, binds_each_sector, expand_all_sector, pieces
@@ -82,7 +83,7 @@ def reconcile_build(records: DataFrame, zones: DataFrame) -> DataFrame:
         "n_sector_rows": F.sum(sectors),
         "n_species_rows": F.sum(sectors * namings),
     }
-    per_zone = factors.groupBy("fmp", "zone").agg(*[count.alias(name) for name, count in counts.items()])
+    per_zone = factors.groupBy("fmp", "zone").agg(*named(counts))
     entries = zones.groupBy("zone").agg(F.count("*").alias("entries"))
     history_rows = F.col("n_species_rows") * F.coalesce("entries", F.lit(1))
     return (

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
+from tidebook.operators.classify import normalize_type, split_citation
 from tidebook.operators.cleaning import clean_records, parse_dates
 from tidebook.operators.compose import compute_once
 from tidebook.operators.joins import join_lookup
 from tidebook.operators.lookups import join_type_detail, repair_zone_classes
-from tidebook.operators.classify import normalize_type, split_citation
 from tidebook.operators.reshape import expand_sectors
 from tidebook.operators.shares import count_regulations, counted_records, counted_rows, share_of_total
 from tidebook.schema import PANEL, SLICE
@@ -34,7 +35,7 @@ def category_trend(records: DataFrame) -> DataFrame:
     """Each plan's new regulations by category and year, including the years without any."""
     keys = ("fmp", "management_category", "calendar_year")
     dated = parse_dates(counted_records(records)).withColumn("calendar_year", F.year("effective_date"))
-    rows = compute_once(dated.select(*keys, "regulation_id")).where(F.isnotnull("calendar_year"))
+    rows = compute_once(dated.select(*keys, "regulation_id")).where(present("calendar_year"))
 
     year = F.col("calendar_year")
     plan = Window.partitionBy("fmp")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.logic import present
 from tidebook.operators.shares import counted_rows
 from tidebook.schema import SLICE
 
@@ -12,7 +13,7 @@ _PRECISION = 15
 
 def sketch_regulations(records: DataFrame) -> DataFrame:
     """One ``sketch`` of the regulation ids per plan, sector and category."""
-    rows = counted_rows(records).dropna(subset="regulation_id")
+    rows = counted_rows(records).where(present("regulation_id"))
     return rows.groupBy(*SLICE).agg(F.hll_sketch_agg("regulation_id", _PRECISION).alias("sketch"))
 
 

@@ -7,7 +7,7 @@ so the most regulated species is spread over all tasks like any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import holds
+from tidebook.functions.logic import holds, present
 from tidebook.operators.classify import CLOSURE
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.operators.joins import join_null_safe
@@ -93,7 +93,7 @@ def _bundles(records: DataFrame) -> DataFrame:
     is_indirect = F.isnull("common_name")
     targets = (
         blanks_to_null(records)
-        .dropna(subset="regulation_id")
+        .where(present("regulation_id"))
         .withColumns({name: F.when(is_indirect, F.col(name)) for name in SPECIES_COLUMNS[1:]})
         .select(*scope, "regulation_id", *SPECIES_COLUMNS)
         .distinct()
@@ -107,4 +107,4 @@ def _bundles(records: DataFrame) -> DataFrame:
 
 
 def _naming_species(records: DataFrame) -> DataFrame:
-    return blanks_to_null(records).dropna(subset=["regulation_id", "common_name"])
+    return blanks_to_null(records).where(present("regulation_id", "common_name"))

@@ -21,8 +21,3 @@ def open_session(
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tidebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ Every file has its own column order and is accepted or rejected as a whole. Spar
 do neither, so the bytes are cut into records and cells by two regular expressions in the JVM.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.encoding import LATIN_1, from_latin_1
-from tidebook.functions.text import whole_number
+from tidebook.functions.logic import present
+from tidebook.functions.text import blank_as_null, whole_number
+from tidebook.operators.compose import compute_once
+from tidebook.operators.sizing import spread_if_small
 from tidebook.schema import DOWNLOAD_COLUMNS, NUMBER_TYPES, REQUIRED_COLUMNS, TABLE_SCHEMAS
 from tidebook.sources.sheets import cell_value
 
@@ -26,7 +30,8 @@ _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """The downloads in a folder of CSV files, or in an archive table named ``*.parquet``."""
     if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(location)
+        archive = spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(location)
+        return spread_if_small(archive, "file_id")
     files = spark.read.load(location, format="binaryFile", **CSV_FOLDER_OPTIONS)
     return as_downloads(files.unionByName(_empty_files(files), allowMissingColumns=True))
 
@@ -43,14 +48,7 @@ def as_downloads(binary_files: DataFrame) -> DataFrame:
 
 def validate_downloads(downloads: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """One verdict per file: ``accepted``, ``missing_columns`` or ``bad_numbers``."""
-    required = F.lit(sorted(name.upper() for name in REQUIRED_COLUMNS))
-    numbers = _records(downloads, large_file_bytes).select(
-        "file_id",
-        "file_name",
-        F.array_join(F.array_except(required, "header"), ",").alias("missing_columns"),
-        "record_no",
-        *[_value(name).alias(name) for name in NUMBER_TYPES],
-    )
+    numbers = _records(downloads, list(NUMBER_TYPES), large_file_bytes)
     is_bad = reduce(or_, map(_is_bad_number, NUMBER_TYPES))
     counts = numbers.groupBy("file_id", "file_name", "missing_columns").agg(
         F.count("record_no").alias("n_records"), F.count_if(is_bad).alias("n_bad_records")
@@ -65,12 +63,9 @@ def validate_downloads(downloads: DataFrame, large_file_bytes: int = LARGE_FILE_
 
 def parse_downloads(accepted: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The typed raw records of files that have passed validation, each with its ``file_id``."""
-    columns = [
-        _value(name).try_cast(NUMBER_TYPES.get(name, "string")).alias(name)
-        for name in DOWNLOAD_COLUMNS
-    ]
-    records = _records(accepted, large_file_bytes).where(F.col("record_no").isNotNull())
-    return records.select("file_id", *columns)
+    records = _records(accepted, DOWNLOAD_COLUMNS, large_file_bytes).where(present("record_no"))
+    numbers = {name: blank_as_null(name).try_cast(kind) for name, kind in NUMBER_TYPES.items()}
+    return records.select("file_id", *DOWNLOAD_COLUMNS).withColumns(numbers)
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
@@ -83,33 +78,48 @@ def _empty_files(files: DataFrame) -> DataFrame:
     return empty.select(path.alias("path"), F.lit(b"").alias("content"))
 
 
-def _records(downloads: DataFrame, large_file_bytes: int) -> DataFrame:
-    """The ``cells`` of each record with its file's ``header``; an empty file gives a null row.
+def _records(downloads: DataFrame, columns: Sequence[str], large_file_bytes: int) -> DataFrame:
+    """Each record's text in the given columns, which is null for one that its file lacks.
 
-    Ordinary files are handled where they are read. The records of a large file are dealt out
-    among all tasks before they are taken apart, so one huge download does not hold up the job.
+    A file without records gives one row with a null ``record_no``. Ordinary files are handled
+    where they are read. The records of a large file are dealt out among all tasks before they
+    are taken apart, so one huge download does not hold up the job.
     """
     is_large = F.length("content") > large_file_bytes
-    ordinary = _record_texts(downloads.where(~is_large))
-    large = _record_texts(downloads.where(is_large)).repartition("file_id", "record_no")
-    return ordinary.unionByName(large).withColumn("cells", _cells(from_latin_1(F.col("text"))))
+    ordinary = _record_texts(downloads.where(~is_large), columns)
+    large = _record_texts(downloads.where(is_large), columns).repartition("file_id", "record_no")
+    records = ordinary.unionByName(large).withColumn("cells", _cells(from_latin_1(F.col("text"))))
+
+    def value_at(position: Column) -> Column:
+        return F.when(position > 0, cell_value(_unquote(F.get("cells", position - 1))))
+
+    return (
+        compute_once(records.drop("text"))
+        .withColumn("picked", F.transform("positions", value_at))
+        .selectExpr("*", *[f"picked[{at}] AS {name}" for at, name in enumerate(columns)])
+    )
 
 
-def _record_texts(downloads: DataFrame) -> DataFrame:
+def _record_texts(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per record, with what its file's header says about the columns."""
     texts = F.regexp_extract_all(F.decode("content", LATIN_1), F.lit(_RECORD), 0)
     files = downloads.select("file_id", "file_name", texts.alias("texts"))
-    after_header = F.slice("texts", 2, F.size("texts"))
-    return files.withColumn("header", _cells(F.get("texts", 0))).select(
-        "file_id",
-        "file_name",
-        "header",
-        F.posexplode_outer(after_header).alias("record_no", "text"),
+    headed = compute_once(files.withColumn("header", F.transform(_cells(F.get("texts", 0)), _unquote)))
+    missing = F.array_except(_header_names(sorted(REQUIRED_COLUMNS, key=str.upper)), "header")
+    positions = F.transform(_header_names(columns), lambda name: F.array_position("header", name))
+    described = headed.withColumns(
+        {"missing_columns": F.array_join(missing, ","), "positions": positions.cast("array<int>")}
     )
+    records = F.posexplode_outer(F.slice("texts", 2, F.size("texts"))).alias("record_no", "text")
+    return described.select("file_id", "file_name", "missing_columns", "positions", records)
+
+
+def _header_names(columns: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(columns).upper()), ",")
 
 
 def _cells(text: Column) -> Column:
-    terminated = F.concat_ws(",", text, F.lit(""))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(f"({_CELL}),")), _unquote)
+    return F.regexp_extract_all(F.concat_ws(",", text, F.lit("")), F.lit(f"({_CELL}),"))
 
 
 def _unquote(cell: Column) -> Column:
@@ -118,13 +128,6 @@ def _unquote(cell: Column) -> Column:
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _value(name: str) -> Column:
-    """A record's text for one column. It is null if the file lacks it, or for a blank number."""
-    position = F.array_position("header", name.upper()).cast("int")
-    value = F.when(position > 0, cell_value(F.get("cells", position - 1)))
-    return F.nullif(value, F.lit("")) if name in NUMBER_TYPES else value
-
-
 def _is_bad_number(name: str) -> Column:
     text = F.col(name)
-    return text.isNotNull() & whole_number(text, NUMBER_TYPES[name]).isNull()
+    return (text != "") & whole_number(text, NUMBER_TYPES[name]).isNull()

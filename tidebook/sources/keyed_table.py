@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import holds
+from tidebook.functions.logic import holds, present
 from tidebook.operators.joins import join_null_safe
 from tidebook.sources.table import Table
 
@@ -31,19 +31,20 @@ class KeyedTable:
         self.keys = keys
         self.compact_every = compact_every
 
-    def merge(self, batch: DataFrame, number: int | None = None) -> DataFrame:
+    def merge(self, batch: DataFrame, number: int | None = None) -> None:
         """Merge in rows that replace all rows of their key, unless those have a newer version.
 
         Between equal versions, and in batches without any, the later batch wins. So a batch
-        that is merged twice only replaces itself. Returns the batch as stored.
+        that is merged twice only replaces itself.
         """
-        number = self.table.next_number() if number is None else number
+        following = self.table.next_number()
+        number = following if number is None else number
+        pending = sum(not commit.is_full for commit in self.table.live_commits())
+        if number >= following and pending >= self.compact_every:
+            self.compact()
         version = [VERSION] if VERSION in batch.columns else []
         stamp = F.struct(*version, F.lit(number).cast("bigint").alias("batch"))
-        stored = self.table.append(batch.withColumn(_STAMP, stamp).drop(VERSION), number)
-        if sum(not commit.is_full for commit in self.table.live_commits()) >= self.compact_every:
-            self.compact()
-        return stored
+        self.table.append(batch.withColumn(_STAMP, stamp).drop(VERSION), number)
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows. What readers get does not change."""
@@ -55,6 +56,20 @@ class KeyedTable:
         rows = self._newest(through)
         return rows.where(~_is_marker(rows)).drop(_STAMP, IS_MARKER)
 
+    def effect_of(self, number: int) -> DataFrame:
+        """The rows that the last merge made current, with ``sign`` 1, or superseded, with -1."""
+        rows, stamp = self.table.read(number), F.col(_STAMP)
+        earlier_stamp = F.when(stamp["batch"] < number, stamp)
+        turnovers = (
+            rows.where(stamp.isNotNull())
+            .groupBy(*self.keys)
+            .agg(F.max(stamp).alias("_newest"), F.max(earlier_stamp).alias("_before"))
+            .where(F.col("_newest.batch") == number)
+        )
+        sign = F.when(stamp == F.col("_newest"), 1).when(stamp.eqNullSafe(F.col("_before")), -1)
+        signed = join_null_safe(rows.where(~_is_marker(rows)), turnovers, self.keys).withColumn("sign", sign)
+        return signed.where(present("sign")).drop(_STAMP, IS_MARKER, "_newest", "_before")
+
     def _newest(self, through: int | None) -> DataFrame:
         through = self.table.next_number() - 1 if through is None else through
         rows = self.table.read(through)

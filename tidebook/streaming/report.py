@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidebook.changes.feed import FEED_COLUMNS
 from tidebook.changes.merge import export_table, versioned_records
 from tidebook.operators.compose import union_all
-from tidebook.operators.joins import join_lookup
 from tidebook.operators.shares import count_regulations, counted_rows, share_of_total
 from tidebook.schema import COUNTED_COLUMNS, SLICE
 from tidebook.sources.table import Table
@@ -17,8 +16,8 @@ def category_report_job(changes: DataFrame, export: DataFrame, output: str) -> S
     """Keep the table ``report`` beneath ``output`` current, starting from an export.
 
     The table ``records`` holds the few columns that decide where a record counts. The report is
-    not counted again after a batch. The touched records are taken out of the groups they were in
-    before it, and put into those they are in after it, which for a stale change cancels out.
+    not counted again after a batch. The rows that the batch superseded are taken out of their
+    groups and its own are put in, so a change that comes too late to matter alters nothing.
     """
     records = export_table(export.sparkSession, f"{output}/records")
     report = Table(export.sparkSession, f"{output}/report")
@@ -26,14 +25,10 @@ def category_report_job(changes: DataFrame, export: DataFrame, output: str) -> S
     report.replace(share_of_total(count_regulations(counted_rows(initial))), 0)
 
     def write(batch: DataFrame, number: int) -> None:
-        touched = records.merge(versioned_records(batch), number).select("regulation_id")
-
-        def counts_after(merge: int) -> DataFrame:
-            rows = join_lookup(records.read(merge), touched, "regulation_id", COUNTED_COLUMNS, "left_semi")
-            return count_regulations(counted_rows(rows))
-
-        before = counts_after(number - 1).withColumn("nrecs", -F.col("nrecs"))
-        terms = union_all([report.read(number - 1), before, counts_after(number)])
+        records.merge(versioned_records(batch), number)
+        moves = count_regulations(counted_rows(records.effect_of(number)), (*SLICE, "sign"))
+        differences = moves.withColumn("nrecs", F.col("sign") * F.col("nrecs"))
+        terms = union_all([report.read(number - 1), differences])
         counts = terms.groupBy(*SLICE).agg(F.sum("nrecs").alias("nrecs")).where("nrecs > 0")
         report.replace(share_of_total(counts), number)
 

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import MINUTES_PER_DAY, day_literal, days_spanned, minute_of_day
-from tidebook.functions.logic import flag, holds
+from tidebook.functions.logic import flag, holds, present
 from tidebook.operators.classify import DAILY, ONCE
 from tidebook.operators.compose import union_all
-from tidebook.operators.intervals import contenders, merge_runs
+from tidebook.operators.intervals import by_stretch, claims_as_steps, merge_runs
+from tidebook.operators.keys import pack_key
 from tidebook.operators.validity import end_advance, start_delay
 from tidebook.schema import EXPORT_DAY, FISHERY
 from tidebook.sources.scratch import materialize
@@ -35,14 +36,13 @@ def fishery_calendar(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     closed during ``closed_hours``, such as ``00:00-06:00,18:00-24:00``, for ``closed_minutes``.
     """
     rules = materialize(_closure_rules(history), "closure-rules")
-    claims = _claims(rules.where(F.isnotnull("claim.start_date")), as_of)
+    claims = pack_key(_claims(rules.where(present("claim.start_date")), as_of), FISHERY)
     stretches = (
-        contenders(claims, FISHERY, _HOURS)
-        .groupBy(*FISHERY, "stretch")
+        by_stretch(claims_as_steps(claims, _HOURS), (*_HOURS, "pivot"))
         .agg(F.max("day").alias("day"), F.collect_list("claim").alias("claims"))
         .where(F.col("day") <= day_literal(as_of))
     )
-    runs = merge_runs(stretches, FISHERY, _switching_minutes(F.col("claims")))
+    runs = merge_runs(stretches, _switching_minutes(F.col("claims")))
     return _describe(runs.withColumn("last_day", ends_by(as_of, "last_day")))
 
 
@@ -154,7 +154,7 @@ def _describe(runs: DataFrame) -> DataFrame:
     alternating_sum = F.aggregate(switches, F.lit(0), lambda total, minute: minute - total)
     status = F.when(minutes == 0, "OPEN").when(minutes == MINUTES_PER_DAY, "CLOSED").otherwise("PARTLY CLOSED")
     return runs.withColumn("closed_minutes", alternating_sum).select(
-        *FISHERY,
+        "key.*",
         "first_day",
         "last_day",
         days_spanned("first_day", "last_day").alias("n_days"),

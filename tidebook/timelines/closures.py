@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import day_literal, days_spanned
 from tidebook.operators.classify import CLOSURE, REOPENING
+from tidebook.operators.compose import named
 from tidebook.operators.intervals import merge_runs, split_by_year, winning_claims
+from tidebook.operators.keys import KEY
 from tidebook.schema import EXPORT_DAY, FISHERY
-from tidebook.timelines.selection import PUBLICATION_ORDER, ends_by, is_one_off, rule_periods
+from tidebook.timelines.selection import PUBLICATION_ORDER, as_claims, is_one_off, rule_periods
 
 
 def opens_or_closes() -> Column:
@@ -25,39 +27,35 @@ def closure_claim() -> Column:
 
 def closure_periods(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     """Each fishery's longest runs of closed days. A closure resumes when a reopening ends."""
-    rules = rule_periods(
-        history.where(opens_or_closes() & is_one_off()),
-        *FISHERY,
-        *PUBLICATION_ORDER,
-        "management_type",
-    )
-    claims = rules.select(
-        *FISHERY,
-        F.col("start_date").alias("first_day"),
-        ends_by(as_of).alias("last_day"),
-        closure_claim().alias("claim"),
-    )
-    stretches = winning_claims(claims.where("first_day <= last_day"), FISHERY)
-    return merge_runs(stretches, FISHERY, F.when(F.col("claim.closes"), True)).select(
-        *FISHERY,
+    return _closed_runs(history, as_of).select(
+        "key.*",
         F.col("first_day").alias("closed_from"),
         F.col("last_day").alias("closed_to"),
         days_spanned("first_day", "last_day").alias("n_days"),
     )
 
 
-def closed_days_by_year(periods: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
+def closed_days_by_year(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     """Closure periods summed up per calendar year; the last year counts through ``as_of``."""
-    days = days_spanned("closed_from", "closed_to")
+    days = days_spanned("first_day", "last_day")
     year_end = F.least(F.make_date("calendar_year", F.lit(12), F.lit(31)), day_literal(as_of))
+    measures = {
+        "closed_days": F.sum(days).cast("int"),
+        "n_closures": F.count("*").cast("int"),
+        "longest_days": F.max(days),
+        "first_closed": F.min("first_day"),
+        "closed_share": F.sum(days) / F.dayofyear(year_end),
+    }
     return (
-        split_by_year(periods, "closed_from", "closed_to")
-        .groupBy(*FISHERY, "calendar_year")
-        .agg(
-            F.sum(days).cast("int").alias("closed_days"),
-            F.count("*").cast("int").alias("n_closures"),
-            F.max(days).alias("longest_days"),
-            F.min("closed_from").alias("first_closed"),
-            (F.sum(days) / F.dayofyear(year_end)).alias("closed_share"),
-        )
+        split_by_year(_closed_runs(history, as_of))
+        .groupBy(*KEY, "calendar_year")
+        .agg(*named(measures))
+        .select("key.*", "calendar_year", *measures)
     )
+
+
+def _closed_runs(history: DataFrame, as_of: date) -> DataFrame:
+    rules = history.where(opens_or_closes() & is_one_off())
+    periods = rule_periods(rules, FISHERY, *PUBLICATION_ORDER, "management_type")
+    winners = winning_claims(as_claims(periods, closure_claim(), as_of))
+    return merge_runs(winners, F.when(F.col("claim.closes"), True))

@@ -1,27 +1,36 @@
 """Where the rules of a series contradict each other, overlap or leave a gap."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import days_spanned
+from tidebook.operators.compose import compute_once, group_by_either, named
 from tidebook.operators.joins import join_null_safe
+from tidebook.operators.keys import KEY
 from tidebook.schema import SERIES
-from tidebook.timelines.selection import is_one_off, is_rule, rule_periods, started
+from tidebook.timelines.selection import ends_by, is_one_off, is_rule, rule_periods, started
 
 
 def same_day_conflicts(history: DataFrame) -> DataFrame:
     """Days on which one-off rules of a series and kind start with different values."""
     valued = history.where(is_one_off() & F.isnotnull("value") & is_rule())
+    rules = started(valued, SERIES, "adjustment", "regulation_id", "value")
+    same_start = (*KEY, "adjustment", "start_date")
+    measures = {
+        "n_values": F.count("value"),
+        "n_regulations": F.count("regulation_id"),
+        "first_id": F.min("regulation_id"),
+        "last_id": F.max("regulation_id"),
+    }
     return (
-        started(valued, *SERIES, "adjustment", "regulation_id", "value")
-        .groupBy(*SERIES, "adjustment", "start_date")
-        .agg(
-            F.count_distinct("value").alias("n_values"),
-            F.count_distinct("regulation_id").alias("n_regulations"),
-            F.min("regulation_id").alias("first_id"),
-            F.max("regulation_id").alias("last_id"),
-        )
-        .where(F.col("n_values") > 1)
+        group_by_either(rules, same_start, "regulation_id", "value")
+        .count()
+        .groupBy(*same_start)
+        .agg(*named(measures))
+        .where("n_values > 1")
+        .select("key.*", "adjustment", "start_date", *measures)
     )
 
 
@@ -31,32 +40,37 @@ def rule_overlaps(history: DataFrame) -> DataFrame:
     No pairs are formed: those are the periods begun by its end, less those over before its
     start, less itself. Both numbers are running totals over the days of the series.
     """
-    periods = rule_periods(history, *SERIES, "regulation_id").distinct()
-    edges = periods.select(*SERIES, F.posexplode(F.array("start_date", "end_date")).alias("is_end", "day"))
-    daily = edges.groupBy(*SERIES, "day").agg(
-        F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends")
+    periods = rule_periods(history, SERIES, "regulation_id").distinct()
+    edges = F.posexplode(F.array("start_date", "end_date")).alias("is_end", "day")
+    daily = (
+        periods.select(*KEY, edges)
+        .groupBy(*KEY, "day")
+        .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
     )
-    so_far = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last("day"))
-    totals = daily.withColumns(
-        {"begun": F.sum("starts").over(so_far), "over": F.sum("ends").over(so_far) - F.col("ends")}
+    so_far = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("day"))
+    begun, over = F.sum("starts").over(so_far), F.sum("ends").over(so_far) - F.col("ends")
+    totals = compute_once(daily.withColumns({"begun": begun, "over": over}))
+    at_start = totals.where("starts > 0").select(*KEY, F.col("day").alias("start_date"), "over")
+    at_end = totals.where("ends > 0").select(*KEY, F.col("day").alias("end_date"), "begun")
+
+    with_over = join_null_safe(periods, at_start, [*KEY, "start_date"])
+    return (
+        join_null_safe(with_over, at_end, [*KEY, "end_date"])
+        .withColumn("n_overlaps", F.col("begun") - F.col("over") - 1)
+        .where("n_overlaps > 0")
+        .select("key.*", "regulation_id", "start_date", "end_date", "n_overlaps")
     )
-    for edge, total in (("start_date", "over"), ("end_date", "begun")):
-        at_edge = totals.select(*SERIES, F.col("day").alias(edge), total)
-        periods = join_null_safe(periods, at_edge, [*SERIES, edge])
-    counted = periods.withColumn("n_overlaps", F.col("begun") - F.col("over") - 1)
-    return counted.where(F.col("n_overlaps") > 0).drop("begun", "over")
 
 
 def coverage_gaps(history: DataFrame) -> DataFrame:
     """The stretches between rules during which a series had none."""
-    never = F.make_date(F.lit(99_999), F.lit(1), F.lit(1))
-    daily = rule_periods(history, *SERIES).groupBy(*SERIES, "start_date").agg(
-        F.max(F.coalesce("end_date", never)).alias("reach")
-    )
-    earlier = Window.partitionBy(*SERIES).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max(ends_by(date.max)).alias("reach")
+    daily = rule_periods(history, SERIES).groupBy(*KEY, "start_date").agg(reach)
+    by_start = Window.partitionBy(*KEY).orderBy("start_date")
+    covered_through = F.max("reach").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     gaps = daily.select(
-        *SERIES,
-        F.date_add(F.max("reach").over(earlier), 1).alias("gap_from"),
+        "key.*",
+        F.date_add(covered_through, 1).alias("gap_from"),
         F.date_sub("start_date", 1).alias("gap_to"),
     )
-    return gaps.withColumn("n_days", days_spanned("gap_from", "gap_to")).where(F.col("n_days") > 0)
+    return gaps.withColumn("n_days", days_spanned("gap_from", "gap_to")).where("n_days > 0")

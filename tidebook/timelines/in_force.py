@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import day_literal, month_number, month_start
+from tidebook.functions.logic import present
+from tidebook.operators.compose import compute_once
 from tidebook.operators.joins import join_null_safe
+from tidebook.operators.keys import KEY
 from tidebook.schema import EXPORT_DAY, SERIES, SLICE
 from tidebook.timelines.selection import ends_by, rule_periods
 
@@ -15,11 +18,14 @@ FIRST_MONTH = date(1982, 1, 1)
 
 def rules_in_force(history: DataFrame, day: date = EXPORT_DAY) -> DataFrame:
     """The rules valid on a day, in season or not, marking the latest to start in each series."""
-    periods = rule_periods(history, *SERIES, "regulation_id", "status_type", "value")
+    columns = ("regulation_id", "status_type", "value")
+    periods = rule_periods(history, SERIES, *columns)
     valid = periods.where(day_literal(day).between(F.col("start_date"), ends_by(day))).distinct()
-    newest = valid.groupBy(*SERIES).agg(F.max("start_date").alias("newest_start"))
-    is_newest = F.col("start_date") == F.col("newest_start")
-    return join_null_safe(valid, newest, SERIES).withColumn("is_newest", is_newest).drop("newest_start")
+    newest = compute_once(valid).groupBy(*KEY).agg(F.max("start_date").alias("start_date"))
+    marks = newest.withColumn("mark", F.lit(True))
+    marked = join_null_safe(valid, marks, [*KEY, "start_date"], "left")
+    is_newest = F.isnotnull("mark").alias("is_newest")
+    return marked.select("key.*", *columns, "start_date", "end_date", is_newest)
 
 
 def in_force_by_month(
@@ -31,32 +37,31 @@ def in_force_by_month(
     ends, and only the running totals are spread over the months.
     """
     month, count = F.col("month"), F.col("n_regulations")
-    steps = F.array(
-        F.struct(F.col("first_month").alias("month"), F.lit(1).alias("step")),
-        F.struct((F.col("last_month") + 1).alias("month"), F.lit(-1).alias("step")),
-    )
-    in_order = Window.partitionBy(*SLICE).orderBy(month)
-    levels = (
+    steps = F.stack(F.lit(2), "first_month", F.lit(1), F.col("last_month") + 1, F.lit(-1))
+    in_order = Window.partitionBy(*KEY).orderBy(month)
+    return (
         _disjoint_months(history, since, as_of)
-        .select(*SLICE, F.inline(steps))
-        .groupBy(*SLICE, month)
+        .select(*KEY, steps.alias("month", "step"))
+        .groupBy(*KEY, month)
         .agg(F.sum("step").alias("step"))
-        .withColumns({"n_regulations": F.sum("step").over(in_order), "next": F.lead(month).over(in_order)})
+        .withColumn("n_regulations", F.sum("step").over(in_order))
+        .withColumn("through", F.lead(month).over(in_order) - 1)
         .where(count > 0)
+        .withColumn("month", F.explode(F.sequence(month, "through")))
+        .select("key.*", month_start(month).alias("month_start"), count)
     )
-    monthly = levels.withColumn("month", F.explode(F.sequence(month, F.col("next") - 1)))
-    return monthly.select(*SLICE, month_start(month).alias("month_start"), count)
 
 
 def _disjoint_months(history: DataFrame, since: date, as_of: date) -> DataFrame:
     """Ranges of month numbers in which each regulation counts, cut so that they do not overlap."""
-    keys = (*SLICE, "regulation_id")
+    regulation = ("regulation_id", *KEY)
     eve = F.date_sub(F.greatest("start_date", day_literal(since)), 1)
     ranges = (
-        rule_periods(history.where(F.isnotnull("regulation_id")), *keys)
-        .groupBy(*keys, (month_number(eve) + 1).alias("first_month"))
+        rule_periods(history.where(present("regulation_id")), SLICE, "regulation_id")
+        .groupBy(*regulation, (month_number(eve) + 1).alias("first_month"))
         .agg(F.max(month_number(ends_by(as_of))).alias("last_month"))
     )
-    earlier = Window.partitionBy(*keys).orderBy("first_month").rowsBetween(Window.unboundedPreceding, -1)
-    first_uncounted = F.greatest("first_month", F.max("last_month").over(earlier) + 1)
-    return ranges.withColumn("first_month", first_uncounted).where("first_month <= last_month")
+    by_start = Window.partitionBy(*regulation).orderBy("first_month")
+    counted_through = F.max("last_month").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    uncounted = ranges.withColumn("first_month", F.greatest("first_month", counted_through + 1))
+    return uncounted.where("first_month <= last_month")

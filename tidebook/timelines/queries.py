@@ -29,12 +29,12 @@ def rule_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that only restate the rule already in force."""
-    return series.redundant_rules(rule_timeline(spark, data_dir))
+    return series.redundant_rules(history_of(spark, data_dir))
 
 
 def limit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rise and cut of a quota, keep count, legal length or other numeric limit."""
-    return series.limit_changes(rule_timeline(spark, data_dir))
+    return series.limit_changes(history_of(spark, data_dir))
 
 
 def adjustment_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def value_periods(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) ->
 
 def yearly_limits(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Each numeric limit per calendar year, weighted by the days on which it applied."""
-    return values.yearly_limits(value_periods(spark, data_dir, day))
+    return values.yearly_limits(history_of(spark, data_dir), day)
 
 
 def same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def closure_periods(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY)
 
 def closed_days_by_year(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Each fishery's closed days, first closing day and longest closure per year."""
-    return closures.closed_days_by_year(closure_periods(spark, data_dir, day), day)
+    return closures.closed_days_by_year(history_of(spark, data_dir), day)
 
 
 def seasonal_occurrences(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:

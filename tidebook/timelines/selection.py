@@ -1,13 +1,16 @@
 """The selections of history rows that the timelines start from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import day_literal
+from tidebook.functions.logic import present
 from tidebook.operators.classify import SIMPLE
 from tidebook.operators.compose import compute_once
+from tidebook.operators.keys import KEY, pack_key
 
 # Of two rules that start on the same day, the one published later prevails.
 PUBLICATION_ORDER = ("vol", "page", "regulation_id")
@@ -33,13 +36,20 @@ def ends_by(day: date, end: str = "end_date") -> Column:
     return F.least(end, day_literal(day))
 
 
-def started(history: DataFrame, *columns: str) -> DataFrame:
-    """The ``start_date`` and the given columns of the rows that have a start."""
-    return compute_once(history.select(*columns, "start_date")).where(F.isnotnull("start_date"))
+def started(history: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """The packed key, the given columns and the ``start_date`` of the rows that have a start."""
+    dated = compute_once(history.select(*key, *columns, "start_date"))
+    return pack_key(dated.where(present("start_date")), key)
 
 
-def rule_periods(history: DataFrame, *columns: str) -> DataFrame:
-    """The given columns and the dates of the rules that apply on at least one day."""
-    dated = started(history.where(is_rule()), *columns, "end_date")
-    lasting = dated.where("end_date IS NULL OR end_date >= start_date")
-    return lasting.select(*columns, "start_date", "end_date")
+def rule_periods(history: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """As ``started``, with the ``end_date``, for the rules that apply on at least one day."""
+    dated = started(history.where(is_rule()), key, *columns, "end_date")
+    return dated.where("end_date IS NULL OR end_date >= start_date")
+
+
+def as_claims(periods: DataFrame, claim: Column, as_of: date) -> DataFrame:
+    """Rule periods as claims on their days up to ``as_of``."""
+    first_day, last_day = F.col("start_date").alias("first_day"), ends_by(as_of).alias("last_day")
+    claims = periods.select(*KEY, first_day, last_day, claim.alias("claim"))
+    return claims.where("first_day <= last_day")

@@ -2,41 +2,38 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import days_spanned
-from tidebook.functions.logic import flag, holds
+from tidebook.functions.dates import day_literal, days_spanned
+from tidebook.functions.logic import flag
 from tidebook.functions.text import limit_amount
+from tidebook.operators.compose import named, union_all
 from tidebook.operators.intervals import merge_runs, split_by_year, winning_claims
 from tidebook.operators.joins import join_as_of
+from tidebook.operators.keys import KEY
 from tidebook.schema import EXPORT_DAY, SERIES
 from tidebook.timelines.selection import (
     PUBLICATION_ORDER,
+    as_claims,
     ends_by,
     is_adjustment,
     is_one_off,
     rule_periods,
     started,
 )
-from tidebook.timelines.series import rule_timeline
+from tidebook.timelines.series import if_standing_on, standing_rules
 
 
 def adjustment_baselines(history: DataFrame) -> DataFrame:
     """Each adjustment with the standing rule at its start and the value that follows its end."""
-    columns = (*SERIES, "regulation_id", "end_date", "value")
-    adjustments = started(history.where(is_adjustment()), *columns).distinct()
-    standing = rule_timeline(history).select(
-        *SERIES,
-        F.col("valid_from").alias("day"),
-        F.struct("valid_to", "regulation_id", "value").alias("state"),
-    )
+    columns = ("regulation_id", "end_date", "value")
+    adjustments = started(history.where(is_adjustment()), SERIES, *columns).distinct()
+    standing = standing_rules(history).withColumnRenamed("rule", "state")
     days = {"base": F.col("start_date"), "sequel": F.date_add("end_date", 1)}
-    base, sequel = (
-        F.when(~holds(F.col(name)["valid_to"] < day), F.col(name)) for name, day in days.items()
-    )
-    return join_as_of(adjustments, standing, SERIES, days).select(
-        *SERIES,
+    base, sequel = (if_standing_on(F.col(name), day) for name, day in days.items())
+    return join_as_of(adjustments, standing, KEY, days).select(
+        "key.*",
         "regulation_id",
         "start_date",
         "end_date",
@@ -47,48 +44,65 @@ def adjustment_baselines(history: DataFrame) -> DataFrame:
     )
 
 
-def governing_stretches(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
-    """The rule, as the struct ``claim``, that governs a series from each ``day`` to its next.
+def governing_steps(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
+    """The ``rule`` that governs a packed series from each ``day`` on; null where there is none.
 
-    That is the latest adjustment still running or, failing one, the standing rule.
+    That is the latest adjustment still running or, failing one, the standing rule. A day may
+    appear more than once, always with the same rule.
     """
     details = (*PUBLICATION_ORDER, "value", "value_units")
-    adjustments = rule_periods(history.where(is_adjustment() & is_one_off()), *SERIES, *details)
-    standing = rule_timeline(history).withColumnsRenamed(
-        {"valid_from": "start_date", "valid_to": "end_date"}
+    adjustments = rule_periods(history.where(is_adjustment() & is_one_off()), SERIES, *details)
+    overrides = winning_claims(as_claims(adjustments, F.struct("start_date", *details), as_of))
+    start_and_lapse = F.stack(
+        F.lit(2), "day", F.struct(F.col("day").alias("start_date"), "rule.*"), F.date_add("rule.end_date", 1)
     )
-    rules = adjustments.withColumn("adjusted", F.lit(True)).unionByName(
-        standing.withColumn("adjusted", F.lit(False)), allowMissingColumns=True
+    events = union_all(
+        [
+            standing_rules(history).select(*KEY, start_and_lapse.alias("day", "standing")),
+            overrides.select(*KEY, "day", F.struct("claim").alias("override")),
+        ]
     )
-    claims = rules.select(
-        *SERIES,
-        F.col("start_date").alias("first_day"),
-        ends_by(as_of).alias("last_day"),
-        F.struct("adjusted", "start_date", *details).alias("claim"),
+    so_far = Window.partitionBy(*KEY).orderBy("day")
+    latest = events.where(F.col("day") <= day_literal(as_of)).withColumns(
+        {name: F.last(name, ignorenulls=True).over(so_far) for name in ("standing", "override")}
     )
-    return winning_claims(claims.where("first_day <= last_day"), SERIES)
+    rule = F.coalesce(
+        _governing(F.col("override.claim"), adjusted=True),
+        _governing(if_standing_on(F.col("standing"), F.col("day")), adjusted=False),
+    )
+    return latest.select(*KEY, "day", rule.alias("rule"))
 
 
 def value_periods(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     """The longest runs of days on which a series had one value, adjusted or not."""
-    value = F.struct("claim.value", "claim.value_units", "claim.adjusted")
-    outcome = F.when(F.isnotnull("claim.value"), value)
-    runs = merge_runs(governing_stretches(history, as_of), SERIES, outcome)
-    return runs.select(*SERIES, "first_day", "last_day", "outcome.*")
+    return _value_runs(history, as_of).select("key.*", "first_day", "last_day", "outcome.*")
 
 
-def yearly_limits(periods: DataFrame) -> DataFrame:
-    """Numeric value periods per calendar year, with their mean weighted by days."""
+def yearly_limits(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
+    """The numeric values of each series per calendar year, with their mean weighted by days."""
     amount, days = F.col("amount"), days_spanned("first_day", "last_day")
-    limits = periods.withColumn("amount", limit_amount("value")).where(amount.isNotNull())
+    limits = _value_runs(history, as_of).withColumn("amount", limit_amount("outcome.value"))
+    measures = {
+        "n_days": F.sum(days).cast("int"),
+        "n_adjusted_days": F.sum(days * flag(F.col("outcome.adjusted"))).cast("int"),
+        "min_value": F.min(amount),
+        "max_value": F.max(amount),
+        "mean_value": F.sum(amount * days) / F.sum(days),
+    }
     return (
-        split_by_year(limits, "first_day", "last_day")
-        .groupBy(*SERIES, "value_units", "calendar_year")
-        .agg(
-            F.sum(days).cast("int").alias("n_days"),
-            F.sum(days * flag(F.col("adjusted"))).cast("int").alias("n_adjusted_days"),
-            F.min(amount).alias("min_value"),
-            F.max(amount).alias("max_value"),
-            (F.sum(amount * days) / F.sum(days)).alias("mean_value"),
-        )
+        split_by_year(limits.where(amount.isNotNull()))
+        .groupBy(*KEY, "outcome.value_units", "calendar_year")
+        .agg(*named(measures))
+        .select("key.*", "value_units", "calendar_year", *measures)
     )
+
+
+def _value_runs(history: DataFrame, as_of: date) -> DataFrame:
+    value = F.struct("rule.value", "rule.value_units", "rule.adjusted")
+    runs = merge_runs(governing_steps(history, as_of), F.when(F.isnotnull("rule.value"), value))
+    return runs.withColumn("last_day", ends_by(as_of, "last_day"))
+
+
+def _governing(rule: Column, adjusted: bool) -> Column:
+    fields = [rule[name].alias(name) for name in ("start_date", "regulation_id", "value", "value_units")]
+    return F.when(rule.isNotNull(), F.struct(F.lit(adjusted).alias("adjusted"), *fields))
