@@ -29,7 +29,15 @@ _ZONES += ["north  bank ", "NORTH BNAK", "SOUTH BANKS", "ELSEWHERE", "ALL WATERS
 
 _VOCABULARY = {
     "fmp": [*["PLAN A"] * 12, "LEDGE FISH OF THE KORVATH GULF", "Plan A", "ÎLE ST. É", "", None],
-    "sector": [*["COMMERCIAL"] * 9, *["ALL"] * 4, "FOR-HIRE", "COMMERCIAL ", "CÔTE/MISC.", "", None],
+    "sector": [
+        *["COMMERCIAL"] * 9,
+        *["ALL"] * 4,
+        "FOR-HIRE",
+        "COMMERCIAL ",
+        "CÔTE/MISC.",
+        "",
+        None,
+    ],
     "management_category": ["CATCH LIMITS", "Catch Limits", *["TEMPORAL CONTROLS"] * 2, "", None],
     "management_type": [
         *["BAG LIMIT", "BAG LIMIT", "BAG LIMIT ADJUSTMENT", "CLOSURE", "REOPENING"] * 4,
@@ -43,7 +51,17 @@ _VOCABULARY = {
     "value_units": ["FISH", "FISH", "FISH", "KG", "", None],
     "fr_citation": [
         *("85 FR 100", "85 FR 100 A", "85 FR 0100 B", "85 FR 99", "86 FR 5", "85 FR 100 A B"),
-        *("85 FR 12.5", "85FR 7", "PENDING", " A", "+7", "85 FR 99999999999", "85 FR 1\n", "", None),
+        *(
+            "85 FR 12.5",
+            "85FR 7",
+            "PENDING",
+            " A",
+            "+7",
+            "85 FR 99999999999",
+            "85 FR 1\n",
+            "",
+            None,
+        ),
     ],
     "zone": _ZONES,
     "species_itis": [*[""] * 400, '="012"', "\t012", "12", '=""', "=7", "8", "9", None],
@@ -87,7 +105,9 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list]:
     chance = random.Random(seed)
     records = [_record(chance, size) for _ in range(size)]
     records += chance.sample(records, 30)
-    records += [row | {"regulation_id": chance.randrange(size)} for row in chance.sample(records, 30)]
+    records += [
+        row | {"regulation_id": chance.randrange(size)} for row in chance.sample(records, 30)
+    ]
     records += [record(regulation_id=None), record(regulation_id=None), record(regulation_id=11538)]
     return {
         "regulations": records,
@@ -123,7 +143,12 @@ def _changes(chance: random.Random, records: list[dict]) -> list[dict]:
 
 def _fixes(chance: random.Random) -> list[tuple]:
     return [
-        (fix_id, chance.randrange(40), chance.choice(_ZONES), datetime(2024, 1, chance.randint(1, 3)))
+        (
+            fix_id,
+            chance.randrange(40),
+            chance.choice(_ZONES),
+            datetime(2024, 1, chance.randint(1, 3)),
+        )
         for fix_id in chance.sample(range(500), 90)
     ]
 

@@ -26,7 +26,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
     connection = duckdb.connect()
-    got, wanted = (connection.from_arrow(table.select(exact + doubles)) for table in (actual, expected))
+    got, wanted = (
+        connection.from_arrow(table.select(exact + doubles)) for table in (actual, expected)
+    )
     assert dict(zip(got.columns, got.types)) == dict(zip(wanted.columns, wanted.types))
 
     connection.register("got", actual.select(exact))

@@ -21,7 +21,9 @@ def expected_verdicts(files: list[dict]) -> list[tuple]:
 
 def expected_records(files: list[dict]) -> pa.Table:
     rows = [
-        {"file_id": file["file_id"]} | {name: _typed(name, row.get(name)) for name in DOWNLOAD_COLUMNS}
+        {"file_id": file["file_id"]} | {
+            name: _typed(name, row.get(name)) for name in DOWNLOAD_COLUMNS
+        }
         for file in files
         if _verdict(file["content"])[0] == "accepted"
         for row in _read(file["content"])[1]

@@ -51,7 +51,14 @@ def test_chains_of_any_length_and_circles(spark):
     pointers = {node: node + 1 for node in range(70)}
     pointers |= {100: 101, 101: 102, 102: 100, 103: 100, 110: 111, 111: 110, 120: 35}
     paths = follow_pointers(frame(spark, pointers.items(), "node int, target int"))
-    assert tuples(paths.where("NOT ends"), "node") == [(100,), (101,), (102,), (103,), (110,), (111,)]
+    assert tuples(paths.where("NOT ends"), "node") == [
+        (100,),
+        (101,),
+        (102,),
+        (103,),
+        (110,),
+        (111,),
+    ]
     expected = [(node, 70, 70 - node) for node in range(70)] + [(120, 70, 36)]
     assert tuples(paths.where("ends"), "node", "target", "hops") == expected
 
@@ -60,8 +67,12 @@ def test_components_of_paths_and_stars(spark):
     nodes = random.Random(5).sample(range(1000), 150)
     path, star, pair = nodes[:100], nodes[100:148], nodes[148:]
     edges = [*zip(path, path[1:]), *[(max(star), each) for each in star], pair, pair[::-1]]
-    expected = [(node, min(part)) for part in (path, star, pair) for node in part if node != min(part)]
-    assert tuples(connected_components(frame(spark, edges, "node int, other int"))) == sorted(expected)
+    expected = [
+        (node, min(part)) for part in (path, star, pair) for node in part if node != min(part)
+    ]
+    assert tuples(
+        connected_components(frame(spark, edges, "node int, other int"))
+    ) == sorted(expected)
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -90,5 +101,9 @@ def test_the_nearest_name_is_always_found(spark, crowd):
     names = {form.format(word()) for form in ("{}", "OFF {} REEF", "THE FAR SIDE OF {}") * 40}
     texts = {mistype(name) for name in sorted(names) * 3}
     nearest = {text: min((edit_distance(text, name), name) for name in names) for text in texts}
-    found = nearest_names(frame(spark, zip(texts), "text string"), frame(spark, zip(names), "name string"), crowd)
-    assert tuples(found) == sorted((text, name, edits) for text, (edits, name) in nearest.items() if edits <= 2)
+    found = nearest_names(
+        frame(spark, zip(texts), "text string"), frame(spark, zip(names), "name string"), crowd
+    )
+    assert tuples(found) == sorted(
+        (text, name, edits) for text, (edits, name) in nearest.items() if edits <= 2
+    )

@@ -8,7 +8,7 @@ import numpy as np
 
 from tests.rows import history, record, tuples
 from tidebook.functions.dates import WEEKDAYS
-from tidebook.timelines.calendars import fishery_calendar
+from tidebook.timelines.calendars import fishery_calendar, season_lengths
 
 ORIGIN, AS_OF = date(2023, 1, 1), date(2024, 12, 16)
 DAYS = (AS_OF - ORIGIN).days + 1
@@ -22,7 +22,11 @@ def closure(**changed):
 def test_a_reopening_cuts_through_nightly_and_weekend_closures(spark):
     records = [
         closure(management_status="DAILY", start_time="06:00:00 PM", end_time="06:00:00 AM"),
-        closure(management_status="WEEKLY RECURRING", start_day_of_week="SATURDAY", end_day_of_week="SUNDAY"),
+        closure(
+            management_status="WEEKLY RECURRING",
+            start_day_of_week="SATURDAY",
+            end_day_of_week="SUNDAY",
+        ),
         closure(management_status="ON TRIGGER"),
         closure(
             management_type="REOPENING",
@@ -32,7 +36,9 @@ def test_a_reopening_cuts_through_nightly_and_weekend_closures(spark):
             end_time="12:01:00 am",
         ),
     ]
-    rows = tuples(fishery_calendar(history(spark, records)), "first_day", "last_day", "status", "closed_hours")
+    rows = tuples(
+        fishery_calendar(history(spark, records)), "first_day", "last_day", "status", "closed_hours"
+    )
     assert [(first.day, last.day, *rest) for first, last, *rest in rows] == [
         (1, 1, "CLOSED", "00:00-24:00"),
         (2, 6, "PARTLY CLOSED", "00:00-06:00,18:00-24:00"),
@@ -45,11 +51,25 @@ def test_a_reopening_cuts_through_nightly_and_weekend_closures(spark):
     ]
 
 
+def test_season_lengths_count_whole_and_part_days_per_year(spark):
+    noon_to_february = closure(
+        effective_date="12/30/2023", start_time="12:00:00 PM", ineffective_date="1/31/2024"
+    )
+    rules = history(spark, [noon_to_february, closure(ineffective_date="12/2/2024")])
+    assert [row[5:] for row in tuples(season_lengths(rules, AS_OF))] == [
+        (2023, 0, 1, 1, 12.0, 0),
+        (2024, 318, 0, 33, 318 * 24.0, 304),
+    ]
+
+
 def test_every_minute_agrees_with_painting_the_rules_in_order(spark):
     chance = random.Random(2)
     rules = history(spark, [random_rule(chance, number) for number in range(300)])
     painted = {}
-    for rule in sorted(rules.where("reg_removed = 0").collect(), key=lambda row: (row.start_date, row.regulation_id)):
+    for rule in sorted(
+        rules.where("reg_removed = 0").collect(),
+        key=lambda row: (row.start_date, row.regulation_id),
+    ):
         minutes = painted.setdefault(rule.spp_name, np.zeros((DAYS, 1440), bool))
         minutes[covered_minutes(rule)] = rule.management_type == "CLOSURE"
 
@@ -77,7 +97,9 @@ def random_rule(chance, number):
         regulation_id=number,
         common_name=f"SPECIES {chance.randrange(40)}",
         management_type=chance.choice(["CLOSURE", "CLOSURE", "REOPENING"]),
-        management_status=chance.choice(["ONCE", "SEASONAL", "MONTHLY RECURRING", "WEEKLY RECURRING", "DAILY"]),
+        management_status=chance.choice(
+            ["ONCE", "SEASONAL", "MONTHLY RECURRING", "WEEKLY RECURRING", "DAILY"]
+        ),
         effective_date=f"{effective:%m/%d/%Y}",
         ineffective_date=chance.choice(["", f"{lapse:%m/%d/%Y}"]),
         **{f"{side}_day": chance.choice([1, 2, 15, 29, 31]) for side in ("start", "end")},
@@ -117,7 +139,9 @@ def stretches(rule):
     if rule.management_status == "ONCE":
         yield offset(rule.start_date), offset(rule.end_date or date.max)
     elif rule.management_status == "WEEKLY RECURRING":
-        opens, closes = WEEKDAYS.index(rule.start_day_of_week_use), WEEKDAYS.index(rule.end_day_of_week_use)
+        opens, closes = WEEKDAYS.index(rule.start_day_of_week_use), WEEKDAYS.index(
+            rule.end_day_of_week_use
+        )
         for first in range(opens - ORIGIN.weekday() - 14, DAYS, 7):
             yield first, first + (closes - opens) % 7
     elif rule.management_status == "MONTHLY RECURRING":

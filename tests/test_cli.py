@@ -29,7 +29,10 @@ def test_from_sheets_through_a_refresh_to_a_report(spark, tmp_path, capsys):
     run("refresh", edits, write_tables(tmp_path / "data"), history)
     run("report", history, "--plan", "PLAN A", "--save", tmp_path / "report")
     report = spark.read.parquet(str(tmp_path / "report"))
-    assert tuples(report, "management_category", "labels") == [("EFFORT LIMITS", "50%"), ("OTHER", "50%")]
+    assert tuples(report, "management_category", "labels") == [
+        ("EFFORT LIMITS", "50%"),
+        ("OTHER", "50%"),
+    ]
     run("sql", history, "SELECT zone_use || ' x ' || count(*) FROM history GROUP BY zone_use")
     assert "AREA 1 x 3" in capsys.readouterr().out
 
@@ -38,7 +41,13 @@ def test_following_a_feed(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     edits = arrow_table([change(1, "INSERT", 0, zone="NOWHERE")], "regulation_changes")
     pq.write_table(edits, tmp_path / "feed" / "edits.parquet")
-    run("follow", "lookup-alerts", tmp_path / "feed", write_tables(tmp_path / "data"), tmp_path / "alerts")
+    run(
+        "follow",
+        "lookup-alerts",
+        tmp_path / "feed",
+        write_tables(tmp_path / "data"),
+        tmp_path / "alerts",
+    )
     assert tuples(alerts_table(spark, tmp_path / "alerts").read(), "lookup_key") == [("NOWHERE",)]
 
 

@@ -48,7 +48,9 @@ def test_the_sample_is_read_as_the_csv_module_reads_it(spark, larger_sample_dir,
 def test_any_text_survives_any_quoting(spark, texts):
     records = [record(zone=text, notes=text[::-1]) for text in texts]
     files = as_files(
-        csv_bytes(records), csv_bytes(records, lineterminator="\n", quoting=csv.QUOTE_ALL).rstrip(b"\n")
+        csv_bytes(records), csv_bytes(
+            records, lineterminator="\n", quoting=csv.QUOTE_ALL
+        ).rstrip(b"\n")
     )
     parsed = parse_downloads(frame(spark, files, "export_files"))
     assert_same_rows(parsed.toArrow(), expected_records(files))
@@ -70,7 +72,9 @@ def test_what_counts_as_a_whole_number(spark):
 def test_a_large_file_is_shared_among_tasks_but_judged_as_one(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = [record(regulation_id=number) for number in range(400)]
-    files = as_files(csv_bytes(records), csv_bytes([record()]), csv_bytes([*records, record(end_day="x")]))
+    files = as_files(
+        csv_bytes(records), csv_bytes([record()]), csv_bytes([*records, record(end_day="x")])
+    )
     downloads = frame(spark, files, "export_files").coalesce(1)
     assert tuples(validate_downloads(downloads, large_file_bytes=2000)) == expected_verdicts(files)
     parsed = parse_downloads(downloads.where("file_id < 2"), large_file_bytes=2000)

@@ -40,7 +40,10 @@ CASES = {
         dict(effective_date=None, ineffective_date=None),
     ),
     "wrapped code": (dict(species_itis='="\t0123"'), dict(species_itis="0123")),
-    "empty code, but a space": (dict(species_itis='=""', value=" "), dict(species_itis=None, value=" ")),
+    "empty code, but a space": (
+        dict(species_itis='=""', value=" "),
+        dict(species_itis=None, value=" "),
+    ),
     "one suffix": (dict(fr_citation="85 FR 100 B"), dict(fr_citation="85 FR 100", page=100)),
     "two suffixes": (dict(fr_citation="85 FR 100 A B"), dict(fr_citation="85 FR 100 B", page=None)),
     "misfiled zone": (dict(regulation_id=11538), dict(zone=MISFILED_ZONE, zone_use=None)),
@@ -49,13 +52,19 @@ CASES = {
         dict(sector_use=["COMMERCIAL"] * 2 + ["RECREATIONAL"] * 2, o_common_name=["SPECIES X"] * 4)
         | dict(spp_type=["COMMON_NAME"] * 2 + ["SPECIES_GROUP"] * 2),
     ),
-    "pooled limit": (dict(sector="ALL", management_category="CATCH LIMITS"), dict(sector_use="ALL")),
+    "pooled limit": (
+        dict(sector="ALL", management_category="CATCH LIMITS"),
+        dict(sector_use="ALL"),
+    ),
     "all without a category": (dict(sector="ALL", management_category=""), dict(sector_use="ALL")),
     "hyphenated sector": (dict(sector="FOR-HIRE"), dict(sector_use=["FOR", "HIRE"])),
     "sector with a space": (dict(sector="CÔTIER. "), dict(sector_use=["", "CÔTIER."])),
     "no sector": (dict(sector=""), dict(sector_use=None)),
     "no species": (dict(common_name=""), dict(spp_name=[])),
-    "unlisted keys": (dict(management_type="ODD", zone="NOWHERE"), dict(detailed=None, zone_use=None)),
+    "unlisted keys": (
+        dict(management_type="ODD", zone="NOWHERE"),
+        dict(detailed=None, zone_use=None),
+    ),
     "no zone": (dict(zone=""), dict(zone=None, zone_use="UNSPECIFIED")),
     "zone keeps its name": (dict(zone="SOUTH BANK"), dict(zone_use="SOUTH BANK")),
     "zone's new name unknown": (dict(zone="LOST BANK"), dict(zone_use=None)),
@@ -67,7 +76,10 @@ CASES = {
         REOPENING | dict(ineffective_date="6/30/2020"),
         dict(adjustment=1, management_type_use="CLOSURE", value="OPEN"),
     ),
-    "reopening to year's end": (REOPENING | dict(ineffective_date="12/31/2020"), dict(adjustment=0)),
+    "reopening to year's end": (
+        REOPENING | dict(ineffective_date="12/31/2020"),
+        dict(adjustment=0),
+    ),
     "closure": (dict(management_type="CLOSURE", value=""), dict(value="CLOSE", general=0)),
     "nothing filled in": (
         dict(management_status="", value="", effective_date=""),
@@ -109,7 +121,9 @@ CASES = {
         dict(end_date=date(2020, 12, 31), end_day_use=31, end_month_use=12, end_year_use=2020),
     ),
     "end is capped, then moved": (
-        ends(2021, 8, 9) | dict(end_time=EARLY, end_day_of_week="MONDAY", ineffective_date="6/30/2020"),
+        ends(2021, 8, 9) | dict(
+            end_time=EARLY, end_day_of_week="MONDAY", ineffective_date="6/30/2020"
+        ),
         dict(end_date=date(2020, 6, 29), end_year_use=2021, end_day_of_week_use="SUNDAY"),
     ),
     "season to the turn of a month": (

@@ -17,7 +17,9 @@ from tidebook.timelines import queries as timelines
 
 @pytest.fixture
 def explain(capsys, configure):
-    configure({"spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "10000"})
+    configure(
+        {"spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "10000"}
+    )
 
     def plan_of(rows) -> str:
         rows.explain()
@@ -32,13 +34,19 @@ def test_the_build_needs_no_shuffle_and_no_python(spark, sample_dir, explain):
     assert not re.search(r"\bExchange|Python", plan)
 
 
-def test_the_jvm_can_compile_every_generated_method_of_the_build(spark, sample_dir, configure, capsys):
+def test_the_jvm_can_compile_every_generated_method_of_the_build(
+    spark, sample_dir, configure, capsys
+):
     configure({"spark.sql.adaptive.enabled": "false"})
-    build_history(read_export(spark, sample_dir), *read_lookups(spark, sample_dir)).explain("codegen")
+    build_history(
+        read_export(spark, sample_dir), *read_lookups(spark, sample_dir)
+    ).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-def test_one_plan_is_reported_from_four_columns_of_its_partition(spark, sample_dir, tmp_path, explain):
+def test_one_plan_is_reported_from_four_columns_of_its_partition(
+    spark, sample_dir, tmp_path, explain
+):
     run_build(spark, sample_dir, str(tmp_path))
     plan = explain(category_report(load_history(spark, tmp_path, plan="PLAN A")))
     assert re.search(r"PartitionFilters: \[[^]]*plan_bucket#\d+ = \d+", plan)
@@ -55,7 +63,9 @@ def test_a_timeline_parses_each_date_once_and_reads_no_notes(spark, sample_dir,
 
 def test_a_hot_zone_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
-    records = spark.range(30_000).selectExpr("id AS regulation_id", "if(id < 10000, 'NORTH BANK', string(id)) AS zone")
+    records = spark.range(30_000).selectExpr(
+        "id AS regulation_id", "if(id < 10000, 'NORTH BANK', string(id)) AS zone"
+    )
     joined = join_zone_names(records, frame(spark, ZONES, "zone_names"))
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("zone_use")).collect()
     assert sum(row[1] for row in tasks) == 30_000 and sum(row[2] for row in tasks) == 10_000

@@ -48,8 +48,17 @@ def test_choice_of_plan(rows, plan, size):
 
 def test_bundles_hold_slices_from_the_bottom_up(rows):
     bundles = chart_bundles(rows).orderBy("plan_no").collect()
-    assert [(row.title, row.n_panels) for row in bundles] == [("PLAN A", 2), ("PLAN B", 2), (None, 1)]
-    assert [(one.panel, one.n_below) for one in bundles[0].slices] == [(1, 0), (1, 15), (2, 0), (2, 1)]
+    assert [(row.title, row.n_panels) for row in bundles] == [
+        ("PLAN A", 2),
+        ("PLAN B", 2),
+        (None, 1),
+    ]
+    assert [(one.panel, one.n_below) for one in bundles[0].slices] == [
+        (1, 0),
+        (1, 15),
+        (2, 0),
+        (2, 1),
+    ]
 
 
 def test_labels_agree_with_exact_arithmetic(spark):

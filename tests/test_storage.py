@@ -7,7 +7,12 @@ import pytest
 
 from tests.rows import TYPES, ZONES, change, frame, history, record, tuples
 from tidebook.changes.merge import export_table, merge_into_export, merge_into_history, store_export
-from tidebook.sources.history_store import describe_layout, history_table, load_history, write_history
+from tidebook.sources.history_store import (
+    describe_layout,
+    history_table,
+    load_history,
+    write_history,
+)
 from tidebook.sources.scratch import materialize, shared_folder
 from tidebook.sources.table import Table
 
@@ -66,7 +71,9 @@ def test_a_numbered_write_happens_once(spark, tmp_path):
 
 @pytest.mark.parametrize("order", [(0, 1, 1, 2), (2, 1, 0, 2)])
 def test_merges_in_any_order_with_repeats_and_compaction(spark, tmp_path, order):
-    store_export(frame(spark, [record(regulation_id=each) for each in (None, None, 1, 1, 2, 3, 3)]), tmp_path)
+    store_export(
+        frame(spark, [record(regulation_id=each) for each in (None, None, 1, 1, 2, 3, 3)]), tmp_path
+    )
     batches = [
         [change(1, "UPDATE", 1, value="stale"), change(2, "UPDATE", 1, regulation_id=2)],
         [change(3, "UPDATE", 5, value="tied"), change(4, "DELETE", 5, regulation_id=2)],
@@ -92,9 +99,13 @@ def test_a_table_compacts_itself_after_enough_merges(spark, tmp_path):
 
 
 def test_a_record_that_moves_or_loses_its_species_leaves_no_row_behind(spark, tmp_path):
-    write_history(history(spark, [record(regulation_id=each, sector="ALL") for each in (1, 2, 3)]), tmp_path)
+    write_history(
+        history(spark, [record(regulation_id=each, sector="ALL") for each in (1, 2, 3)]), tmp_path
+    )
     batch = edits(
-        spark, change(1, "UPDATE", 1, fmp="PLAN B"), change(2, "UPDATE", 1, regulation_id=2, common_name="")
+        spark, change(1, "UPDATE", 1, fmp="PLAN B"), change(
+            2, "UPDATE", 1, regulation_id=2, common_name=""
+        )
     )
     lookups = frame(spark, TYPES, "management_types"), frame(spark, ZONES, "zone_names")
     merge_into_history(batch, *lookups, tmp_path)

@@ -38,14 +38,18 @@ def job_and_table(name, feed, data_dir, output):
         case "stream_history_log":
             return records.history_log_job(feed, *lookups, output), Table(spark, output)
         case "stream_current_records":
-            return records.current_records_job(feed, output), records.current_records_table(spark, output)
+            return records.current_records_job(feed, output), records.current_records_table(
+                spark, output
+            )
         case "stream_category_report":
             job = category_report_job(feed, read_export(spark, data_dir), output)
             return job, Table(spark, f"{output}/report")
         case "stream_change_activity":
             return monitors.activity_job(feed, output), monitors.activity_table(spark, output)
         case "stream_lookup_alerts":
-            return monitors.lookup_alerts_job(feed, *lookups, output), monitors.alerts_table(spark, output)
+            return monitors.lookup_alerts_job(feed, *lookups, output), monitors.alerts_table(
+                spark, output
+            )
 
 
 @pytest.mark.parametrize(
@@ -58,7 +62,9 @@ def job_and_table(name, feed, data_dir, output):
         "stream_lookup_alerts",
     ],
 )
-def test_newest_first_then_a_stop_then_older_and_repeated_changes(spark, awkward_dir, tmp_path, name):
+def test_newest_first_then_a_stop_then_older_and_repeated_changes(
+    spark, awkward_dir, tmp_path, name
+):
     changes = pq.read_table(f"{awkward_dir}/regulation_changes.parquet")
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,13 +1,14 @@
 """Timelines whose outcome was worked out by hand."""
 
-from datetime import date
+import random
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import ZONES, frame, history, record, tuples
-from tidebook.sources.scratch import materialize
 from tidebook.timelines import governing, queries
 from tidebook.timelines.in_force import rules_in_force
 from tidebook.timelines.series import rule_timeline, summarize_series
@@ -29,7 +30,14 @@ def in_january(rows, *columns):
 
 
 def test_why_each_standing_rule_ended(spark):
-    records = [rule(1, 1, 3), rule(2, 5), rule(3, 8, fr_citation="86 FR 1"), rule(4, 8), rule(5, 12, 12), rule(6, 20)]
+    records = [
+        rule(1, 1, 3),
+        rule(2, 5),
+        rule(3, 8, fr_citation="86 FR 1"),
+        rule(4, 8),
+        rule(5, 12, 12),
+        rule(6, 20),
+    ]
     timeline = rule_timeline(history(spark, records))
     assert in_january(timeline, "valid_from", "valid_to", "regulation_id", "end_reason") == [
         (1, 3, 1, "lapsed"),
@@ -40,7 +48,11 @@ def test_why_each_standing_rule_ended(spark):
 
 
 def test_what_lay_beneath_an_adjustment_resumes(spark):
-    records = [rule(1, 1), rule(2, 5, 20, management_type=ADJUSTMENT), rule(3, 10, 12, management_type=ADJUSTMENT)]
+    records = [
+        rule(1, 1),
+        rule(2, 5, 20, management_type=ADJUSTMENT),
+        rule(3, 10, 12, management_type=ADJUSTMENT),
+    ]
     periods = value_periods(history(spark, records), MONTH_END)
     assert in_january(periods, "first_day", "last_day", "value") == [
         (1, 4, "1"),
@@ -66,7 +78,7 @@ def test_series_ids_are_stable_and_distinct_even_where_hashes_collide(spark):
 
 
 @pytest.fixture(scope="module")
-def own_rules(spark):
+def layered(spark):
     sets = {"species_group": "GROUP", "species_aggregate": "STOCKS"}
     cove = "ALL WATERS OF THE COVE"
     records = [
@@ -82,11 +94,11 @@ def own_rules(spark):
     ]
     rows = history(spark, records, [*ZONES, (EVERYWHERE, ""), (cove, "")])
     classes = frame(spark, [(cove + " ", "LOCAL")], "zone_classes")
-    return materialize(governing.own_rules(rows, classes, MONTH_END), "rules")
+    return rows, classes
 
 
-def test_the_most_specific_rule_governs_and_plan_wide_ones_fill_the_gaps(own_rules):
-    rows = governing.with_inherited_rules(own_rules, MONTH_END)
+def test_the_most_specific_rule_governs_and_plan_wide_ones_fill_the_gaps(layered):
+    rows = governing.governing_rules(*layered, MONTH_END)
     columns = ("zone_use", "first_day", "last_day", "regulation_id", "spp_type", "zone_scope")
     assert in_january(rows.where("common_name = 'SPECIES Y'"), *columns) == [
         (None, 1, 31, 1, "SPECIES_AGGREGATE", "PLAN-WIDE")
@@ -105,17 +117,60 @@ def test_the_most_specific_rule_governs_and_plan_wide_ones_fill_the_gaps(own_rul
     ]
 
 
-def test_the_binding_rule_of_one_day(own_rules):
-    rows = governing.binding_rules(own_rules, date(2020, 1, 5)).where("common_name = 'SPECIES X'")
-    assert tuples(rows, "zone_use", "regulation_id", "rule_zone") == [
-        (None, 3, EVERYWHERE),
-        ("ALL WATERS OF THE COVE", 3, EVERYWHERE),
-        ("AREA 1", 4, "AREA 1"),
+def test_the_binding_rule_of_one_day(layered):
+    rows = governing.binding_rules(*layered, date(2023, 6, 1)).where("common_name = 'SPECIES X'")
+    assert in_january(rows, "zone_use", "first_day", "regulation_id", "rule_zone") == [
+        (None, 26, 1, EVERYWHERE),
+        ("ALL WATERS OF THE COVE", 30, 6, "ALL WATERS OF THE COVE"),
+        ("AREA 1", 26, 1, EVERYWHERE),
+    ]
+
+
+def test_governing_rules_agree_with_deciding_each_day_on_its_own(spark):
+    chance = random.Random(4)
+    namings = [("species_aggregate", "STOCKS"), ("species_group", "A"), ("species_group", "B")]
+    namings.append(("common_name", "SPECIES X"))
+    records = [record(management_status="ON TRIGGER", **{column: name}) for column, name in namings]
+    days = [date(2020, 1, 1) + timedelta(offset) for offset in range(900)]
+    series = defaultdict(list)
+    for number, start in enumerate(sorted(chance.sample(days, 200))):
+        zone, (column, name) = chance.choice([EVERYWHERE, "SOUTH BANK"]), chance.choice(namings)
+        adjusts = chance.random() < 0.3
+        end = start + timedelta(chance.randrange(200 if zone == EVERYWHERE else 15))
+        series[zone, column, name].append((adjusts, start, number, end))
+        records.append(
+            record(
+                regulation_id=number,
+                zone=zone,
+                management_type=ADJUSTMENT if adjusts else "BAG LIMIT",
+                effective_date=f"{start:%m/%d/%Y}",
+                ineffective_date=f"{end:%m/%d/%Y}",
+                **{"common_name": ""} | {column: name},
+            )
+        )
+
+    def candidates(day):
+        for (zone, column, _), rules in series.items():
+            closeness = ["species_aggregate", "species_group", "common_name"].index(column)
+            standing = max((rule for rule in rules if not rule[0] and rule[1] <= day), default=None)
+            for rule in rules:
+                adjusts, start, number, end = rule
+                if start <= day <= end and (adjusts or rule == standing):
+                    yield zone != EVERYWHERE, closeness, adjusts, start, number
+
+    rows = history(spark, records, [*ZONES, (EVERYWHERE, "")])
+    periods = governing.governing_rules(rows, frame(spark, [], "zone_classes"), days[-1], date.min)
+    local = tuples(periods.where("zone_use IS NOT NULL"), "first_day", "last_day", "regulation_id")
+    listed = [
+        (day, number) for first, last, number in local for day in days if first <= day <= last
     ]
+    decided = [(day, max(candidates(day), default=None)) for day in days if day >= local[0][0]]
+    assert listed == [(day, winner[-1]) for day, winner in decided if winner]
 
 
 def test_governing_periods_never_overlap(spark, awkward_dir):
-    subject = Window.partitionBy("fmp", "sector_use", "common_name", "management_type_use", "zone_use")
+    place = ("fmp", "sector_use", "common_name", "management_type_use", "zone_use")
+    in_order = Window.partitionBy(*place).orderBy("first_day")
     rows = queries.governing_rule_by_species(spark, awkward_dir)
-    pause = F.datediff("first_day", F.lag("last_day").over(subject.orderBy("first_day")))
+    pause = F.datediff("first_day", F.lag("last_day").over(in_order))
     assert rows.select(pause.alias("pause")).agg(F.min("pause")).first()[0] == 1

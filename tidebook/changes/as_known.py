@@ -25,8 +25,16 @@ def counts_as_known(records: DataFrame, changes: DataFrame) -> DataFrame:
     first_changes = changes.groupBy("regulation_id").agg(F.min("since").alias("until"))
     members = counted_rows(records).select(*SLICE, "regulation_id").distinct()
     exported = join_null_safe(members, first_changes, ["regulation_id"], "left")
-    edited = counted_rows(_reigns(changes)).select(*SLICE, "regulation_id", "since", "until").distinct()
-    spans = edited.unionByName(exported, allowMissingColumns=True).groupBy(*SLICE, "since", "until").count()
+    edited = (
+        counted_rows(_reigns(changes))
+        .select(*SLICE, "regulation_id", "since", "until")
+        .distinct()
+    )
+    spans = (
+        edited.unionByName(exported, allowMissingColumns=True)
+        .groupBy(*SLICE, "since", "until")
+        .count()
+    )
 
     month = F.col("month")
     counts = (

@@ -9,7 +9,7 @@ from tidebook.changes import as_known, merge, versions, zone_fixes
 from tidebook.changes.feed import arrival_batches
 from tidebook.plans.history import run_build
 from tidebook.sources.history_store import load_history
-from tidebook.sources.inputs import read_export, read_lookups, read_table
+from tidebook.sources.inputs import read_export, read_export_in_parallel, read_lookups, read_table
 from tidebook.sources.scratch import scratch_folder
 from tidebook.sources.table import Table
 
@@ -21,7 +21,7 @@ def regulations_upsert(
 ) -> DataFrame:
     """Store the export, merge the edits into it as they arrived, and read it back."""
     output = output or scratch_folder(spark, "export")
-    merge.store_export(read_export(spark, data_dir), output)
+    merge.store_export(read_export_in_parallel(spark, data_dir), output)
     for batch in arrival_batches(_changes(spark, data_dir), batches):
         merge.merge_into_export(batch, output)
     return merge.export_table(spark, output).read()
@@ -46,7 +46,9 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of every record with the time during which the database held it."""
-    rows = versions.record_versions(read_export(spark, data_dir), _changes(spark, data_dir))
+    rows = versions.record_versions(
+        read_export_in_parallel(spark, data_dir), _changes(spark, data_dir)
+    )
     return Table(spark, output or scratch_folder(spark, "versions")).replace(rows)
 
 
@@ -58,7 +60,7 @@ def report_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_fixes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the export with the zones that the analysts' tickets give."""
     fixes = read_table(spark, data_dir, "zone_fixes")
-    rows = zone_fixes.apply_zone_fixes(read_export(spark, data_dir), fixes)
+    rows = zone_fixes.apply_zone_fixes(read_export_in_parallel(spark, data_dir), fixes)
     return Table(spark, output or scratch_folder(spark, "corrected")).replace(rows)
 
 

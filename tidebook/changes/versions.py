@@ -55,7 +55,9 @@ def _edited_versions(changes: DataFrame) -> DataFrame:
     then supplies what precedes and follows each.
     """
     keys = ["regulation_id", "slice"]
-    sliced = changes.withColumn("slice", F.floor(epoch_seconds(F.col("changed_at")) / _SLICE_SECONDS))
+    sliced = changes.withColumn(
+        "slice", F.floor(epoch_seconds(F.col("changed_at")) / _SLICE_SECONDS)
+    )
     makes_version = ~is_delete()
 
     across = Window.partitionBy("regulation_id").orderBy("slice")

@@ -11,7 +11,9 @@ from tidebook.schema import VARIED_COLUMNS
 def winning_fixes(fixes: DataFrame) -> DataFrame:
     """Per record, the latest ticket that names a zone, as the struct ``fix``."""
     usable = fixes.where(F.col("zone") != "").where(present("regulation_id"))
-    return usable.groupBy("regulation_id").agg(F.max(F.struct("filed_at", "fix_id", "zone")).alias("fix"))
+    return usable.groupBy("regulation_id").agg(
+        F.max(F.struct("filed_at", "fix_id", "zone")).alias("fix")
+    )
 
 
 def apply_zone_fixes(records: DataFrame, fixes: DataFrame) -> DataFrame:

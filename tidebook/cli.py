@@ -140,7 +140,19 @@ def query(
     _deliver(QUERIES[name](open_session(), data, **options), save)
 
 
-_COMMANDS = (build, build_csv, load, refresh, report, sql, watch, follow, superseded, queries, query)
+_COMMANDS = (
+    build,
+    build_csv,
+    load,
+    refresh,
+    report,
+    sql,
+    watch,
+    follow,
+    superseded,
+    queries,
+    query,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -151,7 +163,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
         subparser.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
-            spelled = name if parameter.default is parameter.empty else "--" + name.replace("_", "-")
+            spelled = name if parameter.default is parameter.empty else "--" + name.replace(
+                "_", "-"
+            )
             subparser.add_argument(spelled, **_PARAMETERS[name])
     options = vars(parser.parse_args(arguments))
     options.pop("command")(**options)

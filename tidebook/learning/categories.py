@@ -27,7 +27,9 @@ _SMOOTHING = 0.02
 def noted_records(records: DataFrame) -> DataFrame:
     """The records that have notes, with their ``given_category`` in upper case, if any."""
     noted = blanks_to_null(records).where(present("notes"))
-    return noted.select("regulation_id", "notes", F.upper("management_category").alias("given_category"))
+    return noted.select(
+        "regulation_id", "notes", F.upper("management_category").alias("given_category")
+    )
 
 
 def hold_out(examples: DataFrame, share: float = HELD_OUT_SHARE) -> DataFrame:
@@ -49,7 +51,9 @@ def hold_out(examples: DataFrame, share: float = HELD_OUT_SHARE) -> DataFrame:
 def train_model(examples: DataFrame) -> PipelineModel:
     """Fit the model to the labelled rows that are not held out."""
     training = examples.where(_is_labelled() & ~F.col("held_out"))
-    labels = StringIndexer(inputCol="given_category", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    labels = StringIndexer(
+        inputCol="given_category", outputCol="label", stringOrderType="alphabetAsc"
+    ).fit(training)
     if not labels.labels:
         raise ValueError("no record has both notes and a category to learn from")
     stages = [
@@ -95,7 +99,9 @@ def run_training(records: DataFrame, output: str) -> DataFrame:
 def score_export(records: DataFrame, output: str) -> DataFrame:
     """Suggest categories for a later export with the model last trained beneath ``output``."""
     latest = Table(records.sparkSession, f"{output}/accuracy").read().first()
-    return score_notes(noted_records(records), PipelineModel.load(f"{output}/models/{latest.model}"))
+    return score_notes(
+        noted_records(records), PipelineModel.load(f"{output}/models/{latest.model}")
+    )
 
 
 def _is_labelled() -> Column:

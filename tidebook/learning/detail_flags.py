@@ -20,10 +20,14 @@ _TYPE = ("management_type", "n_rows", "detailed")
 
 def suggest_detail_flags(records: DataFrame, types: DataFrame) -> DataFrame:
     """Per type, the chance that it is a detailed one. Its own name and flag play no part."""
-    profiles = _profiles(records).join(types.select("management_type", "detailed"), "management_type", "left")
+    profiles = _profiles(records).join(
+        types.select("management_type", "detailed"), "management_type", "left"
+    )
     shares = profiles.select(*_TYPE, F.posexplode("shares").alias("trait", "share"))
 
-    share, yes, no = F.col("share"), flag(F.col("detailed") == "YES"), flag(F.col("detailed") != "YES")
+    share, yes, no = F.col("share"), flag(F.col("detailed") == "YES"), flag(
+        F.col("detailed") != "YES"
+    )
     terms = {
         "n_yes": yes,
         "n_no": no,
@@ -55,7 +59,9 @@ def _profiles(records: DataFrame) -> DataFrame:
     ]
     shares = F.array(*[F.avg(flag(trait.isNotNull())) for trait in traits])
     typed = blanks_to_null(records).where(present("management_type"))
-    return typed.groupBy("management_type").agg(F.count("*").alias("n_rows"), shares.alias("shares"))
+    return typed.groupBy("management_type").agg(
+        F.count("*").alias("n_rows"), shares.alias("shares")
+    )
 
 
 def _evidence() -> Column:
@@ -63,4 +69,6 @@ def _evidence() -> Column:
     mean_yes, mean_no = F.try_divide("sum_yes", "n_yes"), F.try_divide("sum_no", "n_no")
     scatter = F.col("squares") - mean_yes * F.col("sum_yes") - mean_no * F.col("sum_no")
     variance = F.try_divide(scatter, F.col("n_yes") + F.col("n_no")) + _VARIANCE_FLOOR
-    return F.zeroifnull((mean_yes - mean_no) * (F.col("share") - (mean_yes + mean_no) / 2) / variance)
+    return F.zeroifnull(
+        (mean_yes - mean_no) * (F.col("share") - (mean_yes + mean_no) / 2) / variance
+    )

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.learning import categories, detail_flags, regimes
-from tidebook.sources.inputs import read_export, read_table
+from tidebook.sources.inputs import read_export, read_export_in_parallel, read_table
 from tidebook.sources.scratch import scratch_folder
 
 
-def category_suggestions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def category_suggestions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A category for each record, predicted from its notes; stores the model and its accuracy."""
     output = output or scratch_folder(spark, "categories")
-    return categories.run_training(read_export(spark, data_dir), output)
+    return categories.run_training(read_export_in_parallel(spark, data_dir), output)
 
 
 def detail_flag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

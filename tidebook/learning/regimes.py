@@ -21,7 +21,9 @@ _OWN_AXES = 32
 
 def zone_profiles(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Per listed zone and category, its ``share`` of the zone's ``n_regulations``."""
-    rows = blanks_to_null(records).select("regulation_id", "zone", F.upper("management_category").alias("category"))
+    rows = blanks_to_null(records).select(
+        "regulation_id", "zone", F.upper("management_category").alias("category")
+    )
     counts = count_regulations(rows.where(present(*rows.columns)), ["zone", "category"])
     listed = counts.join(zones.select("zone").distinct(), "zone")
     return share_of_total(listed, ["zone"]).select(
@@ -36,7 +38,9 @@ def assign_regimes(profiles: DataFrame, regimes: int = REGIMES) -> DataFrame:
     if not axes:
         return profiles.withColumn("regime", F.lit(0))
     axis = F.array_position(F.lit(axes), F.col("category"))
-    position = [F.sum(F.when(axis == at, F.col("share")).otherwise(0.0)) for at in range(len(axes) + 1)]
+    position = [
+        F.sum(F.when(axis == at, F.col("share")).otherwise(0.0)) for at in range(len(axes) + 1)
+    ]
     points = profiles.groupBy("zone").agg(array_to_vector(F.array(*position)).alias("features"))
     points = materialize(points, "zone-points")
     model = KMeans(k=regimes, seed=1, tol=1e-3, predictionCol="regime").fit(points)
@@ -70,7 +74,9 @@ def distances(assigned: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def run_clustering(records: DataFrame, zones: DataFrame, output: str, regimes: int = REGIMES) -> DataFrame:
+def run_clustering(
+    records: DataFrame, zones: DataFrame, output: str, regimes: int = REGIMES
+) -> DataFrame:
     """Store each regime's size and mean profile at ``output``, and return the zones' regimes."""
     assigned = assign_regimes(materialize(zone_profiles(records, zones), "zone-profiles"), regimes)
     means = Table(records.sparkSession, output).replace(regime_profiles(assigned))

@@ -18,7 +18,9 @@ def zone_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed zone that each unlisted one was probably meant to be."""
-    return zones.suggest_zones(read_export(spark, data_dir), read_table(spark, data_dir, "zone_names"))
+    return zones.suggest_zones(
+        read_export(spark, data_dir), read_table(spark, data_dir, "zone_names")
+    )
 
 
 def species_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,4 +35,6 @@ def species_identities(records: DataFrame) -> DataFrame:
         F.count_distinct("regulation_id").alias("n_regulations")
     )
     sizes = vocabulary.join(regulations, "identity_name")
-    return join_null_safe(names.select("common_name", "identity_name").distinct(), sizes, ["identity_name"])
+    return join_null_safe(
+        names.select("common_name", "identity_name").distinct(), sizes, ["identity_name"]
+    )

@@ -24,7 +24,9 @@ def spelling_variants(records: DataFrame) -> DataFrame:
     return (
         compute_once(spellings)
         .where(F.col("folded") != "")
-        .withColumns({"preferred": commonest.over(same_name), "variants": F.count("*").over(same_name)})
+        .withColumns(
+            {"preferred": commonest.over(same_name), "variants": F.count("*").over(same_name)}
+        )
         .where(F.col("variants") > 1)
         .drop("variants")
     )

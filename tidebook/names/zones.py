@@ -17,7 +17,11 @@ def rename_chains(zones: DataFrame) -> DataFrame:
     """
     zone, new_name = F.col("zone"), F.col("new_zone_name")
     renamed_to = F.when((new_name != "") & (new_name != zone), new_name)
-    successors = zones.where(zone != "").groupBy(zone.alias("node")).agg(F.min(renamed_to).alias("target"))
+    successors = (
+        zones.where(zone != "")
+        .groupBy(zone.alias("node"))
+        .agg(F.min(renamed_to).alias("target"))
+    )
     chains = follow_pointers(successors.where(present("target")))
     ends = F.coalesce("ends", F.lit(True))
     return successors.select("node").join(chains, "node", "left").select(
@@ -29,14 +33,20 @@ def rename_chains(zones: DataFrame) -> DataFrame:
 
 
 def suggest_zones(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """For each unlisted zone, the nearest listed one within two edits, ignoring case and spacing."""
+    """Per unlisted zone, the nearest listed one within two edits, ignoring case and spacing."""
     is_named = F.col("zone") != ""
     listed = zones.where(is_named).select("zone").distinct()
     usage = records.where(is_named).groupBy("zone").agg(F.count("*").alias("n_rows"))
     unlisted = materialize(
-        usage.join(listed, "zone", "left_anti").withColumn("text", squeeze_upper("zone")), "unlisted"
+        usage.join(listed, "zone", "left_anti").withColumn(
+            "text", squeeze_upper("zone")
+        ), "unlisted"
+    )
+    spellings = listed.groupBy(squeeze_upper("zone").alias("name")).agg(
+        F.min("zone").alias("suggestion")
     )
-    spellings = listed.groupBy(squeeze_upper("zone").alias("name")).agg(F.min("zone").alias("suggestion"))
     nearest = nearest_names(unlisted.select("text").distinct(), spellings.select("name"))
     suggestions = nearest.join(spellings, "name")
-    return unlisted.join(suggestions, "text", "left").select("zone", "n_rows", "suggestion", "distance")
+    return unlisted.join(suggestions, "text", "left").select(
+        "zone", "n_rows", "suggestion", "distance"
+    )

@@ -1,10 +1,10 @@
 """Classification of cleaned records by citation, type and status."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.logic import flag, holds
 from tidebook.functions.text import remove_first
+from tidebook.operators.steps import Columns, ColumnStep
 
 # The export's words for types, categories and statuses that are treated specially.
 CLOSURE = "CLOSURE"
@@ -25,17 +25,17 @@ CLOSE = "CLOSE"
 OPEN = "OPEN"
 
 
-def split_citation(records: DataFrame) -> DataFrame:
+@ColumnStep
+def split_citation() -> Columns:
     """Add the ``vol`` and ``page`` of ``<volume> FR <page>``; null where not a whole number."""
-    return records.withColumns(
-        {
-            "vol": F.substring_index("fr_citation", " FR", 1).try_cast("int"),
-            "page": F.substring_index("fr_citation", "FR ", -1).try_cast("int"),
-        }
-    )
+    return {
+        "vol": F.substring_index("fr_citation", " FR", 1).try_cast("int"),
+        "page": F.substring_index("fr_citation", "FR ", -1).try_cast("int"),
+    }
 
 
-def flag_adjustment(records: DataFrame) -> DataFrame:
+@ColumnStep
+def flag_adjustment() -> Columns:
     """Add ``adjustment``: 1 for a rule that overrides a standing one for a while.
 
     Besides the types that say so, that is a reopening which lapses, unless it is a temporal
@@ -45,61 +45,59 @@ def flag_adjustment(records: DataFrame) -> DataFrame:
     at_year_end = F.dayofyear(F.date_add(lapse, 1)) == 1
     runs_out = holds(at_year_end & (F.col("management_category") == TEMPORAL_CONTROLS))
     brief_reopening = (kind == REOPENING) & lapse.isNotNull() & ~runs_out
-    return records.withColumn("adjustment", flag(kind.contains(ADJUSTMENT) | brief_reopening))
+    return {"adjustment": flag(kind.contains(ADJUSTMENT) | brief_reopening)}
 
 
-def normalize_type(records: DataFrame) -> DataFrame:
+@ColumnStep
+def normalize_type() -> Columns:
     """Add ``management_type_use``, filing adjustments and reopenings with what they modify."""
     kind = F.col("management_type")
     base_type = F.when(kind == REOPENING, CLOSURE).otherwise(remove_first(kind, f" {ADJUSTMENT}"))
-    return records.withColumn("management_type_use", base_type)
+    return {"management_type_use": base_type}
 
 
-def closure_value(records: DataFrame) -> DataFrame:
+@ColumnStep
+def closure_value() -> Columns:
     """Let ``value`` tell closures from reopenings, now that both are filed under one type."""
     kind = F.col("management_type")
     state = F.when(kind == CLOSURE, CLOSE).when(kind == REOPENING, OPEN)
-    return records.withColumn("value", F.coalesce(state, "value"))
+    return {"value": F.coalesce(state, "value")}
 
 
-def default_status(records: DataFrame) -> DataFrame:
+@ColumnStep
+def default_status() -> Columns:
     """Add ``management_status_use``; a rule without a status applies once."""
-    return records.withColumn("management_status_use", F.coalesce("management_status", F.lit(ONCE)))
+    return {"management_status_use": F.coalesce("management_status", F.lit(ONCE))}
 
 
-def classify_status(records: DataFrame) -> DataFrame:
+@ColumnStep
+def classify_status() -> Columns:
     """Add ``status_type``: one-off, recurring by the calendar, or anything more complex."""
     status = F.col("management_status_use")
     recurs = status.isin(SEASONAL, WEEKLY, MONTHLY, DAILY)
-    return records.withColumn(
-        "status_type", F.when(status == ONCE, SIMPLE).when(recurs, RECURRING).otherwise(COMPLEX)
-    )
+    kind = F.when(status == ONCE, SIMPLE).when(recurs, RECURRING).otherwise(COMPLEX)
+    return {"status_type": kind}
 
 
-def flag_removed(records: DataFrame) -> DataFrame:
+@ColumnStep
+def flag_removed() -> Columns:
     """Add ``reg_removed``: 1 for a record that lapses as it takes effect, to end another rule."""
     same_day = F.col("effective_date") == F.col("ineffective_date")
-    return records.withColumn("reg_removed", flag(same_day))
+    return {"reg_removed": flag(same_day)}
 
 
-def flag_general_complex(records: DataFrame) -> DataFrame:
+@ColumnStep
+def flag_general_complex() -> Columns:
     """Add the flags ``general``, for a one-off rule that states no value, and ``complex``."""
     status_type = F.col("status_type")
-    return records.withColumns(
-        {
-            "general": flag((status_type == SIMPLE) & F.isnull("value")),
-            "complex": flag(status_type == COMPLEX),
-        }
-    )
-
-
-CLASSIFICATION_STEPS = (
-    split_citation,
-    flag_adjustment,
-    normalize_type,
-    closure_value,
-    default_status,
-    classify_status,
-    flag_removed,
-    flag_general_complex,
+    return {
+        "general": flag((status_type == SIMPLE) & F.isnull("value")),
+        "complex": flag(status_type == COMPLEX),
+    }
+
+
+CLASSIFICATION_LAYERS = (
+    (split_citation, flag_adjustment, normalize_type, closure_value, default_status, flag_removed),
+    (classify_status,),
+    (flag_general_complex,),
 )

@@ -7,41 +7,44 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import parse_date
 from tidebook.functions.text import plain_code, remove_first
-from tidebook.operators.compose import apply_steps
+from tidebook.operators.steps import Columns, ColumnStep, apply_layers
 
 # Three records whose zone is wrong in the source database, and the zone they belong to.
 MISFILED_IDS = (11537, 11538, 11539)
 MISFILED_ZONE = "SMZ - PA - 04 RON MCMANUS MEMORIAL REEF"
 
 
-def parse_dates(
-    records: DataFrame, columns: Sequence[str] = ("effective_date", "ineffective_date")
-) -> DataFrame:
+@ColumnStep
+def parse_dates(columns: Sequence[str] = ("effective_date", "ineffective_date")) -> Columns:
     """Turn month/day/year text into dates. Other text and impossible dates become null."""
-    return records.withColumns({name: parse_date(F.col(name)) for name in columns})
+    return {name: parse_date(F.col(name)) for name in columns}
 
 
-def clean_codes(records: DataFrame, column: str = "species_itis") -> DataFrame:
+@ColumnStep
+def clean_codes(column: str = "species_itis") -> Columns:
     """Free codes of their spreadsheet wrapping, keeping leading zeros."""
-    return records.withColumn(column, plain_code(column))
+    return {column: plain_code(column)}
 
 
-def strip_citation_suffix(records: DataFrame, column: str = "fr_citation") -> DataFrame:
+@ColumnStep
+def strip_citation_suffix(column: str = "fr_citation") -> Columns:
     """Drop the first `` A`` or `` B``, which only tells the parts of one notice apart."""
-    return records.withColumn(column, remove_first(column, " [AB]"))
+    return {column: remove_first(column, " [AB]")}
 
 
-def patch_by_key(
-    records: DataFrame, key: str, ids: Collection[object], column: str, value: object
-) -> DataFrame:
+@ColumnStep
+def patch_by_key(key: str, ids: Collection[object], column: str, value: object) -> Columns:
     """Set a column to ``value`` in the records whose ``key`` is one of a few ``ids``."""
-    listed = F.col(key).isin(list(ids))
-    return records.withColumn(column, F.when(listed, value).otherwise(F.col(column)))
+    return {column: F.when(F.col(key).isin(list(ids)), value).otherwise(F.col(column))}
 
 
-def correct_zones(records: DataFrame) -> DataFrame:
+@ColumnStep
+def correct_zones() -> Columns:
     """Move the records that are known to be misfiled to their proper zone."""
-    return patch_by_key(records, "regulation_id", MISFILED_IDS, "zone", MISFILED_ZONE)
+    return patch_by_key.columns("regulation_id", MISFILED_IDS, "zone", MISFILED_ZONE)
+
+
+REPAIRS = (parse_dates, clean_codes, strip_citation_suffix, correct_zones)
 
 
 def blanks_to_null(records: DataFrame) -> DataFrame:
@@ -49,9 +52,6 @@ def blanks_to_null(records: DataFrame) -> DataFrame:
     return records.replace("", None)
 
 
-CLEANING_STEPS = (parse_dates, clean_codes, strip_citation_suffix, correct_zones, blanks_to_null)
-
-
 def clean_records(records: DataFrame) -> DataFrame:
     """The export with real dates, plain codes and citations, right zones and no blanks."""
-    return apply_steps(records, CLEANING_STEPS)
+    return blanks_to_null(apply_layers(records, [REPAIRS]))

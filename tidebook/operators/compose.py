@@ -1,20 +1,11 @@
 """Helpers for putting transformations together."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def apply_steps(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    """Apply the steps in order; each sees the columns as the previous one left them."""
-    for step in steps:
-        rows = step(rows)
-    return rows
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name and absent ones null."""

@@ -53,7 +53,9 @@ def nearest_names(texts: DataFrame, names: DataFrame, crowd: int = 64) -> DataFr
 
 
 def _in_one_bucket(values: DataFrame, column: str) -> DataFrame:
-    return values.select(column, F.lit(0).cast("bigint").alias("bucket"), F.col(column).alias("rest"))
+    return values.select(
+        column, F.lit(0).cast("bigint").alias("bucket"), F.col(column).alias("rest")
+    )
 
 
 def _divide(entries: DataFrame, column: str, length_changes: list[tuple[int, int]]) -> DataFrame:
@@ -62,7 +64,9 @@ def _divide(entries: DataFrame, column: str, length_changes: list[tuple[int, int
     Blocks are measured on the name. A text does not know how the edits changed the length of
     each dropped block, so it tries every possibility.
     """
-    cuts = ", ".join(f"struct{pair + grown}" for pair, grown in product(_BLOCK_PAIRS, length_changes))
+    cuts = ", ".join(
+        f"struct{pair + grown}" for pair, grown in product(_BLOCK_PAIRS, length_changes)
+    )
     cut_columns = ("one", "two", "one_grew", "two_grew")
     one, two, one_grew, two_grew = map(F.col, cut_columns)
     name_length = F.col("name_length")

@@ -21,7 +21,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     nodes reaches the end in the next pass. So once a pass ends no chain, only circles are left.
     """
     paths = materialize(
-        pointers.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ends")),
+        pointers.select(
+            "node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ends")
+        ),
         "paths",
     )
     unfinished, before = paths.count(), None

@@ -32,7 +32,11 @@ def join_zone_names(records: DataFrame, zones: DataFrame) -> DataFrame:
 def repair_zone_classes(classes: DataFrame) -> DataFrame:
     """The distinct classes of each zone, with garbled names restored and trailing spaces gone."""
     name = F.rtrim(repair_misread_utf8(F.col("zone_use")))
-    return classes.where(present("zone_use")).select(name.alias("zone_use"), "zone_class").distinct()
+    return (
+        classes.where(present("zone_use"))
+        .select(name.alias("zone_use"), "zone_class")
+        .distinct()
+    )
 
 
 def lookup_keys(records: DataFrame) -> DataFrame:
@@ -46,5 +50,7 @@ def lookup_keys(records: DataFrame) -> DataFrame:
 
 def keep_unlisted(keys: DataFrame, types: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows whose ``lookup`` has no entry for their ``lookup_key``."""
-    listed = types.select(F.lit("type"), "management_type").union(zones.select(F.lit("zone"), "zone"))
+    listed = types.select(F.lit("type"), "management_type").union(
+        zones.select(F.lit("zone"), "zone")
+    )
     return join_null_safe(keys, listed.toDF(*LOOKUP_ENTRY).distinct(), LOOKUP_ENTRY, "left_anti")

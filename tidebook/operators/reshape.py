@@ -17,6 +17,9 @@ POOLED_CATEGORY = "CATCH LIMITS"
 # Pieces of a list are parted by any run of characters but letters, digits and the point.
 PIECE_SEPARATOR = r"[^\p{L}\p{Nd}.]+"
 
+# A species, group or aggregate as one plan names it.
+NAMING = ("fmp", "spp_type", "spp_name")
+
 
 def binds_each_sector(category: Column) -> Column:
     """Whether a rule of this category for ``ALL`` binds each sector on its own.
@@ -76,3 +79,12 @@ def drop_missing_species(rows: DataFrame) -> DataFrame:
 def expand_species(records: DataFrame) -> DataFrame:
     """One row per species, aggregate or group that a record names; none if it names nothing."""
     return drop_missing_species(unpivot_species(keep_originals(records)))
+
+
+def species_members(rows: DataFrame) -> DataFrame:
+    """From rows expanded by species, each ``common_name`` that a ``NAMING`` stands for.
+
+    A species' name stands for itself, and a group or aggregate for all that are named with it.
+    """
+    named = rows.where(F.isnotnull("o_common_name"))
+    return named.select(*NAMING, F.col("o_common_name").alias("common_name")).distinct()

@@ -1,18 +1,19 @@
 """The whole days on which a classified record applies.
 
 Notices avoid the ambiguous "midnight". A rule that starts at 11:59 PM first applies on the next
-day, and one that ends at 12:01 AM last applied on the day before. The steps run in the order of
-``VALIDITY_STEPS``: take the stated date, hold it within the legal dates, then move it by that day.
+day, and one that ends at 12:01 AM last applied on the day before. The order of the steps matters:
+take the stated date, hold it within the legal dates, and only then move it by that day.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import WEEKDAYS, date_from_parts, shift_weekday
 from tidebook.functions.logic import flag, present
 from tidebook.operators.classify import ONCE, RECURRING
+from tidebook.operators.steps import Columns, ColumnStep
 
 # The clock texts that stand for the turn of a day.
 LAST_MINUTE = "11:59:00 PM"
@@ -39,81 +40,88 @@ def states_full_date(side: str) -> Column:
     return present(f"{side}_year", f"{side}_month", f"{side}_day")
 
 
-def validate_weekdays(
-    records: DataFrame, columns: Sequence[str] = ("start_day_of_week", "end_day_of_week")
-) -> DataFrame:
+@ColumnStep
+def validate_weekdays(columns: Sequence[str] = ("start_day_of_week", "end_day_of_week")) -> Columns:
     """Keep the seven upper-case weekday names and turn anything else into null."""
-    return records.withColumns(
-        {name: F.when(F.col(name).isin(*WEEKDAYS), F.col(name)) for name in columns}
-    )
+    return {name: F.when(F.col(name).isin(*WEEKDAYS), F.col(name)) for name in columns}
 
 
-def compose_start_date(records: DataFrame) -> DataFrame:
+@ColumnStep
+def compose_start_date() -> Columns:
     """Add ``start_date``: what a one-off rule states in full, or else its effective date."""
-    return records.withColumn("start_date", _stated_or_legal("start", "effective_date"))
+    return {"start_date": _stated_or_legal("start", "effective_date")}
 
 
-def clamp_start_date(records: DataFrame) -> DataFrame:
+@ColumnStep
+def clamp_start_date() -> Columns:
     """Let no rule start before it takes effect. An unknown start stays unknown."""
     start = F.when(F.isnotnull("start_date"), F.greatest("start_date", "effective_date"))
-    return records.withColumn("start_date", start)
+    return {"start_date": start}
 
 
-def roll_start_date(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_start_date() -> Columns:
     """Move ``start_date`` to the first whole day."""
-    return records.withColumn("start_date", F.date_add("start_date", start_delay()))
+    return {"start_date": F.date_add("start_date", start_delay())}
 
 
-def roll_start_day(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_start_day() -> Columns:
     """Add ``start_day_use``. It has no month to run over into, so it can be 32."""
-    return records.withColumn("start_day_use", F.try_add("start_day", start_delay()))
+    return {"start_day_use": F.try_add("start_day", start_delay())}
 
 
-def normalize_start_time(records: DataFrame) -> DataFrame:
+@ColumnStep
+def normalize_start_time() -> Columns:
     """Add ``start_time_use``, which is null where the start has moved to a whole day."""
-    return records.withColumn("start_time_use", F.nullif("start_time", F.lit(LAST_MINUTE)))
+    return {"start_time_use": F.nullif("start_time", F.lit(LAST_MINUTE))}
 
 
-def roll_start_weekday(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_start_weekday() -> Columns:
     """Add ``start_day_of_week_use``, the first whole weekday."""
     weekday = shift_weekday(F.col("start_day_of_week"), start_delay())
-    return records.withColumn("start_day_of_week_use", weekday)
+    return {"start_day_of_week_use": weekday}
 
 
-def compose_end_date(records: DataFrame) -> DataFrame:
+@ColumnStep
+def compose_end_date() -> Columns:
     """Add ``end_date``: what a one-off rule states in full, or else its ineffective date."""
-    return records.withColumn("end_date", _stated_or_legal("end", "ineffective_date"))
+    return {"end_date": _stated_or_legal("end", "ineffective_date")}
 
 
-def cap_end_date(records: DataFrame) -> DataFrame:
+@ColumnStep
+def cap_end_date() -> Columns:
     """Let no rule end after it lapses. An unknown end stays unknown."""
     end = F.when(F.isnotnull("end_date"), F.least("end_date", "ineffective_date"))
-    return records.withColumn("end_date", end)
+    return {"end_date": end}
 
 
-def roll_end_date(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_end_date() -> Columns:
     """Move ``end_date`` to the last whole day."""
-    return records.withColumn("end_date", F.date_sub("end_date", end_advance()))
+    return {"end_date": F.date_sub("end_date", end_advance())}
 
 
-def roll_end_day_month(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_end_day_month() -> Columns:
     """Add ``end_day_use`` and ``end_month_use``, which follow an end date that has moved."""
     moved_end = F.when(_ends_at_first_minute(), F.col("end_date"))
-    return records.withColumns(
-        {
-            "end_day_use": F.coalesce(F.day(moved_end), "end_day"),
-            "end_month_use": F.coalesce(F.month(moved_end), "end_month"),
-        }
-    )
+    return {
+        "end_day_use": F.coalesce(F.day(moved_end), "end_day"),
+        "end_month_use": F.coalesce(F.month(moved_end), "end_month"),
+    }
 
 
-def roll_end_year(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_end_year() -> Columns:
     """Add ``end_year_use``: the year before, for a rule that ends as New Year's Day begins."""
     at_new_year = _ends_at_first_minute() & (F.col("end_month") == 1) & (F.col("end_day") == 1)
-    return records.withColumn("end_year_use", F.try_subtract("end_year", flag(at_new_year)))
+    return {"end_year_use": F.try_subtract("end_year", flag(at_new_year))}
 
 
-def normalize_end_time(records: DataFrame) -> DataFrame:
+@ColumnStep
+def normalize_end_time() -> Columns:
     """Add ``end_time_use``, which is null where the rule ends with a whole day.
 
     A recurring rule that ends as a month begins keeps its time, since the day before has no
@@ -124,31 +132,22 @@ def normalize_end_time(records: DataFrame) -> DataFrame:
         _ends_at_first_minute() & (F.col("end_day") == 1) & (F.col("status_type") == RECURRING)
     )
     still_matters = ~time.isin(FIRST_MINUTE, LAST_MINUTE) | recurs_to_month_turn
-    return records.withColumn("end_time_use", F.when(still_matters, time))
+    return {"end_time_use": F.when(still_matters, time)}
 
 
-def roll_end_weekday(records: DataFrame) -> DataFrame:
+@ColumnStep
+def roll_end_weekday() -> Columns:
     """Add ``end_day_of_week_use``. It moves back only along with a stated end day other than 1."""
     days_back = flag(_ends_at_first_minute() & (F.col("end_day") != 1))
     weekday = shift_weekday(F.col("end_day_of_week"), -days_back)
-    return records.withColumn("end_day_of_week_use", weekday)
-
-
-VALIDITY_STEPS = (
-    validate_weekdays,
-    compose_start_date,
-    clamp_start_date,
-    roll_start_date,
-    roll_start_day,
-    normalize_start_time,
-    roll_start_weekday,
-    compose_end_date,
-    cap_end_date,
-    roll_end_date,
-    roll_end_day_month,
-    roll_end_year,
-    normalize_end_time,
-    roll_end_weekday,
+    return {"end_day_of_week_use": weekday}
+
+
+VALIDITY_LAYERS = (
+    (validate_weekdays, compose_start_date, compose_end_date),
+    (clamp_start_date, cap_end_date),
+    (roll_start_date, roll_end_date, roll_start_day, normalize_start_time, roll_start_weekday),
+    (roll_end_day_month, roll_end_year, normalize_end_time, roll_end_weekday),
 )
 
 

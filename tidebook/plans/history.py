@@ -3,23 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.operators.classify import CLASSIFICATION_STEPS
-from tidebook.operators.cleaning import CLEANING_STEPS, clean_records
-from tidebook.operators.compose import Step, apply_steps
+from tidebook.operators.classify import CLASSIFICATION_LAYERS
+from tidebook.operators.cleaning import clean_records
 from tidebook.operators.lookups import join_type_detail, join_zone_names
 from tidebook.operators.reshape import expand_sectors, expand_species
-from tidebook.operators.sizing import spread_if_small
-from tidebook.operators.validity import VALIDITY_STEPS
+from tidebook.operators.steps import ColumnStep, apply_layers, layers_through
+from tidebook.operators.validity import VALIDITY_LAYERS
 from tidebook.schema import DERIVED_COLUMNS, SPECIES_COLUMNS, require_columns
 from tidebook.sources.history_store import load_history, write_history
-from tidebook.sources.inputs import read_export, read_lookups
+from tidebook.sources.inputs import read_export_in_parallel, read_lookups
 
-RECORD_STEPS = (*CLEANING_STEPS, *CLASSIFICATION_STEPS, *VALIDITY_STEPS)
 
-
-def derive_columns(records: DataFrame, through: Step = RECORD_STEPS[-1]) -> DataFrame:
-    """Raw records cleaned, classified and dated, still one row each, stopping after a step."""
-    return apply_steps(records, RECORD_STEPS[: RECORD_STEPS.index(through) + 1])
+def derive_columns(records: DataFrame, through: ColumnStep) -> DataFrame:
+    """Raw records cleaned, then classified and dated as far as a step; still one row each."""
+    layers = layers_through((*CLASSIFICATION_LAYERS, *VALIDITY_LAYERS), through)
+    return apply_layers(clean_records(records), layers)
 
 
 def build_history(records: DataFrame, types: DataFrame, zones: DataFrame) -> DataFrame:
@@ -34,8 +32,8 @@ def build_history(records: DataFrame, types: DataFrame, zones: DataFrame) -> Dat
     """
     records = require_columns(records)
     enriched = join_type_detail(join_zone_names(clean_records(records), zones), types)
-    classified = apply_steps(expand_species(enriched), CLASSIFICATION_STEPS)
-    dated = apply_steps(expand_sectors(classified), VALIDITY_STEPS)
+    classified = apply_layers(expand_species(enriched), CLASSIFICATION_LAYERS)
+    dated = apply_layers(expand_sectors(classified), VALIDITY_LAYERS)
     kept = [name for name in records.columns if name not in (*SPECIES_COLUMNS, *DERIVED_COLUMNS)]
     quoted = ["`" + name.replace("`", "``") + "`" for name in kept]
     return dated.selectExpr(*quoted, *DERIVED_COLUMNS)
@@ -43,8 +41,7 @@ def build_history(records: DataFrame, types: DataFrame, zones: DataFrame) -> Dat
 
 def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a data folder as a lazy plan; only the columns that get used are derived."""
-    records = spread_if_small(read_export(spark, data_dir), "fmp", "sector")
-    return build_history(records, *read_lookups(spark, data_dir))
+    return build_history(read_export_in_parallel(spark, data_dir), *read_lookups(spark, data_dir))
 
 
 def run_build(

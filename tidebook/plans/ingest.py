@@ -58,7 +58,9 @@ def run_file_build(
     run = _run_number(spark, output, "history") if run is None else run
     types, zones = read_lookups(spark, lookups)
     history = build_history(run_ingest(spark, downloads, output, run), types, zones)
-    write_history(history.selectExpr("* EXCEPT (entry_desk)", "entry_desk"), f"{output}/history", run)
+    write_history(
+        history.selectExpr("* EXCEPT (entry_desk)", "entry_desk"), f"{output}/history", run
+    )
     return load_history(spark, f"{output}/history")
 
 

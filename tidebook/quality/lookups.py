@@ -50,9 +50,13 @@ def category_mismatches(records: DataFrame, types: DataFrame) -> DataFrame:
     usage = (
         blanks_to_null(records)
         .groupBy("management_type", "management_category")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col("sector") == ALL_SECTORS).alias("n_all"))
+        .agg(
+            F.count("*").alias("n_rows"), F.count_if(F.col("sector") == ALL_SECTORS).alias("n_all")
+        )
+    )
+    listed = types.select(
+        "management_type", F.upper("management_category").alias("expected_category")
     )
-    listed = types.select("management_type", F.upper("management_category").alias("expected_category"))
     given, expected = F.col("management_category"), F.col("expected_category")
     sectors_differ = binds_each_sector(given) != binds_each_sector(expected)
     return (
@@ -89,5 +93,8 @@ def reconcile_build(records: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         join_null_safe(per_zone, entries, ["zone"], "left")
         .groupBy("fmp")
-        .agg(*[F.sum(name).alias(name) for name in counts], F.sum(history_rows).alias("n_history_rows"))
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.sum(history_rows).alias("n_history_rows"),
+        )
     )

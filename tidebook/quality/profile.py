@@ -12,7 +12,11 @@ def profile_columns(records: DataFrame) -> DataFrame:
     """
     names = F.lit([name.lower() for name in records.columns])
     texts = F.array(*[records[at].cast("string") for at in range(len(records.columns))])
-    tallies = records.select(F.posexplode(texts).alias("position", "text")).groupBy("position", "text").count()
+    tallies = (
+        records.select(F.posexplode(texts).alias("position", "text"))
+        .groupBy("position", "text")
+        .count()
+    )
     every_column = records.sparkSession.range(len(records.columns), numPartitions=1).select(
         F.col("id").cast("int").alias("position"), F.lit(0).alias("count")
     )

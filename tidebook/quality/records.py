@@ -37,7 +37,9 @@ def list_issues(faulty: DataFrame) -> DataFrame:
 def audit_dates(records: DataFrame) -> DataFrame:
     """One-off records whose stated period yields to their legal dates, or runs backwards."""
     dated = derive_columns(records, roll_end_date).where(F.col("management_status_use") == ONCE)
-    stated = dated.withColumns({"stated_start": stated_date("start"), "stated_end": stated_date("end")})
+    stated = dated.withColumns(
+        {"stated_start": stated_date("start"), "stated_end": stated_date("end")}
+    )
     findings = stated.select(
         "regulation_id",
         "stated_start",

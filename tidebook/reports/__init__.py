@@ -1 +1 @@
-"""Further reports on the regulations: by type, year, species, zone and notice, and on their life."""
+"""Further reports: by type, year, species, zone and notice, and on how long rules last."""

@@ -10,7 +10,12 @@ from tidebook.operators.compose import compute_once
 from tidebook.operators.joins import join_lookup
 from tidebook.operators.lookups import join_type_detail, repair_zone_classes
 from tidebook.operators.reshape import expand_sectors
-from tidebook.operators.shares import count_regulations, counted_records, counted_rows, share_of_total
+from tidebook.operators.shares import (
+    count_regulations,
+    counted_records,
+    counted_rows,
+    share_of_total,
+)
 from tidebook.schema import PANEL, SLICE
 
 UNCLASSED = "UNCLASSED"
@@ -34,7 +39,9 @@ def type_report(records: DataFrame, types: DataFrame) -> DataFrame:
 def category_trend(records: DataFrame) -> DataFrame:
     """Each plan's new regulations by category and year, including the years without any."""
     keys = ("fmp", "management_category", "calendar_year")
-    dated = parse_dates(counted_records(records)).withColumn("calendar_year", F.year("effective_date"))
+    dated = parse_dates(counted_records(records)).withColumn(
+        "calendar_year", F.year("effective_date")
+    )
     rows = compute_once(dated.select(*keys, "regulation_id")).where(present("calendar_year"))
 
     year = F.col("calendar_year")
@@ -50,7 +57,9 @@ def category_trend(records: DataFrame) -> DataFrame:
         .repartition("fmp")
         .withColumns({"years": stands_for, "counted_year": year})
         .withColumn("calendar_year", F.explode("years"))
-        .select(*keys, F.when(year == F.col("counted_year"), F.col("nrecs")).otherwise(0).alias("nrecs"))
+        .select(
+            *keys, F.when(year == F.col("counted_year"), F.col("nrecs")).otherwise(0).alias("nrecs")
+        )
     )
     shares = share_of_total(every_year, ("fmp", "calendar_year")).drop("tot")
     return shares.withColumn("running_nrecs", F.sum("nrecs").over(in_order))
@@ -80,7 +89,9 @@ def regulation_totals(records: DataFrame) -> DataFrame:
 def zone_class_report(history: DataFrame, classes: DataFrame) -> DataFrame:
     """How each plan's regulations divide among classes of zone; a zone may have several."""
     places = history.select("fmp", "regulation_id", "zone_use")
-    classed = join_lookup(places, repair_zone_classes(classes), "zone_use").fillna({"zone_class": UNCLASSED})
+    classed = join_lookup(places, repair_zone_classes(classes), "zone_use").fillna(
+        {"zone_class": UNCLASSED}
+    )
     counts = classed.groupBy("fmp", "zone_class").agg(
         F.count_distinct(F.struct("regulation_id")).alias("nrecs"),
         F.count_distinct("zone_use").alias("n_zones"),

@@ -23,7 +23,9 @@ def survival_curves(records: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     The windows run over one row per age in days, not over the regulations.
     """
     start, lapse, today = F.col("effective_date"), F.col("ineffective_date"), day_literal(as_of)
-    dated = parse_dates(blanks_to_null(records)).select("regulation_id", "management_category", start, lapse)
+    dated = parse_dates(blanks_to_null(records)).select(
+        "regulation_id", "management_category", start, lapse
+    )
     subjects = compute_once(dated).where((start <= today) & ~holds(lapse <= start)).distinct()
     ages = subjects.groupBy(
         "management_category", F.datediff(F.least(lapse, today), start).alias("age_days")
@@ -31,7 +33,10 @@ def survival_curves(records: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
 
     category = Window.partitionBy("management_category")
     at_risk = F.sum("n_leaving").over(category.orderBy(F.desc("age_days"))).alias("n_at_risk")
-    lapses = ages.select("management_category", "age_days", at_risk, "n_lapsed").where("n_lapsed > 0")
+    lapses = (
+        ages.select("management_category", "age_days", at_risk, "n_lapsed")
+        .where("n_lapsed > 0")
+    )
     outlasting = 1 - F.col("n_lapsed") / F.col("n_at_risk")
     return lapses.withColumn("survival", F.product(outlasting).over(category.orderBy("age_days")))
 
@@ -40,7 +45,9 @@ def validity_quantiles(records: DataFrame) -> DataFrame:
     """The median and tail of the days that lapsing records last, from mergeable summaries."""
     keys = ("fmp", "management_category")
     days = F.datediff("ineffective_date", "effective_date").alias("days")
-    lengths = compute_once(parse_dates(blanks_to_null(records)).select(*keys, days)).where("days > 0")
+    lengths = compute_once(
+        parse_dates(blanks_to_null(records)).select(*keys, days)
+    ).where("days > 0")
     quantiles = F.percentile_approx("days", [p / 100 for p in _PERCENTILES], _RANK_ACCURACY)
     return lengths.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),

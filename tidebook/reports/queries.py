@@ -64,7 +64,9 @@ def approx_validity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.validity_quantiles(read_export(spark, data_dir))
 
 
-def approx_regulation_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_regulation_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one small summary per category, and estimate distinct regulations from those alone."""
     summaries = Table(spark, output or scratch_folder(spark, "sketches"))
     summaries.replace(sketches.sketch_regulations(read_export(spark, data_dir)))

@@ -11,7 +11,14 @@ from tidebook.functions.logic import holds, present
 from tidebook.operators.classify import CLOSURE
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.operators.joins import join_null_safe
-from tidebook.operators.reshape import COMMERCIAL, RECREATIONAL, expand_sectors, expand_species
+from tidebook.operators.reshape import (
+    COMMERCIAL,
+    NAMING,
+    RECREATIONAL,
+    expand_sectors,
+    expand_species,
+    species_members,
+)
 from tidebook.operators.shares import count_regulations
 from tidebook.schema import SPECIES_COLUMNS
 
@@ -65,14 +72,10 @@ def inherited_rules(records: DataFrame) -> DataFrame:
 
     A species belongs to a group or aggregate if any record of the plan names both.
     """
-    members = (
-        expand_species(_naming_species(records))
-        .select("fmp", "spp_type", "spp_name", F.col("o_common_name").alias("common_name"))
-        .distinct()
-    )
+    members = species_members(expand_species(_naming_species(records)))
     keys = (*_SPECIES, "management_category")
     reached = (
-        join_null_safe(expand_species(_bundles(records)), members, ["fmp", "spp_type", "spp_name"])
+        join_null_safe(expand_species(_bundles(records)), members, NAMING)
         .groupBy(*keys, "bundle", "size")
         .agg(F.bool_or(F.isnotnull("o_common_name")).alias("is_direct"))
     )

@@ -104,7 +104,9 @@ def _record_texts(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record, with what its file's header says about the columns."""
     texts = F.regexp_extract_all(F.decode("content", LATIN_1), F.lit(_RECORD), 0)
     files = downloads.select("file_id", "file_name", texts.alias("texts"))
-    headed = compute_once(files.withColumn("header", F.transform(_cells(F.get("texts", 0)), _unquote)))
+    headed = compute_once(
+        files.withColumn("header", F.transform(_cells(F.get("texts", 0)), _unquote))
+    )
     missing = F.array_except(_header_names(sorted(REQUIRED_COLUMNS, key=str.upper)), "header")
     positions = F.transform(_header_names(columns), lambda name: F.array_position("header", name))
     described = headed.withColumns(

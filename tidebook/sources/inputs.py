@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.operators.sizing import spread_if_small
 from tidebook.schema import TABLE_SCHEMAS, require_columns
 
 
@@ -20,6 +21,11 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_columns(spark.read.parquet(table_path(data_dir, "regulations")))
 
 
+def read_export_in_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``read_export``, for jobs whose work per record is worth all cores even on a small one."""
+    return spread_if_small(read_export(spark, data_dir), "fmp", "sector")
+
+
 def read_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The type lookup and the sheet of zone renames."""
     return (

@@ -67,7 +67,9 @@ class KeyedTable:
             .where(F.col("_newest.batch") == number)
         )
         sign = F.when(stamp == F.col("_newest"), 1).when(stamp.eqNullSafe(F.col("_before")), -1)
-        signed = join_null_safe(rows.where(~_is_marker(rows)), turnovers, self.keys).withColumn("sign", sign)
+        signed = join_null_safe(rows.where(~_is_marker(rows)), turnovers, self.keys).withColumn(
+            "sign", sign
+        )
         return signed.where(present("sign")).drop(_STAMP, IS_MARKER, "_newest", "_before")
 
     def _newest(self, through: int | None) -> DataFrame:
@@ -76,7 +78,11 @@ class KeyedTable:
         if self.table.live_commits(through)[-1].is_full:
             return rows
         stamp = F.col(_STAMP)
-        newest = rows.where(stamp.isNotNull()).groupBy(*self.keys).agg(F.max(stamp).alias("_newest"))
+        newest = (
+            rows.where(stamp.isNotNull())
+            .groupBy(*self.keys)
+            .agg(F.max(stamp).alias("_newest"))
+        )
         compared = join_null_safe(rows, newest, self.keys, "left")
         return compared.where(stamp.eqNullSafe(F.col("_newest"))).drop("_newest")
 

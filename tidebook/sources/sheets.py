@@ -29,7 +29,10 @@ def read_sheet(spark: SparkSession, path: str, multiline: bool = True) -> DataFr
         path, header=True, enforceSchema=False, escape='"', encoding=LATIN_1, multiLine=multiline
     )
     return cells.select(
-        [cell_value(from_latin_1(cells[at])).alias(name.lower()) for at, name in enumerate(cells.columns)]
+        [
+            cell_value(from_latin_1(cells[at])).alias(name.lower())
+            for at, name in enumerate(cells.columns)
+        ]
     )
 
 

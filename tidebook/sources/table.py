@@ -69,7 +69,9 @@ class Table:
 
     def live_commits(self, through: int | None = None) -> list[Commit]:
         """The writes that make up the table: its newest full copy and all that follow."""
-        commits = [commit for commit in self.commits() if through is None or commit.number <= through]
+        commits = [
+            commit for commit in self.commits() if through is None or commit.number <= through
+        ]
         start = max((at for at, commit in enumerate(commits) if commit.is_full), default=0)
         return commits[start:]
 

@@ -57,7 +57,9 @@ def alerts_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(Table(spark, output), LOOKUP_ENTRY)
 
 
-def lookup_alerts_job(changes: DataFrame, types: DataFrame, zones: DataFrame, output: str) -> StreamJob:
+def lookup_alerts_job(
+    changes: DataFrame, types: DataFrame, zones: DataFrame, output: str
+) -> StreamJob:
     """Keep one alert per type or zone that edits use and the lookups do not list.
 
     Keys are counted before they meet the lookups, so that join has no hot key.

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.changes.feed import CHANGE_ORDER, first_deliveries, is_delete, latest_change
+from tidebook.changes.feed import first_deliveries, is_delete, latest_change
 from tidebook.plans.history import build_history
 from tidebook.schema import RECORD_COLUMNS
 from tidebook.sources.keyed_table import KeyedTable
 from tidebook.sources.table import Table
 from tidebook.streaming.runner import StreamJob
 
+_WHICH_CHANGE = ("change_id", "changed_at")
 
-def history_log_job(changes: DataFrame, types: DataFrame, zones: DataFrame, output: str) -> StreamJob:
+
+def history_log_job(
+    changes: DataFrame, types: DataFrame, zones: DataFrame, output: str
+) -> StreamJob:
     """Append the history rows of every inserted or updated record to the log at ``output``."""
     log = Table(changes.sparkSession, output)
 
     def write(batch: DataFrame, number: int) -> None:
         log.append(build_history(batch, types, zones), number)
 
-    records = changes.where(~is_delete()).select(*CHANGE_ORDER, *RECORD_COLUMNS)
+    records = changes.where(~is_delete()).select(*_WHICH_CHANGE, *RECORD_COLUMNS)
     return StreamJob(first_deliveries(records), write, log)
 
 
@@ -36,7 +40,7 @@ def current_records_job(changes: DataFrame, output: str) -> StreamJob:
         latest_change(changes).alias("latest"), F.count("*").alias("n_changes")
     )
     current = per_record.select("regulation_id", "latest.*", "n_changes").select(
-        *RECORD_COLUMNS, *CHANGE_ORDER, is_delete().alias("is_deleted"), "n_changes"
+        *RECORD_COLUMNS, *_WHICH_CHANGE, is_delete().alias("is_deleted"), "n_changes"
     )
     stored = current_records_table(changes.sparkSession, output)
     return StreamJob(current, stored.merge, stored.table, "update")

@@ -22,7 +22,9 @@ def stream_table(
     return _reader(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(folder)
 
 
-def stream_csv_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_csv_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The CSV files arriving in a folder, as a stream of downloads."""
     reader = _reader(spark, _BINARY_FILES, files_per_batch)
     return as_downloads(reader.load(folder, format="binaryFile", **CSV_FOLDER_OPTIONS))
@@ -45,4 +47,6 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """By default Spark would ignore a file dated more than a week before the newest one."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )

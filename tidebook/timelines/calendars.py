@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import MINUTES_PER_DAY, day_literal, days_spanned, minute_of_day
 from tidebook.functions.logic import flag, holds, present
 from tidebook.operators.classify import DAILY, ONCE
-from tidebook.operators.compose import union_all
-from tidebook.operators.intervals import by_stretch, claims_as_steps, merge_runs
-from tidebook.operators.keys import pack_key
+from tidebook.operators.compose import named, union_all
+from tidebook.operators.intervals import by_stretch, claims_as_steps, merge_runs, split_by_year
+from tidebook.operators.keys import KEY, pack_key
 from tidebook.operators.validity import end_advance, start_delay
 from tidebook.schema import EXPORT_DAY, FISHERY
 from tidebook.sources.scratch import materialize
@@ -35,6 +35,43 @@ def fishery_calendar(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     ``status`` is ``OPEN``, ``CLOSED`` or ``PARTLY CLOSED``. On each day of a run the fishery is
     closed during ``closed_hours``, such as ``00:00-06:00,18:00-24:00``, for ``closed_minutes``.
     """
+    minutes = F.col("closed_minutes")
+    status = F.when(minutes == 0, "OPEN").when(minutes == MINUTES_PER_DAY, "CLOSED")
+    return _daily_schedules(history, as_of).select(
+        "key.*",
+        "first_day",
+        "last_day",
+        days_spanned("first_day", "last_day").alias("n_days"),
+        status.otherwise("PARTLY CLOSED").alias("status"),
+        _as_clock_ranges(F.col("outcome")).alias("closed_hours"),
+        minutes,
+    )
+
+
+def season_lengths(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
+    """Per fishery and year of its calendar, the days of each status and the hours it was open."""
+    days, minutes = days_spanned("first_day", "last_day"), F.col("closed_minutes")
+    open_days = days * flag(minutes == 0)
+    measures = {
+        "open_days": F.sum(open_days),
+        "partly_closed_days": F.sum(days * flag(minutes.between(1, MINUTES_PER_DAY - 1))),
+        "closed_days": F.sum(days * flag(minutes == MINUTES_PER_DAY)),
+        "open_hours": F.sum(days * (MINUTES_PER_DAY - minutes)) / 60,
+        "longest_open_days": F.max(open_days),
+    }
+    return (
+        split_by_year(_daily_schedules(history, as_of))
+        .groupBy(*KEY, "calendar_year")
+        .agg(*named(measures))
+        .select("key.*", "calendar_year", *measures)
+    )
+
+
+def _daily_schedules(history: DataFrame, as_of: date) -> DataFrame:
+    """Runs of days whose ``outcome``, the minutes at which the fishery closes and opens, is equal.
+
+    A stretch collects one claim per pivot and pair of clock times, not one per rule.
+    """
     rules = materialize(_closure_rules(history), "closure-rules")
     claims = pack_key(_claims(rules.where(present("claim.start_date")), as_of), FISHERY)
     stretches = (
@@ -43,15 +80,21 @@ def fishery_calendar(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
         .where(F.col("day") <= day_literal(as_of))
     )
     runs = merge_runs(stretches, _switching_minutes(F.col("claims")))
-    return _describe(runs.withColumn("last_day", ends_by(as_of, "last_day")))
+    alternating_sum = F.aggregate("outcome", F.lit(0), lambda total, minute: minute - total)
+    return runs.withColumns(
+        {"last_day": ends_by(as_of, "last_day"), "closed_minutes": alternating_sum}
+    )
 
 
 def _closure_rules(history: DataFrame) -> DataFrame:
     """The rules with their times of day. A time that has already moved a date means all day."""
     pattern_columns = sorted({name for kind in RECURRENCES.values() for name in kind.columns})
-    starts = F.when(start_delay() == 0, _minute("start_time"))
-    ends = F.when(end_advance() == 0, _minute("end_time"))
-    return history.where(opens_or_closes() & is_rule()).select(
+    starts = F.when(start_delay() == 0, _snap_to_midnight(F.col("start_minute")))
+    ends = F.when(end_advance() == 0, _snap_to_midnight(F.col("end_minute")))
+    timed = history.where(opens_or_closes() & is_rule()).withColumns(
+        {f"{side}_minute": minute_of_day(F.col(f"{side}_time")) for side in ("start", "end")}
+    )
+    return timed.select(
         *FISHERY,
         *pattern_columns,
         "management_status_use",
@@ -66,9 +109,8 @@ def _closure_rules(history: DataFrame) -> DataFrame:
     )
 
 
-def _minute(clock: str) -> Column:
-    """The minute of a clock text, reading the minute on either side of midnight as midnight."""
-    minute = minute_of_day(F.col(clock))
+def _snap_to_midnight(minute: Column) -> Column:
+    """Read the minute on either side of midnight as midnight, however it was spelled."""
     return minute - flag(minute == 1) + flag(minute == MINUTES_PER_DAY - 1)
 
 
@@ -88,7 +130,9 @@ def _claims(rules: DataFrame, as_of: date) -> DataFrame:
         for kind in RECURRENCES
     ]
     unbroken = union_all([one_off.where("first_day <= last_day"), *recurring])
-    blocks = _unbroken_blocks(unbroken).unionByName(_daily_blocks(rules.where(status == DAILY), as_of))
+    blocks = _unbroken_blocks(unbroken).unionByName(
+        _daily_blocks(rules.where(status == DAILY), as_of)
+    )
     lasting = blocks.where("first_day <= last_day AND from_minute < until_minute")
     return lasting.withColumn("claim", F.struct("claim.*", *_HOURS))
 
@@ -105,8 +149,16 @@ def _unbroken_blocks(occurrences: DataFrame) -> DataFrame:
     )
     starts_late, ends_early = since > day_start, until < day_end
     blocks = F.array(
-        F.when(starts_late, _block(first, first, since, F.when(first == last, until).otherwise(day_end))),
-        _block(F.date_add(first, flag(starts_late)), F.date_sub(last, flag(ends_early)), day_start, day_end),
+        F.when(
+            starts_late,
+            _block(first, first, since, F.when(first == last, until).otherwise(day_end)),
+        ),
+        _block(
+            F.date_add(first, flag(starts_late)),
+            F.date_sub(last, flag(ends_early)),
+            day_start,
+            day_end,
+        ),
         F.when(ends_early & ((first < last) | ~starts_late), _block(last, last, day_start, until)),
     )
     return timed.select(*FISHERY, "claim", F.inline(blocks))
@@ -133,32 +185,21 @@ def _switching_minutes(claims: Column) -> Column:
     """The minutes of a day at which the fishery closes, opens, closes again and so on."""
 
     def closed_at(minute: Column) -> Column:
-        running = F.filter(claims, lambda c: (c["from_minute"] <= minute) & (minute < c["until_minute"]))
+        running = F.filter(
+            claims, lambda c: (c["from_minute"] <= minute) & (minute < c["until_minute"])
+        )
         return holds(F.array_max(running)["closes"])
 
     marks = F.sort_array(F.array_union(claims["from_minute"], claims["until_minute"]))
     return F.filter(marks, lambda minute: closed_at(minute) != closed_at(minute - 1))
 
 
-def _describe(runs: DataFrame) -> DataFrame:
-    switches, minutes = F.col("outcome"), F.col("closed_minutes")
-    clock_times = F.transform(
-        switches,
-        lambda minute, at: F.concat(
-            F.when(at % 2 == 1, "-").when(at > 0, ",").otherwise(""),
-            F.lpad(F.floor(minute / 60).cast("string"), 2, "0"),
-            F.lit(":"),
-            F.lpad((minute % 60).cast("string"), 2, "0"),
-        ),
-    )
-    alternating_sum = F.aggregate(switches, F.lit(0), lambda total, minute: minute - total)
-    status = F.when(minutes == 0, "OPEN").when(minutes == MINUTES_PER_DAY, "CLOSED").otherwise("PARTLY CLOSED")
-    return runs.withColumn("closed_minutes", alternating_sum).select(
-        "key.*",
-        "first_day",
-        "last_day",
-        days_spanned("first_day", "last_day").alias("n_days"),
-        status.alias("status"),
-        F.array_join(clock_times, "").alias("closed_hours"),
-        minutes,
-    )
+def _as_clock_ranges(switches: Column) -> Column:
+    def clock_time(minute: Column, at: Column) -> Column:
+        separator = F.when(at % 2 == 1, "-").when(at > 0, ",").otherwise("")
+        digits = [
+            F.lpad(part.cast("string"), 2, "0") for part in (F.floor(minute / 60), minute % 60)
+        ]
+        return F.concat(separator, F.concat_ws(":", *digits))
+
+    return F.array_join(F.transform(switches, clock_time), "")

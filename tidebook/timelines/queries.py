@@ -12,7 +12,6 @@ from tidebook.operators.classify import MONTHLY, SEASONAL, WEEKLY
 from tidebook.plans.history import history_of
 from tidebook.schema import EXPORT_DAY
 from tidebook.sources.inputs import read_export, read_table
-from tidebook.sources.scratch import materialize
 from tidebook.timelines import calendars, closures, consistency, governing, in_force, series, values
 from tidebook.timelines.recurrences import occurrences
 
@@ -107,7 +106,14 @@ def fishery_calendar(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY)
     return calendars.fishery_calendar(history_of(spark, data_dir), day)
 
 
-def governing_rule_by_species(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+def season_lengths(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+    """How long each fishery was open per year, after all one-off and recurring closures."""
+    return calendars.season_lengths(history_of(spark, data_dir), day)
+
+
+def governing_rule_by_species(
+    spark: SparkSession, data_dir: str, day: date = EXPORT_DAY
+) -> DataFrame:
     """The one rule of each type that binds a species in a zone over time, and its origin."""
     classes = read_table(spark, data_dir, "zone_classes")
     return governing.governing_rules(history_of(spark, data_dir), classes, day)
@@ -116,5 +122,4 @@ def governing_rule_by_species(spark: SparkSession, data_dir: str, day: date = EX
 def binding_rules(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """The one rule of each type that binds a species in a zone on a given day."""
     classes = read_table(spark, data_dir, "zone_classes")
-    rules = governing.own_rules(history_of(spark, data_dir), classes, day)
-    return governing.binding_rules(materialize(rules, "own-rules"), day)
+    return governing.binding_rules(history_of(spark, data_dir), classes, day)

@@ -54,7 +54,9 @@ def governing_steps(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     adjustments = rule_periods(history.where(is_adjustment() & is_one_off()), SERIES, *details)
     overrides = winning_claims(as_claims(adjustments, F.struct("start_date", *details), as_of))
     start_and_lapse = F.stack(
-        F.lit(2), "day", F.struct(F.col("day").alias("start_date"), "rule.*"), F.date_add("rule.end_date", 1)
+        F.lit(2), "day", F.struct(F.col("day").alias("start_date"), "rule.*"), F.date_add(
+            "rule.end_date", 1
+        )
     )
     events = union_all(
         [
@@ -104,5 +106,7 @@ def _value_runs(history: DataFrame, as_of: date) -> DataFrame:
 
 
 def _governing(rule: Column, adjusted: bool) -> Column:
-    fields = [rule[name].alias(name) for name in ("start_date", "regulation_id", "value", "value_units")]
+    fields = [
+        rule[name].alias(name) for name in ("start_date", "regulation_id", "value", "value_units")
+    ]
     return F.when(rule.isNotNull(), F.struct(F.lit(adjusted).alias("adjusted"), *fields))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators import classify, cleaning, validity
-from tidebook.operators.compose import Step
+from tidebook.operators.steps import ColumnStep
 from tidebook.plans.history import derive_columns
 from tidebook.sources.inputs import read_export
 
@@ -30,9 +30,8 @@ def correct_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blanks_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that are often blank, with null in place of the blanks."""
-    return _after(
-        cleaning.blanks_to_null, spark, data_dir, "management_status", "value", "zone", "notes"
-    )
+    records = cleaning.clean_records(read_export(spark, data_dir))
+    return records.select("regulation_id", "management_status", "value", "zone", "notes")
 
 
 def split_citation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +148,7 @@ def roll_end_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after(validity.roll_end_weekday, spark, data_dir, "end_day_of_week_use")
 
 
-def _after(step: Step, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return derive_columns(read_export(spark, data_dir), step).select("regulation_id", *columns)
+def _after(step: ColumnStep, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    export = read_export(spark, data_dir)
+    records = step(export) if step in cleaning.REPAIRS else derive_columns(export, step)
+    return records.select("regulation_id", *columns)
