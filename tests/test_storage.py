@@ -44,8 +44,10 @@ def test_a_failed_write_leaves_the_earlier_copy_and_a_rerun_completes(spark, tmp
     with pytest.raises(Exception, match="stopped"):
         write_history(failing, tmp_path)
     assert tuples(load_history(spark, tmp_path), "fmp") == [("OLD",)]
+    assert Table(spark, tmp_path).superseded_folders() == []
     write_history(plans(spark, "NEW"), tmp_path)
     assert tuples(load_history(spark, tmp_path), "fmp") == [("NEW",)]
+    assert len(Table(spark, tmp_path).superseded_folders()) == 2
 
 
 def test_any_plan_name_survives_storage(spark, tmp_path):
@@ -69,6 +71,13 @@ def test_a_numbered_write_happens_once(spark, tmp_path):
     assert tuples(table.read(through=1), "fmp") == [("A",)]
 
 
+def test_a_write_that_no_reader_would_see_is_refused(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(plans(spark, "A"), 1)
+    with pytest.raises(ValueError, match="would be hidden"):
+        table.append(plans(spark, "B"), 1)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1, 2), (2, 1, 0, 2)])
 def test_merges_in_any_order_with_repeats_and_compaction(spark, tmp_path, order):
     store_export(

@@ -1,6 +1,7 @@
 """Streams that are stopped at the worst moments still end with the right tables."""
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from tidebook.sources.table import Table
 from tidebook.sql import load_sql
 from tidebook.streaming import monitors, queries, records
 from tidebook.streaming.downloads import ingest_job
+from tidebook.streaming.replay import replay
 from tidebook.streaming.report import category_report_job
 from tidebook.streaming.runner import StreamJob
 from tidebook.streaming.sources import stream_csv_folder, stream_table
@@ -87,6 +89,19 @@ def test_a_file_that_is_sent_again_counts_once(spark, awkward_dir):
     assert_same_rows(queries.stream_file_ingest(spark, awkward_dir).toArrow(), expected)
 
 
+def test_a_small_replay_keeps_little_state_and_restores_the_session(
+    spark, configure, awkward_dir, tmp_path
+):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    job = partial(monitors.activity_job, output=str(tmp_path))
+    replay(spark, awkward_dir, "regulation_changes", job, batches=2)
+    assert len(Table(spark, tmp_path / "log").commits()) == 2
+    state = list(tmp_path.glob("log/_checkpoint/state/0/[0-9]*"))
+    assert len(state) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_folder_is_followed_through_a_stop_between_two_tables(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()

@@ -155,7 +155,8 @@ def test_governing_rules_agree_with_deciding_each_day_on_its_own(spark):
             standing = max((rule for rule in rules if not rule[0] and rule[1] <= day), default=None)
             for rule in rules:
                 adjusts, start, number, end = rule
-                if start <= day <= end and (adjusts or rule == standing):
+                is_removal = start == end
+                if start <= day <= end and not is_removal and (adjusts or rule == standing):
                     yield zone != EVERYWHERE, closeness, adjusts, start, number
 
     rows = history(spark, records, [*ZONES, (EVERYWHERE, "")])

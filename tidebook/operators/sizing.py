@@ -36,9 +36,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """The session's shuffle partitions, or as few as one per core if the rows are small."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows), max(cores, estimated_bytes(rows) // bytes_per_task))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are about to multiply, which Spark would think too few to share."""
-    return rows.repartition(shuffle_partitions(rows))
+    return rows.repartition(task_count(rows, _WORTH_A_TASK))
 
 
 def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:

@@ -6,6 +6,7 @@ the table as it was, running readers are not disturbed, and object stores work a
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,17 +17,24 @@ from pyspark.sql.types import StructType
 
 from tidebook.sources.filesystem import Location
 
-_MARKER = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>full|added)-\w+)/_SUCCESS")
+_log = logging.getLogger(__name__)
+
+_FILE_OF_WRITE = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>full|added)-\w+)/[^/]+")
 _SCHEMA_FILE = "_schema.json"
 
 
 class Commit(NamedTuple):
-    """A finished write: a full copy of the table, or rows added to it."""
+    """One write: a full copy of the table, or rows added to it."""
 
     number: int
     is_full: bool
     folder: str
 
+    @property
+    def place(self) -> tuple[int, bool]:
+        """Its position among the writes. A full copy follows the addition of the same number."""
+        return self.number, self.is_full
+
 
 class Table:
     """The newest full copy at a path, plus the rows added since. It takes one writer at a time.
@@ -59,13 +67,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first. Of two with equal number and kind, one counts."""
-        markers = sorted(Location(self.spark, f"{self.path}/*/_SUCCESS").matches())
-        folders = {
-            (int(match["number"]), match["kind"] == "full"): match["folder"]
-            for match in map(_MARKER.fullmatch, markers)
-            if match
-        }
-        return sorted(Commit(*key, folder) for key, folder in folders.items())
+        return list({commit.place: commit for commit in self._writes_with("_SUCCESS")}.values())
 
     def live_commits(self, through: int | None = None) -> list[Commit]:
         """The writes that make up the table: its newest full copy and all that follow."""
@@ -76,23 +78,36 @@ class Table:
         return commits[start:]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader will use, for a retention job to remove in its own time."""
-        commits, live = self.commits(), self.live_commits()
-        return [commit.folder for commit in commits if commit not in live]
+        """Older copies and the remains of stopped writes, for a retention job to remove."""
+        live = self.live_commits()
+        begun = self._writes_with(_SCHEMA_FILE) if live else []
+        return [each.folder for each in begun if each.place <= live[-1].place and each not in live]
 
     def next_number(self) -> int:
         """The number after that of the last finished write; 0 for a new table."""
         return max((commit.number + 1 for commit in self.commits()), default=0)
 
+    def _writes_with(self, file_name: str) -> list[Commit]:
+        paths = Location(self.spark, f"{self.path}/*/{file_name}").matches()
+        return sorted(
+            Commit(int(match["number"]), match["kind"] == "full", match["folder"])
+            for match in map(_FILE_OF_WRITE.fullmatch, paths)
+            if match
+        )
+
     def _write(self, rows: DataFrame, number: int | None, is_full: bool) -> DataFrame:
         number = self.next_number() if number is None else number
         for commit in self.commits():
-            if (commit.number, commit.is_full) == (number, is_full):
+            if commit.place == (number, is_full):
+                _log.info("%s is complete already", commit.folder)
                 return self._scan([commit.folder])
+            if commit.place > (number, is_full):
+                raise ValueError(f"write {number} would be hidden by {commit.folder}")
         folder = f"{self.path}/{number:08d}-{'full' if is_full else 'added'}-{uuid4().hex[:12]}"
         Location(self.spark, f"{folder}/{_SCHEMA_FILE}").write_text(rows.schema.json())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, "append", list(self.partition_by) if is_full else None)
+        _log.info("wrote %s", folder)
         return self._scan([folder])
 
     def _scan(self, folders: list[str]) -> DataFrame:

@@ -1,20 +1,22 @@
 """The streaming jobs, fed with the archives of a data folder until they have caught up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.sources.inputs import read_export, read_lookups
 from tidebook.sources.scratch import scratch_folder
 from tidebook.sources.table import Table
 from tidebook.streaming import downloads, monitors, records, report
-from tidebook.streaming.sources import replay_table
+from tidebook.streaming.replay import replay
 
-BATCHES = 3
+_FEED = "regulation_changes"
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all sound downloads, taking a file that is sent again only once."""
     output = scratch_folder(spark, "downloads")
-    downloads.ingest_job(replay_table(spark, data_dir, "export_files", BATCHES), output).catch_up()
+    replay(spark, data_dir, "export_files", partial(downloads.ingest_job, output=output))
     return Table(spark, f"{output}/records").read().drop("file_id")
 
 
@@ -22,29 +24,30 @@ def stream_history_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the history rows of every inserted or updated record."""
     output = scratch_folder(spark, "history-log")
     types, zones = read_lookups(spark, data_dir)
-    records.history_log_job(_changes(spark, data_dir), types, zones, output).catch_up()
+    job = partial(records.history_log_job, types=types, zones=zones, output=output)
+    replay(spark, data_dir, _FEED, job)
     return Table(spark, output).read()
 
 
 def stream_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest state of every edited record."""
     output = scratch_folder(spark, "current-records")
-    records.current_records_job(_changes(spark, data_dir), output).catch_up()
+    replay(spark, data_dir, _FEED, partial(records.current_records_job, output=output))
     return records.current_records_table(spark, output).read()
 
 
 def stream_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category shares, carried from the export through all edits."""
     output = scratch_folder(spark, "live-report")
-    export = read_export(spark, data_dir)
-    report.category_report_job(_changes(spark, data_dir), export, output).catch_up()
+    job = partial(report.category_report_job, export=read_export(spark, data_dir), output=output)
+    replay(spark, data_dir, _FEED, job)
     return Table(spark, f"{output}/report").read()
 
 
 def stream_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume and lateness of edits."""
     output = scratch_folder(spark, "activity")
-    monitors.activity_job(_changes(spark, data_dir), output).catch_up()
+    replay(spark, data_dir, _FEED, partial(monitors.activity_job, output=output))
     return monitors.activity_table(spark, output).read()
 
 
@@ -52,9 +55,6 @@ def stream_lookup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types and zones that edits have brought in and the lookups do not list."""
     output = scratch_folder(spark, "alerts")
     types, zones = read_lookups(spark, data_dir)
-    monitors.lookup_alerts_job(_changes(spark, data_dir), types, zones, output).catch_up()
+    job = partial(monitors.lookup_alerts_job, types=types, zones=zones, output=output)
+    replay(spark, data_dir, _FEED, job)
     return monitors.alerts_table(spark, output).read()
-
-
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, data_dir, "regulation_changes", BATCHES)

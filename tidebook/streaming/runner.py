@@ -32,17 +32,24 @@ class StreamJob:
     first_table: Table
     mode: str = "append"
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"5 minutes"``, or else until the backlog is done."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run at an interval such as ``"5 minutes"``, or else until the backlog is done.
+
+        The first start fixes the ``partitions`` of the state, by default the session's number.
+        """
+        spark = self.stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._write_batch).trigger(**trigger)
         checkpoint = f"{self.first_table.path}/_checkpoint"
-        with _defaults(self.stream.sparkSession, _STATE_DEFAULTS):
+        with _configured(spark, settings):
             return writer.start(outputMode=self.mode, checkpointLocation=checkpoint)
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, and return when that is done."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
@@ -53,13 +60,16 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the duration of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back right after."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,14 +1,10 @@
 """Streams over folders into which files are delivered."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tidebook.schema import TABLE_SCHEMAS
 from tidebook.sources.downloads import CSV_FOLDER_OPTIONS, as_downloads
-from tidebook.sources.inputs import read_table, table_path
-from tidebook.sources.scratch import scratch_folder
 
 FILES_PER_BATCH = 1000
 
@@ -25,26 +21,11 @@ def stream_table(
 def stream_csv_folder(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The CSV files arriving in a folder, as a stream of downloads."""
+    """The CSV files arriving in a folder, as a stream of downloads. Empty ones go unnoticed."""
     reader = _reader(spark, _BINARY_FILES, files_per_batch)
     return as_downloads(reader.load(folder, format="binaryFile", **CSV_FOLDER_OPTIONS))
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An archived table as a stream of about that many batches, to fill a job's tables from it.
-
-    An archive of enough files is streamed where it lies; a smaller one is first cut into pieces.
-    """
-    archive = read_table(spark, data_dir, name)
-    folder = table_path(data_dir, name)
-    if len(archive.inputFiles()) < max(batches, 2):
-        folder = scratch_folder(spark, "replay")
-        piece = math.ceil(archive.count() / batches)
-        archive.write.option("maxRecordsPerFile", piece).parquet(folder, "append")
-        archive = spark.read.schema(archive.schema).parquet(folder)
-    return stream_table(spark, folder, name, math.ceil(len(archive.inputFiles()) / batches))
-
-
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """By default Spark would ignore a file dated more than a week before the newest one."""
     return spark.readStream.schema(schema).options(
