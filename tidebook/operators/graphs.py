@@ -4,6 +4,8 @@ Each pass is written to the shared scratch folder, so plans stay short and a los
 one pass at most.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns per node the last ``target``, the ``hops`` to it, and whether the chain ``ends``; the
     first two mean nothing for a chain that runs into a circle.
 
-    Every pass doubles the distance covered. If any finite chain is longer than that, one of its
-    nodes reaches the end in the next pass. So once a pass ends no chain, only circles are left.
+    Every pass quadruples the distance covered. If any finite chain is longer than that, one of
+    its nodes reaches the end in the next pass. So once a pass ends no chain, only circles are left.
     """
-    paths = materialize(
-        pointers.select(
-            "node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ends")
-        ),
-        "paths",
-    )
-    unfinished, before = paths.count(), None
-    while unfinished not in (0, before):
-        paths = materialize(_double(paths), "paths")
-        unfinished, before = paths.where(~F.col("ends")).count(), unfinished
-    return paths
+    paths, before = pointers.selectExpr("node", "target", "1L AS hops", "false AS ends"), None
+    while True:
+        paths = materialize(reduce(_extend, [paths] * 4), "paths")
+        unfinished = paths.where("NOT ends").count()
+        if unfinished in (0, before):
+            return paths
+        before = unfinished
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,18 +39,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     at least halves in two passes. A component's least node is its own label and gets no row.
     """
     links = _downward(edges)
-    hooks = links.limit(0)
+    labels = links.limit(0)
     while not links.isEmpty():
         least_neighbours = links.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_pointers(least_neighbours).select("node", "target")
-        hooks = hooks.unionByName(roots)
+        labels = _relabel(labels, "target", roots).unionByName(roots)
         edges = links.toDF("node", "other")
         links = _downward(_relabel(_relabel(edges, "node", roots), "other", roots))
-    return follow_pointers(hooks).select("node", F.col("target").alias("component"))
+    return materialize(labels.toDF("node", "component"), "components")
 
 
-def _double(paths: DataFrame) -> DataFrame:
-    onward = paths.toDF("target", "onward_target", "onward_hops", "onward_ends")
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Continue each path with the one that begins at its target; without one, it ends there."""
+    onward = onward.toDF("target", "onward_target", "onward_hops", "onward_ends")
     return join_null_safe(paths, onward, ["target"], "left").select(
         "node",
         F.coalesce("onward_target", "target").alias("target"),
