@@ -70,9 +70,8 @@ def test_components_of_paths_and_stars(spark):
     expected = [
         (node, min(part)) for part in (path, star, pair) for node in part if node != min(part)
     ]
-    assert tuples(
-        connected_components(frame(spark, edges, "node int, other int"))
-    ) == sorted(expected)
+    components = connected_components(frame(spark, edges, "node int, other int"))
+    assert tuples(components) == sorted(expected)
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -139,9 +139,8 @@ def stretches(rule):
     if rule.management_status == "ONCE":
         yield offset(rule.start_date), offset(rule.end_date or date.max)
     elif rule.management_status == "WEEKLY RECURRING":
-        opens, closes = WEEKDAYS.index(rule.start_day_of_week_use), WEEKDAYS.index(
-            rule.end_day_of_week_use
-        )
+        opens = WEEKDAYS.index(rule.start_day_of_week_use)
+        closes = WEEKDAYS.index(rule.end_day_of_week_use)
         for first in range(opens - ORIGIN.weekday() - 14, DAYS, 7):
             yield first, first + (closes - opens) % 7
     elif rule.management_status == "MONTHLY RECURRING":

@@ -47,11 +47,8 @@ def test_the_sample_is_read_as_the_csv_module_reads_it(spark, larger_sample_dir,
 @given(st.lists(st.text(',"\r\n\\ \tNA€—é', max_size=6), min_size=60, max_size=60))
 def test_any_text_survives_any_quoting(spark, texts):
     records = [record(zone=text, notes=text[::-1]) for text in texts]
-    files = as_files(
-        csv_bytes(records), csv_bytes(
-            records, lineterminator="\n", quoting=csv.QUOTE_ALL
-        ).rstrip(b"\n")
-    )
+    all_quoted = csv_bytes(records, lineterminator="\n", quoting=csv.QUOTE_ALL)
+    files = as_files(csv_bytes(records), all_quoted.rstrip(b"\n"))
     parsed = parse_downloads(frame(spark, files, "export_files"))
     assert_same_rows(parsed.toArrow(), expected_records(files))
 

@@ -38,9 +38,8 @@ def test_the_jvm_can_compile_every_generated_method_of_the_build(
     spark, sample_dir, configure, capsys
 ):
     configure({"spark.sql.adaptive.enabled": "false"})
-    build_history(
-        read_export(spark, sample_dir), *read_lookups(spark, sample_dir)
-    ).explain("codegen")
+    history = build_history(read_export(spark, sample_dir), *read_lookups(spark, sample_dir))
+    history.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 

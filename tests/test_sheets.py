@@ -65,9 +65,8 @@ def test_misread_text_is_repaired_once_and_other_text_left_alone(spark):
         return text.encode().decode("cp1252")
 
     sound = ["45°", "A – B", "CÔTE", "€", "湾", "🐟", "plain", ""]
-    cases = [(garble(text), text) for text in sound if text != "🐟"] + [
-        (text, text) for text in sound
-    ]
+    cases = [(text, text) for text in sound]
+    cases += [(garble(text), text) for text in sound if text != "🐟"]
     cases += [(garble(garble("°")), "Â°"), ("Â° 湾", "Â° 湾"), ("Â° é", "Â° é"), (None, None)]
     texts = frame(spark, cases, "given string, wanted string")
     for row in texts.withColumn("got", repair_misread_utf8(texts.given)).collect():

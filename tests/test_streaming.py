@@ -40,18 +40,16 @@ def job_and_table(name, feed, data_dir, output):
         case "stream_history_log":
             return records.history_log_job(feed, *lookups, output), Table(spark, output)
         case "stream_current_records":
-            return records.current_records_job(feed, output), records.current_records_table(
-                spark, output
-            )
+            job = records.current_records_job(feed, output)
+            return job, records.current_records_table(spark, output)
         case "stream_category_report":
             job = category_report_job(feed, read_export(spark, data_dir), output)
             return job, Table(spark, f"{output}/report")
         case "stream_change_activity":
             return monitors.activity_job(feed, output), monitors.activity_table(spark, output)
         case "stream_lookup_alerts":
-            return monitors.lookup_alerts_job(feed, *lookups, output), monitors.alerts_table(
-                spark, output
-            )
+            job = monitors.lookup_alerts_job(feed, *lookups, output)
+            return job, monitors.alerts_table(spark, output)
 
 
 @pytest.mark.parametrize(

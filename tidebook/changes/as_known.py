@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.changes.feed import CHANGE_ORDER, is_delete, latest_change
 from tidebook.functions.dates import month_number, month_start
+from tidebook.operators.compose import union_all
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.shares import counted_rows, share_of_total
 from tidebook.schema import COUNTED_COLUMNS, PANEL, SLICE
@@ -13,37 +14,36 @@ from tidebook.schema import COUNTED_COLUMNS, PANEL, SLICE
 def counts_as_known(records: DataFrame, changes: DataFrame) -> DataFrame:
     """The counts on the first day after each month in which changes arrived.
 
-    The export is read once, not once per month. Each version of a record counts in its groups
-    from the month in which it became the latest known until the next one did. The counts of a
-    month are then sums over those spans. Only the list of months is collected.
+    The export is read once, not once per month. Each version of a record enters its groups in
+    the month in which it became the latest known, and leaves them when the next one did. A
+    month's count is the balance up to then. Only the list of months is collected.
     """
-    changes = changes.select(
-        *COUNTED_COLUMNS, *CHANGE_ORDER, "op", (month_number("received_at") + 1).alias("since")
-    )
+    known_since = (month_number("received_at") + 1).alias("since")
+    changes = changes.select(*COUNTED_COLUMNS, *CHANGE_ORDER, "op", known_since)
     months = sorted(row.since for row in changes.select("since").distinct().collect())
 
-    first_changes = changes.groupBy("regulation_id").agg(F.min("since").alias("until"))
-    members = counted_rows(records).select(*SLICE, "regulation_id").distinct()
-    exported = join_null_safe(members, first_changes, ["regulation_id"], "left")
-    edited = (
-        counted_rows(_reigns(changes))
-        .select(*SLICE, "regulation_id", "since", "until")
-        .distinct()
-    )
-    spans = (
-        edited.unionByName(exported, allowMissingColumns=True)
-        .groupBy(*SLICE, "since", "until")
-        .count()
-    )
-
-    month = F.col("month")
+    entry = F.coalesce("since", F.lit(min(months, default=0)))
+    moves = F.stack(F.lit(2), entry, F.lit(1), "until", F.lit(-1)).alias("moved_in", "sign")
     counts = (
-        spans.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
-        .where((month >= F.coalesce("since", month)) & (month < F.coalesce("until", month + 1)))
-        .groupBy(month_start(month).alias("known_on"), *SLICE)
-        .agg(F.sum("count").alias("nrecs"))
+        _memberships(records, changes)
+        .select(*SLICE, moves)
+        .groupBy(*SLICE, "moved_in")
+        .agg(F.sum("sign").alias("balance"))
+        .withColumn("month", F.explode(F.lit(months).cast("array<int>")))
+        .where("moved_in <= month")
+        .groupBy(month_start(F.col("month")).alias("known_on"), *SLICE)
+        .agg(F.sum("balance").alias("nrecs"))
     )
-    return share_of_total(counts, ("known_on", *PANEL)).drop("perc")
+    return share_of_total(counts.where("nrecs > 0"), ("known_on", *PANEL)).drop("perc")
+
+
+def _memberships(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The groups of each version of each record; ``since`` is null for the exported version."""
+    member = (*SLICE, "regulation_id")
+    first_changes = changes.groupBy("regulation_id").agg(F.min("since").alias("until"))
+    exported = counted_rows(records).select(*member).distinct()
+    edited = counted_rows(_reigns(changes)).select(*member, "since", "until").distinct()
+    return union_all([edited, join_null_safe(exported, first_changes, ["regulation_id"], "left")])
 
 
 def _reigns(changes: DataFrame) -> DataFrame:

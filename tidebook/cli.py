@@ -163,9 +163,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
         subparser.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
-            spelled = name if parameter.default is parameter.empty else "--" + name.replace(
-                "_", "-"
-            )
+            is_option = parameter.default is not parameter.empty
+            spelled = "--" + name.replace("_", "-") if is_option else name
             subparser.add_argument(spelled, **_PARAMETERS[name])
     options = vars(parser.parse_args(arguments))
     options.pop("command")(**options)

@@ -44,7 +44,7 @@ def month_number(day: Column | str) -> Column:
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
 
 
-def month_start(number: Column | str) -> Column:
+def month_start(number: Column) -> Column:
     """The first day of the month with this ``month_number``."""
     return F.add_months(day_literal(date(1970, 1, 1)), number)
 

@@ -25,9 +25,8 @@ def suggest_detail_flags(records: DataFrame, types: DataFrame) -> DataFrame:
     )
     shares = profiles.select(*_TYPE, F.posexplode("shares").alias("trait", "share"))
 
-    share, yes, no = F.col("share"), flag(F.col("detailed") == "YES"), flag(
-        F.col("detailed") != "YES"
-    )
+    share, is_detailed = F.col("share"), F.col("detailed") == "YES"
+    yes, no = flag(is_detailed), flag(~is_detailed)
     terms = {
         "n_yes": yes,
         "n_no": no,
@@ -38,6 +37,7 @@ def suggest_detail_flags(records: DataFrame, types: DataFrame) -> DataFrame:
     per_trait = shares.groupBy("trait").agg(
         *[F.sum(term).alias(name) for name, term in terms.items()]
     )
+    # One row per trait, however many types there are.
     without_own = shares.join(F.broadcast(per_trait), "trait").withColumns(
         {name: F.col(name) - term for name, term in terms.items()}
     )

@@ -37,16 +37,11 @@ def suggest_zones(records: DataFrame, zones: DataFrame) -> DataFrame:
     is_named = F.col("zone") != ""
     listed = zones.where(is_named).select("zone").distinct()
     usage = records.where(is_named).groupBy("zone").agg(F.count("*").alias("n_rows"))
-    unlisted = materialize(
-        usage.join(listed, "zone", "left_anti").withColumn(
-            "text", squeeze_upper("zone")
-        ), "unlisted"
-    )
-    spellings = listed.groupBy(squeeze_upper("zone").alias("name")).agg(
-        F.min("zone").alias("suggestion")
-    )
+    unlisted = usage.join(listed, "zone", "left_anti").withColumn("text", squeeze_upper("zone"))
+    unlisted = materialize(unlisted, "unlisted-zones")
+    name = squeeze_upper("zone").alias("name")
+    spellings = listed.groupBy(name).agg(F.min("zone").alias("suggestion"))
+
     nearest = nearest_names(unlisted.select("text").distinct(), spellings.select("name"))
-    suggestions = nearest.join(spellings, "name")
-    return unlisted.join(suggestions, "text", "left").select(
-        "zone", "n_rows", "suggestion", "distance"
-    )
+    suggested = unlisted.join(nearest.join(spellings, "name"), "text", "left")
+    return suggested.select("zone", "n_rows", "suggestion", "distance")

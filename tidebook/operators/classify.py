@@ -1,5 +1,7 @@
 """Classification of cleaned records by citation, type and status."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 
 from tidebook.functions.logic import flag, holds
@@ -71,10 +73,10 @@ def default_status() -> Columns:
 
 
 @ColumnStep
-def classify_status() -> Columns:
+def classify_status(recurring: Sequence[str] = (SEASONAL, WEEKLY, MONTHLY, DAILY)) -> Columns:
     """Add ``status_type``: one-off, recurring by the calendar, or anything more complex."""
     status = F.col("management_status_use")
-    recurs = status.isin(SEASONAL, WEEKLY, MONTHLY, DAILY)
+    recurs = status.isin(*recurring)
     kind = F.when(status == ONCE, SIMPLE).when(recurs, RECURRING).otherwise(COMPLEX)
     return {"status_type": kind}
 

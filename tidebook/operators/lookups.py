@@ -50,7 +50,6 @@ def lookup_keys(records: DataFrame) -> DataFrame:
 
 def keep_unlisted(keys: DataFrame, types: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows whose ``lookup`` has no entry for their ``lookup_key``."""
-    listed = types.select(F.lit("type"), "management_type").union(
-        zones.select(F.lit("zone"), "zone")
-    )
-    return join_null_safe(keys, listed.toDF(*LOOKUP_ENTRY).distinct(), LOOKUP_ENTRY, "left_anti")
+    type_keys = types.select(F.lit("type"), "management_type")
+    listed = type_keys.union(zones.select(F.lit("zone"), "zone")).toDF(*LOOKUP_ENTRY)
+    return join_null_safe(keys, listed.distinct(), LOOKUP_ENTRY, "left_anti")

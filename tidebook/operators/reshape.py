@@ -12,6 +12,7 @@ from tidebook.schema import SPECIES_COLUMNS
 ALL_SECTORS = "ALL"
 RECREATIONAL = "RECREATIONAL"
 COMMERCIAL = "COMMERCIAL"
+BOTH_SECTORS = f"{RECREATIONAL},{COMMERCIAL}"
 POOLED_CATEGORY = "CATCH LIMITS"
 
 # Pieces of a list are parted by any run of characters but letters, digits and the point.
@@ -30,17 +31,22 @@ def binds_each_sector(category: Column) -> Column:
 
 
 def pieces(text: Column, separator: str = PIECE_SEPARATOR) -> Column:
-    """The pieces of a list, empty and repeated ones included. Null is one null piece."""
-    return F.when(text.rlike(separator), F.split(text, separator)).otherwise(F.array(text))
+    """The pieces of a list, empty and repeated ones included. Null is one null piece.
+
+    Spark compiles the pattern for every row that it splits, so the usual lists are split as
+    constants, once per plan.
+    """
+    result = F.coalesce(F.split(text, separator), F.array(text))
+    for usual in (ALL_SECTORS, BOTH_SECTORS, RECREATIONAL, COMMERCIAL):
+        result = F.when(text == usual, F.split(F.lit(usual), separator)).otherwise(result)
+    return result
 
 
 def expand_all_sector(records: DataFrame) -> DataFrame:
     """Add ``sector_use``: the sector, with ``ALL`` spelled out where it binds each of them."""
     sector = F.col("sector")
     expands = (sector == ALL_SECTORS) & binds_each_sector(F.col("management_category"))
-    return records.withColumn(
-        "sector_use", F.when(expands, f"{RECREATIONAL},{COMMERCIAL}").otherwise(sector)
-    )
+    return records.withColumn("sector_use", F.when(expands, BOTH_SECTORS).otherwise(sector))
 
 
 def split_to_rows(

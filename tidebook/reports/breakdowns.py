@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.functions.logic import present
 from tidebook.operators.classify import normalize_type, split_citation
 from tidebook.operators.cleaning import clean_records, parse_dates
 from tidebook.operators.compose import compute_once
@@ -39,12 +38,12 @@ def type_report(records: DataFrame, types: DataFrame) -> DataFrame:
 def category_trend(records: DataFrame) -> DataFrame:
     """Each plan's new regulations by category and year, including the years without any."""
     keys = ("fmp", "management_category", "calendar_year")
-    dated = parse_dates(counted_records(records)).withColumn(
-        "calendar_year", F.year("effective_date")
-    )
-    rows = compute_once(dated.select(*keys, "regulation_id")).where(present("calendar_year"))
-
     year = F.col("calendar_year")
+    dated = parse_dates(counted_records(records))
+    yearly = dated.withColumn("calendar_year", F.year("effective_date"))
+    rows = compute_once(yearly.select(*keys, "regulation_id")).where(year.isNotNull())
+
+    # Each count also stands for the empty years after it, and a category's first for those before.
     plan = Window.partitionBy("fmp")
     in_order = Window.partitionBy("fmp", "management_category").orderBy(year)
     is_first = F.row_number().over(in_order) == 1
@@ -89,10 +88,9 @@ def regulation_totals(records: DataFrame) -> DataFrame:
 def zone_class_report(history: DataFrame, classes: DataFrame) -> DataFrame:
     """How each plan's regulations divide among classes of zone; a zone may have several."""
     places = history.select("fmp", "regulation_id", "zone_use")
-    classed = join_lookup(places, repair_zone_classes(classes), "zone_use").fillna(
-        {"zone_class": UNCLASSED}
-    )
-    counts = classed.groupBy("fmp", "zone_class").agg(
+    classed = join_lookup(places, repair_zone_classes(classes), "zone_use")
+    zone_class = F.coalesce("zone_class", F.lit(UNCLASSED)).alias("zone_class")
+    counts = classed.groupBy("fmp", zone_class).agg(
         F.count_distinct(F.struct("regulation_id")).alias("nrecs"),
         F.count_distinct("zone_use").alias("n_zones"),
     )

@@ -67,10 +67,9 @@ class KeyedTable:
             .where(F.col("_newest.batch") == number)
         )
         sign = F.when(stamp == F.col("_newest"), 1).when(stamp.eqNullSafe(F.col("_before")), -1)
-        signed = join_null_safe(rows.where(~_is_marker(rows)), turnovers, self.keys).withColumn(
-            "sign", sign
-        )
-        return signed.where(present("sign")).drop(_STAMP, IS_MARKER, "_newest", "_before")
+        touched = join_null_safe(rows.where(~_is_marker(rows)), turnovers, self.keys)
+        signed = touched.withColumn("sign", sign).where(present("sign"))
+        return signed.drop(_STAMP, IS_MARKER, "_newest", "_before")
 
     def _newest(self, through: int | None) -> DataFrame:
         through = self.table.next_number() - 1 if through is None else through

@@ -3,25 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.operators.compose import compute_once
 from tidebook.plans.ingest import ingest_downloads
 from tidebook.sources.table import Table
 from tidebook.streaming.runner import StreamJob
 
 
 def ingest_job(downloads: DataFrame, output: str) -> StreamJob:
-    """Append to ``arrivals``, ``verdicts``, ``rejected`` and ``records`` beneath ``output``.
+    """Append to ``digests``, ``verdicts``, ``rejected`` and ``records`` beneath ``output``.
 
-    A file whose bytes have come before is passed over. The state is one digest per distinct file.
-    Which of two copies in a batch is taken is settled for good by storing it in ``arrivals``.
+    A file whose bytes have come before is passed over. This is decided on digests alone, so no
+    content is shuffled to find copies, and a file that is sent a million times is no hot key.
     """
     spark = downloads.sparkSession
-    arrivals = Table(spark, f"{output}/arrivals")
+    digests = Table(spark, f"{output}/digests")
 
     def write(batch: DataFrame, number: int) -> None:
         def append(name: str, rows: DataFrame) -> DataFrame:
             return Table(spark, f"{output}/{name}").append(rows, number)
 
-        ingest_downloads(arrivals.append(batch, number), append)
+        new_files = digests.append(_new_contents(batch, digests), number)
+        ingest_downloads(batch.join(new_files, "file_id", "left_semi"), append)
 
-    digested = downloads.withColumn("digest", F.sha2("content", 256))
-    return StreamJob(digested.dropDuplicates(["digest"]).drop("digest"), write, arrivals)
+    return StreamJob(downloads, write, digests)
+
+
+def _new_contents(batch: DataFrame, digests: Table) -> DataFrame:
+    """The ``digest`` and first ``file_id`` of each content that no earlier batch had.
+
+    The stored digests are cut down to those of the batch first, so they are only scanned.
+    """
+    digest = F.sha2("content", 256).alias("digest")
+    contents = compute_once(batch.groupBy(digest).agg(F.min("file_id").alias("file_id")))
+    if not digests.commits():
+        return contents
+    repeated = digests.read().join(contents, "digest", "left_semi")
+    return contents.join(repeated, "digest", "left_anti")

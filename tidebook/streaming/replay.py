@@ -9,7 +9,7 @@ from tidebook.operators.sizing import task_count
 from tidebook.sources.inputs import read_table, table_path
 from tidebook.sources.scratch import scratch_folder
 from tidebook.streaming.runner import StreamJob
-from tidebook.streaming.sources import stream_table
+from tidebook.streaming.sources import FILES_PER_BATCH, stream_table
 
 BATCHES = 3
 
@@ -23,7 +23,7 @@ def replay(
     job_for: Callable[[DataFrame], StreamJob],
     batches: int = BATCHES,
 ) -> None:
-    """Stream a table of the data folder through a job, in about that many batches.
+    """Stream a table of the data folder through a job, in that many batches or, if huge, more.
 
     An archive of enough files is streamed where it lies; a smaller one is first cut into pieces.
     """
@@ -33,5 +33,6 @@ def replay(
         piece = math.ceil(archive.count() / batches)
         archive.write.option("maxRecordsPerFile", piece).parquet(folder, "append")
         archive = spark.read.schema(archive.schema).parquet(folder)
-    stream = stream_table(spark, folder, name, math.ceil(len(archive.inputFiles()) / batches))
+    files_per_batch = min(math.ceil(len(archive.inputFiles()) / batches), FILES_PER_BATCH)
+    stream = stream_table(spark, folder, name, files_per_batch)
     job_for(stream).catch_up(task_count(archive, _BYTES_PER_STATE_PARTITION))

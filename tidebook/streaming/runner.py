@@ -22,9 +22,9 @@ _STATE_DEFAULTS = {
 class StreamJob:
     """A stream and what to do with each micro-batch of it.
 
-    ``write`` gets the rows and the batch's number, from 1. It first stores them, or what it
-    derives from them, in ``first_table``, and does any further work from that copy. After a stop
-    it may get the last batch again. Progress and state are kept within that table's folder.
+    ``write`` gets the rows and the batch's number, from 1. After a stop it may get the last
+    batch again. ``first_table`` is the table that it writes first; the stream's progress and state
+    are kept within that table's folder. A stateful batch should be read for that write only.
     """
 
     stream: DataFrame

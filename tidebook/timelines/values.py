@@ -53,11 +53,9 @@ def governing_steps(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
     details = (*PUBLICATION_ORDER, "value", "value_units")
     adjustments = rule_periods(history.where(is_adjustment() & is_one_off()), SERIES, *details)
     overrides = winning_claims(as_claims(adjustments, F.struct("start_date", *details), as_of))
-    start_and_lapse = F.stack(
-        F.lit(2), "day", F.struct(F.col("day").alias("start_date"), "rule.*"), F.date_add(
-            "rule.end_date", 1
-        )
-    )
+    started_rule = F.struct(F.col("day").alias("start_date"), "rule.*")
+    # The day after a rule's end gets a row without a rule, so that it is looked at again.
+    start_and_lapse = F.stack(F.lit(2), "day", started_rule, F.date_add("rule.end_date", 1))
     events = union_all(
         [
             standing_rules(history).select(*KEY, start_and_lapse.alias("day", "standing")),
