@@ -15,6 +15,11 @@ _CONTROLS = _PRINTED.encode("cp1252").decode(LATIN_1)
 OUTSIDE_WINDOWS_1252 = rf"[^\x00-\x7F\xA0-\xFF{_PRINTED}]"
 
 
+def is_non_ascii(text: Column) -> Column:
+    """Whether the text has a character above U+007F."""
+    return F.octet_length(text) > F.length(text)
+
+
 def from_latin_1(text: Column) -> Column:
     """The text that Windows-1252 bytes stand for, given their ISO-8859-1 reading."""
     affected = text.rlike(r"[\x80-\x9F]")

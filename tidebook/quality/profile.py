@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.functions.encoding import is_non_ascii
+
 
 def profile_columns(records: DataFrame) -> DataFrame:
     """Per column, its nulls, blanks, padded and non-ASCII values, variety and greatest length.
@@ -33,7 +35,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
             rows_where(text.isNull()).alias("n_null"),
             rows_where(text == "").alias("n_blank"),
             rows_where(F.btrim(text, F.lit(" \t")) != text).alias("n_padded"),
-            rows_where(F.octet_length(text) > F.length(text)).alias("n_non_ascii"),
+            rows_where(is_non_ascii(text)).alias("n_non_ascii"),
             F.count(text).alias("n_distinct"),
             F.max(F.length(text)).alias("max_length"),
         )

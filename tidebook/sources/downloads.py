@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidebook.functions.encoding import LATIN_1, from_latin_1
 from tidebook.functions.logic import present
 from tidebook.functions.text import blank_as_null, whole_number
-from tidebook.operators.compose import compute_once
 from tidebook.operators.sizing import spread_if_small
 from tidebook.schema import DOWNLOAD_COLUMNS, NUMBER_TYPES, REQUIRED_COLUMNS, TABLE_SCHEMAS
 from tidebook.sources.sheets import cell_value
@@ -85,16 +84,17 @@ def _records(downloads: DataFrame, columns: Sequence[str], large_file_bytes: int
     where they are read. The records of a large file are dealt out among all tasks before they
     are taken apart, so one huge download does not hold up the job.
     """
-    is_large = F.length("content") > large_file_bytes
-    ordinary = _record_texts(downloads.where(~is_large), columns)
-    large = _record_texts(downloads.where(is_large), columns).repartition("file_id", "record_no")
-    records = ordinary.unionByName(large).withColumn("cells", _cells(from_latin_1(F.col("text"))))
+    sized = downloads.withColumn("is_large", F.length("content") > large_file_bytes)
+    texts = _record_texts(sized, columns)
+    dealt_out = texts.where("is_large").repartition("file_id", "record_no")
 
     def value_at(position: Column) -> Column:
         return F.when(position > 0, cell_value(_unquote(F.get("cells", position - 1))))
 
     return (
-        compute_once(records.drop("text"))
+        texts.where("NOT is_large")
+        .unionByName(dealt_out)
+        .withColumn("cells", _once_per_row(_cells(from_latin_1(F.col("text")))))
         .withColumn("picked", F.transform("positions", value_at))
         .selectExpr("*", *[f"picked[{at}] AS {name}" for at, name in enumerate(columns)])
     )
@@ -103,17 +103,22 @@ def _records(downloads: DataFrame, columns: Sequence[str], large_file_bytes: int
 def _record_texts(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per record, with what its file's header says about the columns."""
     texts = F.regexp_extract_all(F.decode("content", LATIN_1), F.lit(_RECORD), 0)
-    files = downloads.select("file_id", "file_name", texts.alias("texts"))
-    headed = compute_once(
-        files.withColumn("header", F.transform(_cells(F.get("texts", 0)), _unquote))
-    )
+    header = F.transform(_cells(F.get("texts", 0)), _unquote)
     missing = F.array_except(_header_names(sorted(REQUIRED_COLUMNS, key=str.upper)), "header")
     positions = F.transform(_header_names(columns), lambda name: F.array_position("header", name))
-    described = headed.withColumns(
-        {"missing_columns": F.array_join(missing, ","), "positions": positions.cast("array<int>")}
-    )
     records = F.posexplode_outer(F.slice("texts", 2, F.size("texts"))).alias("record_no", "text")
-    return described.select("file_id", "file_name", "missing_columns", "positions", records)
+    return (
+        downloads.withColumn("texts", texts)
+        .withColumn("header", _once_per_row(header))
+        .withColumn("missing_columns", F.array_join(missing, ","))
+        .withColumn("positions", positions.cast("array<int>"))
+        .select("file_id", "file_name", "is_large", "missing_columns", "positions", records)
+    )
+
+
+def _once_per_row(array: Column) -> Column:
+    """Keep Spark from moving an expression into the lambda that uses it for every element."""
+    return F.explode(F.array(array))
 
 
 def _header_names(columns: Sequence[str]) -> Column:
