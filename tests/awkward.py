@@ -105,6 +105,7 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list]:
     chance = random.Random(seed)
     records = [_record(chance, size) for _ in range(size)]
     records += chance.sample(records, 30)
+    records += [row | {"regulation_id": None} for row in records[:20]]
     records += [
         row | {"regulation_id": chance.randrange(size)} for row in chance.sample(records, 30)
     ]

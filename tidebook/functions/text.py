@@ -1,5 +1,9 @@
 """Expressions that tidy and interpret the export's text."""
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +13,11 @@ def blank_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def remove_first(text: Column | str, pattern: str) -> Column:
-    """The text without the first match of ``pattern``, which must have no capturing group."""
-    return F.regexp_replace(text, f"(?s)(?:{pattern})(.*)", "$1")
+def remove_first(text: Column, *fragments: str) -> Column:
+    """The text without the first place at which any of the fragments occurs."""
+    occurs = reduce(or_, map(text.contains, fragments))
+    first_and_rest = f"(?s)(?:{'|'.join(map(re.escape, fragments))})(.*)"
+    return F.when(occurs, F.regexp_replace(text, first_and_rest, "$1")).otherwise(text)
 
 
 def plain_code(text: Column | str) -> Column:

@@ -29,7 +29,7 @@ def clean_codes(column: str = "species_itis") -> Columns:
 @ColumnStep
 def strip_citation_suffix(column: str = "fr_citation") -> Columns:
     """Drop the first `` A`` or `` B``, which only tells the parts of one notice apart."""
-    return {column: remove_first(column, " [AB]")}
+    return {column: remove_first(F.col(column), " A", " B")}
 
 
 @ColumnStep

@@ -39,6 +39,22 @@ def count_regulations(rows: DataFrame, keys: Sequence[str] = SLICE) -> DataFrame
     return members.groupBy(*keys).agg(F.count("*").alias("nrecs"))
 
 
+def bundle_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ids that agree in the columns as one ``bundle`` with its ``size``, to fan out only once.
+
+    An id whose rows differ in the columns is a bundle of its own, with a row for each variant.
+    The sizes of the distinct bundles in any selection add up to its distinct ids.
+    """
+    variants = rows.select(*columns, "regulation_id").distinct()
+    has_several = F.count("*").over(Window.partitionBy("regulation_id")) > 1
+    return (
+        variants.withColumn("own_bundle", F.when(has_several, F.struct("regulation_id")))
+        .groupBy(*columns, "own_bundle")
+        .agg(F.min("regulation_id").alias("bundle"), F.count("*").alias("size"))
+        .drop("own_bundle")
+    )
+
+
 def share_of_total(counts: DataFrame, within: Sequence[str] = PANEL) -> DataFrame:
     """Add ``tot``, the summed ``nrecs`` of a row's panel, and ``perc``, its fraction of that."""
     totals = counts.withColumn("tot", F.sum("nrecs").over(Window.partitionBy(*within)))

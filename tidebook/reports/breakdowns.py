@@ -9,12 +9,7 @@ from tidebook.operators.compose import compute_once
 from tidebook.operators.joins import join_lookup
 from tidebook.operators.lookups import join_type_detail, repair_zone_classes
 from tidebook.operators.reshape import expand_sectors
-from tidebook.operators.shares import (
-    count_regulations,
-    counted_records,
-    counted_rows,
-    share_of_total,
-)
+from tidebook.operators.shares import bundle_ids, count_regulations, counted_records, share_of_total
 from tidebook.schema import PANEL, SLICE
 
 UNCLASSED = "UNCLASSED"
@@ -67,22 +62,23 @@ def category_trend(records: DataFrame) -> DataFrame:
 def regulation_totals(records: DataFrame) -> DataFrame:
     """Distinct regulations for every subset of plan, sector and category.
 
-    ``totalled`` adds 4, 2 and 1 for those of the three that a row totals over. Once the distinct
-    groups of an id lie in one task, all eight subsets are counted there; a cube would shuffle
-    eight copies of every row.
+    ``totalled`` adds 4, 2 and 1 for those of the three that a row totals over. It is bundles of
+    like regulations that are copied into the eight subsets; a cube would copy every row.
     """
     totalled = F.col("totalled")
     kept = [
         F.when(F.getbit(totalled, F.lit(len(SLICE) - 1 - at)) == 0, F.col(name)).alias(name)
         for at, name in enumerate(SLICE)
     ]
-    members = counted_rows(records).select(*SLICE, "regulation_id").distinct()
-    subsets = (
-        members.repartition("regulation_id")
+    bundles = bundle_ids(counted_records(records), ("fmp", "sector", "management_category"))
+    return (
+        expand_sectors(bundles)
         .withColumn("totalled", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SLICE) - 1))))
-        .select(totalled, *kept, "regulation_id")
+        .select(totalled, *kept, "bundle", "size")
+        .distinct()
+        .groupBy(totalled, *SLICE)
+        .agg(F.sum("size").alias("nrecs"))
     )
-    return count_regulations(subsets, ("totalled", *SLICE))
 
 
 def zone_class_report(history: DataFrame, classes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tidebook.operators.reshape import (
     expand_species,
     species_members,
 )
-from tidebook.operators.shares import count_regulations
+from tidebook.operators.shares import bundle_ids, count_regulations
 from tidebook.schema import SPECIES_COLUMNS
 
 _SPECIES = ("fmp", "common_name")
@@ -75,7 +75,7 @@ def inherited_rules(records: DataFrame) -> DataFrame:
     members = species_members(expand_species(_naming_species(records)))
     keys = (*_SPECIES, "management_category")
     reached = (
-        join_null_safe(expand_species(_bundles(records)), members, NAMING)
+        join_null_safe(expand_species(_targets(records)), members, NAMING)
         .groupBy(*keys, "bundle", "size")
         .agg(F.bool_or(F.isnotnull("o_common_name")).alias("is_direct"))
     )
@@ -87,26 +87,12 @@ def inherited_rules(records: DataFrame) -> DataFrame:
     )
 
 
-def _bundles(records: DataFrame) -> DataFrame:
-    """Regulations with the same target as one ``bundle``, so that they fan out only once.
-
-    An id whose rows differ in their targets is a bundle of its own, with a row for each.
-    """
-    scope = ("fmp", "management_category")
+def _targets(records: DataFrame) -> DataFrame:
+    """Bundles of regulations with one target. One that names a species reaches no other."""
     is_indirect = F.isnull("common_name")
-    targets = (
-        blanks_to_null(records)
-        .where(present("regulation_id"))
-        .withColumns({name: F.when(is_indirect, F.col(name)) for name in SPECIES_COLUMNS[1:]})
-        .select(*scope, "regulation_id", *SPECIES_COLUMNS)
-        .distinct()
-    )
-    has_several = F.count("*").over(Window.partitionBy("regulation_id", *scope)) > 1
-    return (
-        targets.withColumn("own_bundle", F.when(has_several, F.col("regulation_id")))
-        .groupBy(*scope, *SPECIES_COLUMNS, "own_bundle")
-        .agg(F.min("regulation_id").alias("bundle"), F.count("*").alias("size"))
-    )
+    wider_sets = {name: F.when(is_indirect, F.col(name)) for name in SPECIES_COLUMNS[1:]}
+    rows = blanks_to_null(records).where(present("regulation_id")).withColumns(wider_sets)
+    return bundle_ids(rows, ("fmp", "management_category", *SPECIES_COLUMNS))
 
 
 def _naming_species(records: DataFrame) -> DataFrame:
