@@ -6,7 +6,7 @@ the number of notes, and scoring needs no shuffle.
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,11 @@ from tidebook.sources.table import Table
 HELD_OUT_SHARE = 0.2
 
 _SPLIT_BUCKETS = 1024
+
+# These bound the model that every task gets at 16 MiB. Should typing errors make more categories
+# than this, the rarest are never suggested; their records are scored like any others.
 _WORD_FEATURES = 1 << 14
+_SUGGESTED_CATEGORIES = 128
 
 # Most hashed features never occur. A full count for each would drown out the rarer categories.
 _SMOOTHING = 0.02
@@ -51,18 +55,18 @@ def hold_out(examples: DataFrame, share: float = HELD_OUT_SHARE) -> DataFrame:
 def train_model(examples: DataFrame) -> PipelineModel:
     """Fit the model to the labelled rows that are not held out."""
     training = examples.where(_is_labelled() & ~F.col("held_out"))
-    labels = StringIndexer(
-        inputCol="given_category", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(training)
-    if not labels.labels:
+    usage = training.groupBy("given_category").count().orderBy(F.desc("count"), "given_category")
+    labels = [row.given_category for row in usage.take(_SUGGESTED_CATEGORIES)]
+    if not labels:
         raise ValueError("no record has both notes and a category to learn from")
+    indexer = StringIndexerModel.from_labels(labels, "given_category", "label", "skip")
     stages = [
         RegexTokenizer(inputCol="notes", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels.labels),
+        IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
+    return Pipeline(stages=stages).fit(indexer.transform(training))
 
 
 def score_notes(examples: DataFrame, model: PipelineModel) -> DataFrame:

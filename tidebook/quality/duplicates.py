@@ -1,21 +1,19 @@
 """Ids that are exported more than once, and rules that are entered under more than one id."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.logic import names_where, present
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.operators.joins import join_null_safe
-from tidebook.schema import CONTENT_COLUMNS
 
 
-def repeated_ids(records: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+def repeated_ids(records: DataFrame) -> DataFrame:
     """Per id with several rows: how many, how many differ, and in which columns.
 
     The ids are counted first, so whole records are compared only where there is a repeat.
     """
+    columns = records.drop("regulation_id").columns
     identified = records.where(present("regulation_id"))
     repeats = identified.groupBy("regulation_id").count().where(F.col("count") > 1)
     texts = join_null_safe(identified, repeats, ["regulation_id"], "left_semi").selectExpr(
@@ -36,9 +34,9 @@ def double_entries(records: DataFrame) -> DataFrame:
     Only a SHA-256 digest of each rule is shuffled, and every id is tied to the first one rather
     than to all the others, so a rule with very many copies costs no more than as many rules.
     """
-    stated = F.struct(*[name for name in CONTENT_COLUMNS if name != "notes"])
+    stated = F.expr("struct(* EXCEPT (regulation_id))")
     entries = (
-        blanks_to_null(records)
+        blanks_to_null(records.drop("notes"))
         .where(present("regulation_id"))
         .select(F.unhex(F.sha2(F.to_json(stated), 256)).alias("rule"), "regulation_id")
         .distinct()
