@@ -1,13 +1,16 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import NO_BROADCAST, ZONES, frame
+from tidebook.catalog import QUERIES
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.lookups import join_zone_names
+from tidebook.operators.sizing import spread_if_small
 from tidebook.plans.history import build_history, run_build
 from tidebook.plans.report import category_report
 from tidebook.sources.history_store import load_history
@@ -82,3 +85,22 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark, con
     joined = join_null_safe(rows, rows.groupBy("key").agg(F.min("id").alias("least")), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in explain(joined)
+
+
+def test_a_small_input_is_spread_evenly_and_a_large_one_left_alone(spark):
+    small, large = spark.range(200_000, numPartitions=1), spark.range(10**10)
+    assert spread_if_small(large) is large
+    sizes = spread_if_small(small).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count") - F.min("count")).first()[0] <= 1
+
+
+@pytest.mark.parametrize(
+    "name", ["weekly_occurrences", "zone_standardization", "zone_rename_chains"]
+)
+def test_results_survive_the_loss_of_all_shuffle_output(spark, configure, awkward_dir, name):
+    configure(NO_BROADCAST)
+    rows = QUERIES[name](spark, awkward_dir)
+    before = Counter(rows.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and Counter(rows.collect()) == before

@@ -11,7 +11,7 @@ from tidebook.operators.compose import compute_once
 from tidebook.operators.joins import join_lookup
 from tidebook.schema import CONTENT_COLUMNS, RECORD_COLUMNS, VARIED_COLUMNS
 
-_SLICE_SECONDS = 60
+_SLICE_SECONDS = 10 * 60
 
 
 def diff_export(records: DataFrame, changes: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
 def _edited_versions(changes: DataFrame) -> DataFrame:
     """Number and close the versions without sorting all changes of a record in one task.
 
-    Changes are ordered within slices of a minute. A window over the summaries of those slices
+    Changes are ordered within slices of ten minutes. A window over the summaries of those slices
     then supplies what precedes and follows each.
     """
     keys = ["regulation_id", "slice"]

@@ -9,6 +9,9 @@ _SMALLEST_SPLIT = 4 * 1024 * 1024
 # Less compressed input than this is not worth another task.
 _WORTH_A_TASK = 256 * 1024
 
+# An input whose scan already has this many tasks is not worth a shuffle to get more.
+_ENOUGH_TASKS = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size of the rows: that of their files, scaled to the columns used."""
@@ -47,9 +50,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows, _WORTH_A_TASK))
 
 
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out an input whose scan would leave most cores idle; leave any other where it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _WORTH_A_TASK)
-    return rows.repartition(tasks, *by) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
+    scan_tasks = size // _SMALLEST_SPLIT + 1
+    tasks = min(cores, size // _WORTH_A_TASK, 2 * _ENOUGH_TASKS)
+    return rows.repartition(tasks) if tasks > 2 * scan_tasks else rows

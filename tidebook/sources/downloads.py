@@ -30,7 +30,7 @@ def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """The downloads in a folder of CSV files, or in an archive table named ``*.parquet``."""
     if location.rstrip("/").endswith(".parquet"):
         archive = spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(location)
-        return spread_if_small(archive, "file_id")
+        return spread_if_small(archive)
     files = spark.read.load(location, format="binaryFile", **CSV_FOLDER_OPTIONS)
     return as_downloads(files.unionByName(_empty_files(files), allowMissingColumns=True))
 

@@ -23,7 +23,7 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_in_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``read_export``, for jobs whose work per record is worth all cores even on a small one."""
-    return spread_if_small(read_export(spark, data_dir), "fmp", "sector")
+    return spread_if_small(read_export(spark, data_dir))
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
