@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.compose import compute_once
+from tidebook.operators.sizing import spread_if_small
 from tidebook.plans.ingest import ingest_downloads
 from tidebook.sources.table import Table
 from tidebook.streaming.runner import StreamJob
@@ -23,7 +24,7 @@ def ingest_job(downloads: DataFrame, output: str) -> StreamJob:
             return Table(spark, f"{output}/{name}").append(rows, number)
 
         new_files = digests.append(_new_contents(batch, digests), number)
-        ingest_downloads(batch.join(new_files, "file_id", "left_semi"), append)
+        ingest_downloads(spread_if_small(batch).join(new_files, "file_id", "left_semi"), append)
 
     return StreamJob(downloads, write, digests)
 

@@ -23,7 +23,7 @@ def replay(
     job_for: Callable[[DataFrame], StreamJob],
     batches: int = BATCHES,
 ) -> None:
-    """Stream a table of the data folder through a job, in that many batches or, if huge, more.
+    """Stream a table of the data folder through a job, in at least that many batches.
 
     An archive of enough files is streamed where it lies; a smaller one is first cut into pieces.
     """
@@ -33,6 +33,6 @@ def replay(
         piece = math.ceil(archive.count() / batches)
         archive.write.option("maxRecordsPerFile", piece).parquet(folder, "append")
         archive = spark.read.schema(archive.schema).parquet(folder)
-    files_per_batch = min(math.ceil(len(archive.inputFiles()) / batches), FILES_PER_BATCH)
+    files_per_batch = min(len(archive.inputFiles()) // batches or 1, FILES_PER_BATCH)
     stream = stream_table(spark, folder, name, files_per_batch)
     job_for(stream).catch_up(task_count(archive, _BYTES_PER_STATE_PARTITION))
