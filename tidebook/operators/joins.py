@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.sizing import fits_broadcast, shuffle_partitions
+from tidebook.operators.sizing import fits_broadcast, never_broadcast, shuffle_partitions
+from tidebook.schema import VARIED_COLUMNS
 
 SALTED_KEYS = 1000
 
@@ -28,30 +29,28 @@ def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     key: str,
-    spread_by: Sequence[str] = ("regulation_id",),
+    spread_by: Sequence[str] = ("regulation_id", *VARIED_COLUMNS),
     how: str = "left",
 ) -> DataFrame:
     """Join many facts to a lookup of any size. Repeated lookup keys multiply the facts.
 
     A lookup that is small enough is broadcast, and the facts stay where they are. Beyond that
-    size both are shuffled. The facts of the commonest keys are then dealt out among all tasks by
-    their ``spread_by`` columns, and only those keys' lookup rows are copied to every task.
+    size both are shuffled. The facts of hot keys are then dealt out among all tasks by those
+    ``spread_by`` columns that they have, and only those keys' lookup rows are copied to every task.
     """
     if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), [key], how)
 
-    commonest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
-    fan_out = F.lit(shuffle_partitions(facts))
-    salted_keys = F.broadcast(commonest.select(key, fan_out.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = join_null_safe(rows, salted_keys, [key], "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
-
-    dealt = salted(facts, F.pmod(F.hash(*spread_by), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(dealt, copied, [key, "_salt"], how).drop("_salt")
+    hashes = ", ".join(f"{key_hash}L" for key_hash in _hot_key_hashes(facts, key))
+    if not hashes:
+        return join_null_safe(facts, never_broadcast(lookup), [key], how)
+    salts = F.expr(f"if(xxhash64(`{key}`) IN ({hashes}), {4 * shuffle_partitions(facts)}, 1)")
+    varied = [name for name in spread_by if name in facts.columns]
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(key, *varied), salts))
+    copied = lookup.withColumn(key, F.col(key).cast(facts.schema[key].dataType)).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return join_null_safe(dealt, never_broadcast(copied), [key, "_salt"], how).drop("_salt")
 
 
 def join_as_of(
@@ -74,3 +73,21 @@ def join_as_of(
         answer = answers.select(*keys, F.col("day").alias("_day"), F.col("answer").alias(name))
         rows = join_null_safe(rows.withColumn("_day", day), answer, [*keys, "_day"], "left")
     return rows.drop("_day")
+
+
+def _hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
+    """Hashes of the keys with over half a task's share of the facts, from one look at that column.
+
+    Each core keeps a frequent-items summary of fixed size, so no keys are shuffled. The summary
+    only steers the plan: a key that it misses is joined like any other.
+    """
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    commonest, total = (
+        facts.select(F.xxhash64(key).alias("key_hash"))
+        .coalesce(cores)
+        .selectExpr(f"approx_top_k(key_hash, {SALTED_KEYS}, {8 * SALTED_KEYS})", "count(*)")
+        .first()
+    )
+    tasks = shuffle_partitions(facts)
+    worth_salting = max(total / (2 * tasks), tasks)
+    return [key_hash for key_hash, count in commonest if count > worth_salting]
