@@ -5,8 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.session import overridden
 from tidebook.sources.filesystem import Location
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,9 +36,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
-    This cuts the lineage of an iteration, and tells the planner the true size of the rows.
+    This cuts the lineage of an iteration, and tells the planner the true size of the rows. The
+    shuffle files of the write are of no further use, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    with overridden(spark, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
