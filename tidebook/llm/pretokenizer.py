@@ -8,25 +8,35 @@ character, which leads the next piece if it is a space and otherwise stands alon
 import re
 import sys
 from collections.abc import Collection
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
+# Unicode keeps all scripts in its first four planes.
+_SCRIPT_POINTS = 4 << 16
+
 # What an apostrophe forms a piece with.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
+@cache
 def character_classes() -> np.ndarray:
-    """The class of every code point."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(points), _OTHER, np.uint8)
+    """The class of every code point.
+
+    Each Unicode release adds letters, so the classes are those that the ``tokenizers`` library
+    knows. Nothing else of it is used, and the executors do not need it.
+    """
+    characters = np.arange(_SCRIPT_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _WHITE: r"\s+"}.items():
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+        splitter = Split(Regex(pattern), "removed", invert=True)
+        for _, (start, end) in splitter.pre_tokenize_str(characters):
+            classes[start:end] = kind
     return classes
 
 
