@@ -5,7 +5,7 @@ Every value, including the garbled and malformed text, is made up for the tests.
 
 import csv
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.rows import TYPES, ZONES, change, csv_bytes, record
 from tidebook.functions.dates import WEEKDAYS
@@ -115,6 +115,12 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list]:
         "management_types": TYPES,
         "zone_names": ZONES + _MORE_ZONES,
         "zone_classes": _CLASSES,
+        "plan_wide_zones": [("PLAN A", "ALL WATERS OF THE BAY"), ("PLAN A", "AREA 2")],
+        "species_memberships": [
+            ("PLAN A", "SPECIES_AGGREGATE", "ALL STOCKS", "SPECIES X", None, None),
+            ("PLAN A", "SPECIES_GROUP", "DEEP—SET", "SPECIES X", None, date(2021, 12, 31)),
+            ("PLAN A", "SPECIES_GROUP", "DEEP—SET", "SPECIES Y", date(2020, 2, 29), None),
+        ],
         "regulation_changes": _changes(chance, records),
         "zone_fixes": _fixes(chance),
         "export_files": _files(chance, records),

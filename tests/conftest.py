@@ -5,15 +5,17 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
+from tidebook.catalog import QUERIES
 from tidebook.session import open_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     return open_session("local[*]", settings)
 
@@ -36,6 +38,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that runs a ready-made query on the given records and other tables."""
+
+    def on_tables(name, records, **tables):
+        return QUERIES[name](spark, write_tables(tmp_path, regulations=records, **tables))
+
+    return on_tables
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""

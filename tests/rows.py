@@ -59,6 +59,12 @@ def record(**changed) -> dict:
     return blank | sound | changed
 
 
+def rule(number, first, last=None, **changed) -> dict:
+    """A record for days of January 2020, whose value is its id unless another is given."""
+    dates = {"effective_date": f"1/{first}/2020", "ineffective_date": last and f"1/{last}/2020"}
+    return record(regulation_id=number, value=str(number), **dates) | changed
+
+
 def change(change_id: int, op: str, hour: float, late_hours: float = 0, **changed) -> dict:
     """An edit that was saved so many hours into 2025."""
     saved = datetime(2025, 1, 1) + timedelta(hours=hour)
@@ -110,6 +116,11 @@ def tuples(rows, *columns) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=sort_key)
 
 
+def in_january(rows, *columns) -> list[tuple]:
+    """As ``tuples``, with dates shortened to their day of the month."""
+    return [tuple(getattr(value, "day", value) for value in row) for row in tuples(rows, *columns)]
+
+
 def sort_key(values) -> tuple:
     """Orders values as Spark does, with null before anything else."""
     return tuple((value is not None, value) for value in values)

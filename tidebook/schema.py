@@ -127,6 +127,11 @@ TABLE_SCHEMAS = {
     "management_types": "management_type string, management_category string, detailed string",
     "zone_names": "zone string, new_zone_name string",
     "zone_classes": "zone_use string, zone_class string",
+    "plan_wide_zones": "fmp string, zone_use string",
+    "species_memberships": (
+        "fmp string, spp_type string, spp_name string, common_name string, "
+        "member_from date, member_to date"
+    ),
     "zone_fixes": "fix_id bigint, regulation_id bigint, zone string, filed_at timestamp_ntz",
     "export_files": "file_id bigint, file_name string, exported_at timestamp_ntz, content binary",
     "regulation_changes": (

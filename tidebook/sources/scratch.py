@@ -4,6 +4,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidebook.session import overridden
 from tidebook.sources.filesystem import Location
@@ -33,8 +34,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and continue from a written copy.
+def materialize(rows: DataFrame, label: str, read_as: StructType | None = None) -> DataFrame:
+    """Compute the rows once and continue from a written copy, by default with the same schema.
 
     This cuts the lineage of an iteration, and tells the planner the true size of the rows. The
     shuffle files of the write are of no further use, so Spark is told to release them at once.
@@ -43,4 +44,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     with overridden(spark, {_RELEASE_SHUFFLES: "true"}):
         rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)

@@ -1,12 +1,12 @@
 """Starting a stream whose micro-batches are written by ordinary batch code."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidebook.session import overridden
 from tidebook.sources.table import Table
 
 # State is never expired, so it belongs on the executors' disks rather than in their memory.
@@ -44,7 +44,8 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(self._write_batch).trigger(**trigger)
         checkpoint = f"{self.first_table.path}/_checkpoint"
-        with _configured(spark, settings):
+        # A stream copies the session's settings as it starts, so they can be put back right after.
+        with overridden(spark, settings):
             return writer.start(outputMode=self.mode, checkpointLocation=checkpoint)
 
     def catch_up(self, partitions: int | None = None) -> None:
@@ -57,19 +58,3 @@ class StreamJob:
             # The rows are stored already, but Spark saves its state only by computing them.
             batch.write.format("noop").mode("append").save()
         self.write(batch, number)
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
