@@ -51,6 +51,34 @@ def test_a_reopening_cuts_through_nightly_and_weekend_closures(spark):
     ]
 
 
+def test_a_time_counts_only_on_the_day_for_which_it_is_stated(spark):
+    midnights = {"start_time": "11:59:00 PM", "end_time": "12:01:00 AM"}
+    records = [
+        closure(
+            common_name="WEEKENDS",
+            management_status="WEEKLY RECURRING",
+            start_day_of_week="FRIDAY",
+            end_day_of_week="MONDAY",
+            effective_date="12/10/2024",
+            **midnights,
+        ),
+        closure(common_name="NO TIME AT ALL", management_status="DAILY", **midnights),
+        closure(
+            common_name="BACKDATED",
+            ineffective_date="12/5/2024",
+            **{"start_year": 2024, "start_month": 11, "start_day": 1, "start_time": "06:00:00 PM"},
+            **{"end_year": 2024, "end_month": 12, "end_day": 9, "end_time": "06:00:00 AM"},
+        ),
+    ]
+    calendar = fishery_calendar(history(spark, records))
+    assert tuples(calendar.selectExpr("spp_name", "day(first_day)", "day(last_day)", "status")) == [
+        ("BACKDATED", 1, 5, "CLOSED"),
+        ("BACKDATED", 6, 16, "OPEN"),
+        ("WEEKENDS", 14, 15, "CLOSED"),
+        ("WEEKENDS", 16, 16, "OPEN"),
+    ]
+
+
 def test_season_lengths_count_whole_and_part_days_per_year(spark):
     noon_to_february = closure(
         effective_date="12/30/2023", start_time="12:00:00 PM", ineffective_date="1/31/2024"
@@ -114,43 +142,44 @@ def offset(day):
 
 
 def minute(clock, whole_day):
-    if clock in (None, "dusk", "11:59:00 PM", "12:01:00 AM"):
+    if clock in (None, "dusk"):
         return whole_day
     time = datetime.strptime(clock, "%I:%M:%S %p")
     return time.hour * 60 + time.minute
 
 
 def covered_minutes(rule):
+    """Painted from the stated days and times. The minute on either side of midnight is midnight."""
     covered = np.zeros((DAYS, 1440), bool)
-    since, until = minute(rule.start_time, 0), minute(rule.end_time, 1440)
-    if rule.management_status == "DAILY":
-        covered[:, np.arange(since, until + 1440 * (until <= since)) % 1440] = True
-    for first, last in stretches(rule):
+    stated = minute(rule.start_time, 0), minute(rule.end_time, 1440)
+    since, until = ({1: 0, 1439: 1440}.get(each, each) for each in stated)
+    for first, last in stretches(rule, ends_earlier=stated[1] <= stated[0]):
         covered.flat[max(first * 1440 + since, 0) : max(last * 1440 + until, 0)] = True
     covered[: offset(rule.effective_date)] = False
     covered[offset(rule.ineffective_date or AS_OF) + 1 :] = False
     return covered
 
 
-def stretches(rule):
-    """The first and last day of each occurrence, regardless of legal validity."""
-    later, earlier = rule.start_time == "11:59:00 PM", rule.end_time == "12:01:00 AM"
+def stretches(rule, ends_earlier):
+    """The days on which each occurrence is said to start and end, regardless of legal validity."""
     months = [(year, month) for year in range(2022, 2026) for month in range(1, 13)]
     if rule.management_status == "ONCE":
-        yield offset(rule.start_date), offset(rule.end_date or date.max)
+        yield offset(rule.effective_date), offset(rule.ineffective_date or date.max)
+    elif rule.management_status == "DAILY":
+        for first in range(-1, DAYS):
+            yield first, first + ends_earlier
     elif rule.management_status == "WEEKLY RECURRING":
-        opens = WEEKDAYS.index(rule.start_day_of_week_use)
-        closes = WEEKDAYS.index(rule.end_day_of_week_use)
+        opens, closes = WEEKDAYS.index(rule.start_day_of_week), WEEKDAYS.index(rule.end_day_of_week)
         for first in range(opens - ORIGIN.weekday() - 14, DAYS, 7):
-            yield first, first + (closes - opens) % 7
+            yield first, first + ((closes - opens) % 7 or 7 * ends_earlier)
     elif rule.management_status == "MONTHLY RECURRING":
         for this, other in zip(months, months[rule.end_day < rule.start_day :]):
             first = date(*this, min(rule.start_day, monthrange(*this)[1]))
             last = date(*other, min(rule.end_day, monthrange(*other)[1]))
-            yield offset(first) + later, offset(last) - earlier
+            yield offset(first), offset(last)
     elif rule.management_status == "SEASONAL":
         start, end = (rule.start_month, rule.start_day), (rule.end_month, rule.end_day)
         for year in range(2022, 2025):
             first, last = (year, *start), (year + (end < start), *end)
             if all(day <= monthrange(year, month)[1] for year, month, day in (first, last)):
-                yield offset(date(*first)) + later, offset(date(*last)) - earlier
+                yield offset(date(*first)), offset(date(*last))

@@ -1,34 +1,21 @@
 """Timelines whose outcome was worked out by hand."""
 
-import random
-from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.rows import ZONES, frame, history, record, tuples
-from tidebook.timelines import governing, queries
+from tests.rows import history, in_january, record, rule, tuples
+from tidebook.timelines import queries
+from tidebook.timelines.governing import PLACE
 from tidebook.timelines.in_force import rules_in_force
 from tidebook.timelines.series import rule_timeline, summarize_series
 from tidebook.timelines.values import value_periods
 
 MONTH_END = date(2020, 1, 31)
-EVERYWHERE = "ALL WATERS OF THE BAY"
 ADJUSTMENT = "BAG LIMIT ADJUSTMENT"
 
 
-def rule(number, first, last=None, **changed):
-    """A rule for days of January 2020, whose value is its id."""
-    dates = {"effective_date": f"1/{first}/2020", "ineffective_date": last and f"1/{last}/2020"}
-    return record(regulation_id=number, value=str(number), **dates, **changed)
-
-
-def in_january(rows, *columns):
-    return [tuple(getattr(value, "day", value) for value in row) for row in tuples(rows, *columns)]
-
-
 def test_why_each_standing_rule_ended(spark):
     records = [
         rule(1, 1, 3),
@@ -77,101 +64,8 @@ def test_series_ids_are_stable_and_distinct_even_where_hashes_collide(spark):
     assert set(ids) < set(tuples(more, "series_id", "fmp"))
 
 
-@pytest.fixture(scope="module")
-def layered(spark):
-    sets = {"species_group": "GROUP", "species_aggregate": "STOCKS"}
-    cove = "ALL WATERS OF THE COVE"
-    records = [
-        record(management_status="ON TRIGGER", **sets),
-        record(management_status="ON TRIGGER", common_name="SPECIES Y", species_aggregate="STOCKS"),
-        rule(1, 1, zone=EVERYWHERE, common_name="", species_aggregate="STOCKS"),
-        rule(2, 5, 25, zone=EVERYWHERE, common_name="", species_group="GROUP"),
-        rule(3, 3, 6, zone=EVERYWHERE),
-        rule(4, 4, 20, common_name="", species_group="GROUP"),
-        rule(5, 10, 11, management_type=ADJUSTMENT),
-        rule(6, 30, zone=cove),
-        rule(7, 1, zone="UNLISTED"),
-    ]
-    rows = history(spark, records, [*ZONES, (EVERYWHERE, ""), (cove, "")])
-    classes = frame(spark, [(cove + " ", "LOCAL")], "zone_classes")
-    return rows, classes
-
-
-def test_the_most_specific_rule_governs_and_plan_wide_ones_fill_the_gaps(layered):
-    rows = governing.governing_rules(*layered, MONTH_END)
-    columns = ("zone_use", "first_day", "last_day", "regulation_id", "spp_type", "zone_scope")
-    assert in_january(rows.where("common_name = 'SPECIES Y'"), *columns) == [
-        (None, 1, 31, 1, "SPECIES_AGGREGATE", "PLAN-WIDE")
-    ]
-    assert in_january(rows.where("common_name = 'SPECIES X'"), *columns) == [
-        (None, 1, 2, 1, "SPECIES_AGGREGATE", "PLAN-WIDE"),
-        (None, 3, 6, 3, "COMMON_NAME", "PLAN-WIDE"),
-        (None, 7, 25, 2, "SPECIES_GROUP", "PLAN-WIDE"),
-        (None, 26, 31, 1, "SPECIES_AGGREGATE", "PLAN-WIDE"),
-        ("ALL WATERS OF THE COVE", 30, 31, 6, "COMMON_NAME", "LOCAL"),
-        ("AREA 1", 4, 9, 4, "SPECIES_GROUP", "LOCAL"),
-        ("AREA 1", 10, 11, 5, "COMMON_NAME", "LOCAL"),
-        ("AREA 1", 12, 20, 4, "SPECIES_GROUP", "LOCAL"),
-        ("AREA 1", 21, 25, 2, "SPECIES_GROUP", "PLAN-WIDE"),
-        ("AREA 1", 26, 31, 1, "SPECIES_AGGREGATE", "PLAN-WIDE"),
-    ]
-
-
-def test_the_binding_rule_of_one_day(layered):
-    rows = governing.binding_rules(*layered, date(2023, 6, 1)).where("common_name = 'SPECIES X'")
-    assert in_january(rows, "zone_use", "first_day", "regulation_id", "rule_zone") == [
-        (None, 26, 1, EVERYWHERE),
-        ("ALL WATERS OF THE COVE", 30, 6, "ALL WATERS OF THE COVE"),
-        ("AREA 1", 26, 1, EVERYWHERE),
-    ]
-
-
-def test_governing_rules_agree_with_deciding_each_day_on_its_own(spark):
-    chance = random.Random(4)
-    namings = [("species_aggregate", "STOCKS"), ("species_group", "A"), ("species_group", "B")]
-    namings.append(("common_name", "SPECIES X"))
-    records = [record(management_status="ON TRIGGER", **{column: name}) for column, name in namings]
-    days = [date(2020, 1, 1) + timedelta(offset) for offset in range(900)]
-    series = defaultdict(list)
-    for number, start in enumerate(sorted(chance.sample(days, 200))):
-        zone, (column, name) = chance.choice([EVERYWHERE, "SOUTH BANK"]), chance.choice(namings)
-        adjusts = chance.random() < 0.3
-        end = start + timedelta(chance.randrange(200 if zone == EVERYWHERE else 15))
-        series[zone, column, name].append((adjusts, start, number, end))
-        records.append(
-            record(
-                regulation_id=number,
-                zone=zone,
-                management_type=ADJUSTMENT if adjusts else "BAG LIMIT",
-                effective_date=f"{start:%m/%d/%Y}",
-                ineffective_date=f"{end:%m/%d/%Y}",
-                **{"common_name": ""} | {column: name},
-            )
-        )
-
-    def candidates(day):
-        for (zone, column, _), rules in series.items():
-            closeness = ["species_aggregate", "species_group", "common_name"].index(column)
-            standing = max((rule for rule in rules if not rule[0] and rule[1] <= day), default=None)
-            for rule in rules:
-                adjusts, start, number, end = rule
-                is_removal = start == end
-                if start <= day <= end and not is_removal and (adjusts or rule == standing):
-                    yield zone != EVERYWHERE, closeness, adjusts, start, number
-
-    rows = history(spark, records, [*ZONES, (EVERYWHERE, "")])
-    periods = governing.governing_rules(rows, frame(spark, [], "zone_classes"), days[-1], date.min)
-    local = tuples(periods.where("zone_use IS NOT NULL"), "first_day", "last_day", "regulation_id")
-    listed = [
-        (day, number) for first, last, number in local for day in days if first <= day <= last
-    ]
-    decided = [(day, max(candidates(day), default=None)) for day in days if day >= local[0][0]]
-    assert listed == [(day, winner[-1]) for day, winner in decided if winner]
-
-
 def test_governing_periods_never_overlap(spark, awkward_dir):
-    place = ("fmp", "sector_use", "common_name", "management_type_use", "zone_use")
-    in_order = Window.partitionBy(*place).orderBy("first_day")
+    in_order = Window.partitionBy(*PLACE).orderBy("first_day")
     rows = queries.governing_rule_by_species(spark, awkward_dir)
     pause = F.datediff("first_day", F.lag("last_day").over(in_order))
     assert rows.select(pause.alias("pause")).agg(F.min("pause")).first()[0] == 1

@@ -1,6 +1,6 @@
 """The build of the regulation history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators.classify import CLASSIFICATION_LAYERS
@@ -39,9 +39,14 @@ def build_history(records: DataFrame, types: DataFrame, zones: DataFrame) -> Dat
     return dated.selectExpr(*quoted, *DERIVED_COLUMNS)
 
 
-def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of a data folder as a lazy plan; only the columns that get used are derived."""
-    return build_history(read_export_in_parallel(spark, data_dir), *read_lookups(spark, data_dir))
+def history_of(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """The history of a data folder as a lazy plan; only the columns that get used are derived.
+
+    ``only`` selects raw records. Unlike a filter on the cleaned columns, it reaches the scan.
+    """
+    records = read_export_in_parallel(spark, data_dir)
+    selected = records if only is None else records.where(only)
+    return build_history(selected, *read_lookups(spark, data_dir))
 
 
 def run_build(

@@ -2,7 +2,8 @@
 
 One-off, seasonal, monthly, weekly and daily closures and reopenings compete minute by minute,
 with the precedence that ``closures`` uses for whole days. Rules that wait for a trigger or follow
-the moon state no dates, and are left out.
+the moon state no dates, and are left out. 11:59 PM and 12:01 AM both mean the nearest midnight,
+and a time holds only on the day for which it is stated.
 
 The calendar is given as runs of days that have the same closed hours. A nightly closure that
 lasts thirty years is thus one row, and is never expanded day by day.
@@ -19,11 +20,11 @@ from tidebook.operators.classify import DAILY, ONCE
 from tidebook.operators.compose import named, union_all
 from tidebook.operators.intervals import by_stretch, claims_as_steps, merge_runs, split_by_year
 from tidebook.operators.keys import KEY, pack_key
-from tidebook.operators.validity import end_advance, start_delay
+from tidebook.operators.validity import end_advance, start_delay, stated_date, states_full_date
 from tidebook.schema import EXPORT_DAY, FISHERY
 from tidebook.sources.scratch import materialize
 from tidebook.timelines.closures import closure_claim, opens_or_closes
-from tidebook.timelines.recurrences import RECURRENCES, expand_recurring
+from tidebook.timelines.recurrences import PATTERN_COLUMNS, STATED_RECURRENCES, expand_recurring
 from tidebook.timelines.selection import ends_by, is_rule
 
 _HOURS = ("from_minute", "until_minute")
@@ -87,25 +88,25 @@ def _daily_schedules(history: DataFrame, as_of: date) -> DataFrame:
 
 
 def _closure_rules(history: DataFrame) -> DataFrame:
-    """The rules with their times of day. A time that has already moved a date means all day."""
-    pattern_columns = sorted({name for kind in RECURRENCES.values() for name in kind.columns})
-    starts = F.when(start_delay() == 0, _snap_to_midnight(F.col("start_minute")))
-    ends = F.when(end_advance() == 0, _snap_to_midnight(F.col("end_minute")))
-    timed = history.where(opens_or_closes() & is_rule()).withColumns(
-        {f"{side}_minute": minute_of_day(F.col(f"{side}_time")) for side in ("start", "end")}
-    )
-    return timed.select(
+    """The rules with the minutes that they state, and the days on which a one-off one states them."""
+
+    def stated_or(side: str, legal_date: str) -> Column:
+        return F.when(states_full_date(side), stated_date(side)).otherwise(F.col(legal_date))
+
+    def minute_or(side: str, default: int) -> Column:
+        return F.coalesce(minute_of_day(F.col(f"{side}_time")), F.lit(default))
+
+    return history.where(opens_or_closes() & is_rule()).select(
         *FISHERY,
-        *pattern_columns,
+        *PATTERN_COLUMNS,
         "management_status_use",
         "effective_date",
         "ineffective_date",
-        "end_date",
-        "start_time",
-        "end_time",
         closure_claim().alias("claim"),
-        F.coalesce(starts, F.lit(0)).alias("from_minute"),
-        F.coalesce(ends, F.lit(MINUTES_PER_DAY)).alias("until_minute"),
+        F.date_add(stated_or("start", "effective_date"), start_delay()).alias("begins"),
+        F.date_sub(stated_or("end", "ineffective_date"), end_advance()).alias("ends"),
+        minute_or("start", 0).alias("start_minute"),
+        minute_or("end", MINUTES_PER_DAY).alias("end_minute"),
     )
 
 
@@ -115,19 +116,28 @@ def _snap_to_midnight(minute: Column) -> Column:
 
 
 def _claims(rules: DataFrame, as_of: date) -> DataFrame:
-    """All rules as blocks, each of which claims the same hours on every day of a range."""
+    """All rules as blocks, each of which claims the same hours on every day of a range.
+
+    Where a time has moved an occurrence's first or last day, that day counts in full.
+    """
     status = F.col("management_status_use")
-    one_off = rules.where(status == ONCE).withColumns(
+    since, until = _snap_to_midnight(F.col("start_minute")), _snap_to_midnight(F.col("end_minute"))
+    timed = rules.withColumns(
+        {
+            "from_minute": F.when(start_delay() == 0, since).otherwise(0),
+            "until_minute": F.when(end_advance() == 0, until).otherwise(MINUTES_PER_DAY),
+        }
+    )
+    one_off = timed.where(status == ONCE).withColumns(
         {
-            "begins": F.col("claim.start_date"),
-            "ends": F.col("end_date"),
-            "first_day": F.col("claim.start_date"),
-            "last_day": ends_by(as_of),
+            "first_day": F.greatest("begins", "effective_date"),
+            "last_day": F.least("ends", ends_by(as_of, "ineffective_date")),
         }
     )
+    keep = [*FISHERY, "claim", *_HOURS]
     recurring = [
-        expand_recurring(rules.where(status == kind), kind, [*FISHERY, "claim", *_HOURS], as_of)
-        for kind in RECURRENCES
+        expand_recurring(timed.where(status == kind), recurrence, keep, as_of)
+        for kind, recurrence in STATED_RECURRENCES.items()
     ]
     unbroken = union_all([one_off.where("first_day <= last_day"), *recurring])
     blocks = _unbroken_blocks(unbroken).unionByName(
@@ -167,8 +177,8 @@ def _unbroken_blocks(occurrences: DataFrame) -> DataFrame:
 def _daily_blocks(rules: DataFrame, as_of: date) -> DataFrame:
     """A daily rule's hours while it is legally valid; hours that span midnight give two blocks."""
     first, last = F.col("effective_date"), ends_by(as_of, "ineffective_date")
-    since, until = F.col("from_minute") % MINUTES_PER_DAY, F.col("until_minute")
-    overnight = until <= since
+    since, until = _snap_to_midnight(F.col("start_minute")), _snap_to_midnight(F.col("end_minute"))
+    overnight = F.col("end_minute") <= F.col("start_minute")
     blocks = F.array(
         _block(first, last, since, F.when(overnight, MINUTES_PER_DAY).otherwise(until)),
         F.when(overnight, _block(first, last, F.lit(0), until)),

@@ -78,12 +78,12 @@ def in_force_by_month(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY
 
 def closure_periods(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """The periods during which one-off closures kept each fishery closed."""
-    return closures.closure_periods(history_of(spark, data_dir), day)
+    return closures.closure_periods(_closure_history(spark, data_dir), day)
 
 
 def closed_days_by_year(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Each fishery's closed days, first closing day and longest closure per year."""
-    return closures.closed_days_by_year(history_of(spark, data_dir), day)
+    return closures.closed_days_by_year(_closure_history(spark, data_dir), day)
 
 
 def seasonal_occurrences(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
@@ -103,23 +103,29 @@ def monthly_occurrences(spark: SparkSession, data_dir: str, day: date = EXPORT_D
 
 def fishery_calendar(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Each fishery's open and closed times, from one-off and recurring rules, to the minute."""
-    return calendars.fishery_calendar(history_of(spark, data_dir), day)
+    return calendars.fishery_calendar(_closure_history(spark, data_dir), day)
 
 
 def season_lengths(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """How long each fishery was open per year, after all one-off and recurring closures."""
-    return calendars.season_lengths(history_of(spark, data_dir), day)
+    return calendars.season_lengths(_closure_history(spark, data_dir), day)
 
 
 def governing_rule_by_species(
     spark: SparkSession, data_dir: str, day: date = EXPORT_DAY
 ) -> DataFrame:
     """The one rule of each type that binds a species in a zone over time, and its origin."""
-    classes = read_table(spark, data_dir, "zone_classes")
-    return governing.governing_rules(history_of(spark, data_dir), classes, day)
+    return governing.governing_rules(history_of(spark, data_dir), *_scopes(spark, data_dir), day)
 
 
 def binding_rules(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """The one rule of each type that binds a species in a zone on a given day."""
-    classes = read_table(spark, data_dir, "zone_classes")
-    return governing.binding_rules(history_of(spark, data_dir), classes, day)
+    return governing.binding_rules(history_of(spark, data_dir), *_scopes(spark, data_dir), day)
+
+
+def _closure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_of(spark, data_dir, closures.opens_or_closes())
+
+
+def _scopes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("plan_wide_zones", "species_memberships")]

@@ -24,6 +24,19 @@ from tidebook.timelines.selection import (
 )
 from tidebook.timelines.series import if_standing_on, standing_rules
 
+# All that decides which value governs a series.
+GOVERNING_COLUMNS = (
+    *SERIES,
+    *PUBLICATION_ORDER,
+    "status_type",
+    "adjustment",
+    "reg_removed",
+    "start_date",
+    "end_date",
+    "value",
+    "value_units",
+)
+
 
 def adjustment_baselines(history: DataFrame) -> DataFrame:
     """Each adjustment with the standing rule at its start and the value that follows its end."""
