@@ -19,10 +19,10 @@ HELD_OUT_SHARE = 0.2
 
 _SPLIT_BUCKETS = 1024
 
-# These bound the model that every task gets at 16 MiB. Should typing errors make more categories
-# than this, the rarest are never suggested; their records are scored like any others.
+# Every task gets the model, which has a weight per category and hashed word. With very many
+# categories the words share fewer features, so that the weights stay within 32 MiB.
 _WORD_FEATURES = 1 << 14
-_SUGGESTED_CATEGORIES = 128
+_WEIGHTS = 1 << 22
 
 # Most hashed features never occur. A full count for each would drown out the rarer categories.
 _SMOOTHING = 0.02
@@ -52,25 +52,30 @@ def hold_out(examples: DataFrame, share: float = HELD_OUT_SHARE) -> DataFrame:
     return examples.withColumn("held_out", _is_labelled() & bucket.isin(taken))
 
 
-def train_model(examples: DataFrame) -> PipelineModel:
-    """Fit the model to the labelled rows that are not held out."""
+def train_model(examples: DataFrame) -> PipelineModel | None:
+    """Fit the model to all labelled rows that are not held out; without any there is none."""
     training = examples.where(_is_labelled() & ~F.col("held_out"))
-    usage = training.groupBy("given_category").count().orderBy(F.desc("count"), "given_category")
-    labels = [row.given_category for row in usage.take(_SUGGESTED_CATEGORIES)]
+    labels = sorted(label for (label,) in training.select("given_category").distinct().collect())
     if not labels:
-        raise ValueError("no record has both notes and a category to learn from")
-    indexer = StringIndexerModel.from_labels(labels, "given_category", "label", "skip")
+        return None
+    features = min(_WORD_FEATURES, max(1, _WEIGHTS // len(labels)))
+    indexer = StringIndexerModel.from_labels(labels, "given_category", "label")
     stages = [
         RegexTokenizer(inputCol="notes", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_category", labels=labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training))
 
 
-def score_notes(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``suggested_category`` for each row's notes and the model's ``confidence`` in it."""
+def score_notes(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add the ``suggested_category`` for each row's notes and the model's ``confidence`` in it.
+
+    Without a model there is nothing to suggest, so they are null and 0.
+    """
+    if model is None:
+        return examples.selectExpr("*", "string(NULL) AS suggested_category", "0D AS confidence")
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return model.transform(examples).select(*examples.columns, "suggested_category", confidence)
 
@@ -93,9 +98,11 @@ def run_training(records: DataFrame, output: str) -> DataFrame:
     spark = records.sparkSession
     examples = hold_out(noted_records(records))
     model = train_model(examples)
-    model.save(f"{output}/models/{model.uid}")
+    if model:
+        model.save(f"{output}/models/{model.uid}")
     suggestions = Table(spark, f"{output}/suggestions").replace(score_notes(examples, model))
-    accuracy = held_out_accuracy(suggestions).withColumn("model", F.lit(model.uid))
+    model_name = F.lit(model and model.uid).cast("string")
+    accuracy = held_out_accuracy(suggestions).withColumn("model", model_name)
     Table(spark, f"{output}/accuracy").replace(accuracy)
     return suggestions
 
@@ -103,9 +110,8 @@ def run_training(records: DataFrame, output: str) -> DataFrame:
 def score_export(records: DataFrame, output: str) -> DataFrame:
     """Suggest categories for a later export with the model last trained beneath ``output``."""
     latest = Table(records.sparkSession, f"{output}/accuracy").read().first()
-    return score_notes(
-        noted_records(records), PipelineModel.load(f"{output}/models/{latest.model}")
-    )
+    model = latest.model and PipelineModel.load(f"{output}/models/{latest.model}")
+    return score_notes(noted_records(records), model)
 
 
 def _is_labelled() -> Column:

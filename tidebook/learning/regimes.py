@@ -1,22 +1,21 @@
 """Zones that are managed alike, found by k-means on their mix of management categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidebook.functions.logic import present
 from tidebook.operators.cleaning import blanks_to_null
-from tidebook.operators.joins import join_null_safe
+from tidebook.operators.joins import join_lookup, join_null_safe
 from tidebook.operators.shares import count_regulations, share_of_total
 from tidebook.sources.scratch import materialize
 from tidebook.sources.table import Table
 
 REGIMES = 8
 
-# The commonest categories get an axis each, and all rarer ones share one more. This only steers
-# the clustering: profiles and distances are always over every category.
-_OWN_AXES = 32
+_POINTS = StructType().add("zone", "string").add("features", VectorUDT())
 
 
 def zone_profiles(records: DataFrame, zones: DataFrame) -> DataFrame:
@@ -33,16 +32,9 @@ def zone_profiles(records: DataFrame, zones: DataFrame) -> DataFrame:
 
 def assign_regimes(profiles: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """The profiles with each zone's ``regime``. Equal profiles get the same one."""
-    commonest = profiles.groupBy("category").count().orderBy(F.desc("count"), "category")
-    axes = [row.category for row in commonest.take(_OWN_AXES)]
-    if not axes:
+    if profiles.isEmpty():
         return profiles.withColumn("regime", F.lit(0))
-    axis = F.array_position(F.lit(axes), F.col("category"))
-    position = [
-        F.sum(F.when(axis == at, F.col("share")).otherwise(0.0)) for at in range(len(axes) + 1)
-    ]
-    points = profiles.groupBy("zone").agg(array_to_vector(F.array(*position)).alias("features"))
-    points = materialize(points, "zone-points")
+    points = _sparse_points(profiles)
     model = KMeans(k=regimes, seed=1, tol=1e-3, predictionCol="regime").fit(points)
     return profiles.join(model.transform(points).select("zone", "regime"), "zone")
 
@@ -81,3 +73,22 @@ def run_clustering(
     assigned = assign_regimes(materialize(zone_profiles(records, zones), "zone-profiles"), regimes)
     means = Table(records.sparkSession, output).replace(regime_profiles(assigned))
     return distances(assigned, means)
+
+
+def _sparse_points(profiles: DataFrame) -> DataFrame:
+    """Each zone as a sparse vector with an axis for every category.
+
+    SQL cannot make such a vector, but it can write the struct in which Parquet stores one.
+    """
+    axes = profiles.select("category").distinct().selectExpr(
+        "category",
+        "row_number() OVER (ORDER BY category) - 1 AS axis",
+        "int(count(*) OVER ()) AS size",
+    )
+    entries = (
+        join_lookup(profiles, materialize(axes, "axes"), "category", ["zone"])
+        .groupBy("zone", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries"))
+    )
+    vector = "struct(0Y AS type, size, entries.axis AS indices, entries.share AS values)"
+    return materialize(entries.selectExpr("zone", f"{vector} AS features"), "zone-points", _POINTS)
