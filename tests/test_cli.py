@@ -37,6 +37,16 @@ def test_from_sheets_through_a_refresh_to_a_report(spark, tmp_path, capsys):
     assert "AREA 1 x 3" in capsys.readouterr().out
 
 
+def test_downloads_are_loaded_with_a_sheet_or_a_table_as_lookup(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_bytes(csv_bytes([record()]))
+    (tmp_path / "zones.csv").write_bytes(b"ZONE,NEW_ZONE_NAME\nNORTH BANK,AREA 7\n")
+    types = f"{write_tables(tmp_path / 'data')}/management_types.parquet"
+    run("load", tmp_path / "inbox", types, tmp_path / "zones.csv", tmp_path / "out")
+    run("sql", tmp_path / "out" / "history", "SELECT zone_use || detailed FROM history")
+    assert "AREA 7YES" in capsys.readouterr().out
+
+
 def test_following_a_feed(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     edits = arrow_table([change(1, "INSERT", 0, zone="NOWHERE")], "regulation_changes")

@@ -14,7 +14,8 @@ from tests.csv_reading import archived_files, expected_records, expected_verdict
 from tests.faults import Stopped, stop_before_writing
 from tests.rows import csv_bytes, frame, record, tuples, write_tables
 from tidebook.plans import ingest, queries
-from tidebook.sources.downloads import parse_downloads, validate_downloads
+from tidebook.sources.downloads import screen_downloads
+from tidebook.sources.inputs import read_lookups
 from tidebook.sources.table import Table
 from tidebook.sql import load_sql
 
@@ -49,21 +50,21 @@ def test_any_text_survives_any_quoting(spark, texts):
     records = [record(zone=text, notes=text[::-1]) for text in texts]
     all_quoted = csv_bytes(records, lineterminator="\n", quoting=csv.QUOTE_ALL)
     files = as_files(csv_bytes(records), all_quoted.rstrip(b"\n"))
-    parsed = parse_downloads(frame(spark, files, "export_files"))
+    parsed = screen_downloads(frame(spark, files, "export_files")).records
     assert_same_rows(parsed.toArrow(), expected_records(files))
 
 
 def test_a_very_long_cell_is_read_whole(spark):
     notes = 'a "quoted", broken\r\nline ' * 40_000
     files = frame(spark, as_files(csv_bytes([record(notes=notes)])), "export_files")
-    assert tuples(parse_downloads(files), "notes") == [(notes,)]
+    assert tuples(screen_downloads(files).records, "notes") == [(notes,)]
 
 
 def test_what_counts_as_a_whole_number(spark):
     texts = ["+5", "-0", "007", "2147483647", "2147483648", "5.0", "1e2", " 5", "5\n", "-", "na"]
     files = as_files(*[csv_bytes([record(end_day=text)]) for text in texts])
-    verdicts = tuples(validate_downloads(frame(spark, files, "export_files")), "file_id", "status")
-    assert [status for _, status in verdicts] == ["accepted"] * 4 + ["bad_numbers"] * 7
+    verdicts = tuples(screen_downloads(frame(spark, files, "export_files")).verdicts)
+    assert [verdict[2] for verdict in verdicts] == ["accepted"] * 4 + ["bad_numbers"] * 7
 
 
 def test_a_large_file_is_shared_among_tasks_but_judged_as_one(spark, configure):
@@ -73,12 +74,37 @@ def test_a_large_file_is_shared_among_tasks_but_judged_as_one(spark, configure):
         csv_bytes(records), csv_bytes([record()]), csv_bytes([*records, record(end_day="x")])
     )
     downloads = frame(spark, files, "export_files").coalesce(1)
-    assert tuples(validate_downloads(downloads, large_file_bytes=2000)) == expected_verdicts(files)
-    parsed = parse_downloads(downloads.where("file_id < 2"), large_file_bytes=2000)
+    verdicts, rejected, parsed = screen_downloads(downloads, large_file_bytes=2000)
+    assert tuples(verdicts) == expected_verdicts(files)
+    assert tuples(rejected, "file_id", "content") == [(2, files[2]["content"])]
     assert_same_rows(parsed.toArrow(), expected_records(files))
     assert parsed.selectExpr("spark_partition_id()").distinct().count() >= 8
 
 
+def test_each_download_is_read_once_for_all_results(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = frame(spark, as_files(csv_bytes([record()]), b"", csv_bytes([record()] * 50)), "export_files")
+    results = screen_downloads(files.mapInArrow(counted, files.schema), large_file_bytes=2000)
+    assert [len(rows.collect()) for rows in results] == [3, 1, 51] and reads.value == 3
+
+
+def test_a_job_does_not_take_over_the_verdicts_on_files_that_have_changed(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    (inbox / "a.csv").write_bytes(csv_bytes([record()]))
+    ingest.run_validation(spark, str(inbox), output)
+    (inbox / "a.csv").write_bytes(csv_bytes([record(end_day="TBD")]))
+    (inbox / "b.csv").write_bytes(csv_bytes([record(regulation_id=2)]))
+    assert tuples(ingest.run_ingest(spark, str(inbox), output), "regulation_id") == [(2,)]
+    assert tuples(Table(spark, f"{output}/rejected").read(), "file_name") == [("a.csv",)]
+
+
 def test_rejected_files_are_quarantined_unchanged(spark, awkward_dir, tmp_path):
     files = archived_files(awkward_dir)
     verdicts = expected_verdicts(files)
@@ -106,7 +132,7 @@ def test_a_run_on_a_folder_resumes_after_every_stage(spark, awkward_dir, tmp_pat
     stages = ("verdicts", "rejected", "records", "history", "report")
 
     def run():
-        return ingest.run_file_report(spark, str(inbox), awkward_dir, str(output))
+        return ingest.run_file_report(str(inbox), *read_lookups(spark, awkward_dir), str(output))
 
     for stage in stages:
         with stop_before_writing(stage), pytest.raises(Stopped):

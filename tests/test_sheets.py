@@ -1,5 +1,9 @@
 """The CSV scans of an export and of the lookup sheets."""
 
+import csv
+import random
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -30,6 +34,33 @@ def test_an_export_comes_back_as_it_was_written(spark, sheet, multiline):
     assert [row.asDict() for row in read_regulations(spark, path, multiline).collect()] == records
 
 
+@pytest.mark.parametrize("dialect", [{}, {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}])
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, configure, sheet, dialect):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "4000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    chance = random.Random(1)
+    texts = ["".join(chance.choices('""\r\n\n,é€x', k=chance.randrange(9))) for _ in range(500)]
+    texts[250] = 'longer than "several" splits\r\n\r\n' * 500
+    records = [record(regulation_id=n, zone=text, notes=text[::-1]) for n, text in enumerate(texts)]
+    rows = read_regulations(spark, sheet(b"\n" + csv_bytes(records, **dialect) + b"\r\n"))
+    read = sorted(rows.selectExpr("struct(*)", "spark_partition_id()").collect())
+    assert [row.asDict() for row, _ in read] == records
+    assert max(Counter(task for _, task in read).values()) < len(records) / 4
+
+
+def test_a_stray_quote_or_another_header_fails_instead_of_garbling_records(spark, sheet):
+    sound = csv_bytes([record(zone="30 LINE")] * 2)
+    with pytest.raises(PySparkException, match="quote is out of place"):
+        read_regulations(spark, sheet(sound.replace(b"30", b'30"'))).collect()
+    sheet(sound)
+    with pytest.raises(PySparkException, match="header does not conform"):
+        read_regulations(spark, sheet(csv_bytes([], RECORD_COLUMNS[::-1]), "other.csv")).collect()
+
+
 def test_a_blank_number_is_null_and_a_word_is_an_error(spark, sheet):
     assert read_regulations(spark, sheet(csv_bytes([record(end_day="")]))).first().end_day is None
     with pytest.raises(PySparkException, match="end_month is not a whole number: MAY"):

@@ -14,7 +14,7 @@ from tidebook.sources.history_store import (
     write_history,
 )
 from tidebook.sources.scratch import materialize, shared_folder
-from tidebook.sources.table import Table
+from tidebook.sources.table import Log, Table
 
 
 def plans(spark, *names):
@@ -71,6 +71,17 @@ def test_a_numbered_write_happens_once(spark, tmp_path):
     assert tuples(table.read(through=1), "fmp") == [("A",)]
 
 
+def test_a_log_folds_its_additions_and_loses_none(spark, tmp_path):
+    log = Log(spark, tmp_path)
+    log.fold_every = 2
+    for number in (1, 2, 3, 4, 4, 5, 6, 7):
+        assert tuples(log.append(plans(spark, str(number)), number), "fmp") == [(str(number),)]
+    assert [commit[:2] for commit in log.live_commits()] == [(4, 1), (6, 5), (7, 7)]
+    assert tuples(Table(spark, tmp_path).read(), "fmp") == list(zip("1234567"))
+    assert tuples(log.read(through=3), "fmp") == list(zip("123"))
+    assert len(log.superseded_folders()) == 7
+
+
 def test_a_write_that_no_reader_would_see_is_refused(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(plans(spark, "A"), 1)

@@ -15,11 +15,11 @@ from tidebook.sources.inputs import read_export, read_lookups
 from tidebook.sources.table import Table
 from tidebook.sql import load_sql
 from tidebook.streaming import monitors, queries, records
-from tidebook.streaming.downloads import ingest_job
+from tidebook.streaming.downloads import folder_ingest_job
 from tidebook.streaming.replay import replay
 from tidebook.streaming.report import category_report_job
 from tidebook.streaming.runner import StreamJob
-from tidebook.streaming.sources import stream_csv_folder, stream_table
+from tidebook.streaming.sources import stream_table
 
 
 def stop_after_writing(job: StreamJob) -> None:
@@ -105,7 +105,7 @@ def test_a_folder_is_followed_through_a_stop_between_two_tables(spark, tmp_path)
     inbox.mkdir()
 
     def catch_up():
-        ingest_job(stream_csv_folder(spark, str(inbox)), str(output)).catch_up()
+        folder_ingest_job(spark, str(inbox), str(output)).catch_up()
 
     for name in ("first.csv", "copy.csv"):
         (inbox / name).write_bytes(csv_bytes([record(), record()]))
@@ -117,5 +117,9 @@ def test_a_folder_is_followed_through_a_stop_between_two_tables(spark, tmp_path)
     os.utime(inbox / "backdated.csv", (1e9, 1e9))
     catch_up()
     assert tuples(Table(spark, output / "records").read(), "regulation_id") == [(1,), (1,), (2,)]
-    rejected = Table(spark, output / "rejected").read()
-    assert tuples(rejected, "file_name", "status") == [("faulty.csv", "bad_numbers")]
+    (inbox / "empty.csv").touch()
+    catch_up()
+    assert tuples(Table(spark, output / "rejected").read(), "file_name", "status") == [
+        ("empty.csv", "missing_columns"),
+        ("faulty.csv", "bad_numbers"),
+    ]

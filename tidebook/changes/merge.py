@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from tidebook.changes.feed import CHANGE_ORDER, FEED_COLUMNS, is_delete, latest_changes
 from tidebook.plans.history import build_history
 from tidebook.sources.history_store import history_table, with_plan_bucket
-from tidebook.sources.keyed_table import IS_MARKER, VERSION, KeyedTable
+from tidebook.sources.keyed_table import BUCKET, IS_MARKER, VERSION, KeyedTable, record_table
 from tidebook.sources.table import Table
 
 
 def export_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored export, keyed by record."""
-    return KeyedTable(Table(spark, path), ["regulation_id"])
+    """The stored export, keyed by record and partitioned by ranges of ids."""
+    return record_table(Table(spark, path, partition_by=[BUCKET]))
 
 
 def store_export(records: DataFrame, path: str) -> None:
     """Store an export as the starting point for merges, replacing whatever was there."""
-    export_table(records.sparkSession, path).table.replace(records)
+    export_table(records.sparkSession, path).replace(records)
 
 
 def versioned_records(changes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tidebook.catalog import QUERIES
 from tidebook.changes.merge import merge_into_history
 from tidebook.plans.history import build_history, run_build, summarize_plans
 from tidebook.plans.ingest import run_file_report
+from tidebook.plans.release import release_history, released_path
 from tidebook.plans.report import category_report
 from tidebook.schema import TABLE_SCHEMAS
 from tidebook.session import open_session
@@ -18,11 +19,11 @@ from tidebook.sources import sheets
 from tidebook.sources.history_store import load_history, write_history
 from tidebook.sources.inputs import read_export, read_lookups
 from tidebook.sources.table import Table
-from tidebook.streaming.downloads import ingest_job
+from tidebook.streaming.downloads import folder_ingest_job
 from tidebook.streaming.monitors import activity_job, lookup_alerts_job
 from tidebook.streaming.records import current_records_job, history_log_job
 from tidebook.streaming.report import category_report_job
-from tidebook.streaming.sources import stream_csv_folder, stream_table
+from tidebook.streaming.sources import stream_table
 
 _SHOWN_ROWS = 50
 
@@ -41,15 +42,21 @@ _FEED_JOBS = {
     ),
 }
 
+
+def _history_path(argument: str) -> str:
+    return released_path(open_session(), argument[1:]) if argument.startswith("@") else argument
+
+
 # The commands' parameters. One with a default value becomes an option.
 _PARAMETERS = {
     "data": {"help": "folder of input tables, each named <table>.parquet"},
-    "history": {"help": "location of the stored history"},
+    "history": {"type": _history_path, "help": "location of the stored history, or @ and its name"},
+    "release_name": {"help": "name by which later sessions find the history"},
     "output": {"help": "location beneath which the job keeps its tables"},
     "export": {"help": "Windows-1252 CSV file of regulations"},
     "types": {"help": "CSV sheet of management types"},
     "zones": {"help": "CSV sheet of zone renames"},
-    "single_line": {"action": "store_true", "help": "no field has line breaks: read in parallel"},
+    "single_line": {"action": "store_true", "help": "no field has line breaks: save a shuffle"},
     "downloads": {"help": "folder of CSV downloads"},
     "changes": {"help": "Parquet file or folder of edits"},
     "table": {"help": "location of a stored table"},
@@ -77,9 +84,22 @@ def build_csv(export: str, types: str, zones: str, history: str, single_line: bo
     _deliver(summarize_plans(load_history(spark, history)))
 
 
-def load(downloads: str, data: str, output: str) -> None:
-    """Take CSV downloads through to the history and its report, resuming a stopped run."""
-    _deliver(run_file_report(open_session(), downloads, data, output))
+def load(downloads: str, types: str, zones: str, output: str) -> None:
+    """Take CSV downloads through to the history and its report, resuming a stopped run.
+
+    A lookup whose name ends in ``.parquet`` is read as a table, and any other as a CSV sheet.
+    """
+    spark = open_session()
+    lookups = (
+        spark.read.parquet(path) if path.endswith(".parquet") else read_sheet(spark, path)
+        for path, read_sheet in ((types, sheets.read_type_lookup), (zones, sheets.read_zone_lookup))
+    )
+    _deliver(run_file_report(downloads, *lookups, output))
+
+
+def release(downloads: str, types: str, zones: str, release_name: str) -> None:
+    """Build the history from CSV downloads and sheets, and release it under a name."""
+    _deliver(release_history(open_session(), downloads, types, zones, release_name))
 
 
 def refresh(changes: str, data: str, history: str) -> None:
@@ -103,7 +123,7 @@ def sql(history: str, statement: str, save: str | None = None) -> None:
 
 def watch(downloads: str, output: str, every: str | None = None) -> None:
     """Load the CSV downloads that have arrived since the last time."""
-    ingest_job(stream_csv_folder(open_session(), downloads), output).start(every).awaitTermination()
+    folder_ingest_job(open_session(), downloads, output).start(every).awaitTermination()
 
 
 def follow(job: str, changes: str, data: str, output: str, every: str | None = None) -> None:
@@ -144,6 +164,7 @@ _COMMANDS = (
     build,
     build_csv,
     load,
+    release,
     refresh,
     report,
     sql,

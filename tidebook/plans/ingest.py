@@ -1,80 +1,67 @@
 """From CSV downloads to raw records, the history and the report.
 
-Beneath its output location a run keeps the tables ``verdicts``, ``rejected``, ``records``,
-``history`` and ``report``. All stages of a run write under the same number. A job that finds
-the latest run short of its own last stage takes up that number, skips the finished stages and
-does the rest, for the files that were screened at the time. Otherwise it starts a new run.
+``downloads`` is a folder of CSV files or an archive table of them. Beneath its output location a
+run keeps the tables ``verdicts``, ``rejected``, ``records``, ``history`` and ``report``. A job that
+was stopped skips its finished stages when it is started again on the same input (see ``runs``).
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.operators.shares import sort_shares
 from tidebook.plans.history import build_history
 from tidebook.plans.report import category_shares
-from tidebook.sources.downloads import ACCEPTED, parse_downloads, read_downloads, validate_downloads
+from tidebook.plans.runs import begin_run
+from tidebook.sources.downloads import Screening, download_listing, read_downloads, screen_downloads
 from tidebook.sources.history_store import load_history, write_history
-from tidebook.sources.inputs import read_lookups
 from tidebook.sources.table import Table
 
-# Stores rows in the table of the given name and returns them as read back.
-Store = Callable[[str, DataFrame], DataFrame]
-
-
-def screen_downloads(downloads: DataFrame, store: Store) -> DataFrame:
-    """Store and return the verdicts, and set rejected files aside, unchanged, with the reason."""
-    verdicts = store("verdicts", validate_downloads(downloads))
-    reasons = verdicts.where(F.col("status") != ACCEPTED).drop("file_name")
-    store("rejected", downloads.join(reasons, "file_id"))
-    return verdicts
-
-
-def ingest_downloads(downloads: DataFrame, store: Store) -> DataFrame:
-    """Screen the downloads, then store and return the raw records of the accepted ones."""
-    accepted = screen_downloads(downloads, store).where(F.col("status") == ACCEPTED)
-    return store("records", parse_downloads(downloads.join(accepted, "file_id", "left_semi")))
-
 
 def run_validation(spark: SparkSession, downloads: str, output: str) -> DataFrame:
-    """Tell for each file at ``downloads`` whether it can be loaded, and if not, why."""
-    store = _store_of_run(spark, output, _run_number(spark, output, "rejected"))
-    return screen_downloads(read_downloads(spark, downloads), store)
+    """Tell for each file whether it can be loaded, and set the others aside with the reason."""
+    run = begin_run(output, "rejected", download_listing(spark, downloads))
+    _screen(spark, downloads, output, run, ("verdicts", "rejected"))
+    return Table(spark, f"{output}/verdicts").read(run)
 
 
-def run_ingest(
-    spark: SparkSession, downloads: str, output: str, run: int | None = None
-) -> DataFrame:
-    """Load a folder of CSV files, or an archive table of them, into the raw table."""
-    run = _run_number(spark, output, "records") if run is None else run
-    return ingest_downloads(read_downloads(spark, downloads), _store_of_run(spark, output, run))
+def run_ingest(spark: SparkSession, downloads: str, output: str) -> DataFrame:
+    """Validate the files and load the accepted ones into the raw table."""
+    run = begin_run(output, "records", download_listing(spark, downloads))
+    return _ingest(spark, downloads, output, run)
 
 
-def run_file_build(
-    spark: SparkSession, downloads: str, lookups: str, output: str, run: int | None = None
-) -> DataFrame:
-    """Load the downloads and publish their history. ``lookups`` is the folder of the lookups."""
-    run = _run_number(spark, output, "history") if run is None else run
-    types, zones = read_lookups(spark, lookups)
-    history = build_history(run_ingest(spark, downloads, output, run), types, zones)
-    write_history(
-        history.selectExpr("* EXCEPT (entry_desk)", "entry_desk"), f"{output}/history", run
-    )
-    return load_history(spark, f"{output}/history")
+def run_file_build(downloads: str, types: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+    """Load the downloads and publish their history."""
+    listing = download_listing(types.sparkSession, downloads)
+    run = begin_run(output, "history", listing, types, zones)
+    return _build(downloads, types, zones, output, run)
 
 
-def run_file_report(spark: SparkSession, downloads: str, lookups: str, output: str) -> DataFrame:
+def run_file_report(downloads: str, types: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Do everything: load the downloads, publish their history, and store its category shares."""
-    run = _run_number(spark, output, "report")
-    history = run_file_build(spark, downloads, lookups, output, run)
-    return sort_shares(Table(spark, f"{output}/report").replace(category_shares(history), run))
+    spark = types.sparkSession
+    run = begin_run(output, "report", download_listing(spark, downloads), types, zones)
+    shares = category_shares(_build(downloads, types, zones, output, run))
+    return sort_shares(Table(spark, f"{output}/report").replace(shares, run))
+
+
+def _screen(
+    spark: SparkSession, downloads: str, output: str, run: int, tables: Sequence[str]
+) -> None:
+    if Table(spark, f"{output}/{tables[-1]}").next_number() <= run:
+        results = screen_downloads(read_downloads(spark, downloads))._asdict()
+        for name in tables:
+            Table(spark, f"{output}/{name}").replace(results[name], run)
 
 
-def _run_number(spark: SparkSession, output: str, last_table: str) -> int:
-    latest_begun = Table(spark, f"{output}/verdicts").next_number() - 1
-    return max(latest_begun, Table(spark, f"{output}/{last_table}").next_number())
+def _ingest(spark: SparkSession, downloads: str, output: str, run: int) -> DataFrame:
+    _screen(spark, downloads, output, run, Screening._fields)
+    return Table(spark, f"{output}/records").read(run)
 
 
-def _store_of_run(spark: SparkSession, output: str, run: int) -> Store:
-    return lambda name, rows: Table(spark, f"{output}/{name}").replace(rows, run)
+def _build(downloads: str, types: DataFrame, zones: DataFrame, output: str, run: int) -> DataFrame:
+    spark, path = types.sparkSession, f"{output}/history"
+    history = build_history(_ingest(spark, downloads, output, run), types, zones)
+    write_history(history.selectExpr("* EXCEPT (entry_desk)", "entry_desk"), path, run)
+    return load_history(spark, path)

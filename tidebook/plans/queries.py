@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.plans import history, ingest, report
 from tidebook.sources.history_store import describe_layout, load_history
-from tidebook.sources.inputs import read_export, table_path
+from tidebook.sources.inputs import read_export, read_lookups, table_path
 from tidebook.sources.scratch import scratch_folder
 
 FEATURED_PLAN = "LEDGE FISH OF THE KORVATH GULF"
@@ -76,13 +76,13 @@ def export_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def history_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored history of all sound downloads."""
     output = output or scratch_folder(spark, "downloads")
-    return ingest.run_file_build(spark, _archive(data_dir), data_dir, output)
+    return ingest.run_file_build(_archive(data_dir), *read_lookups(spark, data_dir), output)
 
 
 def files_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The category shares at the end of a whole run that starts from the downloads."""
     output = output or scratch_folder(spark, "downloads")
-    return ingest.run_file_report(spark, _archive(data_dir), data_dir, output)
+    return ingest.run_file_report(_archive(data_dir), *read_lookups(spark, data_dir), output)
 
 
 def _archive(data_dir: str) -> str:

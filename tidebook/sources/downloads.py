@@ -1,38 +1,49 @@
 """CSV downloads as they are received: one row per file, holding its bytes.
 
 Every file has its own column order and is accepted or rejected as a whole. Spark's CSV scan can
-do neither, so the bytes are cut into records and cells by two regular expressions in the JVM.
+do neither, so the bytes are cut into records and cells by regular expressions in the JVM.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.encoding import LATIN_1, from_latin_1
-from tidebook.functions.logic import present
+from tidebook.functions.csv_text import cell_value, cells_of, records_of
+from tidebook.functions.encoding import LATIN_1
 from tidebook.functions.text import blank_as_null, whole_number
-from tidebook.operators.sizing import spread_if_small
+from tidebook.operators.sizing import broadcast_if_small, spread_if_small, task_count
 from tidebook.schema import DOWNLOAD_COLUMNS, NUMBER_TYPES, REQUIRED_COLUMNS, TABLE_SCHEMAS
-from tidebook.sources.sheets import cell_value
+from tidebook.sources.filesystem import input_files
+from tidebook.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 CSV_FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 
-_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_FILE = ("file_id", "file_name", "exported_at")
+_VERDICT = ("status", "missing_columns", "n_records", "n_bad_records")
+
+
+class Screening(NamedTuple):
+    """A verdict per file, the rejected files with theirs, and the typed records of the others.
+
+    The ``status`` of a verdict is ``accepted``, ``missing_columns`` or ``bad_numbers``.
+    """
+
+    verdicts: DataFrame
+    rejected: DataFrame
+    records: DataFrame
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """The downloads in a folder of CSV files, or in an archive table named ``*.parquet``."""
-    if location.rstrip("/").endswith(".parquet"):
-        archive = spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(location)
-        return spread_if_small(archive)
-    files = spark.read.load(location, format="binaryFile", **CSV_FOLDER_OPTIONS)
-    return as_downloads(files.unionByName(_empty_files(files), allowMissingColumns=True))
+    if _is_archive(location):
+        return spread_if_small(spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(location))
+    return as_downloads(_binary_files(spark, location)).union(empty_downloads(spark, location))
 
 
 def as_downloads(binary_files: DataFrame) -> DataFrame:
@@ -45,96 +56,140 @@ def as_downloads(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def validate_downloads(downloads: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One verdict per file: ``accepted``, ``missing_columns`` or ``bad_numbers``."""
-    numbers = _records(downloads, list(NUMBER_TYPES), large_file_bytes)
-    is_bad = reduce(or_, map(_is_bad_number, NUMBER_TYPES))
-    counts = numbers.groupBy("file_id", "file_name", "missing_columns").agg(
-        F.count("record_no").alias("n_records"), F.count_if(is_bad).alias("n_bad_records")
-    )
-    status = (
-        F.when(F.col("missing_columns") != "", "missing_columns")
-        .when(F.col("n_bad_records") > 0, "bad_numbers")
-        .otherwise(ACCEPTED)
+def empty_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files without bytes. Spark lists them, but its scans give no row for them."""
+    files = _binary_files(spark, folder)
+    scanned = files.select(F.col("_metadata.file_path").alias("scanned_uri"))
+    is_scanned = F.parse_url("uri", F.lit("PATH")) == F.parse_url("scanned_uri", F.lit("PATH"))
+    empty = input_files(files).join(scanned, is_scanned, "left_anti")
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return as_downloads(
+        empty.withColumns({"path": path, "modificationTime": F.lit(None), "content": F.lit(b"")})
     )
-    return counts.select("file_id", "file_name", status.alias("status"), *counts.columns[2:])
 
 
-def parse_downloads(accepted: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The typed raw records of files that have passed validation, each with its ``file_id``."""
-    records = _records(accepted, DOWNLOAD_COLUMNS, large_file_bytes).where(present("record_no"))
-    numbers = {name: blank_as_null(name).try_cast(kind) for name, kind in NUMBER_TYPES.items()}
-    return records.select("file_id", *DOWNLOAD_COLUMNS).withColumns(numbers)
+def download_listing(spark: SparkSession, location: str) -> DataFrame:
+    """Rows that change when a file at the location is added, removed or rewritten; none is read."""
+    files = _binary_files(spark, location)
+    return files.drop("content").unionByName(input_files(files), allowMissingColumns=True)
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files without bytes but gives no row for them, and they need a verdict too."""
-    listed = files.sparkSession.createDataFrame(zip(files.inputFiles()), "uri string")
-    scanned = files.select(F.col("_metadata.file_path").alias("scanned_uri"))
-    is_scanned = F.parse_url("uri", F.lit("PATH")) == F.parse_url("scanned_uri", F.lit("PATH"))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    empty = listed.join(scanned, is_scanned, "left_anti")
-    return empty.select(path.alias("path"), F.lit(b"").alias("content"))
+def screen_downloads(downloads: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Screening:
+    """Read and parse each download once, into a staged table from which all results are taken.
 
+    An ordinary file is parsed and judged where it is read, without a shuffle or a join. A large
+    one is cut into portions that are dealt out among the tasks, so that it holds up no job.
+    """
+    is_large, content = F.col("is_large"), F.col("content")
+    sized = downloads.withColumn("is_large", F.length(content) > large_file_bytes)
+    judged = _judged(_parsed(_cut(sized, F.when(~is_large, content)))).select(
+        *_FILE,
+        *_VERDICT,
+        is_large,
+        F.when(is_large | ~_is_accepted(), content).alias("content"),
+        F.when(_is_accepted(), F.col("records")).alias("records"),
+    )
+    staged = materialize(judged, "downloads")
+    files, large = staged.where(~is_large), staged.where(is_large).select(*_FILE, content)
+    records = files.select("file_id", "records")
+    if not large.isEmpty():
+        verdicts, portions = _screen_in_portions(large, large_file_bytes)
+        files = files.unionByName(large.join(verdicts, "file_id"), allowMissingColumns=True)
+        records = records.union(portions)
+    return Screening(
+        files.select("file_id", "file_name", *_VERDICT),
+        files.where(~_is_accepted()).select(*_FILE, content, *_VERDICT),
+        _typed(records),
+    )
 
-def _records(downloads: DataFrame, columns: Sequence[str], large_file_bytes: int) -> DataFrame:
-    """Each record's text in the given columns, which is null for one that its file lacks.
 
-    A file without records gives one row with a null ``record_no``. Ordinary files are handled
-    where they are read. The records of a large file are dealt out among all tasks before they
-    are taken apart, so one huge download does not hold up the job.
-    """
-    sized = downloads.withColumn("is_large", F.length("content") > large_file_bytes)
-    texts = _record_texts(sized, columns)
-    dealt_out = texts.where("is_large").repartition("file_id", "record_no")
+def _is_archive(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
 
-    def value_at(position: Column) -> Column:
-        return F.when(position > 0, cell_value(_unquote(F.get("cells", position - 1))))
 
-    return (
-        texts.where("NOT is_large")
-        .unionByName(dealt_out)
-        .withColumn("cells", _once_per_row(_cells(from_latin_1(F.col("text")))))
-        .withColumn("picked", F.transform("positions", value_at))
-        .selectExpr("*", *[f"picked[{at}] AS {name}" for at, name in enumerate(columns)])
+def _binary_files(spark: SparkSession, location: str) -> DataFrame:
+    options = {} if _is_archive(location) else CSV_FOLDER_OPTIONS
+    return spark.read.load(location, format="binaryFile", **options)
+
+
+def _screen_in_portions(files: DataFrame, portion_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The verdicts of large files, and the ``records`` of each portion of the accepted ones."""
+    portions = (
+        _cut(files, F.col("content"))
+        .selectExpr("*", f"int(size(texts) / length(content) * {portion_bytes}) + 1 AS step")
+        .selectExpr(
+            "file_id",
+            "missing_columns",
+            "positions",
+            "explode(transform(sequence(1, size(texts) + 1, step), at -> slice(texts, at, step)))"
+            " AS texts",
+        )
+        .repartition(task_count(files, portion_bytes))
     )
+    parsed = materialize(_parsed(portions).drop("positions", "texts"), "download-portions")
+    counts = (F.sum(name).alias(name) for name in ("n_records", "n_bad_records"))
+    verdicts = _judged(parsed.groupBy("file_id", "missing_columns").agg(*counts))
+    verdicts = materialize(verdicts, "download-verdicts")
+    sound = parsed.join(broadcast_if_small(verdicts.where(_is_accepted())), "file_id", "left_semi")
+    return broadcast_if_small(verdicts), sound.select("file_id", "records")
 
 
-def _record_texts(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record, with what its file's header says about the columns."""
-    texts = F.regexp_extract_all(F.decode("content", LATIN_1), F.lit(_RECORD), 0)
-    header = F.transform(_cells(F.get("texts", 0)), _unquote)
+def _cut(downloads: DataFrame, content: Column) -> DataFrame:
+    """Add the ``texts`` of the records, and what the header says about the columns."""
+    header = F.coalesce(cells_of(F.get("texts", 0)), F.array())
     missing = F.array_except(_header_names(sorted(REQUIRED_COLUMNS, key=str.upper)), "header")
-    positions = F.transform(_header_names(columns), lambda name: F.array_position("header", name))
-    records = F.posexplode_outer(F.slice("texts", 2, F.size("texts"))).alias("record_no", "text")
+    positions = F.transform(
+        _header_names(DOWNLOAD_COLUMNS), lambda name: F.array_position("header", name).cast("int")
+    )
     return (
-        downloads.withColumn("texts", texts)
+        downloads.withColumn("texts", records_of(F.decode(content, LATIN_1)))
         .withColumn("header", _once_per_row(header))
+        .withColumn("positions", _once_per_row(positions))
         .withColumn("missing_columns", F.array_join(missing, ","))
-        .withColumn("positions", positions.cast("array<int>"))
-        .select("file_id", "file_name", "is_large", "missing_columns", "positions", records)
+        .withColumn("texts", F.slice("texts", 2, F.size("texts")))
     )
 
 
-def _once_per_row(array: Column) -> Column:
-    """Keep Spark from moving an expression into the lambda that uses it for every element."""
-    return F.explode(F.array(array))
+def _parsed(cut: DataFrame) -> DataFrame:
+    """Add the ``records`` as arrays of ``DOWNLOAD_COLUMNS``, with null for one that a file lacks."""
 
+    def values(cells: Column) -> Column:
+        return F.transform("positions", lambda at: F.when(at > 0, cell_value(F.get(cells, at - 1))))
 
-def _header_names(columns: Sequence[str]) -> Column:
-    return F.split(F.lit(",".join(columns).upper()), ",")
+    def has_bad_number(record: Column) -> Column:
+        texts = {name: record[DOWNLOAD_COLUMNS.index(name)] for name in NUMBER_TYPES}
+        numbers = {name: whole_number(texts[name], kind) for name, kind in NUMBER_TYPES.items()}
+        return reduce(or_, ((texts[name] != "") & numbers[name].isNull() for name in NUMBER_TYPES))
 
+    parsed = cut.withColumn("records", F.transform(F.transform("texts", cells_of), values))
+    counted = {"n_records": F.col("records"), "n_bad_records": F.filter("records", has_bad_number)}
+    return parsed.withColumns({name: F.size(some).cast("long") for name, some in counted.items()})
 
-def _cells(text: Column) -> Column:
-    return F.regexp_extract_all(F.concat_ws(",", text, F.lit("")), F.lit(f"({_CELL}),"))
 
+def _judged(counts: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("missing_columns") != "", "missing_columns")
+        .when(F.col("n_bad_records") > 0, "bad_numbers")
+        .otherwise(ACCEPTED)
+    )
+    return counts.withColumn("status", status)
 
-def _unquote(cell: Column) -> Column:
-    inside = F.substring(cell, 2, F.length(cell) - 2)
-    quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
+def _is_accepted() -> Column:
+    return F.col("status") == ACCEPTED
 
-def _is_bad_number(name: str) -> Column:
-    text = F.col(name)
-    return (text != "") & whole_number(text, NUMBER_TYPES[name]).isNull()
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    texts = (f"record[{at}] AS {name}" for at, name in enumerate(DOWNLOAD_COLUMNS))
+    numbers = {name: blank_as_null(name).try_cast(kind) for name, kind in NUMBER_TYPES.items()}
+    records = parsed.selectExpr("file_id", "explode(records) AS record")
+    return records.selectExpr("file_id", *texts).withColumns(numbers)
+
+
+def _once_per_row(array: Column) -> Column:
+    """Keep Spark from moving an expression into the lambda that uses it for every element."""
+    return F.explode(F.array(array))
+
+
+def _header_names(columns: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(columns).upper()), ",")

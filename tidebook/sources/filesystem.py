@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -32,3 +32,16 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that the rows are read from. The list stays in the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that the rows are read from."""
+    return len(rows._jdf.inputFiles())

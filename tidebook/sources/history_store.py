@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators.shares import filter_plan
-from tidebook.sources.keyed_table import KeyedTable
+from tidebook.sources.keyed_table import KeyedTable, record_table
 from tidebook.sources.table import Table
 
-PLAN_BUCKETS = 16
+# So many that two plans hardly ever share one. An empty bucket has no folder.
+PLAN_BUCKETS = 1 << 16
 
 _BUCKET = "plan_bucket"
 
@@ -18,7 +19,7 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     It is partitioned by a hash of the plan rather than by its name. Names with accents, or that
     differ only in case, are then safe on any file system, and mistyped ones add no folders.
     """
-    return KeyedTable(Table(spark, path, partition_by=[_BUCKET]), ["regulation_id"])
+    return record_table(Table(spark, path, partition_by=[_BUCKET]))
 
 
 def with_plan_bucket(history: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def write_history(history: DataFrame, path: str, number: int | None = None) -> N
 
     Rows are written by the tasks that derived them, so the largest plan is no bottleneck.
     """
-    history_table(history.sparkSession, path).table.replace(with_plan_bucket(history), number)
+    history_table(history.sparkSession, path).replace(with_plan_bucket(history), number)
 
 
 def load_history(

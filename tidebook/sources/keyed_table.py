@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.logic import holds, present
 from tidebook.operators.joins import join_null_safe
-from tidebook.sources.table import Table
+from tidebook.sources.table import Commit, Table
 
 # Optional columns of a batch: what orders the versions of a key, and whether a row only marks
 # its version without giving the key any content.
 VERSION = "_version"
 IS_MARKER = "_is_marker"
 
+# The stored column that holds the bucket of a row's key.
+BUCKET = "key_bucket"
+
 _STAMP = "_stamp"
 
 
@@ -24,13 +27,23 @@ class KeyedTable:
     the table. Readers leave out what has been superseded. After ``compact_every`` merges the
     table is rewritten without those rows. Markers are kept, so that a late, older version never
     revives a deleted key.
+
+    ``bucket`` is an SQL expression of the keys. Only the buckets that merges have touched are
+    searched for superseded rows. Rows whose bucket is null are never superseded.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_every: int = 64):
+    def __init__(
+        self, table: Table, keys: Sequence[str], bucket: str = "0", compact_every: int = 64
+    ):
         self.table = table
         self.keys = keys
+        self.bucket = bucket
         self.compact_every = compact_every
 
+    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Start over with these rows, and return them as read back."""
+        return self.table.replace(rows.withColumn(BUCKET, F.expr(self.bucket)), number).drop(BUCKET)
+
     def merge(self, batch: DataFrame, number: int | None = None) -> None:
         """Merge in rows that replace all rows of their key, unless those have a newer version.
 
@@ -39,12 +52,12 @@ class KeyedTable:
         """
         following = self.table.next_number()
         number = following if number is None else number
-        pending = sum(not commit.is_full for commit in self.table.live_commits())
-        if number >= following and pending >= self.compact_every:
+        if number >= following and len(self._pending(None)) >= self.compact_every:
             self.compact()
         version = [VERSION] if VERSION in batch.columns else []
         stamp = F.struct(*version, F.lit(number).cast("bigint").alias("batch"))
-        self.table.append(batch.withColumn(_STAMP, stamp).drop(VERSION), number)
+        stamped = batch.withColumns({_STAMP: stamp, BUCKET: F.expr(self.bucket)})
+        self.table.append(stamped.drop(VERSION), number)
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows. What readers get does not change."""
@@ -54,11 +67,12 @@ class KeyedTable:
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or those that were current after the merge numbered ``through``."""
         rows = self._newest(through)
-        return rows.where(~_is_marker(rows)).drop(_STAMP, IS_MARKER)
+        return rows.where(~_is_marker(rows)).drop(_STAMP, IS_MARKER, BUCKET)
 
     def effect_of(self, number: int) -> DataFrame:
         """The rows that the last merge made current, with ``sign`` 1, or superseded, with -1."""
-        rows, stamp = self.table.read(number), F.col(_STAMP)
+        rows = self.table.read(number).where(self._is_touched_by(self._pending(number)[-1]))
+        stamp = F.col(_STAMP)
         earlier_stamp = F.when(stamp["batch"] < number, stamp)
         turnovers = (
             rows.where(stamp.isNotNull())
@@ -69,21 +83,32 @@ class KeyedTable:
         sign = F.when(stamp == F.col("_newest"), 1).when(stamp.eqNullSafe(F.col("_before")), -1)
         touched = join_null_safe(rows.where(~_is_marker(rows)), turnovers, self.keys)
         signed = touched.withColumn("sign", sign).where(present("sign"))
-        return signed.drop(_STAMP, IS_MARKER, "_newest", "_before")
+        return signed.drop(_STAMP, IS_MARKER, BUCKET, "_newest", "_before")
+
+    def _pending(self, through: int | None) -> list[Commit]:
+        return [commit for commit in self.table.live_commits(through) if not commit.is_full]
+
+    def _is_touched_by(self, *merges: Commit) -> Column:
+        buckets = self.table.scan(*merges).select(BUCKET).dropna().distinct().collect()
+        return F.col(BUCKET).isin([bucket for (bucket,) in buckets])
 
     def _newest(self, through: int | None) -> DataFrame:
         through = self.table.next_number() - 1 if through is None else through
-        rows = self.table.read(through)
-        if self.table.live_commits(through)[-1].is_full:
+        rows, pending = self.table.read(through), self._pending(through)
+        if not pending:
             return rows
-        stamp = F.col(_STAMP)
-        newest = (
-            rows.where(stamp.isNotNull())
-            .groupBy(*self.keys)
-            .agg(F.max(stamp).alias("_newest"))
-        )
-        compared = join_null_safe(rows, newest, self.keys, "left")
-        return compared.where(stamp.eqNullSafe(F.col("_newest"))).drop("_newest")
+        stamp, is_touched = F.col(_STAMP), self._is_touched_by(*pending)
+        contested = rows.where(is_touched)
+        versions = contested.where(stamp.isNotNull()).groupBy(*self.keys)
+        newest = versions.agg(F.max(stamp).alias("_newest"))
+        compared = join_null_safe(contested, newest, self.keys, "left")
+        winners = compared.where(stamp.eqNullSafe(F.col("_newest"))).drop("_newest")
+        return rows.where(F.isnull(BUCKET) | ~is_touched).unionByName(winners)
+
+
+def record_table(table: Table) -> KeyedTable:
+    """A table keyed by record. Ids come roughly in order, so a bucket is a range of a million."""
+    return KeyedTable(table, ["regulation_id"], "shiftright(regulation_id, 20)")
 
 
 def _is_marker(rows: DataFrame) -> Column:

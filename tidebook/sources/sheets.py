@@ -6,28 +6,21 @@ Downloads that differ in layout, or that may be faulty, belong to ``sources.down
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.csv_text import cell_value, cells_of
 from tidebook.functions.encoding import LATIN_1, from_latin_1
 from tidebook.functions.text import whole_number
 from tidebook.schema import NUMBER_TYPES, require_columns
+from tidebook.sources.split_records import read_records
 
-# How the files write a missing value. A blank cell is something else: the empty text.
-MISSING = "NA"
-
-
-def cell_value(cell: Column) -> Column:
-    """What a cell stands for: ``NA`` is null, and a cell that is blank or left out is ``''``."""
-    return F.nullif(F.coalesce(cell, F.lit("")), F.lit(MISSING))
+_DIALECT = {"escape": '"', "encoding": LATIN_1}
 
 
 def read_sheet(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """All columns as untrimmed text, under their header names in lower case.
 
-    ``multiline`` allows line breaks within quotes, at the price of one task per file. Turn it
-    off for a huge file that has none, and Spark reads that file in parallel.
+    ``multiline`` allows line breaks within quotes, at the price of one task per file.
     """
-    cells = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', encoding=LATIN_1, multiLine=multiline
-    )
+    cells = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, **_DIALECT)
     return cells.select(
         [
             cell_value(from_latin_1(cells[at])).alias(name.lower())
@@ -36,10 +29,29 @@ def read_sheet(spark: SparkSession, path: str, multiline: bool = True) -> DataFr
     )
 
 
+def read_large_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_sheet`` with line breaks, but with a task per split of a file and one shuffle."""
+    first = spark.read.csv(path, **_DIALECT).limit(1)
+    (header,) = first.select(F.transform(F.array("*"), from_latin_1)).first()
+    names = [name or "" for name in header]
+    conforms = F.assert_true(F.col("cells") == F.lit(names), "a header does not conform to the first")
+    records = read_records(spark, path).withColumn("cells", cells_of(F.col("text")))
+    return records.where(F.when(F.col("is_header"), conforms.isNotNull()).otherwise(True)).select(
+        [
+            cell_value(F.get("cells", at)).alias(name.lower() or f"_c{at}")
+            for at, name in enumerate(names)
+        ]
+    )
+
+
 def read_regulations(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """An export with its number columns typed. A word in one of them fails the job."""
-    records = require_columns(read_sheet(spark, path, multiline))
-    return records.withColumns({name: _number_or_error(name) for name in NUMBER_TYPES})
+    """An export of any size with its number columns typed. A word in one of them fails the job.
+
+    Turning off ``multiline`` saves a shuffle, but is only right if no cell holds a line break.
+    """
+    sheet = read_large_sheet(spark, path) if multiline else read_sheet(spark, path, multiline=False)
+    numbers = {name: _number_or_error(name) for name in NUMBER_TYPES}
+    return require_columns(sheet).withColumns(numbers)
 
 
 def read_type_lookup(spark: SparkSession, path: str) -> DataFrame:

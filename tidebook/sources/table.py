@@ -7,6 +7,7 @@ the table as it was, running readers are not disturbed, and object stores work a
 
 import json
 import logging
+import math
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,21 +20,31 @@ from tidebook.sources.filesystem import Location
 
 _log = logging.getLogger(__name__)
 
-_FILE_OF_WRITE = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>full|added)-\w+)/[^/]+")
+_FILE_OF_WRITE = re.compile(
+    r"(?P<folder>.*/(?P<number>\d+)-(?:(?P<full>full)|added|since(?P<since>\d+))-\w+)/[^/]+"
+)
 _SCHEMA_FILE = "_schema.json"
 
+# What a full copy has in place of the number of the first write whose rows it holds.
+_EVER = -1
+
 
 class Commit(NamedTuple):
-    """One write: a full copy of the table, or rows added to it."""
+    """One write, which stands for all writes from ``since`` through ``number``."""
 
     number: int
-    is_full: bool
+    since: int
     folder: str
 
     @property
-    def place(self) -> tuple[int, bool]:
-        """Its position among the writes. A full copy follows the addition of the same number."""
-        return self.number, self.is_full
+    def is_full(self) -> bool:
+        """Whether it is a copy of the whole table."""
+        return self.since == _EVER
+
+    @property
+    def place(self) -> tuple[int, int]:
+        """Its position among the writes. Of equal numbers, the one that holds more is later."""
+        return self.number, -self.since
 
 
 class Table:
@@ -50,32 +61,40 @@ class Table:
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
-        return self._write(rows, number, is_full=True)
+        return self._write(rows, self._or_next(number), _EVER)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add the rows to the table, and return them as read back."""
-        return self._write(rows, number, is_full=False)
+        number = self._or_next(number)
+        return self._write(rows, number, number)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the write numbered ``through``."""
         live = self.live_commits(through)
         if not live:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        first, *later = (commit.folder for commit in live)
-        rows = self._scan([first])
-        return rows.unionByName(self._scan(later), allowMissingColumns=True) if later else rows
+        first, *later = live
+        rows = self.scan(first)
+        return rows.unionByName(self.scan(*later), allowMissingColumns=True) if later else rows
+
+    def scan(self, *commits: Commit) -> DataFrame:
+        """The rows of some writes, read with the last one's schema, even if it has no rows."""
+        schema = json.loads(Location(self.spark, f"{commits[-1].folder}/{_SCHEMA_FILE}").read_text())
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*(commit.folder for commit in commits))
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first. Of two with equal number and kind, one counts."""
         return list({commit.place: commit for commit in self._writes_with("_SUCCESS")}.values())
 
     def live_commits(self, through: int | None = None) -> list[Commit]:
-        """The writes that make up the table: its newest full copy and all that follow."""
-        commits = [
-            commit for commit in self.commits() if through is None or commit.number <= through
-        ]
-        start = max((at for at, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
+        """The writes that make up the table, oldest first: those that no later one stands for."""
+        live, below = [], math.inf if through is None else through + 1
+        for commit in reversed(self.commits()):
+            if commit.number < below:
+                live.append(commit)
+                below = commit.since
+        return live[::-1]
 
     def superseded_folders(self) -> list[str]:
         """Older copies and the remains of stopped writes, for a retention job to remove."""
@@ -87,30 +106,49 @@ class Table:
         """The number after that of the last finished write; 0 for a new table."""
         return max((commit.number + 1 for commit in self.commits()), default=0)
 
+    def _or_next(self, number: int | None) -> int:
+        return self.next_number() if number is None else number
+
     def _writes_with(self, file_name: str) -> list[Commit]:
         paths = Location(self.spark, f"{self.path}/*/{file_name}").matches()
-        return sorted(
-            Commit(int(match["number"]), match["kind"] == "full", match["folder"])
-            for match in map(_FILE_OF_WRITE.fullmatch, paths)
-            if match
-        )
-
-    def _write(self, rows: DataFrame, number: int | None, is_full: bool) -> DataFrame:
-        number = self.next_number() if number is None else number
+        writes = []
+        for match in filter(None, map(_FILE_OF_WRITE.fullmatch, paths)):
+            since = _EVER if match["full"] else int(match["since"] or match["number"])
+            writes.append(Commit(int(match["number"]), since, match["folder"]))
+        return sorted(writes, key=lambda commit: (commit.place, commit.folder))
+
+    def _write(self, rows: DataFrame, number: int, since: int) -> DataFrame:
+        kind = {_EVER: "full", number: "added"}.get(since, f"since{since}")
+        new = Commit(number, since, f"{self.path}/{number:08d}-{kind}-{uuid4().hex[:12]}")
         for commit in self.commits():
-            if commit.place == (number, is_full):
+            if commit.place == new.place:
                 _log.info("%s is complete already", commit.folder)
-                return self._scan([commit.folder])
-            if commit.place > (number, is_full):
+                return self.scan(commit)
+            if commit.place > new.place:
                 raise ValueError(f"write {number} would be hidden by {commit.folder}")
-        folder = f"{self.path}/{number:08d}-{'full' if is_full else 'added'}-{uuid4().hex[:12]}"
-        Location(self.spark, f"{folder}/{_SCHEMA_FILE}").write_text(rows.schema.json())
+        Location(self.spark, f"{new.folder}/{_SCHEMA_FILE}").write_text(rows.schema.json())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, "append", list(self.partition_by) if is_full else None)
-        _log.info("wrote %s", folder)
-        return self._scan([folder])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """Read with the recorded schema, which also serves a copy that has no rows."""
-        schema = json.loads(Location(self.spark, f"{folders[-1]}/{_SCHEMA_FILE}").read_text())
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+        writer.parquet(new.folder, "append", list(self.partition_by) if new.is_full else None)
+        _log.info("wrote %s", new.folder)
+        return self.scan(new)
+
+
+class Log(Table):
+    """A table that is added to for ever, yet stays quick to open.
+
+    Every 16th addition folds the last 16 into one, every 256th the last 256, and so on. After a
+    million additions a reader opens at most 75 folders, and a row was rewritten at most four times.
+    """
+
+    fold_every = 16
+
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Add the rows to the table, and return them as read back."""
+        number = self._or_next(number)
+        added, span = super().append(rows, number), 1
+        while number and number % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        parts = [commit for commit in self.live_commits(number) if commit.since > number - span]
+        if len(parts) > 1:
+            self._write(self.scan(*parts), number, parts[0].since)
+        return added

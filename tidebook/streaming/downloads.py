@@ -1,13 +1,16 @@
 """Loading downloads as they arrive."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators.compose import compute_once
-from tidebook.operators.sizing import spread_if_small
-from tidebook.plans.ingest import ingest_downloads
-from tidebook.sources.table import Table
+from tidebook.operators.sizing import broadcast_if_small, spread_if_small
+from tidebook.sources.downloads import empty_downloads, screen_downloads
+from tidebook.sources.table import Log, Table
 from tidebook.streaming.runner import StreamJob
+from tidebook.streaming.sources import stream_csv_folder
 
 
 def ingest_job(downloads: DataFrame, output: str) -> StreamJob:
@@ -17,18 +20,27 @@ def ingest_job(downloads: DataFrame, output: str) -> StreamJob:
     content is shuffled to find copies, and a file that is sent a million times is no hot key.
     """
     spark = downloads.sparkSession
-    digests = Table(spark, f"{output}/digests")
+    digests = Log(spark, f"{output}/digests")
 
     def write(batch: DataFrame, number: int) -> None:
-        def append(name: str, rows: DataFrame) -> DataFrame:
-            return Table(spark, f"{output}/{name}").append(rows, number)
-
-        new_files = digests.append(_new_contents(batch, digests), number)
-        ingest_downloads(spread_if_small(batch).join(new_files, "file_id", "left_semi"), append)
+        new_ids = digests.append(_new_contents(batch, digests), number).select("file_id")
+        new_files = spread_if_small(batch).join(broadcast_if_small(new_ids), "file_id", "left_semi")
+        for name, rows in screen_downloads(new_files)._asdict().items():
+            Log(spark, f"{output}/{name}").append(rows, number)
 
     return StreamJob(downloads, write, digests)
 
 
+def folder_ingest_job(spark: SparkSession, folder: str, output: str) -> StreamJob:
+    """``ingest_job`` on the CSV files arriving in a folder, those without bytes included."""
+    job = ingest_job(stream_csv_folder(spark, folder), output)
+
+    def write(batch: DataFrame, number: int) -> None:
+        job.write(batch.union(empty_downloads(batch.sparkSession, folder)), number)
+
+    return replace(job, write=write)
+
+
 def _new_contents(batch: DataFrame, digests: Table) -> DataFrame:
     """The ``digest`` and first ``file_id`` of each content that no earlier batch had.
 

@@ -7,7 +7,7 @@ from tidebook.changes.feed import first_deliveries, is_delete
 from tidebook.functions.dates import seconds_between
 from tidebook.operators.lookups import LOOKUP_ENTRY, LOOKUP_KEYS, keep_unlisted, lookup_keys
 from tidebook.sources.keyed_table import KeyedTable
-from tidebook.sources.table import Table
+from tidebook.sources.table import Log, Table
 from tidebook.streaming.runner import StreamJob
 
 LATE_AFTER_SECONDS = 3600
@@ -28,7 +28,7 @@ def activity_job(changes: DataFrame, output: str) -> StreamJob:
     of time, which lets the scan skip the files of all other days.
     """
     spark = changes.sparkSession
-    log, delay = Table(spark, f"{output}/log"), F.col("delay")
+    log, delay = Log(spark, f"{output}/log"), F.col("delay")
 
     def write(batch: DataFrame, number: int) -> None:
         touched = log.append(batch, number).select("change_day").distinct()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidebook.changes.feed import first_deliveries, is_delete, latest_change
 from tidebook.plans.history import build_history
 from tidebook.schema import RECORD_COLUMNS
-from tidebook.sources.keyed_table import KeyedTable
-from tidebook.sources.table import Table
+from tidebook.sources.keyed_table import KeyedTable, record_table
+from tidebook.sources.table import Log, Table
 from tidebook.streaming.runner import StreamJob
 
 _WHICH_CHANGE = ("change_id", "changed_at")
@@ -17,7 +17,7 @@ def history_log_job(
     changes: DataFrame, types: DataFrame, zones: DataFrame, output: str
 ) -> StreamJob:
     """Append the history rows of every inserted or updated record to the log at ``output``."""
-    log = Table(changes.sparkSession, output)
+    log = Log(changes.sparkSession, output)
 
     def write(batch: DataFrame, number: int) -> None:
         log.append(build_history(batch, types, zones), number)
@@ -28,7 +28,7 @@ def history_log_job(
 
 def current_records_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``current_records_job`` keeps."""
-    return KeyedTable(Table(spark, output), ["regulation_id"])
+    return record_table(Table(spark, output))
 
 
 def current_records_job(changes: DataFrame, output: str) -> StreamJob:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators.sizing import task_count
+from tidebook.sources.filesystem import input_file_count
 from tidebook.sources.inputs import read_table, table_path
 from tidebook.sources.scratch import scratch_folder
 from tidebook.streaming.runner import StreamJob
@@ -28,11 +29,11 @@ def replay(
     An archive of enough files is streamed where it lies; a smaller one is first cut into pieces.
     """
     archive, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(archive.inputFiles()) < max(batches, 2):
+    if input_file_count(archive) < max(batches, 2):
         folder = scratch_folder(spark, "replay")
         piece = math.ceil(archive.count() / batches)
         archive.write.option("maxRecordsPerFile", piece).parquet(folder, "append")
         archive = spark.read.schema(archive.schema).parquet(folder)
-    files_per_batch = min(len(archive.inputFiles()) // batches or 1, FILES_PER_BATCH)
+    files_per_batch = min(input_file_count(archive) // batches or 1, FILES_PER_BATCH)
     stream = stream_table(spark, folder, name, files_per_batch)
     job_for(stream).catch_up(task_count(archive, _BYTES_PER_STATE_PARTITION))

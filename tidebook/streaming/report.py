@@ -18,10 +18,11 @@ def category_report_job(changes: DataFrame, export: DataFrame, output: str) -> S
     The table ``records`` holds the few columns that decide where a record counts. The report is
     not counted again after a batch. The rows that the batch superseded are taken out of their
     groups and its own are put in, so a change that comes too late to matter alters nothing.
+    Only the ranges of ids that the batch touches are read for that.
     """
     records = export_table(export.sparkSession, f"{output}/records")
     report = Table(export.sparkSession, f"{output}/report")
-    initial = records.table.replace(export.select(*COUNTED_COLUMNS), 0)
+    initial = records.replace(export.select(*COUNTED_COLUMNS), 0)
     report.replace(share_of_total(count_regulations(counted_rows(initial))), 0)
 
     def write(batch: DataFrame, number: int) -> None:

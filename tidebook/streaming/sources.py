@@ -21,7 +21,7 @@ def stream_table(
 def stream_csv_folder(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The CSV files arriving in a folder, as a stream of downloads. Empty ones go unnoticed."""
+    """The CSV files arriving in a folder, as a stream of downloads. Empty ones give no row."""
     reader = _reader(spark, _BINARY_FILES, files_per_batch)
     return as_downloads(reader.load(folder, format="binaryFile", **CSV_FOLDER_OPTIONS))
 
