@@ -3,12 +3,15 @@
 Those that store a table take its location as ``output``, and otherwise use scratch space.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.changes import as_known, merge, versions, zone_fixes
+from tidebook.changes import as_known, merge, restatements, versions, zone_fixes
 from tidebook.changes.feed import arrival_batches
 from tidebook.plans.history import run_build
-from tidebook.sources.history_store import load_history
+from tidebook.schema import EXPORT_DAY
+from tidebook.sources.history_store import history_table, load_history
 from tidebook.sources.inputs import read_export, read_export_in_parallel, read_lookups, read_table
 from tidebook.sources.scratch import scratch_folder
 from tidebook.sources.table import Table
@@ -24,7 +27,9 @@ def regulations_upsert(
     merge.store_export(read_export_in_parallel(spark, data_dir), output)
     for batch in arrival_batches(_changes(spark, data_dir), batches):
         merge.merge_into_export(batch, output)
-    return merge.export_table(spark, output).read()
+    stored = merge.export_table(spark, output)
+    stored.compact()
+    return stored.read()
 
 
 def history_refresh(
@@ -36,6 +41,7 @@ def history_refresh(
     types, zones = read_lookups(spark, data_dir)
     for batch in arrival_batches(_changes(spark, data_dir), batches):
         merge.merge_into_history(batch, types, zones, output)
+    history_table(spark, output).compact()
     return load_history(spark, output)
 
 
@@ -57,6 +63,12 @@ def report_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_known.counts_as_known(read_export(spark, data_dir), _changes(spark, data_dir))
 
 
+def restated_periods(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
+    """The past days on which the edits altered the governing value, with the old and the new."""
+    records, changes = read_export_in_parallel(spark, data_dir), _changes(spark, data_dir)
+    return restatements.restated_periods(records, changes, *read_lookups(spark, data_dir), day)
+
+
 def zone_fixes_apply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the export with the zones that the analysts' tickets give."""
     fixes = read_table(spark, data_dir, "zone_fixes")

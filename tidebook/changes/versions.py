@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.changes.feed import CHANGE_ORDER, is_delete, latest_changes
-from tidebook.functions.dates import epoch_seconds
+from tidebook.changes.feed import CHANGE_ORDER, first_deliveries, is_delete, latest_changes
 from tidebook.functions.logic import names_where, present
 from tidebook.operators.cleaning import blanks_to_null
-from tidebook.operators.compose import compute_once
 from tidebook.operators.joins import join_lookup
-from tidebook.schema import CONTENT_COLUMNS, RECORD_COLUMNS, VARIED_COLUMNS
-
-_SLICE_SECONDS = 10 * 60
+from tidebook.operators.sizing import shuffle_partitions
+from tidebook.schema import CONTENT_COLUMNS, RECORD_COLUMNS
+from tidebook.sources.scratch import materialize
 
 
 def diff_export(records: DataFrame, changes: DataFrame) -> DataFrame:
     """The records that were ``added``, ``removed`` or ``changed`` since the export, and where."""
     latest = blanks_to_null(latest_changes(changes))
     newer = latest.select("regulation_id", F.struct(*CONTENT_COLUMNS).alias("newer"))
-    paired = join_lookup(blanks_to_null(records), newer, "regulation_id", VARIED_COLUMNS, "inner")
+    paired = join_lookup(blanks_to_null(records), newer, "regulation_id", how="inner")
     differs = {name: F.expr(f"any(NOT `{name}` <=> newer.`{name}`)") for name in CONTENT_COLUMNS}
     exported = paired.groupBy("regulation_id").agg(
         F.array_join(names_where(differs), ",").alias("differing")
@@ -41,46 +39,58 @@ def diff_export(records: DataFrame, changes: DataFrame) -> DataFrame:
 def record_versions(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every record, from 0 for the exported one, with the time it was held."""
     first_changes = changes.groupBy("regulation_id").agg(F.min("changed_at").alias("held_until"))
-    exported = join_lookup(records, first_changes, "regulation_id", VARIED_COLUMNS).select(
+    exported = join_lookup(records, first_changes, "regulation_id").select(
         *RECORD_COLUMNS, F.lit(0).alias("version_no"), "held_until"
     )
-    edited = _edited_versions(compute_once(changes.distinct()))
+    edited = first_deliveries(changes).join(_version_periods(changes), "change_id").select(
+        *RECORD_COLUMNS,
+        "version_no",
+        "change_id",
+        F.col("changed_at").alias("held_from"),
+        "held_until",
+    )
     return edited.unionByName(exported, allowMissingColumns=True)
 
 
-def _edited_versions(changes: DataFrame) -> DataFrame:
-    """Number and close the versions without sorting all changes of a record in one task.
+def slice_changes(changes: DataFrame) -> DataFrame:
+    """What orders each change, in even ``slice``s of that order, one for each task.
 
-    Changes are ordered within slices of ten minutes. A window over the summaries of those slices
-    then supplies what precedes and follows each.
+    However many changes a record has, and even if they share an instant, they spread over slices.
     """
-    keys = ["regulation_id", "slice"]
-    sliced = changes.withColumn(
-        "slice", F.floor(epoch_seconds(F.col("changed_at")) / _SLICE_SECONDS)
-    )
-    makes_version = ~is_delete()
+    order, tasks = ("regulation_id", *CHANGE_ORDER), shuffle_partitions(changes)
+    moments = changes.select(*order, (~is_delete()).alias("makes_version")).distinct()
+    ranged = moments.repartitionByRange(tasks, *order).withColumn("slice", F.spark_partition_id())
+    return materialize(ranged, "change-slices").repartitionById(tasks, "slice")
 
+
+def _version_periods(changes: DataFrame) -> DataFrame:
+    """The ``version_no`` and ``held_until`` of each ``change_id`` that makes a version.
+
+    Changes are ordered within their slices. At most two records per slice are divided, and for
+    those the summaries of their parts supply what precedes and follows.
+    """
+    keys, sliced = ["regulation_id", "slice"], slice_changes(changes)
     across = Window.partitionBy("regulation_id").orderBy("slice")
     summaries = sliced.groupBy(keys).agg(
-        F.count_if(makes_version).alias("n_versions"), F.min("changed_at").alias("first_change")
+        F.count_if("makes_version").alias("n_versions"), F.min("changed_at").alias("first_change")
     )
     surroundings = summaries.select(
-        *keys,
+        F.struct(*keys).alias("part"),
         (F.sum("n_versions").over(across) - F.col("n_versions")).alias("n_earlier"),
         F.lead("first_change").over(across).alias("next_change"),
     )
+    divided = materialize(surroundings.where("n_earlier > 0 OR next_change IS NOT NULL"), "divided")
 
     within = Window.partitionBy(*keys).orderBy(*CHANGE_ORDER)
     ordered = sliced.withColumns(
         {
-            "place": F.count_if(makes_version).over(within),
+            "part": F.struct(*keys),
+            "place": F.count_if("makes_version").over(within),
             "next_in_slice": F.lead("changed_at").over(within),
         }
     )
-    return ordered.where(makes_version).join(surroundings, keys).select(
-        *RECORD_COLUMNS,
-        (F.col("n_earlier") + F.col("place")).cast("int").alias("version_no"),
+    return join_lookup(ordered.where("makes_version"), divided, "part", ["change_id"]).selectExpr(
         "change_id",
-        F.col("changed_at").alias("held_from"),
-        F.coalesce("next_in_slice", "next_change").alias("held_until"),
+        "int(zeroifnull(n_earlier) + place) AS version_no",
+        "coalesce(next_in_slice, next_change) AS held_until",
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.logic import holds, present
 from tidebook.operators.joins import join_lookup, join_null_safe
-from tidebook.schema import VARIED_COLUMNS
 
 
 def winning_fixes(fixes: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def winning_fixes(fixes: DataFrame) -> DataFrame:
 
 def apply_zone_fixes(records: DataFrame, fixes: DataFrame) -> DataFrame:
     """The records with their tickets' zones, the ``exported_zone`` and the ticket's ``fix_id``."""
-    ticketed = join_lookup(records, winning_fixes(fixes), "regulation_id", VARIED_COLUMNS)
+    ticketed = join_lookup(records, winning_fixes(fixes), "regulation_id")
     corrections = {
         "zone": F.coalesce("fix.zone", "zone"),
         "exported_zone": F.col("zone"),
@@ -30,7 +29,7 @@ def apply_zone_fixes(records: DataFrame, fixes: DataFrame) -> DataFrame:
 def zone_fix_status(records: DataFrame, fixes: DataFrame) -> DataFrame:
     """Per ticket, whether the export shows its zone yet, or why the question does not arise."""
     ticketed_ids = fixes.select("regulation_id").distinct()
-    ticketed = join_lookup(records, ticketed_ids, "regulation_id", VARIED_COLUMNS, "left_semi")
+    ticketed = join_lookup(records, ticketed_ids, "regulation_id", how="left_semi")
     zone = F.coalesce("zone", F.lit(""))
     exported = ticketed.groupBy("regulation_id").agg(
         F.count("*").alias("n_rows"),

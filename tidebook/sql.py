@@ -5,6 +5,8 @@ fast one, and the tests compare the Spark jobs with them.
 
 A statement names those it builds on in a line such as ``-- uses: history_build, weekdays``. An
 entry like ``regulations_upsert AS regulations`` stands in for that table in all later entries.
+Statements listed after ``-- uses whole:`` bring their own definitions, and so keep their stand-ins
+to themselves.
 """
 
 import re
@@ -12,6 +14,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES_WHOLE = re.compile(r"^-- uses whole: (.+)$", re.MULTILINE)
 
 
 def load_sql(name: str) -> str:
@@ -38,4 +41,6 @@ def _gather(entry: str, statements: dict[str, str]) -> None:
     for line in _USES.findall(text):
         for used in line.split(", "):
             _gather(used, statements)
+    for line in _USES_WHOLE.findall(text):
+        statements.update({used: load_sql(used) for used in line.split(", ")})
     statements.setdefault(alias or name, text)
