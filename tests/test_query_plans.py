@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import NO_BROADCAST, ZONES, frame
+from tests.rows import NO_BROADCAST, ZONES, change, frame, record, tuples
 from tidebook.catalog import QUERIES
+from tidebook.changes.merge import export_table, merge_into_export, store_export
+from tidebook.changes.versions import slice_changes
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.lookups import join_zone_names
 from tidebook.operators.sizing import spread_if_small
@@ -56,6 +59,42 @@ def test_one_plan_is_reported_from_four_columns_of_its_partition(
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 4
 
 
+def test_every_plan_has_a_partition_of_its_own(spark, sample_dir):
+    buckets = tuples(QUERIES["history_partitions"](spark, sample_dir), "plan_bucket")
+    assert len(set(buckets)) == len(buckets) >= 16
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("filter_plan", "EqualTo(fmp,LEDGE FISH"),
+        ("closure_periods", "In(management_type, [CLOSURE,REOPENING])"),
+        ("closed_days_by_year", "In(management_type, [CLOSURE,REOPENING])"),
+    ],
+)
+def test_selections_reach_the_scan(spark, larger_sample_dir, explain, name, pushed):
+    assert pushed in explain(QUERIES[name](spark, larger_sample_dir))
+
+
+@pytest.mark.parametrize("name", ["regulations_upsert", "history_refresh"])
+def test_a_finished_table_is_read_without_a_shuffle(spark, configure, awkward_dir, explain, name):
+    rows = QUERIES[name](spark, awkward_dir, batches=1)
+    configure(NO_BROADCAST)
+    assert not re.search("Exchange|Join", explain(rows))
+
+
+def test_a_small_merge_is_compared_with_its_own_range_of_ids_alone(spark, tmp_path, explain):
+    ids = (None, 1, 5 << 20, 9 << 20)
+    store_export(frame(spark, [record(regulation_id=each) for each in ids]), tmp_path)
+    edit = change(1, "UPDATE", 1, regulation_id=5 << 20, value="new")
+    merge_into_export(frame(spark, [edit], "regulation_changes"), tmp_path)
+    stored = export_table(spark, tmp_path)
+    assert tuples(stored.read(), "regulation_id", "value") == [*zip(ids, ["5", "5", "new", "5"])]
+    for joined in (explain(stored.effect_of(1)), explain(stored.read()).partition("Join")[2]):
+        scans = [line for line in joined.splitlines() if "-full-" in line]
+        assert scans and all(re.search(r"PartitionFilters: [^]]*key_bucket#\w+ = 5", s) for s in scans)
+
+
 def test_a_timeline_parses_each_date_once_and_reads_no_notes(spark, sample_dir, explain):
     plan = explain(timelines.rule_timeline(spark, sample_dir))
     assert plan.count("RLIKE(effective_date") == 1
@@ -74,6 +113,31 @@ def test_a_hot_zone_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, c
     assert max(row[1] for row in tasks) < 30_000 / 4
 
 
+def assert_even(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and sum(sizes) == 30_000 and max(sizes) < 2 * median(sizes)
+
+
+def test_records_without_an_id_in_a_hot_zone_are_spread_too(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    records = spark.range(30_000).selectExpr(
+        "if(id < 10000, NULL, id) AS regulation_id",
+        "if(id < 10000, 'NORTH BANK', string(id)) AS zone",
+        "concat('85 FR ', id % 500) AS fr_citation",
+    )
+    assert_even(join_zone_names(records, frame(spark, ZONES, "zone_names")))
+
+
+def test_changes_to_one_record_at_one_instant_are_ordered_by_many_tasks(spark):
+    changes = spark.range(30_000).selectExpr(
+        "id AS change_id",
+        "if(id < 10000, 0, id) AS regulation_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS changed_at",
+        "'UPDATE' AS op",
+    )
+    assert_even(slice_changes(changes))
+
+
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark, configure, explain):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

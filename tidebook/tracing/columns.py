@@ -29,9 +29,8 @@ def correct_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blanks_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that are often blank, with null in place of the blanks."""
-    records = cleaning.clean_records(read_export(spark, data_dir))
-    return records.select("regulation_id", "management_status", "value", "zone", "notes")
+    """The raw records with null in place of every blank."""
+    return cleaning.blanks_to_null(read_export(spark, data_dir))
 
 
 def split_citation(spark: SparkSession, data_dir: str) -> DataFrame:

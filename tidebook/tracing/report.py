@@ -14,7 +14,8 @@ def count_regulations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_plan(spark: SparkSession, data_dir: str, plan: str | None = FEATURED_PLAN) -> DataFrame:
     """The counts of one plan."""
-    return shares.filter_plan(count_regulations(spark, data_dir), plan)
+    records = shares.filter_plan(read_export(spark, data_dir), plan)
+    return shares.count_regulations(shares.counted_rows(records))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,2 @@
--- uses: record_cleaning
-SELECT regulation_id, management_status, value, zone, notes
-FROM record_cleaning
+-- uses: export_without_blanks
+SELECT * FROM export_without_blanks
