@@ -84,7 +84,8 @@ def test_any_ids_are_decoded(spark, library, vocabulary):
     chance = random.Random(2)
     lists = [chance.choices(range(300), k=6) for _ in range(300)] + [[50256, 11], []]
     table = pa.table({"token_ids": [*lists, None, [None, 64, -1, 10**6]]})
-    decoded = [row.decoded for row in decode_ids(spark.createDataFrame(table), vocabulary).collect()]
+    rows = decode_ids(spark.createDataFrame(table), vocabulary)
+    decoded = [row.decoded for row in rows.collect()]
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
 
 

@@ -46,7 +46,8 @@ def test_unseen_texts_also_of_a_rare_language(spark, model):
 
 def test_the_whole_text_counts_and_a_medley_is_rejected(spark, model):
     late = prose(1, 2000, "bb") + prose(2, 9000, "aa")
-    medley = "".join(prose(3, 400, lang).encode()[:2000].decode(errors="ignore") for lang in SYLLABLES)
+    thirds = (prose(3, 400, lang).encode()[:2000] for lang in SYLLABLES)
+    medley = b"".join(thirds).decode(errors="ignore")
     rows = documents(spark, [(1, late, "bb"), (2, medley), (3, "1234")])
     first = identify_languages(rows, model).first()
     share = len(prose(2, 9000, "aa")) / len(late.encode())

@@ -34,7 +34,7 @@ def counted_by_window(rows, length):
 
 
 def assert_exact(found, rows, length):
-    got = [(row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in found]
+    got = [(row.doc_id, tuple(row.removed_spans), bytes(row.kept_bytes)) for row in found]
     assert Counter(got) == Counter(counted_by_window(rows, length))
 
 
@@ -61,7 +61,8 @@ def test_equal_windows_have_one_anchor_and_it_is_seen_twice(text, choices):
             anchors.setdefault(text[at : at + 12], []).append(anchor)
     assert starts == list(range(len(text) - 11))
     uses = Counter(anchor for anchor, _, _ in stretches)
-    assert all(len(set(own)) == 1 and (len(own) == 1 or uses[own[0]] > 1) for own in anchors.values())
+    for first, *others in anchors.values():
+        assert all(other == first and uses[first] > 1 for other in others)
 
 
 def test_odd_rows_and_the_limits_of_a_repeat(spark):

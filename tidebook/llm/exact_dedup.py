@@ -126,9 +126,8 @@ def _reassigned_identifiers(chunks: DataFrame, digest: Callable[[Column], Column
 
 def _corrected(recipes: DataFrame, occurrences: DataFrame, reassigned: DataFrame) -> DataFrame:
     affected = join_lookup(occurrences, reassigned, "chunk", ["key", "position"], "inner")
-    corrections = affected.groupBy("key").agg(
-        F.map_from_entries(F.collect_set(F.struct("position", F.hex("identifier")))).alias("changes")
-    )
-    recipe = F.transform("recipe", lambda given, at: F.coalesce(F.unhex(F.col("changes")[at]), given))
+    changes = F.map_from_entries(F.collect_set(F.struct("position", F.hex("identifier"))))
+    corrections = affected.groupBy("key").agg(changes.alias("changes"))
+    recipe = F.expr("transform(recipe, (given, at) -> coalesce(unhex(changes[at]), given))")
     corrected = recipes.join(corrections, "key", "left").withColumn("recipe", recipe)
     return materialize(corrected.drop("changes"), "recipes")

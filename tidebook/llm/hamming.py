@@ -24,6 +24,9 @@ MAX_DISTANCE = 3
 _BLOCKS = MAX_DISTANCE + 1
 _BLOCK_BITS = 64 // _BLOCKS
 
+# Fewer fingerprints may differ in so few bits that dividing them would never end.
+_SMALLEST_BUCKET = 64
+
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Edges ``(node, other)`` with the same components as all links between distinct fingerprints.
@@ -33,6 +36,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_size: int)
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
+    bucket_size = max(bucket_size, _SMALLEST_BUCKET)
     entries = fingerprints.mapInArrow(_bucket_entries, "bucket long, fingerprint long")
     settled = []
     for attempt in count():

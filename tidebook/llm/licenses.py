@@ -21,7 +21,7 @@ from tidebook.llm.rows import pack, unpack
 _SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 
 # A line that names a year and a holder differs in every copy. A reservation of rights stays.
-_COPYRIGHT_LINE = r"(?m)^[^\w\n]*(?:copyright|©|\(c\))[ ©(c)]*+\d{4}.*?(?=all rights reserved|$)"
+_COPYRIGHT_LINE = r"(?m)^[^\w\n]{0,40}(copyright|©|\(c\))[ ©(c)]*+\d{4}.*?(?=all rights|$)"
 
 _WORD = r"[\p{L}\p{N}]+"
 _BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
@@ -133,8 +133,10 @@ def _bigrams(words: Column) -> Column:
 def _passages(text: Column) -> Column:
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, at: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(_MAX_PARAGRAPHS)))
-            return F.transform(lengths, lambda n: F.concat_ws("\n\n", F.slice(paragraphs, at + 1, n)))
+            return F.transform(
+                F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(_MAX_PARAGRAPHS))),
+                lambda length: F.concat_ws("\n\n", F.slice(paragraphs, at + 1, length)),
+            )
 
         return F.flatten(F.transform(paragraphs, starting_at))
 

@@ -104,7 +104,8 @@ def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Each source's ``target``, and the ``expected`` copies of each of its documents.
 
     Sources fill up in order of their room per weight. Supposing that all before a given one are
-    full gives a number of words per weight, and the true one is the highest of these.
+    full gives a number of words per weight, and the true one is the highest of these. These are
+    the only windows without a partition, and they see one row per source.
     """
     weighted = sources.select(
         "*",

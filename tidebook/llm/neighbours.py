@@ -56,7 +56,8 @@ def build_index(
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = rows.where(F.size("vector") == dimensions)
-    sample = np.unique(_matrix(_sample(rows, total, sample_rows, seed)["vector"], dimensions), axis=0)
+    drawn = bounded_sample(rows, sample_rows, uniform(F.lit(seed), "id", "vector"), F.lit(total))
+    sample = np.unique(_matrix(drawn.toArrow()["vector"], dimensions), axis=0)
     partitions = max(1, min(max_partitions, isqrt(total), len(sample) // 8))
     sample = sample if len(sample) else np.zeros((1, dimensions))
     router = Router(sample, partitions.bit_length() - 1, seed)
@@ -126,10 +127,6 @@ def _distinct_queries(
     return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, total: int, limit: int, seed: int) -> pa.Table:
-    return bounded_sample(rows, limit, uniform(F.lit(seed), "id", "vector"), F.lit(total)).toArrow()
-
-
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(-1, dimensions)
 

@@ -41,7 +41,8 @@ def training_mixture() -> Mixture:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of the text that arrived there."""
     text = utf8(F.col("text"))
-    return shard_rows(_read(spark, data_dir, "documents", "doc_id", "text"), SHARDS).select(
+    documents = _read(spark, data_dir, "documents", "doc_id", "text")
+    return shard_rows(documents, SHARDS, ["doc_id"]).select(
         "doc_id",
         (F.length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -61,7 +62,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _read(spark, data_dir, "pages", "page_id", "url")
     labels = _read(spark, data_dir, "labels", "doc_id", "quality", "toxic")
     number = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)[^/0-9]*/?$", 1).try_cast("long")
-    labelled = join_lookup(pages.withColumn("doc_id", number), labels, "doc_id", ["page_id"], "inner")
+    numbered = pages.withColumn("doc_id", number)
+    labelled = join_lookup(numbered, labels, "doc_id", ["page_id"], "inner")
     reputation = fit_reputation(labelled.withColumn("bad", F.expr("quality = 0 OR toxic = 1")))
     return judge_urls(pages, reputation, URL_RULES).drop("url")
 

@@ -189,9 +189,9 @@ def _search_crowds(stretches: DataFrame, window: int, choices: int, limit: float
 def _merge(found: DataFrame) -> DataFrame:
     """Move the spans of the stretches to their places in the text, and unite those that touch."""
     placed = found.select("key", F.col("start").alias("origin"), F.inline("spans"))
+    spans = F.expr("collect_set(struct(origin + start AS start, origin + end AS end))")
     edges = placed.groupBy("key").agg(
-        F.expr("sort_array(collect_list(origin + start))").alias("starts"),
-        F.expr("sort_array(collect_list(origin + end))").alias("ends"),
+        F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
     )
     starts, ends = F.col("starts"), F.col("ends")
     united = F.zip_with(

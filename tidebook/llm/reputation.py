@@ -165,7 +165,7 @@ def _strength(evidence: DataFrame, parent: Iterable[str]) -> float:
 
 
 def _posterior(strength: float) -> dict[str, Column]:
-    """One step down: the parent's belief without this child's part, weakened, plus its own pages."""
+    """The parent's belief without this child's part, weakened, plus the child's own pages."""
     own = {"alpha": F.col("bad"), "beta": F.col("pages") - F.col("bad")}
     others = {
         name: F.greatest(F.col(name) - _weight(strength) * pages, F.lit(1e-6))

@@ -22,17 +22,17 @@ _HALVINGS_PER_TASK = 4
 def shard_rows(
     rows: DataFrame,
     shards: int,
-    key_columns: Sequence[str] = ("doc_id",),
+    key_columns: Sequence[str] = (),
     seed: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:
     """The rows with a ``shard`` and a gapless ``slot`` from 0. Shard sizes differ by one at most.
 
-    A row's first partition follows from its key and not from the files it came in. So equal rows,
-    ``seed`` and ``partitions`` (by default the session's) give the same result on any cluster and
-    after any loss of executors. Rows whose keys are null or repeated start out side by side and
-    each get a slot of their own; if there are many, name more key columns. No other column is
-    interpreted, and no rows give no rows.
+    A row's first partition follows from its content and not from the files it came in. So equal
+    rows, ``seed`` and ``partitions`` (by default the session's) give the same result on any cluster
+    and after any loss of executors. If ``key_columns`` tell the rows apart, only they are read to
+    count the partitions. Nulls are values like any other. Repeated rows start out side by side and
+    each get a slot of their own, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -40,7 +40,8 @@ def shard_rows(
     slices_per_shard = -(-partitions // shards)
     slices = shards * slices_per_shard
 
-    draw = F.xxhash64(F.lit(seed), *map(named, key_columns))
+    key = [named(name) for name in key_columns] or [content_hash(rows)]
+    draw = F.xxhash64(F.lit(seed), *key)
     partition = F.pmod(F.hash(draw), F.lit(partitions))
     sizes = rows.groupBy(partition.alias("partition")).count()
     matrix = communication_matrix(sizes, partitions, slices, seed)
