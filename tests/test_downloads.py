@@ -89,7 +89,8 @@ def test_each_download_is_read_once_for_all_results(spark):
             reads.add(len(batch))
             yield batch
 
-    files = frame(spark, as_files(csv_bytes([record()]), b"", csv_bytes([record()] * 50)), "export_files")
+    contents = csv_bytes([record()]), b"", csv_bytes([record()] * 50)
+    files = frame(spark, as_files(*contents), "export_files")
     results = screen_downloads(files.mapInArrow(counted, files.schema), large_file_bytes=2000)
     assert [len(rows.collect()) for rows in results] == [3, 1, 51] and reads.value == 3
 

@@ -92,7 +92,8 @@ def test_a_small_merge_is_compared_with_its_own_range_of_ids_alone(spark, tmp_pa
     assert tuples(stored.read(), "regulation_id", "value") == [*zip(ids, ["5", "5", "new", "5"])]
     for joined in (explain(stored.effect_of(1)), explain(stored.read()).partition("Join")[2]):
         scans = [line for line in joined.splitlines() if "-full-" in line]
-        assert scans and all(re.search(r"PartitionFilters: [^]]*key_bucket#\w+ = 5", s) for s in scans)
+        pruned = re.compile(r"PartitionFilters: [^]]*key_bucket#\w+ = 5")
+        assert scans and all(map(pruned.search, scans))
 
 
 def test_a_timeline_parses_each_date_once_and_reads_no_notes(spark, sample_dir, explain):

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.rows import ZONES, change, record, rule, tuples
+from tests.rows import ZONES, change, in_january, record, rule, tuples
 
 
 def numbered(number, **changed):
@@ -13,8 +13,9 @@ def numbered(number, **changed):
 
 def test_type_report(run):
     types = ["BAG LIMIT", "BAG LIMIT ADJUSTMENT", "REOPENING", "NET RULE"]
-    records = [numbered(number, management_type=kind) for number, kind in zip([1, 2, 2, None], types)]
-    assert [row[2:] for row in tuples(run("type_report", [*records, numbered(9, common_name="")]))] == [
+    records = [numbered(n, management_type=kind) for n, kind in zip([1, 2, 2, None], types)]
+    records += [numbered(9, common_name="")]
+    assert [row[2:] for row in tuples(run("type_report", records))] == [
         ("BAG LIMIT", 2, 2, 4, 0.5),
         ("CLOSURE", 1, 1, 4, 0.25),
         ("NET RULE", 1, 0, 4, 0.25),
@@ -36,7 +37,8 @@ def test_category_trend(run):
 
 
 def test_regulation_totals(run):
-    records = [numbered(1, sector="ALL", management_category="C"), numbered(2, management_category="")]
+    records = [numbered(1, sector="ALL", management_category="C")]
+    records += [numbered(2, management_category="")]
     rows = tuples(run("regulation_totals", records))
     within_plan = [
         (0, "COMMERCIAL", None, 1),
@@ -54,7 +56,8 @@ def test_regulation_totals(run):
 
 def test_zone_class_report(run):
     # The garbled name is made up for the test.
-    classes = [("9Â° REEF ", "LOCAL"), ("9° REEF", "PROTECTED"), ("AREA 1", "LOCAL"), (None, "LOCAL")]
+    classes = [("9Â° REEF ", "LOCAL"), ("9° REEF", "PROTECTED"), ("AREA 1", "LOCAL")]
+    classes += [(None, "LOCAL")]
     records = [numbered(1), numbered(2, zone="9° REEF"), numbered(3, zone="UNLISTED")]
     zones = [*ZONES, ("9° REEF", "")]
     assert tuples(run("zone_class_report", records, zone_names=zones, zone_classes=classes)) == [
@@ -66,7 +69,8 @@ def test_zone_class_report(run):
 
 def test_notice_summary(run):
     records = [rule(1, 9), rule(2, 3, fr_citation="85 FR 0100 B", fmp="PLAN B", common_name="")]
-    records += [numbered(None, fr_citation="86 FR 1", effective_date=""), record(fr_citation="PENDING")]
+    records += [numbered(None, fr_citation="86 FR 1", effective_date="")]
+    records += [record(fr_citation="PENDING")]
     assert tuples(run("notice_summary", records)) == [
         (85, 100, 2, 2, 1, 1, date(2020, 1, 3), date(2020, 1, 9)),
         (86, 1, 0, 1, 1, 1, None, None),
@@ -74,9 +78,9 @@ def test_notice_summary(run):
 
 
 def test_sector_comparison(run):
-    records = [numbered(1, sector="ALL"), numbered(2), numbered(2, sector="RECREATIONAL"), numbered(3)]
+    records = [numbered(1, sector="ALL"), numbered(2), numbered(2, sector="RECREATIONAL")]
     records += [numbered(4, sector="RECREATIONAL/FOR-HIRE"), numbered(5, sector=""), numbered(None)]
-    records += [numbered(6, sector="ALL", management_category="CATCH LIMITS")]
+    records += [numbered(3), numbered(6, sector="ALL", management_category="CATCH LIMITS")]
     assert tuples(run("sector_comparison", records)) == [("PLAN A", "SPECIES X", 2, 1, 1, 2)]
 
 
@@ -127,7 +131,8 @@ def test_export_diff(run):
 def test_zone_fix_status(run):
     tickets = [(1, "OLD"), (1, "NORTH BANK"), (1, ""), (2, "NORTH BANK"), (9, "ANY"), (9, None)]
     fixes = [(number, *ticket, datetime(2024, 1, 1)) for number, ticket in enumerate(tickets)]
-    rows = run("zone_fix_status", [numbered(1), numbered(2), numbered(2, zone=None)], zone_fixes=fixes)
+    records = [numbered(1), numbered(2), numbered(2, zone=None)]
+    rows = run("zone_fix_status", records, zone_fixes=fixes)
     assert [row[2:] for row in tuples(rows)] == [
         (1, "superseded"),
         (1, "reflected"),
@@ -142,12 +147,10 @@ def test_date_rule_audit(run):
     def stated(side, day):
         return {f"{side}_year": 2020, f"{side}_month": 1, f"{side}_day": day}
 
-    records = [rule(1, 10, **stated("start", 5)), rule(2, 10, 20, **stated("end", 25)), rule(3, 10, 9)]
+    records = [rule(1, 10, **stated("start", 5)), rule(2, 10, 20, **stated("end", 25))]
+    records += [rule(3, 10, 9)]
     records += [rule(4, 10, management_status="SEASONAL", **stated("start", 5)), rule(5, 10, 20)]
-    rows = run("date_rule_audit", records).selectExpr(
-        "regulation_id", "day(start_date)", "day(end_date)", "start_raised", "end_lowered", "inverted"
-    )
-    assert tuples(rows) == [
+    assert in_january(run("date_rule_audit", records).drop("stated_start", "stated_end")) == [
         (1, 10, None, True, False, False),
         (2, 10, 20, False, True, False),
         (3, 10, 9, False, False, True),

@@ -21,9 +21,10 @@ def as_text(rows, *columns):
 def test_redundant_rules(run):
     rules = [rule(1, 1, value="5"), rule(2, 3, value="5"), rule(3, 5, 6, value="5")]
     rules += [rule(4, 8, value="5"), rule(5, 10, value="5.0")]
-    rules += [rule(6, 12, value="5.0", value_units="KG"), rule(7, 14, value=""), rule(8, 16, value="")]
-    rows = run("redundant_rules", rules)
-    assert in_january(rows, "regulation_id", "original_id", "original_from") == [(2, 1, 1), (3, 1, 1)]
+    rules += [rule(6, 12, value="5.0", value_units="KG")]
+    rules += [rule(7, 14, value=""), rule(8, 16, value="")]
+    columns = ("regulation_id", "original_id", "original_from")
+    assert in_january(run("redundant_rules", rules), *columns) == [(2, 1, 1), (3, 1, 1)]
 
 
 def test_limit_changes(run):
@@ -37,7 +38,8 @@ def test_limit_changes(run):
 
 
 def test_adjustment_baselines(run):
-    rules = [rule(1, 5), rule(2, 11, 20), rule(3, 1, 4, **ADJUSTMENT), rule(4, 10, 19, **ADJUSTMENT)]
+    rules = [rule(1, 5), rule(2, 11, 20)]
+    rules += [rule(3, 1, 4, **ADJUSTMENT), rule(4, 10, 19, **ADJUSTMENT)]
     rules += [rule(5, 11, 20, **ADJUSTMENT), rule(6, 20, **ADJUSTMENT), rule(6, 20, **ADJUSTMENT)]
     assert tuples(run("adjustment_baselines", rules), "regulation_id", "base_id", "reverts_to") == [
         (3, None, "1"),
@@ -60,12 +62,13 @@ def test_same_day_conflicts(run):
     rules += [rule(4, 5), rule(5, 5, 5), rule(6, 5, value="4")]
     rules += [rule(7, 9, **CLOSURE), rule(8, 9, **REOPENING)]
     columns = ("start_date", "n_values", "n_regulations", "first_id", "last_id")
-    assert in_january(run("same_day_conflicts", rules), *columns) == [(1, 3, 2, 1, 2), (9, 2, 2, 7, 8)]
+    rows = run("same_day_conflicts", rules)
+    assert in_january(rows, *columns) == [(1, 3, 2, 1, 2), (9, 2, 2, 7, 8)]
 
 
 def test_rule_overlaps(run):
-    rules = [rule(1, 1, 4), rule(2, 5, 10), rule(3, 10), rule(3, 10), rule(4, 20, 21), rule(5, 7, 7)]
-    rows = run("rule_overlaps", rules)
+    rules = [rule(1, 1, 4), rule(2, 5, 10), rule(3, 10), rule(3, 10), rule(4, 20, 21)]
+    rows = run("rule_overlaps", [*rules, rule(5, 7, 7)])
     assert tuples(rows, "regulation_id", "n_overlaps") == [(2, 1), (3, 2), (4, 1)]
 
 
@@ -113,35 +116,37 @@ def test_closed_days_by_year(run):
             "SEASONAL",
             "",
             {"start_month": 11, "start_day": 30, "end_month": 2, "end_day": 29},
-            [("2020-01-15", "2020-02-28"), ("2023-12-01", "2024-02-28")],
+            ["2020-01-15 to 2020-02-28", "2023-12-01 to 2024-02-28"],
         ),
         (
             "monthly_occurrences",
             "MONTHLY RECURRING",
             "3/5/2020",
             {"start_day": 30, "end_day": 17},
-            [("2020-01-15", "2020-01-16"), ("2020-01-31", "2020-02-16"), ("2020-03-01", "2020-03-05")],
+            ["2020-01-15 to 2020-01-16", "2020-01-31 to 2020-02-16", "2020-03-01 to 2020-03-05"],
         ),
         (
             "weekly_occurrences",
             "WEEKLY RECURRING",
             "1/27/2020",
             {"start_day_of_week": "SUNDAY", "end_day_of_week": "THURSDAY"},
-            [("2020-01-15", "2020-01-16"), ("2020-01-20", "2020-01-23"), ("2020-01-27", "2020-01-27")],
+            ["2020-01-15 to 2020-01-16", "2020-01-20 to 2020-01-23", "2020-01-27 to 2020-01-27"],
         ),
     ],
 )
 def test_occurrences_from_midnight_to_midnight(run, name, status, lapses, pattern, expected):
     times = {"start_time": "11:59:00 PM", "end_time": "12:01:00 AM"}
     stated = between("1/15/2020", lapses, management_status=status, **times, **pattern)
-    assert as_text(run(name, [stated, stated]), "first_day", "last_day") == expected
+    periods = as_text(run(name, [stated, stated]), "first_day", "last_day")
+    assert list(map(" to ".join, periods)) == expected
 
 
 def test_restated_periods(run):
     def edit(number, op, stated, hour=1):
         return change(number, op, hour, **stated)
 
-    rules = [rule(1, 1, 10), rule(2, 3, 4, value="1", **ADJUSTMENT), rule(3, 15, 20), rule(4, 25, 28)]
+    rules = [rule(1, 1, 10), rule(2, 3, 4, value="1", **ADJUSTMENT)]
+    rules += [rule(3, 15, 20), rule(4, 25, 28)]
     changes = [
         edit(1, "DELETE", rule(2, 1)),
         edit(2, "UPDATE", rule(3, 18, 22, value_units="KG")),

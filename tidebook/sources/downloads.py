@@ -151,7 +151,7 @@ def _cut(downloads: DataFrame, content: Column) -> DataFrame:
 
 
 def _parsed(cut: DataFrame) -> DataFrame:
-    """Add the ``records`` as arrays of ``DOWNLOAD_COLUMNS``, with null for one that a file lacks."""
+    """Add the ``records`` as arrays of ``DOWNLOAD_COLUMNS``, with null where a file lacks one."""
 
     def values(cells: Column) -> Column:
         return F.transform("positions", lambda at: F.when(at > 0, cell_value(F.get(cells, at - 1))))

@@ -34,7 +34,7 @@ def read_large_sheet(spark: SparkSession, path: str) -> DataFrame:
     first = spark.read.csv(path, **_DIALECT).limit(1)
     (header,) = first.select(F.transform(F.array("*"), from_latin_1)).first()
     names = [name or "" for name in header]
-    conforms = F.assert_true(F.col("cells") == F.lit(names), "a header does not conform to the first")
+    conforms = F.assert_true(F.col("cells") == F.lit(names), "a file's header does not conform")
     records = read_records(spark, path).withColumn("cells", cells_of(F.col("text")))
     return records.where(F.when(F.col("is_header"), conforms.isNotNull()).otherwise(True)).select(
         [

@@ -79,8 +79,8 @@ class Table:
 
     def scan(self, *commits: Commit) -> DataFrame:
         """The rows of some writes, read with the last one's schema, even if it has no rows."""
-        schema = json.loads(Location(self.spark, f"{commits[-1].folder}/{_SCHEMA_FILE}").read_text())
-        reader = self.spark.read.schema(StructType.fromJson(schema))
+        schema = Location(self.spark, f"{commits[-1].folder}/{_SCHEMA_FILE}").read_text()
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
         return reader.parquet(*(commit.folder for commit in commits))
 
     def commits(self) -> list[Commit]:

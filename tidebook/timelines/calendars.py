@@ -88,7 +88,7 @@ def _daily_schedules(history: DataFrame, as_of: date) -> DataFrame:
 
 
 def _closure_rules(history: DataFrame) -> DataFrame:
-    """The rules with the minutes that they state, and the days on which a one-off one states them."""
+    """The rules with their stated minutes, and the days on which one-off ones state them."""
 
     def stated_or(side: str, legal_date: str) -> Column:
         return F.when(states_full_date(side), stated_date(side)).otherwise(F.col(legal_date))

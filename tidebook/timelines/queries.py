@@ -128,4 +128,5 @@ def _closure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scopes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("plan_wide_zones", "species_memberships")]
+    names = ("plan_wide_zones", "species_memberships")
+    return [read_table(spark, data_dir, name) for name in names]
