@@ -15,6 +15,9 @@ _WIDTHS = (2, 3, 5)
 _EMBEDDING = 8
 _PADDING = 256
 
+# The symbol of each byte. A to Z share those of a to z, since few texts are in capitals.
+_SYMBOLS = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.intp)
+
 # Windows overlap just enough for the widest filter to see every place.
 _STRIDE = WINDOW_BYTES - max(_WIDTHS) + 1
 
@@ -104,4 +107,4 @@ class ByteNetwork:
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     places = starts[:, None] + np.arange(WINDOW_BYTES)
-    return np.where(places < ends[:, None], data.take(places, mode="clip"), np.intp(_PADDING))
+    return np.where(places < ends[:, None], _SYMBOLS.take(data.take(places, mode="clip")), _PADDING)
