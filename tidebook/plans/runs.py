@@ -16,7 +16,7 @@ def begin_run(output: str, last_table: str, *inputs: DataFrame) -> int:
     """
     spark, note = inputs[0].sparkSession, f"{last_table}-{_fingerprint(inputs)}"
     number = Table(spark, f"{output}/{last_table}").next_number()
-    if notes := Location(spark, f"{output}/runs/*").matches():
+    if notes := Location(spark, f"{output}/runs").children():
         latest, _, its_note = max(notes).rpartition("/")[2].partition("-")
         if its_note == note and number <= int(latest):
             return int(latest)

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,12 +10,21 @@ class Location:
     """A path on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def matches(self) -> list[str]:
-        """The existing paths that this one matches as a glob."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path) or []]
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The paths within this folder, from a single listing; none if it does not exist."""
+        if not self.exists():
+            return []
+        statuses = self._system.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        return _sequence(self._jvm, paths).mkString("\n").splitlines()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -28,7 +38,7 @@ class Location:
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that goes away when the application ends."""
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
@@ -37,7 +47,7 @@ class Location:
 def input_files(rows: DataFrame) -> DataFrame:
     """The ``uri`` of each file that the rows are read from. The list stays in the JVM."""
     spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    uris = _sequence(jvm, rows._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("uri")
 
@@ -45,3 +55,7 @@ def input_files(rows: DataFrame) -> DataFrame:
 def input_file_count(rows: DataFrame) -> int:
     """The number of files that the rows are read from."""
     return len(rows._jdf.inputFiles())
+
+
+def _sequence(jvm: JVMView, array: JavaObject) -> JavaObject:
+    return jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)

@@ -20,9 +20,7 @@ from tidebook.sources.filesystem import Location
 
 _log = logging.getLogger(__name__)
 
-_FILE_OF_WRITE = re.compile(
-    r"(?P<folder>.*/(?P<number>\d+)-(?:(?P<full>full)|added|since(?P<since>\d+))-\w+)/[^/]+"
-)
+_FOLDER_OF_WRITE = re.compile(r".*/(?P<number>\d+)-((?P<full>full)|added|since(?P<since>\d+))-\w+")
 _SCHEMA_FILE = "_schema.json"
 
 # What a full copy has in place of the number of the first write whose rows it holds.
@@ -85,13 +83,14 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first. Of two with equal number and kind, one counts."""
-        return list({commit.place: commit for commit in self._writes_with("_SUCCESS")}.values())
+        finished = filter(self._is_finished, self._begun())
+        return list({commit.place: commit for commit in finished}.values())
 
     def live_commits(self, through: int | None = None) -> list[Commit]:
         """The writes that make up the table, oldest first: those that no later one stands for."""
         live, below = [], math.inf if through is None else through + 1
-        for commit in reversed(self.commits()):
-            if commit.number < below:
+        for commit in reversed(self._begun()):
+            if commit.number < below and self._is_finished(commit):
                 live.append(commit)
                 below = commit.since
         return live[::-1]
@@ -99,33 +98,38 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Older copies and the remains of stopped writes, for a retention job to remove."""
         live = self.live_commits()
-        begun = self._writes_with(_SCHEMA_FILE) if live else []
+        begun = self._begun() if live else []
         return [each.folder for each in begun if each.place <= live[-1].place and each not in live]
 
     def next_number(self) -> int:
         """The number after that of the last finished write; 0 for a new table."""
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+        finished = filter(self._is_finished, reversed(self._begun()))
+        return next((commit.number + 1 for commit in finished), 0)
 
     def _or_next(self, number: int | None) -> int:
         return self.next_number() if number is None else number
 
-    def _writes_with(self, file_name: str) -> list[Commit]:
-        paths = Location(self.spark, f"{self.path}/*/{file_name}").matches()
-        writes = []
-        for match in filter(None, map(_FILE_OF_WRITE.fullmatch, paths)):
+    def _begun(self) -> list[Commit]:
+        """All writes, from the names of their folders. Superseded ones are never looked into."""
+        folders, writes = Location(self.spark, self.path).children(), []
+        for match in filter(None, map(_FOLDER_OF_WRITE.fullmatch, folders)):
             since = _EVER if match["full"] else int(match["since"] or match["number"])
-            writes.append(Commit(int(match["number"]), since, match["folder"]))
+            writes.append(Commit(int(match["number"]), since, match.string))
         return sorted(writes, key=lambda commit: (commit.place, commit.folder))
 
+    def _is_finished(self, commit: Commit) -> bool:
+        return Location(self.spark, f"{commit.folder}/_SUCCESS").exists()
+
     def _write(self, rows: DataFrame, number: int, since: int) -> DataFrame:
         kind = {_EVER: "full", number: "added"}.get(since, f"since{since}")
         new = Commit(number, since, f"{self.path}/{number:08d}-{kind}-{uuid4().hex[:12]}")
-        for commit in self.commits():
-            if commit.place == new.place:
-                _log.info("%s is complete already", commit.folder)
-                return self.scan(commit)
-            if commit.place > new.place:
-                raise ValueError(f"write {number} would be hidden by {commit.folder}")
+        rivals = [each for each in self._begun() if each.place >= new.place]
+        finished = {commit.place: commit for commit in filter(self._is_finished, rivals)}
+        if new.place in finished:
+            _log.info("%s is complete already", finished[new.place].folder)
+            return self.scan(finished[new.place])
+        if finished:
+            raise ValueError(f"write {number} would be hidden by {finished[max(finished)].folder}")
         Location(self.spark, f"{new.folder}/{_SCHEMA_FILE}").write_text(rows.schema.json())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(new.folder, "append", list(self.partition_by) if new.is_full else None)
