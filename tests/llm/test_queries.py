@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import words_of
@@ -41,6 +43,21 @@ def collected_twice_with_a_loss(spark, rows):
     return sorted(before)
 
 
+@pytest.mark.parametrize("name", ["shuffled_shards", "exact_copies", "document_licenses"])
+def test_the_sql_operators_run_no_python_and_pair_no_rows_blindly(
+    spark, sample_dir, monkeypatch, capsys, name
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    getattr(queries, name)(spark, sample_dir).explain()
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def test_shards_survive_the_loss_of_all_shuffle_output(spark, sample_dir, texts):
     rows = collected_twice_with_a_loss(spark, queries.shuffled_shards(spark, sample_dir))
     assert_exact_shards(rows, 8)

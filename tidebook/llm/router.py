@@ -10,8 +10,8 @@ from tidebook.llm.training import Weights, descend, random_layer, softmax
 
 _DEGREE = 10
 _IMBALANCE = 0.1
-_SMOOTHING_ROUNDS = 40
-_REFINING_ROUNDS = 20
+_SMOOTHING_PASSES = 40
+_REFINING_PASSES = 20
 _HIDDEN_UNITS = 128
 _TRAINING_STEPS = 600
 _ROWS_AT_ONCE = 256
@@ -97,7 +97,7 @@ def balanced_parts(graph: np.ndarray, halvings: int, generator: np.random.Genera
     for _ in range(halvings):
         values = _smooth(edges[:, parts[edges[0]] == parts[edges[1]]], parts, generator)
         parts = 2 * parts + (_places(parts, values) >= np.bincount(parts)[parts] // 2)
-    for _ in range(_REFINING_ROUNDS):
+    for _ in range(_REFINING_PASSES):
         _move_to_neighbours(edges, parts, 1 << halvings, generator)
     return parts
 
@@ -106,7 +106,7 @@ def _smooth(edges: np.ndarray, parts: np.ndarray, generator: np.random.Generator
     """Random values, averaged with their neighbours' until only a part's main divide shows."""
     values, sizes = generator.normal(size=len(parts)), np.bincount(parts)
     degrees = np.maximum(np.bincount(edges[0], minlength=len(parts)), 1)
-    for _ in range(_SMOOTHING_ROUNDS):
+    for _ in range(_SMOOTHING_PASSES):
         values = (values + 2 * np.bincount(edges[0], values[edges[1]], len(parts)) / degrees) / 3
         values -= np.bincount(parts, values)[parts] / sizes[parts]
     return values
@@ -115,7 +115,7 @@ def _smooth(edges: np.ndarray, parts: np.ndarray, generator: np.random.Generator
 def _move_to_neighbours(
     edges: np.ndarray, parts: np.ndarray, count: int, generator: np.random.Generator
 ) -> None:
-    """One round of moves. Only half the nodes take part, or neighbours would swap for ever."""
+    """One pass of moves. Only half the nodes take part, or neighbours would swap for ever."""
     votes = _tally(edges[0], parts[edges[1]], len(parts), count)
     gains = votes.max(axis=1) - votes[np.arange(len(parts)), parts]
     movers = np.flatnonzero((gains > 0) & (generator.random(len(parts)) < 0.5))

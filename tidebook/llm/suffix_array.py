@@ -8,7 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 _WORD = 8
 
-# The most memory that the sort keys of one round of tie-breaking take.
+# The most memory that the sort keys of one pass of tie-breaking take.
 _KEY_BYTES = 16 * 1024 * 1024
 
 
