@@ -102,29 +102,38 @@ def _grouped_by_recipe(
         squeeze_spaces(named(text_column)).alias("text"),
     )
     chunks = chunks_of(F.col("text"), chunk_bytes)
-    proposed = texts.select(
-        "key", F.sha2("text", 256).alias("text_sha256"), F.transform(chunks, digest).alias("recipe")
-    )
-    recipes = materialize(proposed, "recipes")
-    occurrences = texts.select("key", F.posexplode(chunks).alias("position", "chunk"))
-    reassigned = _reassigned_identifiers(occurrences, digest)
-    if not reassigned.isEmpty():
-        recipes = _corrected(recipes, occurrences, reassigned)
+    chunked = texts.select("key", F.sha2("text", 256).alias("text_sha256"), chunks.alias("chunks"))
+    recipes, clashes = _verified(chunked.withColumn("recipe", F.transform("chunks", digest)))
+    if not clashes.isEmpty():
+        occurrences = texts.select("key", F.posexplode(chunks).alias("position", "chunk"))
+        recipes = _corrected(recipes, occurrences, clashes)
     return elect_keepers(recipes, "recipe")
 
 
-def _reassigned_identifiers(chunks: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
-    """Compare the chunks of each digest byte for byte. All but the first get another identifier."""
-    store = chunks.groupBy(digest(F.col("chunk")).alias("digest")).agg(
-        F.sort_array(F.collect_set("chunk")).alias("variants")
+def _verified(chunked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The recipes of digests, and each ``digest`` that stands for several ``variants`` of bytes.
+
+    Each recipe travels with the chunks as one more row, without a digest, so that the texts are
+    read and cut only once.
+    """
+    chunks = F.arrays_zip(F.col("recipe").alias("digest"), F.col("chunks").alias("chunk"))
+    document = F.when(F.isnull("digest"), F.struct("key", "text_sha256", "recipe"))
+    entries = chunked.select("*", F.inline(F.array_append(chunks, None))).select(
+        "digest", "chunk", document.alias("document")
+    )
+    distinct = entries.groupBy("digest", "document").agg(
+        F.sort_array(F.collect_set("chunk")).alias("variants"), F.count("*").alias("uses")
     )
-    variants = store.select("digest", F.posexplode("variants").alias("variant", "chunk"))
-    identifier = F.concat("digest", F.col("variant").cast("string").cast("binary"))
-    later = variants.where("variant > 0").select("chunk", identifier.alias("identifier"))
-    return materialize(later, "reassigned-chunks")
+    findings = materialize(distinct.where("digest IS NULL OR size(variants) > 1"), "recipes")
+    recipes, clashes = findings.where("digest IS NULL"), findings.where("digest IS NOT NULL")
+    return recipes.selectExpr("inline(array_repeat(document, int(uses)))"), clashes
 
 
-def _corrected(recipes: DataFrame, occurrences: DataFrame, reassigned: DataFrame) -> DataFrame:
+def _corrected(recipes: DataFrame, occurrences: DataFrame, clashes: DataFrame) -> DataFrame:
+    """The recipes with the number of its variant appended to each digest that has several."""
+    variants = clashes.selectExpr("digest", "posexplode(variants) AS (variant, chunk)")
+    reassigned = variants.selectExpr("chunk", "digest || binary(string(variant)) AS identifier")
+    reassigned = materialize(reassigned, "reassigned-chunks")
     affected = join_lookup(occurrences, reassigned, "chunk", ["key", "position"], "inner")
     changes = F.map_from_entries(F.collect_set(F.struct("position", F.hex("identifier"))))
     corrections = affected.groupBy("key").agg(changes.alias("changes"))
