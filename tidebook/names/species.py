@@ -7,6 +7,7 @@ from tidebook.functions.logic import present
 from tidebook.operators.cleaning import blanks_to_null, clean_codes
 from tidebook.operators.graphs import connected_components
 from tidebook.operators.joins import join_lookup, join_null_safe
+from tidebook.schema import VARIED_COLUMNS
 from tidebook.sources.scratch import materialize
 
 
@@ -22,8 +23,8 @@ def species_identities(records: DataFrame) -> DataFrame:
     edges = join_null_safe(coded, hubs, ["species_itis"]).withColumnRenamed("common_name", "node")
     linked = connected_components(edges).toDF("common_name", "least_name")
 
-    def identified(named: DataFrame, spread_by: str) -> DataFrame:
-        joined = join_lookup(named, linked, "common_name", [spread_by])
+    def identified(named: DataFrame, *spread_by: str) -> DataFrame:
+        joined = join_lookup(named, linked, "common_name", spread_by)
         return joined.withColumn("identity_name", F.coalesce("least_name", "common_name"))
 
     names = identified(uses, "species_itis")
@@ -31,7 +32,7 @@ def species_identities(records: DataFrame) -> DataFrame:
         F.count_distinct("common_name").alias("n_names"),
         F.count_distinct("species_itis").alias("n_codes"),
     )
-    regulations = identified(rows, "regulation_id").groupBy("identity_name").agg(
+    regulations = identified(rows, "regulation_id", *VARIED_COLUMNS).groupBy("identity_name").agg(
         F.count_distinct("regulation_id").alias("n_regulations")
     )
     sizes = vocabulary.join(regulations, "identity_name")

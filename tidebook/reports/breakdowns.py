@@ -83,7 +83,7 @@ def regulation_totals(records: DataFrame) -> DataFrame:
 
 def zone_class_report(history: DataFrame, classes: DataFrame) -> DataFrame:
     """How each plan's regulations divide among classes of zone; a zone may have several."""
-    places = history.select("fmp", "regulation_id", "zone_use")
+    places = history.select("fmp", "regulation_id", "fr_citation", "zone_use")
     classed = join_lookup(places, repair_zone_classes(classes), "zone_use")
     zone_class = F.coalesce("zone_class", F.lit(UNCLASSED)).alias("zone_class")
     counts = classed.groupBy("fmp", zone_class).agg(
