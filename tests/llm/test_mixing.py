@@ -1,6 +1,7 @@
 """Targets against sharing out by hand, and the guarantees of systematic sampling."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -67,3 +68,8 @@ def test_the_mix_follows_the_plan_in_any_layout_and_differs_by_seed(spark):
 def test_nothing_to_take(spark, rows):
     planned = plan_mix(documents(spark, rows), training_mixture()).collect()
     assert [(row.target, row.copies) for row in planned] == [(0, 0)] * len(rows)
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    mix_sources(documents(spark, corpus()), training_mixture()).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1

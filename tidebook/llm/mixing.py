@@ -92,8 +92,11 @@ def _draw(
     sources = cells.groupBy("source").agg(F.expr("sum(size * count)").alias("source_size"))
     targets = materialize(_targets(sources, mixture), "mix-targets")
 
-    packed = pack(documents, cell=F.struct(*cell), draw=draw, tie_break=content_hash(documents))
-    placed = packed.join(never_broadcast(_lay_out(cells, targets, mixture.seed)), "cell")
+    starts = _lay_out(cells, targets, mixture.seed)
+    # With one type on both sides, the join leaves the documents partitioned as the window needs.
+    own_cell = F.struct(*cell).cast(starts.schema["cell"].dataType)
+    packed = pack(documents, cell=own_cell, draw=draw, tie_break=content_hash(documents))
+    placed = packed.join(never_broadcast(starts), "cell")
     within_cell = Window.partitionBy("cell").orderBy("draw", "tie_break")
     start = F.col("start") + _sum_before("expected", within_cell)
     copies = F.shiftright(start % (1 << _FRACTION_BITS) + F.col("expected"), _FRACTION_BITS)
