@@ -5,6 +5,7 @@ it lies, without a shuffle, and sees nothing but the text.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ def fit_languages(
     )
     cut = usable.select("label", "draw", snippets.alias("snippets"))
     sized = join_lookup(cut, sizes, "label", ["draw"], "inner")
-    sample = bounded_sample(sized, max_documents, F.col("draw"), F.col("count"))
+    chance = _quota(sizes, max_documents) / F.col("count")
+    sample = bounded_sample(sized, max_documents, F.col("draw"), chance)
     sample = sample.select("label", F.explode_outer("snippets").alias("snippet")).toArrow()
     if not len(sample):
         return LanguageModel((), None)
@@ -98,6 +100,13 @@ def keep_identified(
     return unpack(_identified(lettered, model, text_column).where(F.col("score") >= min_score))
 
 
+def _quota(sizes: DataFrame, total: int) -> float:
+    """The rows per language that make ``total``, when the smaller languages give all they have."""
+    counts = sorted(row["count"] for row in sizes.orderBy(F.desc("count")).take(total))
+    given = enumerate(accumulate(counts[:-1], initial=0))
+    return max((total - rows) / max(len(counts) - exhausted, 1) for exhausted, rows in given)
+
+
 def _has_letter(text: Column) -> Column:
     return or_empty(text).rlike(r"\p{L}")
 

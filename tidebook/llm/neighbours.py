@@ -56,7 +56,8 @@ def build_index(
     lengths = rows.groupBy(F.size("vector").alias("length")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = rows.where(F.size("vector") == dimensions)
-    drawn = bounded_sample(rows, sample_rows, uniform(F.lit(seed), "id", "vector"), F.lit(total))
+    draw = uniform(F.lit(seed), "id", "vector")
+    drawn = bounded_sample(rows, sample_rows, draw, sample_rows / max(total, 1))
     sample = np.unique(_matrix(drawn.toArrow()["vector"], dimensions), axis=0)
     partitions = max(1, min(max_partitions, isqrt(total), len(sample) // 8))
     sample = sample if len(sample) else np.zeros((1, dimensions))
@@ -100,8 +101,8 @@ def tune_probes(
 ) -> int:
     """The fewest probes that reach ``recall`` against brute force, for a sample of the queries."""
     asked = _distinct_queries(index, queries, id_column, vector_column)
-    draw, total = uniform(F.lit(seed), "id"), F.lit(asked.count())
-    sample = materialize(bounded_sample(asked, sample_queries, draw, total), "tuning-queries")
+    draw, chance = uniform(F.lit(seed), "id"), sample_queries / max(asked.count(), 1)
+    sample = materialize(bounded_sample(asked, sample_queries, draw, chance), "tuning-queries")
     truth = _search(index, sample, neighbours, index.router.partitions).toArrow()
     if not len(truth):
         return 1

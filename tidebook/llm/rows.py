@@ -37,11 +37,7 @@ def content_hash(rows: DataFrame) -> Column:
     )
 
 
-def bounded_sample(rows: DataFrame, limit: int, draw: Column, population: Column) -> DataFrame:
-    """At most ``limit`` rows, chosen and ordered by their uniform ``draw``.
-
-    ``population`` is the number of rows in each row's stratum. The strata get about equally many
-    places, and those that a small one leaves go to the others.
-    """
-    placed = pack(rows, place=draw * population)
-    return unpack(placed.where(F.col("place") < limit).orderBy("place").limit(limit))
+def bounded_sample(rows: DataFrame, limit: int, draw: Column, chance: Column | float) -> DataFrame:
+    """The rows whose uniform ``draw`` is below their ``chance``, but never more than ``limit``."""
+    placed = pack(rows, place=draw / chance)
+    return unpack(placed.where("place < 1").orderBy("place").limit(limit))
