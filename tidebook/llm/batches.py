@@ -5,6 +5,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make 2 MB the session's size of Arrow batches, unless it has chosen one.
+
+    Texts fill Spark's default of 64 MB, and an executor holds several copies of each batch outside
+    its heap: in the JVM's buffers and in the Python worker, neither of which gives memory back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidebook.llm.batches import binary_array, flat_bytes, portions
+from tidebook.llm.batches import binary_array, flat_bytes, portions, prefer_small_batches
 from tidebook.llm.bpe_model import PieceEncoder, Vocabulary
 from tidebook.llm.columns import named, utf8
 from tidebook.llm.pretokenizer import character_classes, piece_offsets
 from tidebook.llm.rows import unpack
 
-_BYTES_AT_ONCE = 1024 * 1024
+_BYTES_AT_ONCE = 512 * 1024
 
 # A task starts over once the pieces that it remembers are this long in total.
 _REMEMBERED_BYTES = 4 * 1024 * 1024
@@ -37,6 +37,7 @@ def encode_texts(
     A null or empty text has no ids. No special token is added, but one that a text spells out is
     recognised. With ``decode``, the same pass also turns the ids back into ``decoded``.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(
         F.struct(*map(named, keep_columns)).alias("row"),
         utf8(F.make_valid_utf8(named(text_column))).alias("data"),
@@ -96,6 +97,7 @@ def _encode(
             ids = pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
             encoded = pa.record_batch({"row": batch["row"][some], "token_ids": ids})
             yield encoded.append_column("decoded", _decode(ids, tokens)) if decode else encoded
+    pa.default_memory_pool().release_unused()
 
 
 def _piece_ids(pieces: pa.Array, known: _KnownPieces) -> pa.ListArray:

@@ -18,7 +18,7 @@ from pathlib import Path
 import ahocorasick
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 
 
 @dataclass(frozen=True)

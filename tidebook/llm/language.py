@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import flat_bytes
+from tidebook.llm.batches import flat_bytes, prefer_small_batches
 from tidebook.llm.byte_network import WINDOW_BYTES, ByteNetwork
 from tidebook.llm.columns import named, or_empty, uniform, utf8
 from tidebook.llm.rows import bounded_sample, pack, unpack
@@ -122,6 +122,7 @@ def _identified(documents: DataFrame, model: LanguageModel, text_column: str) ->
         scores = probabilities.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([languages, scores], ["language", "score"])
 
+    prefer_small_batches(documents.sparkSession)
     text = named(text_column)
     return pack(documents, best=predict(utf8(text)), has_letter=_has_letter(text)).selectExpr(
         "row",

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidebook.llm.anchors import Winnower
-from tidebook.llm.batches import flat_bytes, portions, run_starts, whole_groups
+from tidebook.llm.batches import (
+    flat_bytes,
+    portions,
+    prefer_small_batches,
+    run_starts,
+    whole_groups,
+)
 from tidebook.llm.columns import bind, named, utf8
 from tidebook.llm.rows import document_key, pack, unpack
 from tidebook.llm.suffix_array import common_prefixes, sort_suffixes
@@ -52,6 +58,7 @@ def remove_repeats(
     """
     if min_bytes < 2:
         raise ValueError("a repeat must be at least two bytes long")
+    prefer_small_batches(documents.sparkSession)
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("key"), utf8(named(text_column)).alias("data"))
     spans = _repeated_spans(texts, min_bytes, min_bytes * 3 // 4, stretches_per_anchor)

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm.batches import prefer_small_batches
 from tidebook.llm.columns import named, utf8
 from tidebook.llm.copies import elect_keepers, keep_elected
 from tidebook.llm.hamming import spanning_links
@@ -92,6 +93,7 @@ def _grouped(
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    prefer_small_batches(documents.sparkSession)
     printed = documents.select(
         document_key(id_column, text_column).alias("key"),
         fingerprint(utf8(named(text_column))).alias("fingerprint"),
