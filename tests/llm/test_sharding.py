@@ -55,6 +55,12 @@ def test_the_shuffle_forgets_the_order_and_layout_of_its_input(spark):
     assert sorted(rows) != sorted(shard_rows(spark.range(3001), 3, ["id"], seed=1).collect())
 
 
+def test_two_copies_of_a_row_share_a_shard_only_by_chance(spark):
+    rows = shard_rows(spark.range(4000).selectExpr("id DIV 2 AS id"), 4).collect()
+    together = 4000 - len({(row.id, row.shard) for row in rows})
+    assert together == pytest.approx(2000 / 4, rel=0.15)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_in_more_shards_than_there_are_rows(spark, rows):
     sharded = shard_rows(with_clashes(documents(spark, rows), "SHARD", "slice"), 13).collect()

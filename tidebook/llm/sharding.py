@@ -31,8 +31,8 @@ def shard_rows(
     A row's first partition follows from its content and not from the files it came in. So equal
     rows, ``seed`` and ``partitions`` (by default the session's) give the same result on any cluster
     and after any loss of executors. If ``key_columns`` tell the rows apart, only they are read to
-    count the partitions. Nulls are values like any other. Repeated rows start out side by side and
-    each get a slot of their own, and no rows give no rows.
+    count the partitions. Nulls are values like any other. Repeated rows start in one partition but
+    are scattered like any others, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -47,7 +47,9 @@ def shard_rows(
     matrix = communication_matrix(sizes, partitions, slices, seed)
 
     packed = pack(rows, partition=partition, draw=draw, tie_break=content_hash(rows))
-    outgoing = _permute(packed, "partition", partitions, "draw", "tie_break").join(
+    repeat = F.row_number().over(Window.partitionBy("partition", "draw").orderBy("tie_break"))
+    local = packed.repartitionById(partitions, "partition").withColumn("repeat", repeat)
+    outgoing = _permute(local, "partition", seed, "draw", "repeat").join(
         matrix.repartitionById(partitions, "partition").hint("shuffle_hash"), "partition"
     )
     addressed = _address(outgoing, slices).selectExpr(
@@ -57,7 +59,7 @@ def shard_rows(
         f"slice * total DIV {slices} - shard * total DIV {shards} AS first_slot",
         f"bigint(place) * {partitions} + partition AS origin",
     )
-    arrived = _permute(addressed, "slice", slices, F.xxhash64(F.lit(seed), "origin"), "origin")
+    arrived = _permute(addressed.repartitionById(slices, "slice"), "slice", seed, "origin")
     return unpack(arrived.withColumn("slot", F.col("first_slot") + F.col("place")), "shard", "slot")
 
 
@@ -145,11 +147,10 @@ def _draw_share(bounds: Column, draws: Column, salt: Column) -> Column:
     return bind(draws, draw_all)
 
 
-def _permute(rows: DataFrame, task: str, tasks: int, *order: Column | str) -> DataFrame:
-    """Bring each row to its task, and give it its ``place`` there."""
-    local_order = Window.partitionBy(task).orderBy(*order)
-    place = F.row_number().over(local_order) - 1
-    return rows.repartitionById(tasks, task).withColumn("place", place)
+def _permute(rows: DataFrame, task: str, seed: int, *identity: str) -> DataFrame:
+    """Give each row a random ``place`` among those of its task."""
+    order = Window.partitionBy(task).orderBy(F.xxhash64(F.lit(seed), *identity), *identity)
+    return rows.withColumn("place", F.row_number().over(order) - 1)
 
 
 def _address(rows: DataFrame, slices: int) -> DataFrame:
