@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidebook.llm.columns import named, word_count
-from tidebook.llm.rows import content_hash, pack, unpack
+from tidebook.llm.columns import word_count
+from tidebook.llm.rows import tell_apart, unpack
 from tidebook.operators.joins import join_lookup, join_null_safe
 from tidebook.operators.sizing import never_broadcast
 from tidebook.sources.scratch import materialize
@@ -60,8 +60,8 @@ def plan_mix(
     """Add each row's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
 
     Null is a source like any other. A null text has size 0, and a source without words or weight
-    gives no copies. Repeated rows and rows without an id are drawn like others. The result depends
-    on the rows and the mixture alone.
+    gives no copies. Repeated rows and rows without an id are drawn like others, by all tasks if
+    they are many. The result depends on the rows and the mixture alone.
     """
     drawn = _draw(documents, mixture, id_column, text_column, source_column)
     return unpack(drawn, "size", "source_size", "target", "copies")
@@ -82,21 +82,21 @@ def mix_sources(
 def _draw(
     documents: DataFrame, mixture: Mixture, id_column: str, text_column: str, source_column: str
 ) -> DataFrame:
-    draw = F.xxhash64(F.lit(mixture.seed), named(id_column), named(text_column))
+    draw = F.xxhash64(F.lit(mixture.seed), "identity")
+    packed = tell_apart(documents, [id_column]).withColumn("draw", draw)
     cell = (
-        named(source_column).alias("source"),
-        word_count(named(text_column)).alias("size"),
-        F.pmod(draw, F.lit(_SLICES)).alias("slice"),
+        F.col("row")[source_column].alias("source"),
+        word_count(F.col("row")[text_column]).alias("size"),
+        F.pmod("draw", F.lit(_SLICES)).alias("slice"),
     )
-    cells = materialize(documents.groupBy(*cell).count(), "mix-cells")
+    cells = materialize(packed.groupBy(*cell).count(), "mix-cells")
     sources = cells.groupBy("source").agg(F.expr("sum(size * count)").alias("source_size"))
     targets = materialize(_targets(sources, mixture), "mix-targets")
 
     starts = _lay_out(cells, targets, mixture.seed)
     # With one type on both sides, the join leaves the documents partitioned as the window needs.
     own_cell = F.struct(*cell).cast(starts.schema["cell"].dataType)
-    packed = pack(documents, cell=own_cell, draw=draw, tie_break=content_hash(documents))
-    placed = packed.join(never_broadcast(starts), "cell")
+    placed = packed.withColumn("cell", own_cell).join(never_broadcast(starts), "cell")
     within_cell = Window.partitionBy("cell").orderBy("draw", "tie_break")
     start = F.col("start") + _sum_before("expected", within_cell)
     copies = F.shiftright(start % (1 << _FRACTION_BITS) + F.col("expected"), _FRACTION_BITS)

@@ -4,10 +4,17 @@ An operator packs each input row into one struct while it works, so that no colu
 can clash with its own. In the result, an added column replaces an input column of the same name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.columns import named
+from tidebook.operators.sizing import broadcast_if_small, shuffle_partitions
+from tidebook.sources.scratch import materialize
+
+# The most rows that may share an identity, and with it a task.
+_MOST_ALIKE = 256
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
@@ -28,16 +35,56 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 def content_hash(rows: DataFrame) -> Column:
-    """A hash of all columns, to put rows that tie in the same order in every attempt of a task."""
-    return F.xxhash64(
-        *(
-            named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
-            for name, kind in rows.dtypes
-        )
+    """A hash of all columns, to put rows that tie in the same order in every attempt of a task.
+
+    Spark's hash skips nulls, so it is told where they are.
+    """
+    values = (
+        named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
+        for name, kind in rows.dtypes
     )
+    return F.xxhash64(*values, *(named(name).isNull() for name in rows.columns))
+
+
+def tell_apart(rows: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+    """The packed rows with an ``identity`` that few of them share, and a ``tie_break`` for those.
+
+    The identity is a hash of the key columns, which are all that is read to count it. If a key is
+    crowded it is a hash of the whole row, and the copies of a crowded row are numbered as well. So
+    it follows from the rows alone, and deals them out evenly however they repeat.
+    """
+    content = content_hash(rows)
+    by_key = [F.xxhash64(*map(named, key_columns))] if key_columns else []
+    for identity in (*by_key, content):
+        packed = pack(rows, identity=identity, tie_break=content)
+        crowds = packed.groupBy("identity").count().where(F.col("count") > _MOST_ALIKE)
+        crowds = materialize(crowds, "crowded-rows")
+        if crowds.isEmpty():
+            return packed
+    crowds = broadcast_if_small(crowds)
+    copies = _numbered_copies(packed.join(crowds, "identity", "left_semi"))
+    return packed.join(crowds, "identity", "left_anti").unionByName(copies)
 
 
 def bounded_sample(rows: DataFrame, limit: int, draw: Column, chance: Column | float) -> DataFrame:
     """The rows whose uniform ``draw`` is below their ``chance``, but never more than ``limit``."""
     placed = pack(rows, place=draw / chance)
     return unpack(placed.where("place < 1").orderBy("place").limit(limit))
+
+
+def _numbered_copies(packed: DataFrame) -> DataFrame:
+    """The rows again, each copy with an identity of its own.
+
+    Copies are counted before they are shuffled. Of n, about √n shares then make √n each.
+    """
+    counted = packed.groupBy("tie_break", F.sha2(F.to_json("row"), 256).alias("digest")).agg(
+        F.count("*").alias("count"), F.any_value("row").alias("row")
+    )
+    step = F.ceil(F.sqrt("count"))
+    first = F.explode(F.sequence(F.lit(1), step)).alias("first")
+    # The row stays last: when Spark prunes a struct below an explode, it misplaces later columns.
+    shares = materialize(counted, "repeated-rows").select(first, "*")
+    copies = shares.repartition(shuffle_partitions(packed), "digest", "first").withColumn(
+        "copy", F.explode(F.sequence("first", "count", step))
+    )
+    return copies.select("row", F.xxhash64("digest", "copy").alias("identity"), "tie_break")

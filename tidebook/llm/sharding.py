@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.llm.columns import bind, named, uniform
-from tidebook.llm.rows import content_hash, pack, unpack
+from tidebook.llm.columns import bind, uniform
+from tidebook.llm.rows import tell_apart, unpack
 from tidebook.operators.sizing import shuffle_partitions
 
 # A task halves its share of the matrix this often before the pieces are dealt out again.
@@ -31,8 +31,8 @@ def shard_rows(
     A row's first partition follows from its content and not from the files it came in. So equal
     rows, ``seed`` and ``partitions`` (by default the session's) give the same result on any cluster
     and after any loss of executors. If ``key_columns`` tell the rows apart, only they are read to
-    count the partitions. Nulls are values like any other. Repeated rows start in one partition but
-    are scattered like any others, and no rows give no rows.
+    count the partitions. Nulls are values like any other. Rows that share a key or repeat each
+    other are scattered like any others, by all tasks if they are many. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -40,13 +40,12 @@ def shard_rows(
     slices_per_shard = -(-partitions // shards)
     slices = shards * slices_per_shard
 
-    key = [named(name) for name in key_columns] or [content_hash(rows)]
-    draw = F.xxhash64(F.lit(seed), *key)
-    partition = F.pmod(F.hash(draw), F.lit(partitions))
-    sizes = rows.groupBy(partition.alias("partition")).count()
-    matrix = communication_matrix(sizes, partitions, slices, seed)
+    draw = F.xxhash64(F.lit(seed), "identity")
+    packed = tell_apart(rows, key_columns).withColumns(
+        {"draw": draw, "partition": F.pmod(F.hash(draw), F.lit(partitions))}
+    )
+    matrix = communication_matrix(packed.groupBy("partition").count(), partitions, slices, seed)
 
-    packed = pack(rows, partition=partition, draw=draw, tie_break=content_hash(rows))
     repeat = F.row_number().over(Window.partitionBy("partition", "draw").orderBy("tie_break"))
     local = packed.repartitionById(partitions, "partition").withColumn("repeat", repeat)
     outgoing = _permute(local, "partition", seed, "draw", "repeat").join(
