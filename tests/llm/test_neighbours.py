@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import with_clashes
 from tests.rows import tuples
-from tidebook.llm.neighbours import build_index, search, tune_probes
+from tidebook.llm.neighbours import build_index, measure_recall, search, tune_probes
 from tidebook.llm.router import balanced_parts, neighbour_graph
 
 
@@ -51,6 +51,14 @@ def test_tuned_probes_are_few_and_reach_the_recall_on_other_queries(spark):
         assert row.distance == pytest.approx(np.linalg.norm(difference), rel=1e-14)
 
 
+def test_the_measured_recall_is_that_against_brute_force(spark):
+    rows = list(enumerate(clouds(600)))
+    index, asked = build_index(embeddings(spark, rows)), embeddings(spark, rows[::30])
+    truth = {(i, other) for i, v in rows[::30] for _, other in brute_force(rows, i, v, 25)}
+    found = tuples(search(index, asked, 25, probes=1), "query_id", "neighbour_id")
+    assert measure_recall(index, asked, 25, probes=1) == len(truth.intersection(found)) / 500 < 1
+
+
 def test_a_crowd_of_equal_vectors_far_from_the_origin_ties_by_id(spark):
     points = clouds(600) + 1e6
     points[::3] = points[0]
@@ -85,3 +93,4 @@ def test_unusable_rows_take_no_part_and_repeated_ones_count(spark):
 def test_an_empty_index_finds_nothing(spark):
     index, query = build_index(embeddings(spark, [])), embeddings(spark, [(1, [1])])
     assert search(index, query, 10, tune_probes(index, query, 10)).isEmpty()
+    assert measure_recall(index, query, 10, probes=1) == 1

@@ -113,6 +113,28 @@ def tune_probes(
     return int(needed[ceil(recall * len(needed)) - 1])
 
 
+def measure_recall(
+    index: VectorIndex,
+    queries: DataFrame,
+    neighbours: int,
+    probes: int,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> float:
+    """The share of the true nearest that ``search`` finds, or 1 if there are none.
+
+    Every query is compared with every row. Give it a few that the probes were not tuned on.
+    """
+    asked = _distinct_queries(index, queries, id_column, vector_column)
+    truth, found = (
+        _search(index, asked, neighbours, visited).select("query_id", "neighbour_id")
+        for visited in (index.router.partitions, probes)
+    )
+    truth = materialize(truth, "true-neighbours")
+    wanted = truth.count()
+    return truth.intersectAll(found).count() / wanted if wanted else 1.0
+
+
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(
         named(id_column).cast("long").alias("id"), named(vector_column).alias("vector")
