@@ -1,10 +1,10 @@
 """Licence scans by the Dice coefficient over word bigrams. It is one SQL expression per row.
 
 A licence may be a whole file, a header or a single sentence. So the *passages* that are compared
-with the templates are the sentences, the lines, the short runs of paragraphs and the whole text.
-Two exact bounds spare most comparisons. Sets whose sizes differ too much cannot be similar enough.
-And a similar passage cannot lack too many of a template's bigrams, so it holds at least one of its
-longest.
+with the templates are all runs of consecutive sentences, where a line break also ends a sentence.
+Exact bounds spare most comparisons. Sets whose sizes differ too much cannot be similar enough, so a
+run grows only until it is too large for every template. And a similar passage cannot lack too many
+of a template's bigrams, so it holds at least one of its longest, and so does the text around it.
 """
 
 import json
@@ -25,10 +25,19 @@ _COPYRIGHT_LINE = r"(?m)^[^\w\n]{0,40}(copyright|©|\(c\))[ ©(c)]*+\d{4}.*?(?=a
 
 _WORD = r"[\p{L}\p{N}]+"
 _BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
-_MAX_PARAGRAPHS = 5
+
+# A sentence has a word, and takes along all that parts it from the sentence before.
+_SENTENCE = r"(?s)\G[^\p{L}\p{N}]*+.+?(?:[.!?](?=\s)|(?=\n)|\z)"
+_LEADING_GAP = r"\A([^\p{L}\p{N}]*\n)?\s*"
 
 _TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<bigint>>>"
 
+# Matches rank by these fields in turn. ``brevity`` is minus the number of sentences.
+_MATCHES_TYPE = (
+    "array<struct<evidence: double, license: string, dice: double, brevity: int, first: int,"
+    " last: int>>"
+)
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -40,9 +49,9 @@ def scan_licenses(
 
     Each passage counts for its most similar template, if that reaches ``min_dice``; in a tie the
     later identifier wins. ``matches`` lists every licence once, with its Dice coefficient and its
-    normalised passage, long and close matches first. A match that lies within or around a stronger
-    one is left out. A text without a match, such as a null or empty one, has a null licence and
-    no matches. Each row is judged on its own.
+    normalised passage, long and close matches first. Matches take their sentences in that order,
+    and one that overlaps an earlier one is left out. A text without a match, such as a null or
+    empty one, has a null licence and no matches. Each row is judged on its own.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -85,39 +94,105 @@ class _Matcher:
 
     def matches(self, text: Column) -> Column:
         """The matches of a normalised text."""
-        found = F.array_compact(F.transform(_passages(text), self._best_match))
-        ranked = bind(F.sort_array(found, asc=False), _strongest_of_each_license)
-        is_worth_a_look = self._has_telling_bigram(bind(_words(text), _bigrams))
-        return F.when(is_worth_a_look, bind(ranked, _unnested)).otherwise(F.array())
+
+        def search(templates: Column) -> Column:
+            sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+            found = bind(sentences, lambda each: self._matches_among(each, templates))
+            return F.when(F.size(templates) > 0, found)
+
+        def look(bigrams: Column) -> Column:
+            known = F.array_intersect(bigrams, F.flatten(self._templates["bigrams"]))
+            templates = bind(known, lambda each: self._possible(self._templates, each))
+            return F.when(self._has_telling_bigram(bigrams), bind(templates, search))
+
+        return F.coalesce(bind(bind(_words(text), _bigrams), look), F.array())
 
     def _has_telling_bigram(self, bigrams: Column) -> Column:
         listed = ", ".join(f"{bigram}L" for bigram in sorted(self._telling)) or "NULL"
         return F.call_function("exists", bigrams, F.expr(f"bigram -> bigram IN ({listed})"))
 
-    def _best_match(self, passage: Column) -> Column:
-        def compare_all(bigrams: Column) -> Column:
-            size = F.size(bigrams)
+    def _possible(self, templates: Column, bigrams: Column) -> Column:
+        """The templates that some part of a text with these bigrams could be similar to."""
+
+        def is_held(template: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            return shared >= F.greatest(F.size(template["bigrams"]) * self._min_ratio, F.lit(1))
+
+        return F.filter(templates, is_held)
+
+    def _matches_among(self, sentences: Column, templates: Column) -> Column:
+        sizes = F.transform(templates, lambda template: F.size(template["bigrams"]))
+
+        def by_first_sentence(linked: Column) -> Column:
+            return bind(
+                F.array_max(sizes) / self._min_ratio,
+                lambda max_size: F.transform(
+                    linked, lambda _, first: self._matches_from(linked, first, templates, max_size)
+                ),
+            )
+
+        def with_passage(match: Column) -> Column:
+            run = F.array_join(_part(sentences, match["first"], -match["brevity"]), "")
+            fields = (match[name].alias(name) for name in ("license", "dice"))
+            return F.struct(*fields, F.regexp_replace(run, _LEADING_GAP, "").alias("passage"))
+
+        found = bind(bind(F.transform(sentences, _words), _linked_bigrams), by_first_sentence)
+        ranked = F.sort_array(bind(found, _without_overlaps), asc=False)
+        return F.transform(bind(ranked, _strongest_of_each_license), with_passage)
 
-            def is_of_like_size(template: Column) -> Column:
-                ratio = self._min_ratio
-                return F.size(template["bigrams"]).between(size * ratio, size / ratio)
+    def _matches_from(
+        self, linked: Column, first: Column, templates: Column, max_size: Column
+    ) -> Column:
+        """The matching runs that begin at one sentence. Of equal sets, the shortest run counts."""
+        nothing = F.array().cast(_MATCHES_TYPE)
 
-            def compare(template: Column) -> Column:
-                both = size + F.size(template["bigrams"])
-                dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / both
-                license_id = template["license"].alias("license")
-                return F.struct(dice.alias("dice"), license_id, both.alias("both"))
+        def state(bigrams: Column, found: Column) -> Column:
+            return F.struct(bigrams.alias("bigrams"), found.alias("found"))
 
-            best = F.array_max(F.transform(F.filter(self._templates, is_of_like_size), compare))
-            return F.when(self._has_telling_bigram(bigrams), best)
+        def extend(run: Column, last: Column) -> Column:
+            def judge(bigrams: Column) -> Column:
+                match = F.array(self._best_match(bigrams, templates, first, last))
+                longer = state(bigrams, F.concat(run["found"], F.array_compact(match)))
+                return F.when(F.size(bigrams) > F.size(run["bigrams"]), longer).otherwise(run)
+
+            added = F.when(last > first, linked[last]).otherwise(_tail(linked[last]))
+            judged = bind(F.array_union(run["bigrams"], added), judge)
+            return F.when(F.size(run["bigrams"]) <= max_size, judged).otherwise(run)
+
+        def search(reach: Column) -> Column:
+            possible = bind(_run(linked, first, reach), lambda own: self._possible(templates, own))
+            empty = state(F.array().cast("array<bigint>"), nothing)
+            longest = F.aggregate(F.sequence(first, first + reach - 1), empty, extend)
+            return F.when(F.size(possible) > 0, longest["found"]).otherwise(nothing)
+
+        return bind(_reach(linked, first, max_size), search)
+
+    def _best_match(
+        self, bigrams: Column, templates: Column, first: Column, last: Column
+    ) -> Column:
+        size, ratio = F.size(bigrams), self._min_ratio
+
+        def is_of_like_size(template: Column) -> Column:
+            return F.size(template["bigrams"]).between(size * ratio, size / ratio)
+
+        def compare(template: Column) -> Column:
+            both = size + F.size(template["bigrams"])
+            dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / both
+            license_id = template["license"].alias("license")
+            return F.struct(dice.alias("dice"), license_id, both.alias("both"))
 
         def as_match(best: Column) -> Column:
-            evidence = (best["dice"] - self._min_dice) * best["both"]
-            fields = (best[name].alias(name) for name in ("license", "dice"))
-            match = F.struct(evidence.alias("evidence"), *fields, passage.alias("passage"))
+            match = F.struct(
+                ((best["dice"] - self._min_dice) * best["both"]).alias("evidence"),
+                *(best[name].alias(name) for name in ("license", "dice")),
+                (first - last - 1).alias("brevity"),
+                first.alias("first"),
+                last.alias("last"),
+            )
             return F.when(best["dice"] >= self._min_dice, match)
 
-        return bind(bind(F.array_distinct(bind(_words(passage), _bigrams)), compare_all), as_match)
+        compared = F.transform(F.filter(templates, is_of_like_size), compare)
+        return bind(F.array_max(compared), as_match)
 
 
 def _words(text: Column) -> Column:
@@ -130,32 +205,77 @@ def _bigrams(words: Column) -> Column:
     return F.slice(hashes, 1, F.greatest(F.size(words) - 1, F.lit(0)))
 
 
-def _passages(text: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, at: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(_MAX_PARAGRAPHS))),
-                lambda length: F.concat_ws("\n\n", F.slice(paragraphs, at + 1, length)),
-            )
+def _tail(items: Column) -> Column:
+    return F.slice(items, 2, F.size(items))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
 
-    sentences, lines = F.split(text, r"(?<=[.!?])\s+|\n"), F.split(text, "\n")
-    paragraphs = bind(F.split(text, "\n\n"), runs)
-    return F.array_distinct(F.concat(sentences, lines, paragraphs, F.array(text)))
+def _part(items: Column, first: Column, length: Column) -> Column:
+    """One or more consecutive items. Spark's ``slice`` would step through all that lie before."""
+    return F.transform(F.sequence(first, first + length - 1), lambda at: items[at])
 
 
-def _strongest_of_each_license(ranked: Column) -> Column:
-    def first(license_id: Column) -> Column:
-        place = F.array_position(ranked["license"], license_id).cast("int")
-        return F.get(ranked, place - 1).dropFields("evidence")
+def _linked_bigrams(words_by_sentence: Column) -> Column:
+    """The bigrams of each sentence, led by the one that links it to the sentence before."""
 
-    return F.transform(F.array_distinct(ranked["license"]), first)
+    def link(words: Column, at: Column) -> Column:
+        before = F.try_element_at(F.get(words_by_sentence, at - 1), F.lit(-1))
+        return F.concat(F.array(F.xxhash64(before, words[0])), _bigrams(words))
 
+    return F.transform(words_by_sentence, link)
 
-def _unnested(ranked: Column) -> Column:
-    def stands_apart(match: Column, at: Column) -> Column:
-        own, stronger = match["passage"], F.slice(ranked["passage"], 1, at)
-        return ~F.exists(stronger, lambda other: other.contains(own) | own.contains(other))
 
-    return F.filter(ranked, stands_apart)
+def _run(linked: Column, first: Column, length: Column) -> Column:
+    """The set of bigrams of consecutive sentences."""
+    return F.array_distinct(bind(F.flatten(_part(linked, first, length)), _tail))
+
+
+def _reach(linked: Column, first: Column, max_size: Column) -> Column:
+    """A number of sentences, found by doubling, beyond which a run from ``first`` need not grow.
+
+    By then it is too large, or its first sentence adds nothing to the others, so that the runs
+    from the next sentence have the same sets. That keeps the work on repeated lines linear.
+    """
+    left = F.size(linked) - first
+
+    def settle(reach: Column, length: Column) -> Column:
+        others = F.size(_run(linked, first + 1, length - 1))
+        is_enough = bind(
+            F.size(_run(linked, first, length)), lambda size: (size > max_size) | (size == others)
+        )
+        return F.coalesce(reach, F.when(length >= left, left).when(is_enough, length))
+
+    lengths = F.array(*(F.lit(2**power) for power in range(1, 31)))
+    return F.coalesce(F.aggregate(lengths, F.lit(None).cast("int"), settle), left)
+
+
+def _without_overlaps(by_first_sentence: Column) -> Column:
+    """The matches that find their sentences free when the strongest choose first.
+
+    The text is cut wherever no match spans the cut, so that only neighbours are compared.
+    """
+
+    def take(taken: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= match["last"]) & (match["first"] <= other["last"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(match)))
+
+    def choose(cuts: Column) -> Column:
+        def up_to(end: Column, at: Column) -> Column:
+            rivals = F.flatten(_part(by_first_sentence, cuts[at], end - cuts[at]))
+            return F.aggregate(F.sort_array(rivals, asc=False), F.array().cast(_MATCHES_TYPE), take)
+
+        return F.flatten(F.transform(_tail(cuts), up_to))
+
+    def spanned(matches: Column, first: Column) -> Column:
+        return bind(F.sequence(first, F.coalesce(F.array_max(matches["last"]), first)), _tail)
+
+    places = F.sequence(F.lit(0), F.size(by_first_sentence))
+    return bind(F.array_except(places, F.flatten(F.transform(by_first_sentence, spanned))), choose)
+
+
+def _strongest_of_each_license(ranked: Column) -> Column:
+    def first(license_id: Column) -> Column:
+        return F.get(ranked, F.array_position(ranked["license"], license_id).cast("int") - 1)
+
+    return F.transform(F.array_distinct(ranked["license"]), first)
