@@ -121,63 +121,60 @@ class _Matcher:
         return F.filter(templates, is_held)
 
     def _matches_among(self, sentences: Column, templates: Column) -> Column:
-        sizes = F.transform(templates, lambda template: F.size(template["bigrams"]))
-
-        def by_first_sentence(linked: Column) -> Column:
-            return bind(
-                F.array_max(sizes) / self._min_ratio,
-                lambda max_size: F.transform(
-                    linked, lambda _, first: self._matches_from(linked, first, templates, max_size)
-                ),
-            )
-
         def with_passage(match: Column) -> Column:
             run = F.array_join(_part(sentences, match["first"], -match["brevity"]), "")
             fields = (match[name].alias(name) for name in ("license", "dice"))
             return F.struct(*fields, F.regexp_replace(run, _LEADING_GAP, "").alias("passage"))
 
-        found = bind(bind(F.transform(sentences, _words), _linked_bigrams), by_first_sentence)
+        linked = bind(F.transform(sentences, _words), _linked_bigrams)
+        found = bind(linked, lambda each: self._matching_runs(each, templates))
         ranked = F.sort_array(bind(found, _without_overlaps), asc=False)
         return F.transform(bind(ranked, _strongest_of_each_license), with_passage)
 
-    def _matches_from(
-        self, linked: Column, first: Column, templates: Column, max_size: Column
-    ) -> Column:
-        """The matching runs that begin at one sentence. Of equal sets, the shortest run counts."""
+    def _matching_runs(self, linked: Column, templates: Column) -> Column:
+        """For each sentence, the matching runs that it begins. Of equal sets, the shortest."""
         nothing = F.array().cast(_MATCHES_TYPE)
+        sizes = F.transform(templates, lambda template: F.size(template["bigrams"]))
+        max_size = F.array_max(sizes) / self._min_ratio
 
-        def state(bigrams: Column, found: Column) -> Column:
-            return F.struct(bigrams.alias("bigrams"), found.alias("found"))
+        def state(counts: Column, found: Column) -> Column:
+            return F.struct(counts.alias("counts"), found.alias("found"))
 
-        def extend(run: Column, last: Column) -> Column:
-            def judge(bigrams: Column) -> Column:
-                match = F.array(self._best_match(bigrams, templates, first, last))
-                longer = state(bigrams, F.concat(run["found"], F.array_compact(match)))
-                return F.when(F.size(bigrams) > F.size(run["bigrams"]), longer).otherwise(run)
+        def starting_at(first: Column, additions: Column) -> Column:
+            def add(count: Column, spans: Column) -> Column:
+                new = F.filter(spans, lambda span: first.between(span["since"], span["through"]))
+                return count + F.size(new)
 
-            added = F.when(last > first, linked[last]).otherwise(_tail(linked[last]))
-            judged = bind(F.array_union(run["bigrams"], added), judge)
-            return F.when(F.size(run["bigrams"]) <= max_size, judged).otherwise(run)
+            def extend(run: Column, last: Column) -> Column:
+                def judge(counts: Column) -> Column:
+                    def keep(match: Column) -> Column:
+                        more = F.concat(run["found"], F.array(match))
+                        return F.when(match.isNull(), run["found"]).otherwise(more)
 
-        def search(reach: Column) -> Column:
-            possible = bind(_run(linked, first, reach), lambda own: self._possible(templates, own))
-            empty = state(F.array().cast("array<bigint>"), nothing)
-            longest = F.aggregate(F.sequence(first, first + reach - 1), empty, extend)
-            return F.when(F.size(possible) > 0, longest["found"]).otherwise(nothing)
+                    found = bind(self._best_match(counts, templates, first, last), keep)
+                    return F.when(counts[0] > run["counts"][0], state(counts, found)).otherwise(run)
 
-        return bind(_reach(linked, first, max_size), search)
+                return bind(F.zip_with(run["counts"], additions[last], add), judge)
 
-    def _best_match(
-        self, bigrams: Column, templates: Column, first: Column, last: Column
-    ) -> Column:
-        size, ratio = F.size(bigrams), self._min_ratio
+            def search(reach: Column) -> Column:
+                near = bind(_run(linked, first, reach), lambda own: self._possible(templates, own))
+                empty = state(F.array_repeat(F.lit(0), F.size(templates) + 1), nothing)
+                longest = F.aggregate(F.sequence(first, first + reach - 1), empty, extend)
+                return F.when(F.size(near) > 0, longest["found"]).otherwise(nothing)
 
-        def is_of_like_size(template: Column) -> Column:
-            return F.size(template["bigrams"]).between(size * ratio, size / ratio)
+            return bind(_reach(linked, first, max_size), search)
 
-        def compare(template: Column) -> Column:
-            both = size + F.size(template["bigrams"])
-            dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / both
+        return bind(
+            _additions(linked, templates),
+            lambda additions: F.transform(linked, lambda _, first: starting_at(first, additions)),
+        )
+
+    def _best_match(self, counts: Column, templates: Column, first: Column, last: Column) -> Column:
+        """``counts`` has the size of the run's set, and then what it shares with each template."""
+
+        def compare(template: Column, at: Column) -> Column:
+            both = counts[0] + F.size(template["bigrams"])
+            dice = 2 * counts[at + 1] / both
             license_id = template["license"].alias("license")
             return F.struct(dice.alias("dice"), license_id, both.alias("both"))
 
@@ -191,8 +188,7 @@ class _Matcher:
             )
             return F.when(best["dice"] >= self._min_dice, match)
 
-        compared = F.transform(F.filter(templates, is_of_like_size), compare)
-        return bind(F.array_max(compared), as_match)
+        return bind(F.array_max(F.transform(templates, compare)), as_match)
 
 
 def _words(text: Column) -> Column:
@@ -224,6 +220,47 @@ def _linked_bigrams(words_by_sentence: Column) -> Column:
     return F.transform(words_by_sentence, link)
 
 
+def _additions(linked: Column, templates: Column) -> Column:
+    """What each sentence adds to a run: all its bigrams, and then those of each template.
+
+    A bigram is new to the runs that begin after its previous occurrence, that is in a sentence
+    from ``since`` to ``through``. So a run grows by counting, at a cost that ignores its length.
+    """
+
+    def place(bigrams: Column, sentence: Column) -> Column:
+        def occurrence(bigram: Column, at: Column) -> Column:
+            through = F.when(at > 0, sentence).otherwise(sentence - 1)
+            fields = {"bigram": bigram, "sentence": sentence, "at": at, "through": through}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return F.transform(bigrams, occurrence)
+
+    def with_spans(by_bigram: Column) -> Column:
+        def span(own: Column, at: Column) -> Column:
+            before = F.get(by_bigram, at - 1)
+            since = F.when(before["bigram"] == own["bigram"], before["through"] + 1).otherwise(0)
+            fields = (own[name].alias(name) for name in ("sentence", "at", "bigram", "through"))
+            return F.struct(*fields, since.alias("since"))
+
+        return F.sort_array(F.transform(by_bigram, span))
+
+    def by_template(spans: Column) -> Column:
+        def held(template: Column) -> Column:
+            return bind(
+                F.array_intersect(template["bigrams"], spans["bigram"]),
+                lambda shared: F.filter(spans, lambda own: F.array_contains(shared, own["bigram"])),
+            )
+
+        return F.concat(F.array(spans), F.transform(templates, held))
+
+    def by_sentence(spans: Column) -> Column:
+        heads = F.filter(F.sequence(F.lit(0), F.size(spans) - 1), lambda at: spans[at]["at"] == 0)
+        parts = F.zip_with(heads, linked, lambda head, own: _part(spans, head, F.size(own)))
+        return F.transform(parts, by_template)
+
+    return bind(bind(F.sort_array(F.flatten(F.transform(linked, place))), with_spans), by_sentence)
+
+
 def _run(linked: Column, first: Column, length: Column) -> Column:
     """The set of bigrams of consecutive sentences."""
     return F.array_distinct(bind(F.flatten(_part(linked, first, length)), _tail))
