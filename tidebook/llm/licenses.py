@@ -8,6 +8,8 @@ of a template's bigrams, so it holds at least one of its longest, and so does th
 """
 
 import json
+from collections.abc import Iterable
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +22,11 @@ from tidebook.llm.rows import pack, unpack
 # Spellings that do not change a licence, and the one that stands for each.
 _SPELLINGS = {"licence": "license", "https:": "http:", " & ": " and "}
 
-# A line that names a year and a holder differs in every copy. A reservation of rights stays.
-_COPYRIGHT_LINE = r"(?m)^[^\w\n]{0,40}(copyright|©|\(c\))[ ©(c)]*+\d{4}.*?(?=all rights|$)"
+# How a statement of year and holder begins. It differs in every copy.
+_COPYRIGHT = r"(?m)^[^\w\n]{0,40}(?:copyright|©|\(c\))[ ©(c)]*+\d{4}"
 
 _WORD = r"[\p{L}\p{N}]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
 
 # A sentence has a word, and takes along all that parts it from the sentence before.
@@ -57,18 +60,26 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     wordings = common_templates() if templates is None else templates
     matcher = _Matcher(documents.sparkSession, wordings, min_dice)
-    scanned = pack(documents, matches=bind(normalise(named(text_column)), matcher.matches))
+    text = normalise(named(text_column), matcher.openings)
+    scanned = pack(documents, matches=bind(text, matcher.matches))
     best = F.get("matches", 0)
     labelled = scanned.withColumns({"license": best["license"], "dice": best["dice"]})
     return unpack(labelled, "license", "dice", "matches")
 
 
-def normalise(text: Column) -> Column:
-    """Lower case, one spelling, no copyright lines, and one empty line between paragraphs."""
+def normalise(text: Column, openings: Iterable[tuple[str, str]] = ()) -> Column:
+    """Lower case, one spelling, no copyright statements, and one empty line between paragraphs.
+
+    A statement ends with its sentence or line, or before any of the ``openings``, the pairs of
+    words with which licences begin. A reservation of rights in its line moves to a line of its own.
+    """
     text = F.lower(or_empty(text))
     for variant, standard in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), _BLANK_LINES, "\n\n")
+    stops = ["all rights", *(rf"\b{_BETWEEN_WORDS.join(pair)}" for pair in sorted(openings))]
+    statement = rf"{_COPYRIGHT}.*?(?:[.!?](?=\s)|$|(?={'|'.join(stops)}))"
+    text = F.regexp_replace(text, f"{statement}(.*?(?=all rights))?", "$1\n")
+    return F.regexp_replace(text, _BLANK_LINES, "\n\n")
 
 
 class _Matcher:
@@ -84,11 +95,12 @@ class _Matcher:
             .select(F.col("pair")[0], _words(normalise(F.col("pair")[1])).alias("words"))
             .withColumn("bigrams", _bigrams(F.col("words")))
         )
-        sets, self._telling = [], set()
+        sets, self._telling, self.openings = [], set(), set()
         for license_id, words, bigrams in prepared.collect():
             lengths = {key: len(a) + len(b) for key, a, b in zip(bigrams, words, words[1:])}
             may_lack = len(lengths) - ceil(self._min_ratio * len(lengths))
             self._telling.update(sorted(lengths, key=lengths.get, reverse=True)[: may_lack + 1])
+            self.openings.update(pairwise(words[:2]))
             sets.append({"license": license_id, "bigrams": list(lengths)})
         self._templates = F.from_json(F.lit(json.dumps(sets)), _TEMPLATE_TYPE)
 
