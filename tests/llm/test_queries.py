@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import words_of
+from tests.llm.corpus import documents, words_of
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_repeats import counted_by_window
 from tests.llm.test_sharding import assert_exact_shards
@@ -121,6 +121,17 @@ def test_exactly_the_documents_with_a_notice_have_a_licence(spark, larger_sample
     ]
 
 
+def test_every_licence_of_a_document_is_named(spark, tmp_path):
+    texts = ["Also released under the MIT License.\nLicensed under CC BY-NC 4.0.", "ta ki", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.document_licenses(spark, str(tmp_path)).collect())
+    assert [(row.license, row.n_licenses, row.licenses) for row in found] == [
+        ("CC-BY-NC-4.0", 2, [("CC-BY-NC-4.0", 1), ("MIT", 8 / 9)]),
+        (None, 0, []),
+        (None, 0, []),
+    ]
+
+
 def test_held_out_languages(spark, larger_sample_dir):
     labels = dict(table(larger_sample_dir, "documents", "doc_id", "lang"))
     rows = queries.document_languages(spark, larger_sample_dir).collect()

@@ -117,13 +117,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence, if it states one, with the passage that does."""
+    """Each document's strongest licence and its passage, and all its licences with their Dice."""
     return scan_licenses(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "license",
         "dice",
         "get(matches, 0).passage AS passage",
         "size(matches) AS n_licenses",
+        "transform(matches, m -> struct(m.license AS license, m.dice AS dice)) AS licenses",
     )
 
 
