@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.rows import NO_BROADCAST, record, write_tables
+from tests.rows import NO_BROADCAST, record, tuples, write_tables
 from tests.work import measured
 from tidebook.catalog import QUERIES
 from tidebook.operators.joins import join_null_safe
+from tidebook.timelines.lookup import look_up_rules
 
 WEEKENDS = 1000
 LAST_SUNDAY = date.fromordinal(date(2000, 1, 2).toordinal() + 7 * (WEEKENDS - 1))
@@ -47,3 +48,28 @@ def weekends_dir(tmp_path_factory):
 def test_governing_rules_shuffle_no_occurrences(work_of, weekends_dir):
     rows, work = work_of("governing_rule_by_species", weekends_dir, LAST_SUNDAY)
     assert len(rows) == 2 * WEEKENDS and work.shuffled_rows < 100
+
+
+def test_a_lookup_shuffles_only_the_periods_in_question(spark, tmp_path):
+    places = spark.range(50_000).selectExpr(
+        "id AS regulation_id",
+        "'PLAN A' AS fmp",
+        "'COMMERCIAL' AS sector_use",
+        "'SPECIES X' AS common_name",
+        "string(id DIV 500) AS zone_use",
+        "date_from_unix_date(int(id % 500 * 7)) AS first_day",
+    )
+    periods = places.selectExpr(
+        "*",
+        "first_day AS last_day",
+        "'CLOSURE' AS management_type_use",
+        "false AS plan_wide",
+        "'COMMON_NAME' AS source",
+        "'CLOSE' AS value",
+        "'' AS value_units",
+    )
+    requests = places.where("regulation_id = 777").selectExpr("*", "explode(sequence(1, 20))")
+    with measured(spark, tmp_path) as work:
+        answers = look_up_rules(requests, periods, "first_day")
+        assert tuples(answers, "regulation_id", "value") == [(777, "CLOSE")] * 20
+    assert work.shuffled_rows < 200
