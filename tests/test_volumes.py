@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
-from tests.rows import NO_BROADCAST, record, tuples, write_tables
+from tests.rows import NO_BROADCAST, change, record, tuples, write_tables
 from tests.work import measured
 from tidebook.catalog import QUERIES
 from tidebook.operators.joins import join_null_safe
 from tidebook.timelines.lookup import look_up_rules
 
+RECORDS = 4000
 WEEKENDS = 1000
 LAST_SUNDAY = date.fromordinal(date(2000, 1, 2).toordinal() + 7 * (WEEKENDS - 1))
 
@@ -45,6 +46,17 @@ def weekends_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("weekends"), regulations=[closure])
 
 
+@pytest.fixture(scope="module")
+def edited_dir(tmp_path_factory):
+    """Many records, each a series of its own. One is exported twice and one is edited."""
+    records = [record(regulation_id=at, common_name=f"SPECIES {at}") for at in range(RECORDS)]
+    return write_tables(
+        tmp_path_factory.mktemp("edited"),
+        regulations=[*records, records[0] | {"value": "6"}],
+        regulation_changes=[change(1, "UPDATE", 1, common_name="SPECIES 1", value="7")],
+    )
+
+
 def test_governing_rules_shuffle_no_occurrences(work_of, weekends_dir):
     rows, work = work_of("governing_rule_by_species", weekends_dir, LAST_SUNDAY)
     assert len(rows) == 2 * WEEKENDS and work.shuffled_rows < 100
@@ -73,3 +85,9 @@ def test_a_lookup_shuffles_only_the_periods_in_question(spark, tmp_path):
         answers = look_up_rules(requests, periods, "first_day")
         assert tuples(answers, "regulation_id", "value") == [(777, "CLOSE")] * 20
     assert work.shuffled_rows < 200
+
+
+def test_a_refresh_leaves_unchanged_history_rows_out_of_its_shuffles(work_of, edited_dir):
+    rows, work = work_of("history_refresh", edited_dir)
+    assert sorted(row.value for row in rows) == ["5"] * (RECORDS - 1) + ["6", "7"]
+    assert work.shuffled_rows < 100

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.logic import holds, present
+from tidebook.operators.compose import union_all
 from tidebook.operators.joins import join_null_safe
+from tidebook.operators.screening import screen
 from tidebook.sources.table import Commit, Table
 
 # Optional columns of a batch: what orders the versions of a key, and whether a row only marks
@@ -29,7 +31,8 @@ class KeyedTable:
     revives a deleted key.
 
     ``bucket`` is an SQL expression of the keys. Only the buckets that merges have touched are
-    searched for superseded rows. Rows whose bucket is null are never superseded.
+    searched for superseded rows, and within them the rows of other keys are set aside without a
+    shuffle. Rows whose bucket is null are never superseded.
     """
 
     def __init__(
@@ -71,7 +74,9 @@ class KeyedTable:
 
     def effect_of(self, number: int) -> DataFrame:
         """The rows that the last merge made current, with ``sign`` 1, or superseded, with -1."""
-        rows = self.table.read(number).where(self._is_touched_by(self._pending(number)[-1]))
+        last = self._pending(number)[-1]
+        nearby = self.table.read(number).where(self._is_touched_by(last))
+        rows, _ = screen(nearby, self.table.scan(last), self.keys)
         stamp = F.col(_STAMP)
         earlier_stamp = F.when(stamp["batch"] < number, stamp)
         turnovers = (
@@ -98,12 +103,12 @@ class KeyedTable:
         if not pending:
             return rows
         stamp, is_touched = F.col(_STAMP), self._is_touched_by(*pending)
-        contested = rows.where(is_touched)
+        contested, spared = screen(rows.where(is_touched), self.table.scan(*pending), self.keys)
         versions = contested.where(stamp.isNotNull()).groupBy(*self.keys)
         newest = versions.agg(F.max(stamp).alias("_newest"))
         compared = join_null_safe(contested, newest, self.keys, "left")
         winners = compared.where(stamp.eqNullSafe(F.col("_newest"))).drop("_newest")
-        return rows.where(F.isnull(BUCKET) | ~is_touched).unionByName(winners)
+        return union_all([rows.where(F.isnull(BUCKET) | ~is_touched), spared, winners])
 
 
 def record_table(table: Table) -> KeyedTable:
