@@ -91,3 +91,15 @@ def test_a_refresh_leaves_unchanged_history_rows_out_of_its_shuffles(work_of, ed
     rows, work = work_of("history_refresh", edited_dir)
     assert sorted(row.value for row in rows) == ["5"] * (RECORDS - 1) + ["6", "7"]
     assert work.shuffled_rows < 100
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["history_publish"],
+)
+def test_the_history_is_stored_without_a_sort(spark, tmp_path, weekends_dir, name):
+    with measured(spark, tmp_path) as work:
+        QUERIES[name](spark, weekends_dir)
+    writes = [plan for plan in work.plans if "WriteFiles" in plan]
+    assert writes and not any(") Sort" in plan for plan in writes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
