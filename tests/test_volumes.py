@@ -103,3 +103,9 @@ def test_the_history_is_stored_without_a_sort(spark, tmp_path, weekends_dir, nam
     writes = [plan for plan in work.plans if "WriteFiles" in plan]
     assert writes and not any(") Sort" in plan for plan in writes)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_an_upsert_leaves_unchanged_records_out_of_its_shuffles(work_of, edited_dir):
+    rows, work = work_of("regulations_upsert", edited_dir)
+    assert sorted(row.value for row in rows) == ["5"] * (RECORDS - 1) + ["6", "7"]
+    assert work.shuffled_rows < 100
