@@ -109,3 +109,11 @@ def test_an_upsert_leaves_unchanged_records_out_of_its_shuffles(work_of, edited_
     rows, work = work_of("regulations_upsert", edited_dir)
     assert sorted(row.value for row in rows) == ["5"] * (RECORDS - 1) + ["6", "7"]
     assert work.shuffled_rows < 100
+
+
+def test_restatements_leave_untouched_series_out_of_their_shuffles(work_of, edited_dir):
+    rows, work = work_of("restated_periods", edited_dir)
+    assert [(row.spp_name, row.old_value, row.new_value) for row in rows] == [
+        ("SPECIES 1", "5", "7")
+    ]
+    assert work.shuffled_rows < 100

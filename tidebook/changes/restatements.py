@@ -12,6 +12,7 @@ from tidebook.operators.compose import union_all
 from tidebook.operators.intervals import merge_runs
 from tidebook.operators.joins import join_lookup
 from tidebook.operators.keys import KEY
+from tidebook.operators.screening import screen
 from tidebook.plans.history import build_history
 from tidebook.schema import EXPORT_DAY, RECORD_COLUMNS, SERIES
 from tidebook.sources.scratch import materialize
@@ -58,15 +59,19 @@ def restated_periods(
 def _rows_of_touched_series(
     records: DataFrame, changes: DataFrame, types: DataFrame, zones: DataFrame
 ) -> DataFrame:
-    """History rows with the one ``side`` that has them, which is null if both do."""
+    """History rows with the one ``side`` that has them, which is null if both do.
+
+    A few untouched series may be among them. They are whole, and so equal on both sides.
+    """
     changed_ids = changes.select("regulation_id", F.lit("old").alias("side")).distinct()
-    exported = join_lookup(records.select(*RECORD_COLUMNS), changed_ids, "regulation_id")
+    suspects, unchanged = screen(records.select(*RECORD_COLUMNS), changes, ["regulation_id"])
+    exported = union_all([join_lookup(suspects, changed_ids, "regulation_id"), unchanged])
     edited = latest_changes(changes).where(~is_delete()).withColumn("side", F.lit("new"))
     history = build_history(exported.union(edited.select(exported.columns)), types, zones)
     series = F.xxhash64(*SERIES).alias("series")
     rows = materialize(history.select(*GOVERNING_COLUMNS, "side", series), "both-histories")
-    touched = materialize(rows.where(present("side")).select("series").distinct(), "touched")
-    return join_lookup(rows, touched, "series", ["regulation_id", "start_date"], "left_semi")
+    touched, _ = screen(rows, rows.where(present("side")), ["series"])
+    return touched
 
 
 def _value_steps(rows: DataFrame, side: str, as_of: date) -> DataFrame:

@@ -12,6 +12,7 @@ from tidebook.operators.compose import named, union_all
 from tidebook.operators.intervals import merge_runs, split_by_year, winning_claims
 from tidebook.operators.joins import join_as_of
 from tidebook.operators.keys import KEY
+from tidebook.operators.sizing import gather
 from tidebook.schema import EXPORT_DAY, SERIES
 from tidebook.timelines.selection import (
     PUBLICATION_ORDER,
@@ -76,7 +77,7 @@ def governing_steps(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
         ]
     )
     so_far = Window.partitionBy(*KEY).orderBy("day")
-    latest = events.where(F.col("day") <= day_literal(as_of)).withColumns(
+    latest = gather(events.where(F.col("day") <= day_literal(as_of)), KEY).withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in ("standing", "override")}
     )
     rule = F.coalesce(
