@@ -117,3 +117,9 @@ def test_restatements_leave_untouched_series_out_of_their_shuffles(work_of, edit
         ("SPECIES 1", "5", "7")
     ]
     assert work.shuffled_rows < 100
+
+
+def test_records_with_an_id_of_their_own_are_only_counted(work_of, edited_dir):
+    rows, work = work_of("repeated_ids", edited_dir)
+    assert list(map(tuple, rows)) == [(0, 2, 2, "value")]
+    assert work.shuffled_rows < 1.1 * RECORDS

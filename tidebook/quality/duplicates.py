@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from tidebook.functions.logic import names_where, present
 from tidebook.operators.cleaning import blanks_to_null
 from tidebook.operators.joins import join_null_safe
+from tidebook.operators.screening import screen
 
 
 def repeated_ids(records: DataFrame) -> DataFrame:
     """Per id with several rows: how many, how many differ, and in which columns.
 
-    The ids are counted first, so whole records are compared only where there is a repeat.
+    The ids are counted first, so whole records are shuffled and compared only for the repeats.
     """
     columns = records.drop("regulation_id").columns
     identified = records.where(present("regulation_id"))
     repeats = identified.groupBy("regulation_id").count().where(F.col("count") > 1)
-    texts = join_null_safe(identified, repeats, ["regulation_id"], "left_semi").selectExpr(
+    suspects, _ = screen(identified, repeats, ["regulation_id"])
+    texts = join_null_safe(suspects, repeats, ["regulation_id"], "left_semi").selectExpr(
         "regulation_id", *[f"coalesce(string(`{name}`), '') AS `{name}`" for name in columns]
     )
     versions = texts.groupBy(texts.columns).count()
