@@ -123,3 +123,8 @@ def test_records_with_an_id_of_their_own_are_only_counted(work_of, edited_dir):
     rows, work = work_of("repeated_ids", edited_dir)
     assert list(map(tuple, rows)) == [(0, 2, 2, "value")]
     assert work.shuffled_rows < 1.1 * RECORDS
+
+
+def test_a_calendar_shuffles_no_row_per_occurrence(work_of, weekends_dir):
+    rows, work = work_of("fishery_calendar", weekends_dir, LAST_SUNDAY)
+    assert len(rows) == 2 * WEEKENDS - 1 and work.shuffled_rows < 100

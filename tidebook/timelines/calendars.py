@@ -10,6 +10,7 @@ lasts thirty years is thus one row, and is never expanded day by day.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import MINUTES_PER_DAY, day_literal, days_spanned, minute_of_day
 from tidebook.functions.logic import flag, holds, present
 from tidebook.operators.classify import DAILY, ONCE
-from tidebook.operators.compose import named, union_all
-from tidebook.operators.intervals import by_stretch, claims_as_steps, merge_runs, split_by_year
+from tidebook.operators.compose import compute_once, named
+from tidebook.operators.intervals import by_stretch, merge_runs, split_by_year
 from tidebook.operators.keys import KEY, pack_key
+from tidebook.operators.sizing import gather
+from tidebook.operators.sweep import won_periods
 from tidebook.operators.validity import end_advance, start_delay, stated_date, states_full_date
 from tidebook.schema import EXPORT_DAY, FISHERY
-from tidebook.sources.scratch import materialize
 from tidebook.timelines.closures import closure_claim, opens_or_closes
-from tidebook.timelines.recurrences import PATTERN_COLUMNS, STATED_RECURRENCES, expand_recurring
+from tidebook.timelines.recurrences import PATTERN_COLUMNS, STATED_RECURRENCES, list_occurrences
 from tidebook.timelines.selection import ends_by, is_rule
 
 _HOURS = ("from_minute", "until_minute")
@@ -71,12 +73,14 @@ def season_lengths(history: DataFrame, as_of: date = EXPORT_DAY) -> DataFrame:
 def _daily_schedules(history: DataFrame, as_of: date) -> DataFrame:
     """Runs of days whose ``outcome``, the minutes at which the fishery closes and opens, is equal.
 
-    A stretch collects one claim per pivot and pair of clock times, not one per rule.
+    Claims on the same hours compete first, in the task that lays them out. Only the periods that
+    they win are shuffled, and a stretch collects one claim per pair of clock times.
     """
-    rules = materialize(_closure_rules(history), "closure-rules")
-    claims = pack_key(_claims(rules.where(present("claim.start_date")), as_of), FISHERY)
+    rules = compute_once(_closure_rules(history)).where(present("claim.start_date"))
+    claims = pack_key(_claims(rules), FISHERY)
+    winners = won_periods(claims, ["claim"], partial(_with_periods, as_of), ["claim"], _HOURS)
     stretches = (
-        by_stretch(claims_as_steps(claims, _HOURS), (*_HOURS, "pivot"))
+        by_stretch(_as_steps(gather(winners, KEY)), _HOURS)
         .agg(F.max("day").alias("day"), F.collect_list("claim").alias("claims"))
         .where(F.col("day") <= day_literal(as_of))
     )
@@ -115,80 +119,71 @@ def _snap_to_midnight(minute: Column) -> Column:
     return minute - flag(minute == 1) + flag(minute == MINUTES_PER_DAY - 1)
 
 
-def _claims(rules: DataFrame, as_of: date) -> DataFrame:
-    """All rules as blocks, each of which claims the same hours on every day of a range.
+def _claims(rules: DataFrame) -> DataFrame:
+    """Each rule once for every pair of clock times between which it may claim a day.
 
-    Where a time has moved an occurrence's first or last day, that day counts in full.
+    An occurrence has the rest of its first day, its whole days, and the start of its last. Where a
+    time has moved its first or last day, that day counts in full. A daily rule has the same hours
+    throughout; those that span midnight give two claims.
     """
-    status = F.col("management_status_use")
+    status, day_start, day_end = F.col("management_status_use"), F.lit(0), F.lit(MINUTES_PER_DAY)
     since, until = _snap_to_midnight(F.col("start_minute")), _snap_to_midnight(F.col("end_minute"))
-    timed = rules.withColumns(
+    timed = rules.where(status.isin(ONCE, DAILY, *STATED_RECURRENCES)).withColumns(
         {
-            "from_minute": F.when(start_delay() == 0, since).otherwise(0),
-            "until_minute": F.when(end_advance() == 0, until).otherwise(MINUTES_PER_DAY),
+            "starts_late": (start_delay() == 0) & (since > day_start),
+            "ends_early": (end_advance() == 0) & (until < day_end),
         }
     )
-    one_off = timed.where(status == ONCE).withColumns(
-        {
-            "first_day": F.greatest("begins", "effective_date"),
-            "last_day": F.least("ends", ends_by(as_of, "ineffective_date")),
-        }
+    starts_late, ends_early = F.col("starts_late"), F.col("ends_early")
+    unbroken = F.array(
+        _hours(day_start, day_end),
+        F.when(starts_late, _hours(since, day_end)),
+        F.when(ends_early, _hours(day_start, until)),
+        F.when(starts_late & ends_early, _hours(since, until)),
+    )
+    overnight = F.col("end_minute") <= F.col("start_minute")
+    daily = F.array(
+        _hours(since, F.when(overnight, day_end).otherwise(until)),
+        F.when(overnight, _hours(day_start, until)),
     )
-    keep = [*FISHERY, "claim", *_HOURS]
-    recurring = [
-        expand_recurring(timed.where(status == kind), recurrence, keep, as_of)
-        for kind, recurrence in STATED_RECURRENCES.items()
-    ]
-    unbroken = union_all([one_off.where("first_day <= last_day"), *recurring])
-    blocks = _unbroken_blocks(unbroken).unionByName(
-        _daily_blocks(rules.where(status == DAILY), as_of)
+    return (
+        timed.select("*", F.inline(F.when(status == DAILY, daily).otherwise(unbroken)))
+        .where("from_minute < until_minute")
+        .withColumn("claim", F.struct("claim.*", *_HOURS))
     )
-    lasting = blocks.where("first_day <= last_day AND from_minute < until_minute")
-    return lasting.withColumn("claim", F.struct("claim.*", *_HOURS))
 
 
-def _unbroken_blocks(occurrences: DataFrame) -> DataFrame:
-    """An occurrence as the rest of its first day, its whole days, and the start of its last."""
-    first, last, since, until = map(F.col, ("first_day", "last_day", *_HOURS))
-    day_start, day_end = F.lit(0), F.lit(MINUTES_PER_DAY)
-    timed = occurrences.withColumns(
-        {
-            "from_minute": F.when(first == F.col("begins"), since).otherwise(day_start),
-            "until_minute": F.when(last == F.col("ends"), until).otherwise(day_end),
-        }
-    )
-    starts_late, ends_early = since > day_start, until < day_end
-    blocks = F.array(
-        F.when(
-            starts_late,
-            _block(first, first, since, F.when(first == last, until).otherwise(day_end)),
-        ),
-        _block(
-            F.date_add(first, flag(starts_late)),
-            F.date_sub(last, flag(ends_early)),
-            day_start,
-            day_end,
-        ),
-        F.when(ends_early & ((first < last) | ~starts_late), _block(last, last, day_start, until)),
-    )
-    return timed.select(*FISHERY, "claim", F.inline(blocks))
+def _hours(*bounds: Column) -> Column:
+    return F.struct(*[bound.alias(name) for bound, name in zip(bounds, _HOURS, strict=True)])
 
 
-def _daily_blocks(rules: DataFrame, as_of: date) -> DataFrame:
-    """A daily rule's hours while it is legally valid; hours that span midnight give two blocks."""
-    first, last = F.col("effective_date"), ends_by(as_of, "ineffective_date")
-    since, until = _snap_to_midnight(F.col("start_minute")), _snap_to_midnight(F.col("end_minute"))
-    overnight = F.col("end_minute") <= F.col("start_minute")
-    blocks = F.array(
-        _block(first, last, since, F.when(overnight, MINUTES_PER_DAY).otherwise(until)),
-        F.when(overnight, _block(first, last, F.lit(0), until)),
-    )
-    return rules.select(*FISHERY, "claim", F.inline(blocks))
+def _with_periods(as_of: date, claims: DataFrame) -> DataFrame:
+    """Add ``periods``: the days on which a rule has exactly the hours of this claim."""
+    is_daily = F.col("management_status_use") == DAILY
+    opening, closing = F.col("from_minute") > 0, F.col("until_minute") < MINUTES_PER_DAY
+
+    def period(occurrence: Column) -> Column:
+        first, last = occurrence["first_day"], occurrence["last_day"]
+        whole_from = F.date_add(first, flag(F.col("starts_late") & (first == occurrence["begins"])))
+        whole_to = F.date_sub(last, flag(F.col("ends_early") & (last == occurrence["ends"])))
+        not_before = F.when(~opening, whole_from), F.when(closing, F.date_add(whole_to, 1))
+        not_after = F.when(~closing, whole_to), F.when(opening, F.date_sub(whole_from, 1))
+        return F.struct(
+            F.when(is_daily, first).otherwise(F.greatest(first, *not_before)).alias("first_day"),
+            F.when(is_daily, last).otherwise(F.least(last, *not_after)).alias("last_day"),
+        )
+
+    stated_days = [F.when(~is_daily, F.col(day)) for day in ("begins", "ends")]
+    listed = list_occurrences(claims, as_of, *stated_days)
+    return listed.withColumn("periods", F.transform("occurrences", period))
 
 
-def _block(*bounds: Column) -> Column:
-    names = ("first_day", "last_day", *_HOURS)
-    return F.struct(*[bound.alias(name) for bound, name in zip(bounds, names, strict=True)])
+def _as_steps(winners: DataFrame) -> DataFrame:
+    """The won periods as steps, in one lane per pair of clock times."""
+    runs = winners.select(*KEY, *[f"claim.{name}" for name in _HOURS], "claim", F.inline("won"))
+    edges = runs.withColumn("day", F.explode(F.array("first_day", F.date_add("last_day", 1))))
+    claim = F.when(F.col("day") == F.col("first_day"), F.col("claim")).alias("claim")
+    return edges.where("NOT day <=> next_start").select(*KEY, *_HOURS, "day", claim)
 
 
 def _switching_minutes(claims: Column) -> Column:
