@@ -128,3 +128,8 @@ def test_records_with_an_id_of_their_own_are_only_counted(work_of, edited_dir):
 def test_a_calendar_shuffles_no_row_per_occurrence(work_of, weekends_dir):
     rows, work = work_of("fishery_calendar", weekends_dir, LAST_SUNDAY)
     assert len(rows) == 2 * WEEKENDS - 1 and work.shuffled_rows < 100
+
+
+def test_season_lengths_shuffle_no_row_per_occurrence(work_of, weekends_dir):
+    rows, work = work_of("season_lengths", weekends_dir, LAST_SUNDAY)
+    assert sum(row.closed_days for row in rows) == 2 * WEEKENDS and work.shuffled_rows < 100
