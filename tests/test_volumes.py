@@ -133,3 +133,8 @@ def test_a_calendar_shuffles_no_row_per_occurrence(work_of, weekends_dir):
 def test_season_lengths_shuffle_no_row_per_occurrence(work_of, weekends_dir):
     rows, work = work_of("season_lengths", weekends_dir, LAST_SUNDAY)
     assert sum(row.closed_days for row in rows) == 2 * WEEKENDS and work.shuffled_rows < 100
+
+
+def test_a_live_report_shuffles_unchanged_records_only_for_its_first_count(work_of, edited_dir):
+    rows, work = work_of("stream_category_report", edited_dir)
+    assert [row.nrecs for row in rows] == [RECORDS] and work.shuffled_rows < 1.1 * RECORDS

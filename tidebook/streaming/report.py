@@ -1,5 +1,7 @@
 """The category shares, kept current as records are added, moved and deleted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tidebook.changes.feed import FEED_COLUMNS
 from tidebook.changes.merge import export_table, versioned_records
 from tidebook.operators.compose import union_all
 from tidebook.operators.shares import count_regulations, counted_rows, share_of_total
+from tidebook.operators.sizing import gather
 from tidebook.schema import COUNTED_COLUMNS, SLICE
 from tidebook.sources.table import Table
 from tidebook.streaming.runner import StreamJob
@@ -23,14 +26,20 @@ def category_report_job(changes: DataFrame, export: DataFrame, output: str) -> S
     records = export_table(export.sparkSession, f"{output}/records")
     report = Table(export.sparkSession, f"{output}/report")
     initial = records.replace(export.select(*COUNTED_COLUMNS), 0)
-    report.replace(share_of_total(count_regulations(counted_rows(initial))), 0)
+    report.replace(share_of_total(_counts(initial, SLICE)), 0)
 
     def write(batch: DataFrame, number: int) -> None:
         records.merge(versioned_records(batch), number)
-        moves = count_regulations(counted_rows(records.effect_of(number)), (*SLICE, "sign"))
+        moves = _counts(records.effect_of(number), (*SLICE, "sign"))
         differences = moves.withColumn("nrecs", F.col("sign") * F.col("nrecs"))
         terms = union_all([report.read(number - 1), differences])
         counts = terms.groupBy(*SLICE).agg(F.sum("nrecs").alias("nrecs")).where("nrecs > 0")
         report.replace(share_of_total(counts), number)
 
     return StreamJob(changes.select(*FEED_COLUMNS, *COUNTED_COLUMNS), write, records.table)
+
+
+def _counts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored records are so compact that one split holds more ids than a task should."""
+    members = counted_rows(records).select(*keys, "regulation_id")
+    return count_regulations(gather(members, members.columns), keys)
