@@ -95,7 +95,7 @@ def test_a_refresh_leaves_unchanged_history_rows_out_of_its_shuffles(work_of, ed
 
 @pytest.mark.parametrize(
     "name",
-    ["history_publish", "plan_report", "history_partitions", "history_build"],
+    ["history_publish", "plan_report", "history_partitions", "history_build", "history_by_name"],
 )
 def test_the_history_is_stored_without_a_sort(spark, tmp_path, weekends_dir, name):
     with measured(spark, tmp_path) as work:
