@@ -1,13 +1,15 @@
 """How much the jobs shuffle and sort, which decides the disk and memory they need at scale."""
 
+import re
 from datetime import date
 
 import pytest
 
-from tests.rows import NO_BROADCAST, change, record, tuples, write_tables
+from tests.rows import NO_BROADCAST, change, history, record, tuples, write_tables
 from tests.work import measured
 from tidebook.catalog import QUERIES
 from tidebook.operators.joins import join_null_safe
+from tidebook.timelines import closures
 from tidebook.timelines.lookup import look_up_rules
 
 RECORDS = 4000
@@ -138,3 +140,16 @@ def test_season_lengths_shuffle_no_row_per_occurrence(work_of, weekends_dir):
 def test_a_live_report_shuffles_unchanged_records_only_for_its_first_count(work_of, edited_dir):
     rows, work = work_of("stream_category_report", edited_dir)
     assert [row.nrecs for row in rows] == [RECORDS] and work.shuffled_rows < 1.1 * RECORDS
+
+
+@pytest.mark.parametrize("name", ["closed_days_by_year"])
+def test_more_closures_get_more_tasks_and_not_larger_ones(spark, capsys, name):
+    closure = history(spark, [record(management_type="CLOSURE")]).drop("spp_name")
+
+    def tasks(count):
+        species = spark.range(count).selectExpr("string(id) AS spp_name")
+        getattr(closures, name)(species.crossJoin(closure)).explain()
+        plan = capsys.readouterr().out
+        return int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)[1])
+
+    assert tasks(10 << 24) == 10 * tasks(1 << 24)
