@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.rows import NO_BROADCAST, change, history, record, tuples, write_tables
+from tests.rows import NO_BROADCAST, change, history, record, rule, tuples, write_tables
 from tests.work import measured
 from tidebook.catalog import QUERIES
 from tidebook.operators.joins import join_null_safe
@@ -153,3 +153,17 @@ def test_more_closures_get_more_tasks_and_not_larger_ones(spark, capsys, name):
         return int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)[1])
 
     assert tasks(10 << 24) == 10 * tasks(1 << 24)
+
+
+def test_overlaps_are_counted_with_one_shuffle(work_of, edited_dir):
+    rows, work = work_of("rule_overlaps", edited_dir)
+    assert not rows and work.shuffled_rows < 1.1 * RECORDS
+
+
+def test_overlaps_of_a_hot_series_and_of_a_small_one(run):
+    hot = [rule(number, 1 + number % 2, 3) for number in range(100)] + [rule(100, 4)]
+    small = [rule(*days, common_name="SPECIES Y") for days in [(1, 1, 5), (2, 5), (3, 6), (3, 6)]]
+    assert tuples(run("rule_overlaps", hot + small), "spp_name", "regulation_id", "n_overlaps") == [
+        *[("SPECIES X", number, 99) for number in range(100)],
+        *[("SPECIES Y", number, count) for number, count in [(1, 1), (2, 2), (3, 1)]],
+    ]

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import days_spanned
 from tidebook.operators.compose import compute_once, group_by_either, named
+from tidebook.operators.grouping import per_key
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.keys import KEY
 from tidebook.schema import SERIES
@@ -40,10 +41,37 @@ def rule_overlaps(history: DataFrame) -> DataFrame:
     No pairs are formed: those are the periods begun by its end, less those over before its
     start, less itself. Both numbers are running totals over the days of the series.
     """
-    periods = rule_periods(history, SERIES, "regulation_id").distinct()
-    edges = F.posexplode(F.array("start_date", "end_date")).alias("is_end", "day")
+    rules = rule_periods(history, SERIES, "regulation_id")
+    return (
+        per_key(rules, _totals_by_window, _totals_by_join)
+        .withColumn("n_overlaps", F.col("begun") - F.col("over") - 1)
+        .where("n_overlaps > 0")
+        .select("key.*", "regulation_id", "start_date", "end_date", "n_overlaps")
+    )
+
+
+def _edges() -> Column:
+    return F.posexplode(F.array("start_date", "end_date")).alias("is_end", "day")
+
+
+def _totals_by_window(rules: DataFrame) -> DataFrame:
+    """Each distinct period with how many are ``over`` before its start and ``begun`` by its end."""
+    periods, is_end = rules.distinct(), F.col("is_end")
+    in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("day"), is_end)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        periods.select("*", _edges())
+        .withColumns({"over": F.sum(is_end).over(so_far), "begun": F.sum(1 - is_end).over(so_far)})
+        .groupBy(periods.columns)
+        .agg(F.min("over").alias("over"), F.max("begun").alias("begun"))
+    )
+
+
+def _totals_by_join(rules: DataFrame) -> DataFrame:
+    """The same for very large series: only their days meet in one task, not their periods."""
+    periods = rules.distinct()
     daily = (
-        periods.select(*KEY, edges)
+        periods.select(*KEY, _edges())
         .groupBy(*KEY, "day")
         .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))
     )
@@ -54,12 +82,7 @@ def rule_overlaps(history: DataFrame) -> DataFrame:
     at_end = totals.where("ends > 0").select(*KEY, F.col("day").alias("end_date"), "begun")
 
     with_over = join_null_safe(periods, at_start, [*KEY, "start_date"])
-    return (
-        join_null_safe(with_over, at_end, [*KEY, "end_date"])
-        .withColumn("n_overlaps", F.col("begun") - F.col("over") - 1)
-        .where("n_overlaps > 0")
-        .select("key.*", "regulation_id", "start_date", "end_date", "n_overlaps")
-    )
+    return join_null_safe(with_over, at_end, [*KEY, "end_date"])
 
 
 def coverage_gaps(history: DataFrame) -> DataFrame:
