@@ -142,7 +142,7 @@ def test_a_live_report_shuffles_unchanged_records_only_for_its_first_count(work_
     assert [row.nrecs for row in rows] == [RECORDS] and work.shuffled_rows < 1.1 * RECORDS
 
 
-@pytest.mark.parametrize("name", ["closed_days_by_year"])
+@pytest.mark.parametrize("name", ["closed_days_by_year", "closure_periods"])
 def test_more_closures_get_more_tasks_and_not_larger_ones(spark, capsys, name):
     closure = history(spark, [record(management_type="CLOSURE")]).drop("spp_name")
 
