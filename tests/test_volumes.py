@@ -167,3 +167,9 @@ def test_overlaps_of_a_hot_series_and_of_a_small_one(run):
         *[("SPECIES X", number, 99) for number in range(100)],
         *[("SPECIES Y", number, count) for number, count in [(1, 1), (2, 2), (3, 1)]],
     ]
+
+
+def test_series_are_summarized_with_one_shuffle_and_numbered_with_another(work_of, edited_dir):
+    rows, work = work_of("rule_series", edited_dir)
+    assert sorted(row.n_values for row in rows) == [1] * (RECORDS - 1) + [2]
+    assert work.shuffled_rows < 2.1 * RECORDS
