@@ -2,13 +2,24 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.rows import NO_BROADCAST, change, history, record, rule, tuples, write_tables
+from tests.rows import (
+    NO_BROADCAST,
+    ZONES,
+    change,
+    frame,
+    history,
+    record,
+    rule,
+    tuples,
+    write_tables,
+)
 from tests.work import measured
 from tidebook.catalog import QUERIES
-from tidebook.operators.joins import join_null_safe
+from tidebook.operators.joins import join_null_safe, join_wide_facts
 from tidebook.timelines import closures
 from tidebook.timelines.lookup import look_up_rules
 
@@ -173,3 +184,52 @@ def test_series_are_summarized_with_one_shuffle_and_numbered_with_another(work_o
     rows, work = work_of("rule_series", edited_dir)
     assert sorted(row.n_values for row in rows) == [1] * (RECORDS - 1) + [2]
     assert work.shuffled_rows < 2.1 * RECORDS
+
+
+@pytest.fixture(scope="module")
+def reefs_dir(tmp_path_factory):
+    """Half of the records lie in one zone, and each of the others in a listed zone of its own."""
+    reefs = [f"REEF {at}" for at in range(RECORDS // 2)]
+    zones = reefs + ["NORTH BANK"] * len(reefs)
+    return write_tables(
+        tmp_path_factory.mktemp("reefs"),
+        regulations=[record(regulation_id=at % 10, zone=zone) for at, zone in enumerate(zones)],
+        zone_names=ZONES + [(reef, reef.lower()) for reef in reefs],
+    )
+
+
+@pytest.fixture
+def with_large_sheet(spark, configure, reefs_dir, tmp_path):
+    """A function that gives a query's rows, when the zone sheet is too large to broadcast.
+
+    No build may sort its records, or shuffle those of the common zone.
+    """
+    limit = Path(reefs_dir, "zone_names.parquet").stat().st_size // 2
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+
+    def run(name, *arguments, builds=1):
+        with measured(spark, tmp_path) as work:
+            rows = QUERIES[name](spark, reefs_dir, *arguments).collect()
+        writes = [plan for plan in work.plans if "WriteFiles" in plan]
+        assert writes and not any(") Sort" in plan for plan in writes)
+        assert 0 < work.shuffled_rows < builds * 0.6 * RECORDS
+        return rows
+
+    return run
+
+
+def test_publishing_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
+    rows = with_large_sheet("history_publish", builds=2)
+    assert [row[:3] for row in rows] == [("PLAN A", RECORDS, 10)]
+
+
+@pytest.mark.parametrize("common", [None, "twice", "unlisted"])
+def test_common_and_rare_keys_of_wide_facts_are_joined_alike(spark, monkeypatch, common):
+    monkeypatch.setattr("tidebook.operators.joins.SALTED_KEYS", 1)
+    keys = [None, "", "twice", "unlisted"] + [common] * 5
+    facts = frame(spark, list(enumerate(keys)), "id int, zone string")
+    entries = [(None, 1), ("", 2), ("twice", 3), ("twice", 4), ("unused", 5)]
+    lookup = frame(spark, entries, "zone string, entry int")
+    expected = tuples(join_null_safe(facts, lookup, ["zone"], "left"))
+    assert tuples(join_wide_facts(facts, lookup, "zone")) == expected
+    assert not tuples(join_wide_facts(facts.where("id < 0"), lookup, "zone"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.encoding import repair_misread_utf8
 from tidebook.functions.logic import present
-from tidebook.operators.joins import join_lookup, join_null_safe
+from tidebook.operators.joins import join_lookup, join_null_safe, join_wide_facts
+from tidebook.operators.sizing import fits_only_in_shares
 
 # The name of each lookup, and the column that it is keyed by.
 LOOKUP_KEYS = {"type": "management_type", "zone": "zone"}
@@ -26,7 +27,9 @@ def join_type_detail(records: DataFrame, types: DataFrame) -> DataFrame:
 
 def join_zone_names(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zone_use``, with one row per matching entry; it is null for an unlisted zone."""
-    return join_lookup(records, resolve_zone_names(zones), "zone")
+    names = resolve_zone_names(zones)
+    join = join_wide_facts if fits_only_in_shares(names) else join_lookup
+    return join(records, names, "zone")
 
 
 def repair_zone_classes(classes: DataFrame) -> DataFrame:
