@@ -4,6 +4,7 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import (
@@ -233,3 +234,10 @@ def test_common_and_rare_keys_of_wide_facts_are_joined_alike(spark, monkeypatch,
     expected = tuples(join_null_safe(facts, lookup, ["zone"], "left"))
     assert tuples(join_wide_facts(facts, lookup, "zone")) == expected
     assert not tuples(join_wide_facts(facts.where("id < 0"), lookup, "zone"))
+
+
+def test_every_write_of_an_upsert_is_densely_compressed(spark, tmp_path, edited_dir):
+    assert QUERIES["regulations_upsert"](spark, edited_dir, str(tmp_path)).count() == RECORDS + 1
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    codecs = [file.row_group(0).column(0).compression for file in files if file.num_rows]
+    assert len(codecs) >= 3 and set(codecs) == {"ZSTD"}
