@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import (
     NO_BROADCAST,
@@ -21,6 +22,7 @@ from tests.rows import (
 from tests.work import measured
 from tidebook.catalog import QUERIES
 from tidebook.operators.joins import join_null_safe, join_wide_facts
+from tidebook.operators.keys import pack_key
 from tidebook.timelines import closures
 from tidebook.timelines.lookup import look_up_rules
 
@@ -241,3 +243,23 @@ def test_every_write_of_an_upsert_is_densely_compressed(spark, tmp_path, edited_
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     codecs = [file.row_group(0).column(0).compression for file in files if file.num_rows]
     assert len(codecs) >= 3 and set(codecs) == {"ZSTD"}
+
+
+def test_season_lengths_sort_no_names_with_the_occurrences(work_of, weekends_dir, tmp_path):
+    (closure,) = pq.read_table(f"{weekends_dir}/regulations.parquet").to_pylist()
+    wordy_dir = write_tables(tmp_path, regulations=[closure | {"common_name": "X" * 50_000}])
+    rows, work = work_of("season_lengths", weekends_dir, LAST_SUNDAY)
+    wordy_rows, wordy_work = work_of("season_lengths", wordy_dir, LAST_SUNDAY)
+    assert sorted(row[5:] for row in wordy_rows) == sorted(row[5:] for row in rows)
+    assert {row.spp_name for row in wordy_rows} == {"X" * 50_000}
+    assert wordy_work.task_memory < work.task_memory + WEEKENDS * 50_000
+
+
+def test_fisheries_whose_hashes_collide_keep_their_own_seasons(run, monkeypatch):
+    def pack_colliding(rows, columns):
+        return pack_key(rows, columns).withColumn("key_hash", F.col("key_hash") % 1)
+
+    monkeypatch.setattr("tidebook.timelines.calendars.pack_key", pack_colliding)
+    closed = [rule(n, n, 2 * n, management_type="CLOSURE", common_name=f"S{n}") for n in (1, 2, 3)]
+    seasons = run("season_lengths", closed).where("calendar_year = 2020")
+    assert tuples(seasons, "spp_name", "closed_days") == [("S1", 2), ("S2", 3), ("S3", 4)]

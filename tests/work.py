@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark, folder: Path):
-    """Gives an object that holds the block's ``shuffled_rows`` and ``plans`` once it has ended."""
+    """Gives an object with the ended block's ``shuffled_rows``, ``task_memory`` and ``plans``."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -31,4 +31,5 @@ def measured(spark, folder: Path):
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     writes = [task["Shuffle Write Metrics"] for task in tasks]
     work.shuffled_rows = sum(write["Shuffle Records Written"] for write in writes)
+    work.task_memory = max((task["Peak Execution Memory"] for task in tasks), default=0)
     work.plans = [plan for event in events if (plan := event.get("physicalPlanDescription"))]

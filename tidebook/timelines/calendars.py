@@ -12,7 +12,7 @@ lasts thirty years is thus one row, and is never expanded day by day.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import MINUTES_PER_DAY, day_literal, days_spanned, minute_of_day
@@ -80,15 +80,24 @@ def _daily_schedules(history: DataFrame, as_of: date) -> DataFrame:
     claims = pack_key(_claims(rules), FISHERY)
     winners = won_periods(claims, ["claim"], partial(_with_periods, as_of), ["claim"], _HOURS)
     stretches = (
-        by_stretch(_as_steps(gather(winners, KEY)), _HOURS)
-        .agg(F.max("day").alias("day"), F.collect_list("claim").alias("claims"))
+        by_stretch(_as_steps(_with_short_keys(winners)), _HOURS)
+        .agg(
+            F.max("day").alias("day"),
+            F.collect_list("claim").alias("claims"),
+            F.max("fishery").alias("fishery"),
+        )
         .where(F.col("day") <= day_literal(as_of))
     )
-    runs = merge_runs(stretches, _switching_minutes(F.col("claims")))
+    runs = merge_runs(stretches, _switching_minutes(F.col("claims")), ["fishery"])
+    so_far = Window.partitionBy(*KEY).orderBy("first_day").rowsBetween(Window.unboundedPreceding, 0)
     alternating_sum = F.aggregate("outcome", F.lit(0), lambda total, minute: minute - total)
     return runs.withColumns(
-        {"last_day": ends_by(as_of, "last_day"), "closed_minutes": alternating_sum}
-    )
+        {
+            "key": F.first("fishery").over(so_far),
+            "last_day": ends_by(as_of, "last_day"),
+            "closed_minutes": alternating_sum,
+        }
+    ).drop("fishery")
 
 
 def _closure_rules(history: DataFrame) -> DataFrame:
@@ -178,12 +187,27 @@ def _with_periods(as_of: date, claims: DataFrame) -> DataFrame:
     return listed.withColumn("periods", F.transform("occurrences", period))
 
 
+def _with_short_keys(winners: DataFrame) -> DataFrame:
+    """The claims gathered by fishery, with their ``key`` moved to ``fishery``.
+
+    Its place is taken by a number that tells apart the fisheries whose hashes collide.
+    """
+    number = F.dense_rank().over(Window.partitionBy("key_hash").orderBy("key"))
+    return gather(winners, ["key_hash"]).withColumns({"fishery": F.col("key"), "key": number})
+
+
 def _as_steps(winners: DataFrame) -> DataFrame:
-    """The won periods as steps, in one lane per pair of clock times."""
-    runs = winners.select(*KEY, *[f"claim.{name}" for name in _HOURS], "claim", F.inline("won"))
+    """The won periods as steps, in one lane per pair of clock times.
+
+    Only a lane's first step has the ``fishery``, whose names would be most of all that is sorted.
+    """
+    hours = [f"claim.{name}" for name in _HOURS]
+    runs = winners.select(*KEY, *hours, "claim", "fishery", F.inline("won"))
     edges = runs.withColumn("day", F.explode(F.array("first_day", F.date_add("last_day", 1))))
-    claim = F.when(F.col("day") == F.col("first_day"), F.col("claim")).alias("claim")
-    return edges.where("NOT day <=> next_start").select(*KEY, *_HOURS, "day", claim)
+    begins = F.col("day") == F.col("first_day")
+    claim = F.when(begins, F.col("claim")).alias("claim")
+    fishery = F.when(begins & F.col("is_first"), F.col("fishery")).alias("fishery")
+    return edges.where("NOT day <=> next_start").select(*KEY, *_HOURS, "day", claim, fishery)
 
 
 def _switching_minutes(claims: Column) -> Column:
