@@ -263,3 +263,8 @@ def test_fisheries_whose_hashes_collide_keep_their_own_seasons(run, monkeypatch)
     closed = [rule(n, n, 2 * n, management_type="CLOSURE", common_name=f"S{n}") for n in (1, 2, 3)]
     seasons = run("season_lengths", closed).where("calendar_year = 2020")
     assert tuples(seasons, "spp_name", "closed_days") == [("S1", 2), ("S2", 3), ("S3", 4)]
+
+
+def test_a_plan_report_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
+    rows = with_large_sheet("plan_report", "PLAN A")
+    assert [(row.nrecs, row.labels) for row in rows] == [(10, "100%")]
