@@ -268,3 +268,8 @@ def test_fisheries_whose_hashes_collide_keep_their_own_seasons(run, monkeypatch)
 def test_a_plan_report_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
     rows = with_large_sheet("plan_report", "PLAN A")
     assert [(row.nrecs, row.labels) for row in rows] == [(10, "100%")]
+
+
+def test_listing_partitions_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
+    rows = with_large_sheet("history_partitions")
+    assert [(row.fmp, row.n_rows) for row in rows] == [("PLAN A", RECORDS)]
