@@ -1,6 +1,7 @@
 """How much the jobs shuffle and sort, which decides the disk and memory they need at scale."""
 
 import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -273,3 +274,9 @@ def test_a_plan_report_with_a_large_zone_sheet_sorts_no_records(with_large_sheet
 def test_listing_partitions_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
     rows = with_large_sheet("history_partitions")
     assert [(row.fmp, row.n_rows) for row in rows] == [("PLAN A", RECORDS)]
+
+
+def test_a_build_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
+    renames = Counter((row.zone, row.zone_use) for row in with_large_sheet("history_build"))
+    reefs = {(f"REEF {at}", f"reef {at}"): 1 for at in range(RECORDS // 2)}
+    assert renames == reefs | {("NORTH BANK", "AREA 1"): RECORDS // 2}
