@@ -280,3 +280,11 @@ def test_a_build_with_a_large_zone_sheet_sorts_no_records(with_large_sheet):
     renames = Counter((row.zone, row.zone_use) for row in with_large_sheet("history_build"))
     reefs = {(f"REEF {at}", f"reef {at}"): 1 for at in range(RECORDS // 2)}
     assert renames == reefs | {("NORTH BANK", "AREA 1"): RECORDS // 2}
+
+
+def test_a_named_history_is_the_same_however_its_zones_are_joined(
+    spark, configure, with_large_sheet, reefs_dir
+):
+    rows = with_large_sheet("history_by_name")
+    configure(NO_BROADCAST)
+    assert Counter(rows) == Counter(QUERIES["history_unstored"](spark, reefs_dir).collect())
