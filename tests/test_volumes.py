@@ -288,3 +288,12 @@ def test_a_named_history_is_the_same_however_its_zones_are_joined(
     rows = with_large_sheet("history_by_name")
     configure(NO_BROADCAST)
     assert Counter(rows) == Counter(QUERIES["history_unstored"](spark, reefs_dir).collect())
+
+
+def test_closures_are_sorted_only_by_tasks_of_a_bounded_size(spark, capsys):
+    closure = history(spark, [record(management_type="CLOSURE")]).drop("spp_name")
+    species = spark.range(1 << 24).selectExpr("string(id) AS spp_name")
+    closures.closure_periods(species.crossJoin(closure)).explain()
+    plan = capsys.readouterr().out
+    _, sized_shuffle, reading = plan.rpartition("REPARTITION_BY_NUM")
+    assert sized_shuffle and "Sort" not in reading and "ENSURE_REQUIREMENTS" not in plan
