@@ -297,3 +297,41 @@ def test_closures_are_sorted_only_by_tasks_of_a_bounded_size(spark, capsys):
     plan = capsys.readouterr().out
     _, sized_shuffle, reading = plan.rpartition("REPARTITION_BY_NUM")
     assert sized_shuffle and "Sort" not in reading and "ENSURE_REQUIREMENTS" not in plan
+
+
+@pytest.fixture
+def with_huge_sheet(with_large_sheet, configure, reefs_dir):
+    """As ``with_large_sheet``, when even one task's share of the sheet exceeds a broadcast."""
+    limit = Path(reefs_dir, "zone_names.parquet").stat().st_size // 12
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    return with_large_sheet
+
+
+def test_a_plan_report_sorts_no_records_however_large_the_zone_sheet(with_huge_sheet):
+    rows = with_huge_sheet("plan_report", "PLAN A")
+    assert [(row.nrecs, row.labels) for row in rows] == [(10, "100%")]
+
+
+def test_a_larger_lookup_gets_more_tasks_and_no_second_shuffle(spark, capsys):
+    facts = spark.range(10).selectExpr("string(id) AS zone")
+
+    def tasks(count):
+        lookup = spark.range(count).selectExpr("string(id) AS zone", "id AS entry")
+        join_wide_facts(facts, lookup, "zone").explain()
+        plan = capsys.readouterr().out
+        left, right = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)
+        assert left == right and "ShuffledHashJoin" in plan and "Sort" not in plan
+        return int(left)
+
+    assert tasks(10 << 24) == pytest.approx(10 * tasks(1 << 24), abs=10)
+
+
+def test_null_and_repeated_keys_match_in_a_lookup_of_many_shares(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tidebook.operators.joins.SALTED_KEYS", 1)
+    monkeypatch.setattr("tidebook.operators.sizing._GATHERED_PER_TASK", 32)
+    keys = [None, "", "twice", "unlisted"] + ["NORTH BANK"] * 5
+    facts = frame(spark, list(enumerate(keys)), "id int, zone string")
+    folder = write_tables(tmp_path, zone_names=ZONES + [("twice", "A"), ("twice", "B")])
+    lookup = spark.read.parquet(f"{folder}/zone_names.parquet")
+    expected = tuples(join_null_safe(facts, lookup, ["zone"], "left"))
+    assert tuples(join_wide_facts(facts, lookup, "zone")) == expected
