@@ -335,3 +335,8 @@ def test_null_and_repeated_keys_match_in_a_lookup_of_many_shares(spark, monkeypa
     lookup = spark.read.parquet(f"{folder}/zone_names.parquet")
     expected = tuples(join_null_safe(facts, lookup, ["zone"], "left"))
     assert tuples(join_wide_facts(facts, lookup, "zone")) == expected
+
+
+def test_listing_partitions_sorts_no_records_however_large_the_zone_sheet(with_huge_sheet):
+    rows = with_huge_sheet("history_partitions")
+    assert [(row.fmp, row.n_rows) for row in rows] == [("PLAN A", RECORDS)]
