@@ -340,3 +340,10 @@ def test_null_and_repeated_keys_match_in_a_lookup_of_many_shares(spark, monkeypa
 def test_listing_partitions_sorts_no_records_however_large_the_zone_sheet(with_huge_sheet):
     rows = with_huge_sheet("history_partitions")
     assert [(row.fmp, row.n_rows) for row in rows] == [("PLAN A", RECORDS)]
+
+
+def test_a_build_names_every_zone_from_a_sheet_of_many_shares(with_huge_sheet, monkeypatch):
+    monkeypatch.setattr("tidebook.operators.sizing._GATHERED_PER_TASK", 1024)
+    renames = Counter((row.zone, row.zone_use) for row in with_huge_sheet("history_build"))
+    reefs = {(f"REEF {at}", f"reef {at}"): 1 for at in range(RECORDS // 2)}
+    assert renames == reefs | {("NORTH BANK", "AREA 1"): RECORDS // 2}
