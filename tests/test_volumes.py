@@ -347,3 +347,11 @@ def test_a_build_names_every_zone_from_a_sheet_of_many_shares(with_huge_sheet, m
     renames = Counter((row.zone, row.zone_use) for row in with_huge_sheet("history_build"))
     reefs = {(f"REEF {at}", f"reef {at}"): 1 for at in range(RECORDS // 2)}
     assert renames == reefs | {("NORTH BANK", "AREA 1"): RECORDS // 2}
+
+
+def test_a_named_history_is_the_same_however_large_the_zone_sheet(
+    spark, configure, with_huge_sheet, reefs_dir
+):
+    rows = with_huge_sheet("history_by_name")
+    configure(NO_BROADCAST)
+    assert Counter(rows) == Counter(QUERIES["history_unstored"](spark, reefs_dir).collect())
