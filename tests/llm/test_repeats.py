@@ -5,12 +5,15 @@ import random
 from collections import Counter
 from itertools import groupby, pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose, with_clashes
 from tests.rows import NO_BROADCAST
+from tests.work import measured
 from tidebook.llm import suffix_array
 from tidebook.llm.anchors import Winnower
 from tidebook.llm.repeats import remove_repeats
@@ -92,3 +95,13 @@ def test_crowded_anchors_are_divided_without_loss(spark, configure):
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 200)), (2, None)]], ids=["empty", "clean"])
 def test_nothing_to_remove(spark, rows):
     assert_exact(remove_repeats(documents(spark, rows)).collect(), rows, 400)
+
+
+def test_every_scan_holds_few_texts_at_a_time(spark, tmp_path):
+    rows = [(n, prose(n % 900, 100)) for n in range(1000)]
+    path = str(tmp_path / "texts.parquet")
+    pq.write_table(pa.table(list(map(pa.array, zip(*rows))), ["doc_id", "text"]), path)
+    with measured(spark, tmp_path) as work:
+        found = remove_repeats(spark.read.parquet(path)).collect()
+    assert_exact(found, rows, 400)
+    assert len(work.rows_per_read) >= 3 and max(work.rows_per_read) <= 128

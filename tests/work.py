@@ -8,7 +8,10 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark, folder: Path):
-    """Gives an object with the ended block's ``shuffled_rows``, ``task_memory`` and ``plans``."""
+    """Gives an object with the ended block's ``shuffled_rows``, ``task_memory`` and ``plans``.
+
+    Its ``rows_per_read`` are how many rows each scanning task decoded at a time, on average.
+    """
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -33,3 +36,10 @@ def measured(spark, folder: Path):
     work.shuffled_rows = sum(write["Shuffle Records Written"] for write in writes)
     work.task_memory = max((task["Peak Execution Memory"] for task in tasks), default=0)
     work.plans = [plan for event in events if (plan := event.get("physicalPlanDescription"))]
+    work.rows_per_read = [
+        event["Task Metrics"]["Input Metrics"]["Records Read"] / int(metric["Update"])
+        for event in events
+        if "Task Metrics" in event
+        for metric in event["Task Info"]["Accumulables"]
+        if metric.get("Name") == "number of input batches" and int(metric["Update"])
+    ]
