@@ -355,3 +355,33 @@ def test_a_named_history_is_the_same_however_large_the_zone_sheet(
     rows = with_huge_sheet("history_by_name")
     configure(NO_BROADCAST)
     assert Counter(rows) == Counter(QUERIES["history_unstored"](spark, reefs_dir).collect())
+
+
+# Made up for the tests: a plan's name mistyped in 200 ways, ahead of the sound and blank ones.
+SPELLINGS = [f"PLAN A{at}" for at in range(200)] + ["PLAN A", ""] * (RECORDS // 2)
+
+
+@pytest.fixture
+def with_mistyped_plans(spark, tmp_path):
+    """A function that gives a query's rows, when a task meets more plans than it has open files.
+
+    The records of the large plans may be neither sorted nor shuffled.
+    """
+    notes = "X" * 25_000
+    records = [record(regulation_id=at, fmp=plan, notes=notes) for at, plan in enumerate(SPELLINGS)]
+    folder = write_tables(tmp_path / "data", regulations=records)
+
+    def run(name):
+        with measured(spark, tmp_path) as work:
+            rows = QUERIES[name](spark, folder)
+        assert work.task_heap < RECORDS * len(notes)
+        assert work.shuffled_rows < RECORDS // 4
+        return rows
+
+    return run
+
+
+def test_listing_partitions_sorts_no_large_plan_for_mistyped_ones(with_mistyped_plans):
+    layout = with_mistyped_plans("history_partitions").collect()
+    assert {row.fmp: row.n_rows for row in layout} == Counter(plan or None for plan in SPELLINGS)
+    assert {row.n_files for row in layout} == {1}

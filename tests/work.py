@@ -11,6 +11,7 @@ def measured(spark, folder: Path):
     """Gives an object with the ended block's ``shuffled_rows``, ``task_memory`` and ``plans``.
 
     Its ``rows_per_read`` are how many rows each scanning task decoded at a time, on average.
+    ``task_heap`` also counts the sort within a partitioned write, which no plan shows.
     """
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -35,6 +36,7 @@ def measured(spark, folder: Path):
     writes = [task["Shuffle Write Metrics"] for task in tasks]
     work.shuffled_rows = sum(write["Shuffle Records Written"] for write in writes)
     work.task_memory = max((task["Peak Execution Memory"] for task in tasks), default=0)
+    work.task_heap = max((task["Peak On Heap Execution Memory"] for task in tasks), default=0)
     work.plans = [plan for event in events if (plan := event.get("physicalPlanDescription"))]
     work.rows_per_read = [
         event["Task Metrics"]["Input Metrics"]["Records Read"] / int(metric["Update"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.catalog import QUERIES
 from tidebook.changes.merge import merge_into_history
-from tidebook.plans.history import build_history, run_build, summarize_plans
+from tidebook.plans.history import build_history, plans_of, run_build, summarize_plans
 from tidebook.plans.ingest import run_file_report
 from tidebook.plans.release import release_history, released_path
 from tidebook.plans.report import category_report
@@ -80,7 +80,7 @@ def build_csv(export: str, types: str, zones: str, history: str, single_line: bo
     spark = open_session()
     records = sheets.read_regulations(spark, export, multiline=not single_line)
     lookups = sheets.read_type_lookup(spark, types), sheets.read_zone_lookup(spark, zones)
-    write_history(build_history(records, *lookups), history)
+    write_history(build_history(records, *lookups), history, plans=plans_of(records))
     _deliver(summarize_plans(load_history(spark, history)))
 
 

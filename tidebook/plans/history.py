@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.operators.classify import CLASSIFICATION_LAYERS
-from tidebook.operators.cleaning import clean_records
+from tidebook.operators.cleaning import blanks_to_null, clean_records
 from tidebook.operators.lookups import join_type_detail, join_zone_names
 from tidebook.operators.reshape import expand_sectors, expand_species
 from tidebook.operators.steps import ColumnStep, apply_layers, layers_through
 from tidebook.operators.validity import VALIDITY_LAYERS
 from tidebook.schema import DERIVED_COLUMNS, SPECIES_COLUMNS, require_columns
 from tidebook.sources.history_store import load_history, write_history
-from tidebook.sources.inputs import read_export_in_parallel, read_lookups
+from tidebook.sources.inputs import read_export, read_export_in_parallel, read_lookups
 
 
 def derive_columns(records: DataFrame, through: ColumnStep) -> DataFrame:
@@ -49,11 +49,16 @@ def history_of(spark: SparkSession, data_dir: str, only: Column | None = None) -
     return build_history(selected, *read_lookups(spark, data_dir))
 
 
+def plans_of(records: DataFrame) -> DataFrame:
+    """Each raw record's plan, as the history spells it."""
+    return blanks_to_null(records.select("fmp"))
+
+
 def run_build(
     spark: SparkSession, data_dir: str, output: str, view: str | None = None
 ) -> DataFrame:
     """Build the history of a data folder, publish it at ``output`` and return it as stored."""
-    write_history(history_of(spark, data_dir), output)
+    write_history(history_of(spark, data_dir), output, plans=plans_of(read_export(spark, data_dir)))
     return load_history(spark, output, view)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.operators.shares import sort_shares
-from tidebook.plans.history import build_history
+from tidebook.plans.history import build_history, plans_of
 from tidebook.plans.report import category_shares
 from tidebook.plans.runs import begin_run
 from tidebook.sources.downloads import Screening, download_listing, read_downloads, screen_downloads
@@ -62,6 +62,7 @@ def _ingest(spark: SparkSession, downloads: str, output: str, run: int) -> DataF
 
 def _build(downloads: str, types: DataFrame, zones: DataFrame, output: str, run: int) -> DataFrame:
     spark, path = types.sparkSession, f"{output}/history"
-    history = build_history(_ingest(spark, downloads, output, run), types, zones)
-    write_history(history.selectExpr("* EXCEPT (entry_desk)", "entry_desk"), path, run)
+    records = _ingest(spark, downloads, output, run)
+    history = build_history(records, types, zones).selectExpr("* EXCEPT (entry_desk)", "entry_desk")
+    write_history(history, path, run, plans_of(records))
     return load_history(spark, path)

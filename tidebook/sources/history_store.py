@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.shares import filter_plan
 from tidebook.sources.keyed_table import KeyedTable, record_table
-from tidebook.sources.table import Table
+from tidebook.sources.table import UNSORTED_PARTITIONS, Table
 
 # So many that two plans hardly ever share one. An empty bucket has no folder.
 PLAN_BUCKETS = 1 << 16
@@ -27,12 +27,19 @@ def with_plan_bucket(history: DataFrame) -> DataFrame:
     return history.withColumn(_BUCKET, _bucket_of(F.col("fmp")))
 
 
-def write_history(history: DataFrame, path: str, number: int | None = None) -> None:
+def write_history(
+    history: DataFrame, path: str, number: int | None = None, plans: DataFrame | None = None
+) -> None:
     """Publish the history at ``path``, replacing the whole earlier copy in one step.
 
     Rows are written by the tasks that derived them, so the largest plan is no bottleneck.
+    ``plans`` has the ``fmp`` of each record behind the history. Given those, the large plans are
+    written unsorted however many names there are; they only decide which task writes a row.
     """
-    history_table(history.sparkSession, path).replace(with_plan_bucket(history), number)
+    rows = with_plan_bucket(history)
+    if plans is not None:
+        rows = _gather_rare_plans(rows, plans)
+    history_table(history.sparkSession, path).replace(rows, number)
 
 
 def load_history(
@@ -60,5 +67,18 @@ def describe_layout(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _gather_rare_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Hand the plans for which a task has no open file left to tasks of their own.
+
+    Otherwise a few mistyped names would make every task sort and spill all its other rows too.
+    """
+    sizes = with_plan_bucket(plans).groupBy(_BUCKET).count()
+    largest = sizes.orderBy(F.desc("count"), _BUCKET).head(UNSORTED_PARTITIONS + 1)
+    if len(largest) <= UNSORTED_PARTITIONS:
+        return rows
+    stays = F.col(_BUCKET).isin([bucket for bucket, _ in largest[:UNSORTED_PARTITIONS]])
+    return rows.where(stays).union(rows.where(~stays).hint("rebalance", _BUCKET))
+
+
 def _bucket_of(plan: Column) -> Column:
     return F.pmod(F.hash(plan), PLAN_BUCKETS)
