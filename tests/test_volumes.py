@@ -385,3 +385,8 @@ def test_listing_partitions_sorts_no_large_plan_for_mistyped_ones(with_mistyped_
     layout = with_mistyped_plans("history_partitions").collect()
     assert {row.fmp: row.n_rows for row in layout} == Counter(plan or None for plan in SPELLINGS)
     assert {row.n_files for row in layout} == {1}
+
+
+def test_a_build_keeps_every_record_of_mistyped_plans_once(with_mistyped_plans):
+    stored = tuples(with_mistyped_plans("history_build"), "regulation_id", "fmp")
+    assert Counter(stored) == Counter(enumerate(plan or None for plan in SPELLINGS))
