@@ -390,3 +390,12 @@ def test_listing_partitions_sorts_no_large_plan_for_mistyped_ones(with_mistyped_
 def test_a_build_keeps_every_record_of_mistyped_plans_once(with_mistyped_plans):
     stored = tuples(with_mistyped_plans("history_build"), "regulation_id", "fmp")
     assert Counter(stored) == Counter(enumerate(plan or None for plan in SPELLINGS))
+
+
+def test_a_named_history_is_the_same_however_many_plans_are_mistyped(
+    spark, tmp_path, with_mistyped_plans
+):
+    named = with_mistyped_plans("history_by_name")
+    unstored = QUERIES["history_unstored"](spark, str(tmp_path / "data"))
+    got, expected = (rows.withColumn("notes", F.md5("notes")) for rows in (named, unstored))
+    assert Counter(got.collect()) == Counter(expected.collect())
